@@ -35,8 +35,8 @@ def parse_instant(text: Column, zone_offset_ms: int) -> Column:
 
     Text that names no zone is read at ``zone_offset_ms`` from UTC.
     """
-    wall_clock = F.timestamp_diff("MILLISECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), text.try_cast("timestamp_ntz"))
-    return F.when(text.rlike(_ZONELESS), wall_clock - zone_offset_ms).when(
+    as_utc = F.concat(text, F.when(F.length(text) == len("yyyy-MM-dd"), "T00:00:00Z").otherwise("Z"))
+    return F.when(text.rlike(_ZONELESS), F.unix_millis(as_utc.try_cast("timestamp_ltz")) - zone_offset_ms).when(
         text.rlike(_ZONED), F.unix_millis(text.try_cast("timestamp_ltz"))
     )
 

@@ -81,7 +81,8 @@ def output_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     change = F.when(F.isnull("old_types"), "added").when(F.isnull("new_types"), "removed").otherwise("retyped")
     return (
-        seen.groupBy("event_name", "property")
+        seen.where(F.isnotnull("property"))
+        .groupBy("event_name", "property")
         .agg(types(~F.col("is_new")).alias("old_types"), types(F.col("is_new")).alias("new_types"))
         .where(~F.col("old_types").eqNullSafe(F.col("new_types")))
         .join(on_both_sides, "event_name", "left_semi")
