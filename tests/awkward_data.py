@@ -31,7 +31,22 @@ _WRAPPED = [
     *('{"bag":[{"id":"é🙂"},{"id":"a:b"}]}', '{"bag":[{}]}', '{"bag":[null]}', '{"bag":["{a:}"]}', '{"bag":null}'),
     *('{"bag":"[1]"}', '{"other":[1]}', '{"bag":1,"bag":[{"id":12345678901234567890.5}]}'),
 ]
-_NOT_EVENTS = [None, "", " ", "null", "12", '"text"', "[{}]", "{", "{} {}", "{}]", "{},{}", "{'a':1}", "{a:1}", '{"a":NaN}']
+_NOT_EVENTS = [
+    None,
+    "",
+    " ",
+    "null",
+    "12",
+    '"text"',
+    "[{}]",
+    "{",
+    "{} {}",
+    "{}]",
+    "{},{}",
+    "{'a':1}",
+    "{a:1}",
+    '{"a":NaN}',
+]
 
 _COMMON = {
     "#event_name": ["_eventname", "String"],
@@ -53,8 +68,17 @@ _CHANGE = {
 }
 _SOUND_RULES = {
     "register": {**_COMMON, "level": ["level", "String"], "total_pay_money": ["x", "String"], "a.b": ["a.b", "String"]},
-    "order_paid": {**_COMMON, "total_pay_money": ["x", "Number"], "Level": ["flag", "Boolean"], "#type": ["level", "Number"]},
-    "remind": {**_COMMON, "remind_type": [None, "REMINDTYPE"], "origin": [_CHANGE | {"direction": ["", "?"]}, "JSONARRAY", 1]},
+    "order_paid": {
+        **_COMMON,
+        "total_pay_money": ["x", "Number"],
+        "Level": ["flag", "Boolean"],
+        "#type": ["level", "Number"],
+    },
+    "remind": {
+        **_COMMON,
+        "remind_type": [None, "REMINDTYPE"],
+        "origin": [_CHANGE | {"direction": ["", "?"]}, "JSONARRAY", 1],
+    },
     "item_change": {**_COMMON, "change": [json.dumps(_CHANGE), "JSONARRAY", "1"], "spare": [{}, "JSONARRAY", "1"]},
     "match_result": {
         **_COMMON,
@@ -65,8 +89,19 @@ _SOUND_RULES = {
         "change": ["x", "String"],
     },
     "lists": {**_COMMON, "bag": ["bag", "Array"], "properties": ["x", "Array"], "a#b": ["level", "String", None, 4]},
-    "wrapped": {"#event_name": ["level", "Number"], "#time": ["x", "String"], "bag": ["bag", "JSONARRAY", 0], "": ["x", "String"]},
-    "flags": {"flag": ["x", "Boolean"], "a": ["x", "string"], "b": ["x", None], "c": ["", "CHANGETYPE"], "d": ["x", "JSONARRAY", None]},
+    "wrapped": {
+        "#event_name": ["level", "Number"],
+        "#time": ["x", "String"],
+        "bag": ["bag", "JSONARRAY", 0],
+        "": ["x", "String"],
+    },
+    "flags": {
+        "flag": ["x", "Boolean"],
+        "a": ["x", "string"],
+        "b": ["x", None],
+        "c": ["", "CHANGETYPE"],
+        "d": ["x", "JSONARRAY", None],
+    },
     "dates": {**_COMMON, "#time": ["x", "Date"], 'we"ird\n`名`': ["x", "String"]},
     "": {},
     "7": {"#account_id": ["x", "Number"], "#time": ["_time", "Date"]},
@@ -89,6 +124,11 @@ def _minute(random: Random) -> int:
     return random.randrange(28) * 24 * 60 + random.choice([0, 0, 14, 15, 30, 31, 60, 900, 1439])
 
 
+def _spoiled(random: Random, fields: dict, share: float) -> dict[str, str]:
+    """The fields as JSON texts, with a ``share`` of them replaced by odd values."""
+    return {key: random.choice(ODD_VALUES) if random.random() < share else json.dumps(fields[key]) for key in fields}
+
+
 def _payload(random: Random, minute: int) -> str | None:
     if random.random() < 0.04:
         return random.choice(_NOT_EVENTS)
@@ -110,7 +150,7 @@ def _payload(random: Random, minute: int) -> str | None:
         "new_cnt": random.randrange(3),
         **({f"twin{index}": True for index in range(4 + (name == "twin_c"))} if name.startswith("twin") else {}),
     }
-    fields = {key: random.choice(ODD_VALUES) if random.random() < 0.03 else json.dumps(value) for key, value in usual.items()}
+    fields = _spoiled(random, usual, 0.03)
     wrapped = random.choice(_WRAPPED)
     fields["bag"] = random.choice([wrapped, json.dumps(f" {wrapped}\n"), random.choice(ODD_VALUES)])
     fields["x"] = random.choice(ODD_VALUES)
@@ -118,7 +158,9 @@ def _payload(random: Random, minute: int) -> str | None:
         fields[random.choice(["a.b", "x/*", "x/a", "X", "", "#time", "#zone_offset"])] = random.choice(ODD_VALUES)
     members = [f"{json.dumps(key)}:{value}" for key, value in fields.items() if random.random() > 0.02]
     if random.random() < 0.1:
-        members.insert(random.randrange(len(members) + 1), f'"{random.choice(["x", "level"])}":{random.choice(ODD_VALUES)}')
+        members.insert(
+            random.randrange(len(members) + 1), f'"{random.choice(["x", "level"])}":{random.choice(ODD_VALUES)}'
+        )
     payload = random.choice(["{%s}", "{%s}", "{%s}", " {\r\n%s }\n"]) % ",".join(members)
     if random.random() < 0.1:
         payload = payload.replace("_", "\\u005f")
@@ -143,19 +185,31 @@ def _changes(random: Random) -> list[tuple]:
     for _ in range(90):
         name = random.choice([*_UNSTABLE, "item_change", "remind", "lists", None])
         row, other = (name, _any_rule(random)), (random.choice(_UNSTABLE), _any_rule(random))
-        edits += [(_minute(random), *random.choice([(row, None), (row, row), (None, row), (row, other)]))] * random.choice([1, 1, 2])
+        after, before = random.choice([(row, None), (row, row), (None, row), (row, other)])
+        edits += [(_minute(random), after, before)] * random.choice([1, 1, 2])
     last = _MINUTES - 2
     edits += [(last + 1, (name, _SOUND_RULES[name]), None) for name in ("item_change", "remind", "lists")]
     edits += [(last + 1, (name, _COMMON), None) for name in ("deleted", "renamed")]
     edits += [(last + 1, None, ("deleted", _COMMON)), (last + 1, ("Renamed ", None), ("renamed", _COMMON))]
     edits += [(last + 1, ("unstable", "{"), None)]
     rows = [change(index, *edit) for index, edit in enumerate(edits)]
-    noise = [None, "", "[]", '{"ts_ms":1}', '{"ts_ms":1}', '{"after":"{}"}', '{"after":{}}', '{"after":{"event_name":5,"ta_format":{}}}']
+    noise = [
+        None,
+        "",
+        "[]",
+        '{"ts_ms":1}',
+        '{"ts_ms":1}',
+        '{"after":"{}"}',
+        '{"after":{}}',
+        '{"after":{"event_name":5,"ta_format":{}}}',
+    ]
     return rows + [(1000 + index, at(_minute(random)), payload) for index, payload in enumerate(noise)]
 
 
 def _deliveries(random: Random) -> list[tuple]:
-    chain = [{"#account_id": f"c{index:03}", "#distinct_id": f"link{index + step}"} for index in range(70) for step in (0, 1)]
+    chain = [
+        {"#account_id": f"c{index:03}", "#distinct_id": f"link{index + step}"} for index in range(70) for step in (0, 1)
+    ]
     hub = [{"#account_id": f"h{index}", "#distinct_id": "arcade"} for index in range(50)]
     payloads = [*map(as_json, chain + hub), *_NOT_EVENTS]
     for _ in range(300):
@@ -167,7 +221,7 @@ def _deliveries(random: Random) -> list[tuple]:
             "#type": "track",
             "properties": {"level": random.choice([3, "4", -1, None, 2.5]), random.choice(["bag", "old"]): []},
         }
-        fields = {key: random.choice(ODD_VALUES) if random.random() < 0.05 else json.dumps(value) for key, value in usual.items()}
+        fields = _spoiled(random, usual, 0.05)
         payloads.append("{" + ",".join(f'"{key}":{value}' for key, value in fields.items()) + "}")
     payloads += [payloads[-1]] * 200 + random.sample(payloads, 40)
     rows = [(index, START - timedelta(days=random.randrange(5)), payload) for index, payload in enumerate(payloads)]
@@ -176,11 +230,17 @@ def _deliveries(random: Random) -> list[tuple]:
 
 def write_awkward_tables(folder: Path, seed: int = 1, messages: int = 2500) -> str:
     random = Random(seed)
-    snapshot = [(name, _any_rule(random)) for name in (*_SOUND_RULES, "unstable", None, None)] + list(_SOUND_RULES.items())
+    snapshot = [(name, _any_rule(random)) for name in (*_SOUND_RULES, "unstable", None, None)]
+    snapshot += _SOUND_RULES.items()
     drafts = [(random.choice([*_NAMES, None, "unseen"]), _any_rule(random)) for _ in range(40)]
     drafts += [("dates", _SOUND_RULES["dates"]), ("register", dict(reversed(_SOUND_RULES["register"].items())))]
     commits = [
-        (random.choice(["normalizer", "other"]), int(_skewed(random, "", 70)), random.randrange(3 * messages), at(_minute(random)))
+        (
+            random.choice(["normalizer", "other"]),
+            int(_skewed(random, "", 70)),
+            random.randrange(3 * messages),
+            at(_minute(random)),
+        )
         for _ in range(400)
     ]
     tables = {

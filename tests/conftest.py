@@ -40,11 +40,19 @@ def stored_dataset(name: str) -> Dataset:
 
 
 @pytest.fixture(scope="session")
-def data(request, tmp_path_factory) -> Dataset:
-    builders = {"awkward": write_awkward_tables, "empty": write_tables}
-    if request.param in builders:
-        return Dataset(builders[request.param](tmp_path_factory.mktemp(request.param)))
-    return stored_dataset(request.param)
+def awkward(tmp_path_factory) -> Dataset:
+    return Dataset(write_awkward_tables(tmp_path_factory.mktemp("awkward")))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> Dataset:
+    return Dataset(write_tables(tmp_path_factory.mktemp("empty")))
+
+
+@pytest.fixture(scope="session")
+def data(request) -> Dataset:
+    name = request.param
+    return request.getfixturevalue(name) if name in ("awkward", "empty") else stored_dataset(name)
 
 
 @pytest.fixture(scope="session")

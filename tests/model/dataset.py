@@ -115,7 +115,9 @@ class Dataset:
         return self.versions.get(key, [Version()])[-1]
 
     def version_when(self, key: str | None, has_arrived: Callable[[datetime], bool]) -> Version:
-        earlier = [each for each in self.versions.get(key, []) if each.arrived_at is None or has_arrived(each.arrived_at)]
+        earlier = [
+            each for each in self.versions.get(key, []) if each.arrived_at is None or has_arrived(each.arrived_at)
+        ]
         return earlier[-1] if earlier else Version()
 
     @cached_property

@@ -151,7 +151,8 @@ def top_list_elements(data: Dataset):
                 lists[c.key, target].append(c.values[target])
     for key, group in lists.items():
         counts = Counter(element for each in group for element in each)
-        for position, (element, count) in enumerate(sorted(counts.items(), key=lambda pair: (-pair[1], pair[0]))[:10], 1):
+        ranked = sorted(counts.items(), key=lambda pair: (-pair[1], pair[0]))
+        for position, (element, count) in enumerate(ranked[:10], 1):
             yield *key, position, element, count, sum(element in each for each in group)
 
 

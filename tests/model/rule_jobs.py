@@ -231,4 +231,5 @@ def draft_missing_rules(data: Dataset):
 def daily_outcome_ledger(data: Dataset):
     for key, group in grouped(data.then, lambda c: (c.message.day, c.key or "")).items():
         counts = Counter(c.outcome for c in group)
-        yield *key, len(group), *(counts[each] for each in ("invalid", "unmapped", "broken_rule", "bad_value", "emitted"))
+        outcomes = ("invalid", "unmapped", "broken_rule", "bad_value", "emitted")
+        yield *key, len(group), *(counts[each] for each in outcomes)

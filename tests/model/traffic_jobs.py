@@ -63,7 +63,9 @@ def late_event_report(data: Dataset):
 
 def consumer_lag(data: Dataset):
     partitions = grouped(data.messages, lambda each: each.topic_partition)
-    commits = grouped(data.table("offset_commits"), lambda row: (row.consumer_group, row.topic_partition, row.committed_at))
+    commits = grouped(
+        data.table("offset_commits"), lambda row: (row.consumer_group, row.topic_partition, row.committed_at)
+    )
     for (reader, partition, at), group in commits.items():
         offset = max(row.next_offset for row in group)
         waiting = [m.arrived_at for m in partitions[partition] if m.topic_offset >= offset and m.arrived_at <= at]
@@ -86,7 +88,9 @@ def counter_gap_audit(data: Dataset):
 
 def find_alias_candidates(data: Dataset):
     def in_most(sets: list) -> set:
-        return {item for item, count in Counter(item for each in sets for item in each).items() if 2 * count > len(sets)}
+        return {
+            item for item, count in Counter(item for each in sets for item in each).items() if 2 * count > len(sets)
+        }
 
     usual = {name: in_most([each.event for each in events]) for name, events in _by_name(data).items()}
     common = in_most(list(usual.values()))
@@ -148,7 +152,7 @@ def stream_new_fields(data: Dataset):
 def stream_account_sessions(data: Dataset):
     moments = [(text_of(each.event.get("_accountid")), plain(each.event.get("_time"))) for each in data.events]
     sessions = []
-    for account, time in sorted((account, time - _SHIFT_MS) for account, time in moments if account and time is not None):
+    for account, time in sorted((who, time - _SHIFT_MS) for who, time in moments if who and time is not None):
         if sessions and sessions[-1][0] == account and time - sessions[-1][2] <= 30 * 60_000:
             sessions[-1] = (account, sessions[-1][1], time, sessions[-1][3] + 1)
         else:

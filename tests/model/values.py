@@ -189,11 +189,17 @@ def direction_of(event: dict):
 
 
 def _nested(event: dict, children: dict):
-    readers = {"String": text_of, "Number": to_number, "Boolean": to_boolean, "CHANGETYPE": lambda _: direction_of(event)}
+    readers = {
+        "String": text_of,
+        "Number": to_number,
+        "Boolean": to_boolean,
+        "CHANGETYPE": lambda _: direction_of(event),
+    }
     members = {}
     for name, (source, tag, _) in zip(children, map(parts, children.values())):
         members[name] = readers[tag](event.get(source)) if tag in readers else None
-    return FAILED if FAILED in members.values() else {name: value for name, value in members.items() if value is not None}
+    given = {name: value for name, value in members.items() if value is not None}
+    return FAILED if FAILED in given.values() else given
 
 
 def apply_entry(event: dict, entry: list):

@@ -52,7 +52,7 @@ def _at_decimal_point(number: Column, body: Callable[[Column, Column], Column])
 
 
 def whole_part(number: Column) -> Column:
-    """A JSON number's text cut toward zero, or null beyond 38 digits. A cast would round, so digits are cut as text."""
+    """A JSON number's text cut toward zero, or null beyond 38 digits. Digits are cut as text, which is exact."""
     sign = F.regexp_extract(number, r"\A-?", 0)
     digits = _at_decimal_point(number, lambda digits, width: F.rpad(digits, width, F.lit("0")))
     return F.concat(sign, F.lit("0"), digits).try_cast(INTEGER)

@@ -24,15 +24,6 @@ def translate(key: Column, table: Mapping[str, str | int]) -> Column:
     return F.try_element_at(F.create_map(*(F.lit(item) for pair in table.items() for item in pair)), key)
 
 
-def switch(key: Column, branches: Mapping[int, Column]) -> Column:
-    """The branch that ``key`` names, or null. Branches are tried in order and only the chosen one is evaluated."""
-    (first_name, first), *rest = branches.items()
-    chosen = F.when(key == first_name, first)
-    for name, branch in rest:
-        chosen = chosen.when(key == name, branch)
-    return chosen
-
-
 def non_empty(text: Column) -> Column:
     """``text``, or null if it is empty."""
     return F.when(text != "", text)

@@ -39,7 +39,8 @@ def available_jobs() -> dict[str, Job]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    listing = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(available_jobs().items()))
+    summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in available_jobs().items()}
+    listing = (f"  {name}\n      {summaries[name]}" for name in sorted(summaries))
     parser = argparse.ArgumentParser(
         prog="trackloom-job",
         description="Run a job on a folder of tables.",

@@ -38,7 +38,12 @@ def learn_baselines(measured: DataFrame) -> Lookup:
     quantiles = F.percentile_approx("magnitude", [0.05, 0.5, 0.95], 1000)
     baselines = (
         measured.groupBy("rule_key", "target")
-        .agg(F.count("*").alias("examples"), *(quantiles[at].alias(name) for at, name in enumerate(("low", "median", "high"))))
+        .agg(
+            F.count("*").alias("examples"),
+            quantiles[0].alias("low"),
+            quantiles[1].alias("median"),
+            quantiles[2].alias("high"),
+        )
         .where(F.col("examples") >= _MIN_EXAMPLES)
     )
     with default_options(measured.sparkSession, SKETCHES_IN_MEMORY):

@@ -24,37 +24,42 @@ TRAINING_END = datetime(2025, 3, 22, tzinfo=timezone.utc)
 _FEATURES = 4096
 
 
+def _classify(examples: DataFrame, field_sets: DataFrame) -> DataFrame:
+    """Fit the model to counted ``examples``, and give each of ``field_sets`` a rule key and its probability."""
+    features = HashingTF(inputCol="fields", outputCol="features", numFeatures=_FEATURES, binary=True)
+    stages = [
+        StringIndexer(inputCol="example_key", outputCol="label", stringOrderType="alphabetAsc"),
+        features,
+        NaiveBayes(modelType="bernoulli", smoothing=1 / _FEATURES, weightCol="count"),
+    ]
+    indexer, _, model = Pipeline(stages=stages).fit(examples).stages
+    names = IndexToString(inputCol="prediction", outputCol="suggested_key", labels=indexer.labels)
+    return names.transform(model.transform(features.transform(field_sets))).select(
+        "fields", "suggested_key", F.array_max(vector_to_array("probability")).alias("confidence")
+    )
+
+
 def suggest_rule_keys(events: DataFrame, rules: DataFrame, training_end: datetime) -> DataFrame:
     """Learn from the events with a rule that arrived before ``training_end``; suggest a rule key for all others.
 
-    The model is Bernoulli naive Bayes on which fields an event has and lacks. It is fitted to the distinct field
-    sets, weighted by their counts, which are few however large the traffic.
+    The model is Bernoulli naive Bayes on which fields an event has and lacks. It is fitted and applied to the
+    distinct sets of fields, which stay few as traffic grows.
     """
     labels = rules.where(F.isnotnull("ta_format")).select("event_name", "event_name").toDF("rule_key", "known_key")
-    described = Lookup(labels).join(events, ["rule_key"], "left").select(
+    labelled = Lookup(labels).join(events, ["rule_key"], "left")
+    described = labelled.select(
         "message_id",
         "known_key",
+        F.when(F.col("arrived_at") < training_end, F.col("known_key")).alias("example_key"),
         F.array_remove(F.map_keys(members_of(F.col("document"))), NAME_FIELD).alias("fields"),
-        (F.isnotnull("known_key") & (F.col("arrived_at") < training_end)).alias("is_example"),
     )
-    examples, example_count = materialize_measured(
-        described.where("is_example").groupBy("known_key", "fields").count(), F.count("*")
-    )
-    others = described.where(~F.col("is_example"))
-    if not example_count:
+    is_example = F.isnotnull("example_key")
+    counted, examples = materialize_measured(described.groupBy("example_key", "fields").count(), F.count("example_key"))
+    others = described.where(~is_example)
+    if not examples:
         return others.selectExpr("message_id", "known_key", "CAST(NULL AS STRING) AS suggested_key", "0D AS confidence")
-
-    features = HashingTF(inputCol="fields", outputCol="features", numFeatures=_FEATURES, binary=True)
-    stages = [
-        StringIndexer(inputCol="known_key", outputCol="label", stringOrderType="alphabetAsc"),
-        features,
-        NaiveBayes(modelType="bernoulli", smoothing=1 / _FEATURES, weightCol="count"),
-    ]
-    indexer, _, model = Pipeline(stages=stages).fit(examples).stages
-    names = IndexToString(inputCol="prediction", outputCol="suggested_key", labels=indexer.labels)
-    return names.transform(model.transform(features.transform(others))).select(
-        "message_id", "known_key", "suggested_key", F.array_max(vector_to_array("probability")).alias("confidence")
-    )
+    suggestions = Lookup(_classify(counted.where(is_example), counted.where(~is_example)))
+    return suggestions.join(others, ["fields"], "left").select("message_id", "known_key", "suggested_key", "confidence")
 
 
 def learn_event_rules(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:

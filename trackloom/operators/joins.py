@@ -7,11 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackloom.session import materialize_measured, shuffle_partitions
+from trackloom.session import materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.trackloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+# Salts are hashed to tasks, so it takes several for each task to load them evenly.
+_SALTS_PER_TASK = 4
+
+
+def _salt_count(facts: DataFrame) -> int:
+    return _SALTS_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 class Lookup:
     """The small side of a join, computed once and measured.
@@ -41,7 +48,7 @@ class Lookup:
         """
         lookup, keys = self.rows, list(keys)
         if not self.fits_broadcast:
-            salts = shuffle_partitions(facts.sparkSession)
+            salts = _salt_count(facts)
             facts = facts.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(salts)))
             lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
             keys.append("_salt")
@@ -58,6 +65,6 @@ def salted_join(facts: DataFrame, details: DataFrame, key: str, salt_by: str, ho
     The facts of a key are salted over all tasks, and its detail row is copied only to the salts that occur, so
     rare keys cost one copy. ``facts`` is read twice and should be materialized.
     """
-    salted = facts.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(shuffle_partitions(facts.sparkSession))))
+    salted = facts.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(_salt_count(facts))))
     copies = salted.select(key, "_salt").distinct().join(details, key)
     return salted.join(copies, [key, "_salt"], how).drop("_salt")

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from trackloom import kinds
 from trackloom.conventions import PROPERTIES_MEMBER, TYPE_MEMBER, Conventions
 from trackloom.functions import conversions
-from trackloom.functions.expressions import let, switch, translate
-from trackloom.functions.json_values import enclose, escape, member_texts, number_as_written
+from trackloom.functions.expressions import let, translate
+from trackloom.functions.json_values import enclose, escape, member_texts, members_of, number_as_written, text_form
+
+FieldReader = Callable[[Column], Column]
 
 _QUOTED_KINDS = [kind for kind, json_type in kinds.JSON_TYPES.items() if json_type == "string"]
 
@@ -55,18 +57,38 @@ def rule_columns() -> dict[str, Column]:
     }
 
 
+def by_kind(step: Column, branches: dict[str, Column]) -> Column:
+    """The branch for a step's kind, or null. Branches are tried in order and only the chosen one is evaluated."""
+    (first_kind, first), *rest = branches.items()
+    chosen = F.when(step["code"] == kinds.CODES[first_kind], first)
+    for kind, branch in rest:
+        chosen = chosen.when(step["code"] == kinds.CODES[kind], branch)
+    return chosen
+
+
 def source_number(source: Column) -> Column:
     """The event's field ``source`` as written if it is a JSON number, otherwise null."""
     return number_as_written(F.col("payload"), F.col("document"), source)
 
 
-def _zip_sources(mappings: Column, texts: Column, body: Callable[[Column, Column], Column]) -> Column:
-    return F.zip_with(mappings, F.transform(mappings["source"], lambda source: F.try_element_at(texts, source)), body)
+def with_fields(body: Callable[[FieldReader], Column], reads_most: bool = False) -> Column:
+    """Hand ``body`` a function that gives the text form of any of the event's fields.
+
+    Making a value's text costs more than finding it, so all are made in one go only if ``body`` reads most of them.
+    """
+    document = F.col("document")
+    if reads_most:
+        return let(member_texts(document), lambda texts: body(lambda name: F.try_element_at(texts, name)))
+    return let(members_of(document), lambda values: body(lambda name: text_form(F.try_element_at(values, name))))
+
+
+def _zip_sources(mappings: Column, read: FieldReader, body: Callable[[Column, Column], Column]) -> Column:
+    return F.zip_with(mappings, F.transform(mappings["source"], read), body)
 
 
 def map_sources(body: Callable[[Column, Column], Column]) -> Column:
-    """The array of ``body(mapping, text)`` for each of ``mappings`` and the text form of its source field."""
-    return let(member_texts(F.col("document")), lambda texts: _zip_sources(F.col("mappings"), texts, body))
+    """The array of ``body(step, text)`` for each of the rule's ``steps`` and the text form of its source field."""
+    return with_fields(lambda read: _zip_sources(F.col("steps"), read, body))
 
 
 def _framed(frame: Column, result: Column) -> Column:
@@ -78,33 +100,33 @@ def _escaped_and_framed(frame: Column, result: Column) -> Column:
     return _framed(frame, F.when(frame["closing"] == "", result).otherwise(escape(result)))
 
 
-def counts(texts: Column, conventions: Conventions) -> Column:
-    """An event's counts before and after a change, from the text forms of its fields: two integers or nulls."""
+def counts(read: FieldReader, conventions: Conventions) -> Column:
+    """An event's counts before and after a change, as an array of two integers, each null if unreadable."""
 
     def count(name: Column) -> Column:
-        number = let(F.try_element_at(texts, name), lambda text: conversions.to_number(text, source_number(name)))
+        number = let(read(name), lambda text: conversions.to_number(text, source_number(name)))
         return number.try_cast(conversions.INTEGER)
 
     return F.transform(F.array(*map(F.lit, conventions.count_fields)), count)
 
 
-def _nested_object(children: Column, texts: Column, conventions: Conventions) -> Column:
+def _nested_object(children: Column, read: FieldReader, conventions: Conventions) -> Column:
     """One object built from the event's own fields. Its strings are neither cut nor aliased."""
 
     def convert(child: Column, text: Column) -> Column:
         number = source_number(child["source"])
-        by_kind = {
+        branches = {
             kinds.STRING: conversions.to_text(text, number),
             kinds.NUMBER: conversions.to_number(text, number),
             kinds.BOOLEAN: conversions.to_boolean(text, number),
             kinds.DIRECTION: let(
-                counts(texts, conventions), lambda pair: conversions.change_direction(pair[0], pair[1], conventions)
+                counts(read, conventions), lambda pair: conversions.change_direction(pair[0], pair[1], conventions)
             ),
         }
-        return switch(child["code"], {kinds.CODES[kind]: result for kind, result in by_kind.items()})
+        return by_kind(child, branches)
 
     return let(
-        _zip_sources(children, texts, convert),
+        _zip_sources(children, read, convert),
         lambda given: F.when(F.array_contains(given, conversions.failure()), conversions.failure()).otherwise(
             enclose(F.zip_with(children["frame"], given, _escaped_and_framed))
         ),
@@ -112,15 +134,15 @@ def _nested_object(children: Column, texts: Column, conventions: Conventions) ->
 
 
 @cache
-def results(conventions: Conventions, needed: tuple[str, ...] = kinds.TOP_LEVEL) -> Column:
+def results(conventions: Conventions, needed: tuple[str, ...], reads_most: bool) -> Column:
     """The result of each of the rule's mappings. Kinds that are not ``needed`` stay out of the plan."""
 
-    def convert_all(texts: Column) -> Column:
+    def convert_all(read: FieldReader) -> Column:
         def convert(step: Column, text: Column) -> Column:
             source = step["source"]
             number = source_number(source)
             reads_alias = F.col("is_aliased") & (source == conventions.name_field)
-            by_kind = {
+            branches = {
                 kinds.STRING: lambda: F.when(reads_alias, F.col("rule_key")).otherwise(
                     conversions.to_string(text, number, conventions)
                 ),
@@ -131,13 +153,13 @@ def results(conventions: Conventions, needed: tuple[str, ...] = kinds.TOP_LEVEL)
                 kinds.ORIGINAL_NAME: lambda: F.col("event_name"),
                 kinds.LIST: lambda: conversions.to_list(text, source),
                 kinds.WRAPPED_ARRAY: lambda: conversions.unwrap_array(text, source),
-                kinds.NESTED_OBJECT: lambda: _nested_object(step["children"], texts, conventions),
+                kinds.NESTED_OBJECT: lambda: _nested_object(step["children"], read, conventions),
             }
-            return switch(step["code"], {kinds.CODES[kind]: by_kind[kind]() for kind in needed})
+            return by_kind(step, {kind: branches[kind]() for kind in needed})
 
-        return _zip_sources(F.col("steps"), texts, convert)
+        return _zip_sources(F.col("steps"), read, convert)
 
-    return F.when(F.array_size("steps") > 0, let(member_texts(F.col("document")), convert_all)).otherwise(F.array())
+    return F.when(F.array_size("steps") > 0, with_fields(convert_all, reads_most)).otherwise(F.array())
 
 
 def has_failure() -> Column:
@@ -171,15 +193,20 @@ def _properties(values: Column) -> Column:
 
 def property_count() -> Column:
     """The number of members of a record's properties."""
-    return F.array_size(F.array_compact(_properties(F.col("results"))))
+    # Searching in vain gives null only if the array holds a null, which spares most records the slow count.
+    has_absent = F.isnull(F.array_contains("results", conversions.failure()))
+    return F.when(has_absent, F.array_size(F.array_compact(_properties(F.col("results"))))).otherwise(
+        F.array_size("results") - F.col("top_level_count")
+    )
 
 
 @cache
 def record_json(conventions: Conventions) -> Column:
     """The track record as JSON text. Members are in a fixed order, so equal records have equal texts."""
-    # A string can only need escapes if the payload has some, or if it is the text form of an array or object.
+    # A string needs no escapes unless the payload has some, or it is an alias or the text form of an array or object.
     payload = F.col("payload")
-    may_need_escapes = payload.contains("\\") | payload.contains("[") | (F.locate("{", payload, 2) > 0)
+    may_nest = payload.contains("[") | (F.locate("{", payload, 2) > 0)
+    may_need_escapes = F.col("is_aliased") | payload.contains("\\") | may_nest
     all_members = F.when(may_need_escapes, F.zip_with("frames", "results", _escaped_and_framed)).otherwise(
         F.zip_with("frames", "results", _framed)
     )

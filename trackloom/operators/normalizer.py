@@ -64,7 +64,8 @@ class Normalizer:
         also_targets: Collection[str] = (),
     ) -> None:
         self.conventions = conventions
-        self._kinds = only_kinds if only_kinds and not also_targets else kinds.TOP_LEVEL
+        needed = only_kinds if only_kinds and not also_targets else kinds.TOP_LEVEL
+        self._results = mapping.results(conventions, needed, reads_most=not only_kinds)
         self._is_history = "valid_from" in rules.columns
         read = read_documents(rules).withColumnRenamed("event_name", "rule_key").drop("ta_format")
         if only_kinds:
@@ -102,7 +103,7 @@ class Normalizer:
             .when(mapping.has_failure(), BAD_VALUE)
             .otherwise(EMITTED)
         )
-        converted = with_column_once(ruled, "results", mapping.results(self.conventions, self._kinds))
+        converted = with_column_once(ruled, "results", self._results)
         return converted.withColumn("outcome", outcome)
 
     def outcomes(self, messages: DataFrame) -> DataFrame:

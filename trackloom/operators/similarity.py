@@ -4,13 +4,41 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.operators.joins import salted_join
 from trackloom.session import materialize
 
 
+def _side(rows: DataFrame, suffix: str) -> DataFrame:
+    return rows.toDF(*(f"{name}_{suffix}" for name in rows.columns))
+
+
+def _reaches(part: str, whole: str, share: Fraction) -> Column:
+    return F.col(part) * share.denominator >= F.col(whole) * share.numerator
+
+
+def _leading_elements(shapes: DataFrame, share: Fraction) -> DataFrame:
+    """The first elements of each shape: as few as cannot all be missing from a set that holds ``share`` of it."""
+    size = F.array_size("elements")
+    may_miss = F.floor(size * (share.denominator - share.numerator) / share.denominator).cast("int")
+    return shapes.select("shape", size.alias("size"), F.explode(F.slice("elements", 1, may_miss + 1)).alias("element"))
+
+
+def _candidates(shapes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of shapes that could be similar, each once, and every shape with itself."""
+    larger = _side(_leading_elements(shapes, threshold), "a")
+    smaller = _side(_leading_elements(shapes, 2 * threshold / (1 + threshold)), "b")
+    in_order = F.struct("size_b", "shape_b") <= F.struct("size_a", "shape_a")
+    return (
+        larger.join(smaller, F.col("element_a") == F.col("element_b"))
+        .where(in_order & _reaches("size_b", "size_a", threshold))
+        .select("shape_a", "shape_b")
+        .distinct()
+    )
+
+
 def similar_sets(elements: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs of sets whose Jaccard similarity reaches ``threshold``.
 
@@ -18,8 +46,8 @@ def similar_sets(elements: DataFrame, threshold: Fraction) -> DataFrame:
     ``shared`` elements and the ``similarity``.
 
     Equal sets are compared only once, as one shape. Shapes are listed rarest element first, and two can only be
-    similar if they meet within the first few (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007), so
-    common elements never bring a pair together.
+    similar if they meet within the first few (Xiao et al., "Efficient Similarity Joins for Near Duplicate
+    Detection", 2008), so sharing common elements does not bring a pair together.
     """
     elements = materialize(elements)
     frequencies = elements.groupBy("element").agg(F.count("*").alias("frequency"))
@@ -29,39 +57,22 @@ def similar_sets(elements: DataFrame, threshold: Fraction) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "element")))["element"].alias("elements"))
         .withColumn("shape", F.sha2(F.to_json("elements"), 256))
     )
-    shapes = named.select("shape", "elements").dropDuplicates(["shape"])
-
-    def side(rows: DataFrame, suffix: str) -> DataFrame:
-        return rows.toDF(*(name if name == "token" else f"{name}_{suffix}" for name in rows.columns))
-
-    def reaches(part: str, whole: str):
-        return F.col(part) * threshold.denominator >= F.col(whole) * threshold.numerator
-
-    size = F.array_size("elements")
-    may_differ = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator).cast("int")
-    prefixes = shapes.select("shape", size.alias("size"), F.explode(F.slice("elements", 1, may_differ + 1)).alias("token"))
-    candidates = (
-        side(prefixes, "a")
-        .join(side(prefixes, "b"), "token")
-        .where((F.col("shape_a") <= F.col("shape_b")) & reaches("size_a", "size_b") & reaches("size_b", "size_a"))
-        .select("shape_a", "shape_b")
-        .distinct()
-    )
+    shapes, names = named.select("shape", "elements").distinct(), named.select("name", "shape")
     similar = (
-        candidates.join(side(shapes, "a"), "shape_a")
-        .join(side(shapes, "b"), "shape_b")
+        _candidates(shapes, threshold)
+        .join(_side(shapes, "a"), "shape_a")
+        .join(_side(shapes, "b"), "shape_b")
         .select(
             "shape_a",
             "shape_b",
             F.array_size(F.array_intersect("elements_a", "elements_b")).alias("shared"),
             F.array_size(F.array_union("elements_a", "elements_b")).alias("either"),
         )
-        .where(reaches("shared", "either"))
+        .where(_reaches("shared", "either", threshold))
     )
-    names = named.select("name", "shape")
     return (
-        similar.join(side(names, "a"), "shape_a")
-        .join(side(names, "b"), "shape_b")
+        similar.join(_side(names, "a"), "shape_a")
+        .join(_side(names, "b"), "shape_b")
         .where((F.col("shape_a") != F.col("shape_b")) | (F.col("name_a") < F.col("name_b")))
         .select(
             F.least("name_a", "name_b").alias("name_a"),

@@ -15,16 +15,19 @@ from trackloom.session import materialize
 # The stripe function travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A stripe is answered in memory, at some hundred bytes a row.
+_POINTS_PER_STRIPE = 1_000_000
 _NEVER = np.iinfo(np.int64).max
 
 
-def with_stripe(rows: DataFrame, name: str, *order: str | Column) -> DataFrame:
-    """Cut ``rows``, sorted by ``order``, into stripes of one task's worth each, and number them in that order.
+def with_stripe(rows: DataFrame, name: str, *order: str | Column, stripes: int | None = None) -> DataFrame:
+    """Cut ``rows``, sorted by ``order``, into even ``stripes``, by default one per task, and number them in order.
 
     Stripes follow the data, not the keys, so a hot key is simply spread over many. Their borders come from a sample:
     materialize the result if it is used more than once.
     """
-    return rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id())
+    ranged = rows.repartitionByRange(stripes, *order) if stripes else rows.repartitionByRange(*order)
+    return ranged.withColumn(name, F.spark_partition_id())
 
 
 def _weight_below(ranks: np.ndarray, weights: np.ndarray, lengths: np.ndarray, limits: np.ndarray) -> np.ndarray:
@@ -58,28 +61,14 @@ def _answer_stripe(stripe: pd.DataFrame) -> pd.DataFrame:
     return probes[["key", "x", "y"]].assign(points=found, lowest_y=lowest)
 
 
-def count_in_quadrants(points: DataFrame, probes: DataFrame) -> DataFrame:
-    """For each distinct probe, the number of its key's ``points`` with ``x >= probe.x`` and ``y <= probe.y``.
-
-    Both inputs have the bigint columns ``key``, ``x`` and ``y``. The result adds ``points`` and their ``lowest_y``.
-
-    No probe is ever paired with a point. The plane is cut into stripes along both axes. A probe's own x stripe
-    answers for the points in it. Its y stripe answers for all higher x stripes, for which it is given one summary
-    row of what each of them holds further down.
-    """
-    everything = points.withColumn("weight", F.lit(1).cast("bigint")).unionByName(
-        probes.distinct().withColumn("weight", F.lit(0).cast("bigint"))
-    )
-    # Ties are ordered so that a point never lies on the side of a probe where it would be overlooked.
-    by_x = with_stripe(everything, "x_stripe", "key", "x", "weight", "y")
-    striped = materialize(with_stripe(by_x, "y_stripe", "key", "y", F.desc("weight"), "x"))
-
+def _summaries(striped: DataFrame) -> DataFrame:
+    """For each y stripe and x stripe of a key, one point that weighs as much as all in lower y stripes."""
     upward = Window.partitionBy("key", "x_stripe").orderBy("y_stripe")
     cells = striped.groupBy("key", "x_stripe", "y_stripe").agg(
         F.sum("weight").alias("weight"), F.min(F.when(F.col("weight") > 0, F.col("y"))).alias("y")
     )
     top_stripes = cells.groupBy("key").agg(F.max("y_stripe").alias("top"))
-    summaries = (
+    return (
         cells.where("weight > 0")
         .join(top_stripes, "key")
         .select(
@@ -95,6 +84,25 @@ def count_in_quadrants(points: DataFrame, probes: DataFrame) -> DataFrame:
         .drop("first", "last")
     )
 
+
+def count_in_quadrants(points: DataFrame, probes: DataFrame) -> DataFrame:
+    """For each distinct probe, the number of its key's ``points`` with ``x >= probe.x`` and ``y <= probe.y``.
+
+    Both inputs have the bigint columns ``key``, ``x`` and ``y``. The result adds ``points`` and their ``lowest_y``.
+
+    No probe is ever paired with a point. The plane is cut into stripes along both axes. A probe's own x stripe
+    answers for the points in it. Its y stripe answers for all higher x stripes, for which it is given one summary
+    row of what each of them holds further down.
+    """
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    stripes = max(cores, points.union(probes).count() // _POINTS_PER_STRIPE)
+    everything = points.withColumn("weight", F.lit(1).cast("bigint")).unionByName(
+        probes.distinct().withColumn("weight", F.lit(0).cast("bigint"))
+    )
+    # Ties are ordered so that a point never lies on the side of a probe where it would be overlooked.
+    by_x = with_stripe(everything, "x_stripe", "key", "x", "weight", "y", stripes=stripes)
+    striped = materialize(with_stripe(by_x, "y_stripe", "key", "y", F.desc("weight"), "x", stripes=stripes))
+
     def answers(rows: DataFrame, stripe: str, position: Column) -> DataFrame:
         return (
             rows.select("key", stripe, "x", "y", "weight", position.cast("bigint").alias("position"))
@@ -105,7 +113,7 @@ def count_in_quadrants(points: DataFrame, probes: DataFrame) -> DataFrame:
     higher_stripes_only = F.col("x_stripe") + (F.col("weight") == 0).cast("int")
     return (
         answers(striped, "x_stripe", F.col("x"))
-        .unionByName(answers(striped.unionByName(summaries), "y_stripe", higher_stripes_only))
+        .unionByName(answers(striped.unionByName(_summaries(striped)), "y_stripe", higher_stripes_only))
         .groupBy("key", "x", "y")
         .agg(F.sum("points").alias("points"), F.min(F.when(F.col("points") > 0, F.col("lowest_y"))).alias("lowest_y"))
     )

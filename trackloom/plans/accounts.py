@@ -29,7 +29,8 @@ PROFILE_PROPERTIES = ("level", "total_pay_money")
 def profile_table(spark: SparkSession, output: str) -> VersionedTable:
     """The profiles in ``output``. Each property is kept with its time, so that a late record cannot overwrite it."""
     latest = ", ".join(f"{name} struct<time:string,value:bigint>" for name in PROFILE_PROPERTIES)
-    return VersionedTable(spark, f"{output}/profiles", f"account_id string, first_time string, last_time string, {latest}")
+    schema = f"account_id string, first_time string, last_time string, {latest}"
+    return VersionedTable(spark, f"{output}/profiles", schema)
 
 
 def merge_profiles(profiles: DataFrame, records: DataFrame) -> DataFrame:
@@ -39,21 +40,17 @@ def merge_profiles(profiles: DataFrame, records: DataFrame) -> DataFrame:
         value = plain_integer(F.col(name))
         return F.when(value.isNotNull(), F.struct("time", value.alias("value"))).alias(name)
 
-    updates = records.select(
-        "account_id", F.col("time").alias("first_time"), F.col("time").alias("last_time"), *map(timed, PROFILE_PROPERTIES)
-    )
-    return (
-        profiles.unionByName(updates.where(F.col("account_id") != ""))
-        .groupBy("account_id")
-        .agg(F.min("first_time").alias("first_time"), *(F.max(name).alias(name) for name in ("last_time", *PROFILE_PROPERTIES)))
-    )
+    times = [F.col("time").alias(name) for name in ("first_time", "last_time")]
+    updates = records.where(F.col("account_id") != "").select("account_id", *times, *map(timed, PROFILE_PROPERTIES))
+    latest = [F.max(name).alias(name) for name in ("last_time", *PROFILE_PROPERTIES)]
+    return profiles.unionByName(updates).groupBy("account_id").agg(F.min("first_time").alias("first_time"), *latest)
 
 
 def _in_loads(tables: Tables, loads: int) -> Iterator[DataFrame]:
     """The messages in consecutive periods of arrival, each read by a filter that reaches the scan."""
     cuts = sorted(set(even_cuts(tables.read("raw_events"), loads)))
     for start, end in pairwise([None, *cuts, None]):
-        load = tables.messages()
+        load = tables.messages(parts=loads)
         if start is not None:
             load = load.where(F.col("arrived_at") >= F.timestamp_millis(F.lit(start)))
         if end is not None:
@@ -61,7 +58,7 @@ def _in_loads(tables: Tables, loads: int) -> Iterator[DataFrame]:
         yield load
 
 
-def upsert_account_profiles(spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 2) -> DataFrame:
+def upsert_account_profiles(spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 3) -> DataFrame:
     """Keep one latest-state row per account: start from the archive, then merge in newly converted records."""
     tables = Tables(spark, data_dir)
     table = profile_table(spark, output or fresh_folder(spark, "profiles"))
@@ -76,9 +73,13 @@ def upsert_account_profiles(spark: SparkSession, data_dir: str, output: str | No
 
 def sightings_in(messages: DataFrame, account_key: str, device_key: str) -> DataFrame:
     """The ``account_id`` of each JSON payload that has one, with its ``device_id`` or null."""
-    ids = select_once(with_document(messages), field_text(account_key).alias("account_id"), field_text(device_key).alias("device_id"))
+    ids = field_text(account_key).alias("account_id"), field_text(device_key).alias("device_id")
     device = F.col("device_id")
-    return ids.where(F.col("account_id") != "").withColumn("device_id", F.when(~device.isin("", PLACEHOLDER_DEVICE), device))
+    return (
+        select_once(with_document(messages), *ids)
+        .where(F.col("account_id") != "")
+        .withColumn("device_id", F.when(~device.isin("", PLACEHOLDER_DEVICE), device))
+    )
 
 
 def identities(sightings: DataFrame) -> DataFrame:
@@ -102,7 +103,9 @@ def identities(sightings: DataFrame) -> DataFrame:
         .union(devices.select("low", "low", F.lit(1)))
     )
     accounts = materialize(
-        facts.groupBy("account_id").agg(F.min("identity_id").alias("identity_id"), F.sum("own_devices").alias("own_devices"))
+        facts.groupBy("account_id").agg(
+            F.min("identity_id").alias("identity_id"), F.sum("own_devices").alias("own_devices")
+        )
     )
     groups = accounts.groupBy("identity_id").agg(F.count("*").alias("accounts"), F.sum("own_devices").alias("devices"))
     return salted_join(accounts, groups, "identity_id", salt_by="account_id").select(

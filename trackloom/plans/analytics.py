@@ -162,6 +162,7 @@ def top_list_elements(spark: SparkSession, data_dir: str, top: int = 10) -> Data
         .select("rule_key", "target", F.inline(mark_repeats(F.from_json("result", "array<string>"))))
         .groupBy("rule_key", "target", F.col("value").alias("element"))
         .agg(F.count("*").alias("occurrences"), F.count_if("is_first").alias("records"))
-        .select("rule_key", "target", F.row_number().over(by_frequency).alias("position"), "element", "occurrences", "records")
+        .withColumn("position", F.row_number().over(by_frequency))
         .where(F.col("position") <= top)
+        .select("rule_key", "target", "position", "element", "occurrences", "records")
     )

@@ -10,8 +10,8 @@ from trackloom.functions.expressions import or_empty
 from trackloom.functions.times import record_day
 from trackloom.operators.events import with_document
 from trackloom.operators.records import stored_member, stored_properties
-from trackloom.session import cached, fresh_folder
-from trackloom.sources.outputs import read_output, replacing
+from trackloom.session import fresh_folder
+from trackloom.sources.outputs import read_output, replacing, store
 from trackloom.sources.tables import SCHEMAS, Tables
 from trackloom.sources.versioned import VersionedTable
 
@@ -35,12 +35,13 @@ def judge_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def validate_track_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Give a verdict on each delivered record. Failing ones keep their payload in ``<output>/verdicts/route=quarantine``."""
+    """Judge each delivered record. Failing ones keep their payload in ``<output>/verdicts/route=quarantine``."""
     path = f"{output or fresh_folder(spark, 'validation')}/verdicts"
     failing = F.col("verdict") != "ok"
     verdicts = (
         judge_deliveries(Tables(spark, data_dir).deliveries())
-        .withColumns({"payload": F.when(failing, F.col("payload")), "route": F.when(failing, "quarantine").otherwise("passed")})
+        .withColumn("payload", F.when(failing, F.col("payload")))
+        .withColumn("route", F.when(failing, "quarantine").otherwise("passed"))
         .distinct()
     )
     replacing(verdicts, "route").parquet(path)
@@ -73,12 +74,12 @@ class CompactArchive:
             stored_member(conventions.NAME_MEMBER).alias("event_name"),
             record_day(stored_member(conventions.TIME_MEMBER)).alias("record_day"),
         )
-        with cached(parsed):
-            readable = parsed.where(F.isnotnull("digest"))
-            self.unreadable.merge(parsed.where(F.isnull("digest")), _union)
-            days = self.ledger.partitions_of(readable)
-            self.ledger.merge(readable, _union, partitions=days)
-            self.records.merge(readable, lambda stored, new: self._counted(stored, new, days), partitions=days)
+        parsed = store(parsed, fresh_folder(deliveries.sparkSession, "deliveries"))
+        readable = parsed.where(F.isnotnull("digest"))
+        days = self.ledger.partitions_of(readable)
+        self.unreadable.merge(parsed.where(F.isnull("digest")), _union)
+        self.ledger.merge(readable, _union, partitions=days)
+        self.records.merge(readable, lambda stored, new: self._counted(stored, new, days), partitions=days)
 
     def _counted(self, stored: DataFrame, new: DataFrame, days: list[str]) -> DataFrame:
         content = ["digest", "event_name", "payload", "record_day"]

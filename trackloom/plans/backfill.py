@@ -21,31 +21,35 @@ _FIRST_PASS = "first_pass"
 _REDRIVE = "redrive"
 
 
+def _overwrite_days(rows: DataFrame, path: str) -> None:
+    """Replace both routes of every ``arrival_day`` that ``rows`` has."""
+    written = Observation()
+    days_by_route = [
+        F.collect_set(F.when(F.col("route") == route, F.col("arrival_day"))).alias(route)
+        for route in (RECORDS, REJECTS)
+    ]
+    writer = rows.observe(written, *days_by_route).write.mode("overwrite").partitionBy("arrival_day", "route")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+
+    # A dynamic overwrite skips partitions without new rows, such as the rejects of a day that now has none.
+    files = FileSystem(rows.sparkSession)
+    replayed = {day for days in written.get.values() for day in days}
+    for route, days in written.get.items():
+        for stale in (f"{path}/arrival_day={day}/route={route}" for day in replayed - set(days)):
+            if files.exists(stale):
+                store(empty_frame(rows.sparkSession, rows.drop("arrival_day", "route").schema), stale)
+
+
 def replay_days(messages: DataFrame, normalizer: Normalizer, output: str, day: date | None = None) -> RoutedTable:
     """Convert ``messages``, or those of one arrival ``day``, into ``<output>/replayed``, which is divided by day.
 
     The days that are replayed are replaced, records and rejects alike, and all others stay as they are.
     """
-    spark = messages.sparkSession
-    table = RoutedTable(spark, f"{output}/replayed", divided_by="arrival_day date")
+    table = RoutedTable(messages.sparkSession, f"{output}/replayed", divided_by="arrival_day date")
     if day is not None:
         start = datetime.combine(day, time(), timezone.utc)
         messages = messages.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < start + timedelta(days=1)))
-    rows = routed(normalizer.convert(messages)).withColumn("arrival_day", utc_day("arrived_at"))
-
-    days_of = {route: F.collect_set(F.when(F.col("route") == route, F.col("arrival_day"))) for route in (RECORDS, REJECTS)}
-    written = Observation()
-    rows.observe(written, *(days.alias(route) for route, days in days_of.items())).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).parquet(table.path, partitionBy=["arrival_day", "route"])
-
-    # A dynamic overwrite skips partitions without new rows, such as the rejects of a day that now has none.
-    files, nothing = FileSystem(spark), empty_frame(spark, rows.drop("arrival_day", "route").schema)
-    replayed = {each for days in written.get.values() for each in days}
-    for route, days in written.get.items():
-        for stale in (f"{table.path}/arrival_day={each}/route={route}" for each in replayed - set(days)):
-            if files.exists(stale):
-                nothing.write.mode("overwrite").parquet(stale)
+    _overwrite_days(routed(normalizer.convert(messages)).withColumn("arrival_day", utc_day("arrived_at")), table.path)
     return table
 
 
@@ -143,10 +147,9 @@ def table_rows(messages: DataFrame, normalizer: Normalizer) -> DataFrame:
 def restate(table: VersionedTable, wanted: DataFrame) -> DataFrame:
     """Merge ``wanted`` into ``table`` by message id, inserting, updating and deleting; return what happened to each.
 
-    Only ids and digests are shuffled to find the differences, and only days that have one are rewritten.
+    Only ids and digests are shuffled to find the differences, and only days that have one are replaced.
     """
-    work = fresh_folder(table.spark, "restate")
-    wanted = store(wanted, f"{work}/wanted")
+    staged = table.stage(wanted)
 
     def side(records: DataFrame, name: str) -> DataFrame:
         return records.select("message_id", F.struct("rule_key", "property_count", "digest", "arrival_day").alias(name))
@@ -157,7 +160,7 @@ def restate(table: VersionedTable, wanted: DataFrame) -> DataFrame:
         .when(F.col("old.digest") != F.col("new.digest"), "updated")
         .otherwise("unchanged")
     )
-    pairs = side(table.read(), "old").join(side(wanted, "new"), "message_id", "full")
+    pairs = side(table.read(), "old").join(side(table.read_staged(staged), "new"), "message_id", "full")
     actions = store(
         pairs.select(
             "message_id",
@@ -167,10 +170,10 @@ def restate(table: VersionedTable, wanted: DataFrame) -> DataFrame:
             F.col("new.property_count").alias("new_properties"),
             F.coalesce("new.arrival_day", "old.arrival_day").alias("arrival_day"),
         ),
-        f"{work}/actions",
+        fresh_folder(table.spark, "actions"),
     )
     if days := table.partitions_of(actions.where(F.col("action") != "unchanged")):
-        table.replace(wanted.where(F.col("arrival_day").isin([date.fromisoformat(day) for day in days])), days)
+        table.adopt(staged, days)
     return actions.drop("arrival_day")
 
 

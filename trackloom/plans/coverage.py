@@ -12,7 +12,7 @@ from trackloom.conventions import DEFAULTS
 from trackloom.functions.conversions import has_fraction
 from trackloom.functions.expressions import or_empty, or_zero, translate
 from trackloom.functions.json_values import json_type, text_form
-from trackloom.operators.events import events_of, explode_field_texts, explode_fields, named_events
+from trackloom.operators.events import events_of, explode_fields, named_events
 from trackloom.operators.joins import Lookup
 from trackloom.operators.rule_documents import is_usable, mapping_catalog, read_documents
 from trackloom.operators.rule_feed import last_mentions
@@ -35,7 +35,8 @@ _KINDS_THAT_READ_THEIR_SOURCE = (kinds.STRING, kinds.NUMBER, kinds.BOOLEAN, kind
 def skipped_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the mappings that can never give a value because of their tag or mode, with the events they affect."""
     tables = Tables(spark, data_dir)
-    traffic = named_events(tables.messages()).groupBy(F.col("rule_key").alias("event_name")).agg(F.count("*").alias("events"))
+    events = named_events(tables.messages())
+    traffic = events.groupBy(F.col("rule_key").alias("event_name")).agg(F.count("*").alias("events"))
     cause = (
         F.when((F.col("depth") == 0) & (F.col("tag") == kinds.MODAL_TAG), "unknown_mode")
         .when(F.col("tag").isin(kinds.KNOWN_TAGS), "wrong_level")
@@ -57,18 +58,23 @@ def _folded(name: str) -> Column:
 def unmapped_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which kinds of event are dropped for want of a rule, and the rule whose name they nearly match."""
     tables = Tables(spark, data_dir)
-    rules = tables.current_rules().select(F.col("event_name").alias("rule_key"), F.isnotnull("ta_format").alias("is_on"))
+    rules = tables.current_rules().select("event_name", F.isnotnull("ta_format")).toDF("rule_key", "is_on")
     spellings = rules.where("is_on").groupBy(_folded("rule_key")).agg(F.min("rule_key").alias("near_match"))
     cause = F.when(F.isnull("rule_key"), "no_name").when(F.isnull("is_on"), "no_rule").otherwise("switched_off")
     return (
         events_of(tables.messages())
         .groupBy("rule_key")
-        .agg(F.count("*").alias("events"), F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen"))
+        .agg(
+            F.count("*").alias("events"),
+            F.min("arrived_at").alias("first_seen"),
+            F.max("arrived_at").alias("last_seen"),
+        )
         .join(rules, "rule_key", "left")
         .where(~F.col("is_on").eqNullSafe(True))
         .select("*", _folded("rule_key"))
         .join(spellings, "folded", "left")
-        .select(cause.alias("cause"), or_empty("rule_key").alias("rule_key"), "events", "first_seen", "last_seen", "near_match")
+        .withColumns({"cause": cause, "rule_key": or_empty("rule_key")})
+        .select("cause", "rule_key", "events", "first_seen", "last_seen", "near_match")
     )
 
 
@@ -82,7 +88,9 @@ def fields_read(rules: DataFrame) -> DataFrame:
             .otherwise(F.array())
         )
 
-    nested = F.transform("mappings", lambda each: F.coalesce(F.flatten(F.transform(each["children"], reads)), reads(each)))
+    nested = F.transform(
+        "mappings", lambda each: F.coalesce(F.flatten(F.transform(each["children"], reads)), reads(each))
+    )
     fields = F.array_compact(F.array_append(F.flatten(nested), DEFAULTS.name_field))
     return read_documents(rules).where(is_usable()).select(F.col("event_name").alias("rule_key"), fields.alias("reads"))
 
@@ -90,17 +98,16 @@ def fields_read(rules: DataFrame) -> DataFrame:
 def unmapped_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the fields that producers send and that the usable current rules throw away."""
     tables = Tables(spark, data_dir)
+    events = Lookup(fields_read(tables.current_rules())).join(named_events(tables.messages()), ["rule_key"])
     return (
-        explode_field_texts(named_events(tables.messages()), "rule_key", "arrived_at")
+        explode_fields(events, "rule_key", "arrived_at", "reads")
+        .where(~F.array_contains("reads", F.col("field")))
         .groupBy("rule_key", "field")
         .agg(
             F.count("*").alias("events"),
-            F.count_if(F.col("text") != "").alias("filled"),
+            F.count_if(text_form(F.col("value")) != "").alias("filled"),
             F.max("arrived_at").alias("last_seen"),
         )
-        .join(fields_read(tables.current_rules()), "rule_key")
-        .where(~F.array_contains("reads", F.col("field")))
-        .drop("reads")
     )
 
 
@@ -131,7 +138,8 @@ def orphaned_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def propose_mappings(events: DataFrame) -> DataFrame:
     """For each rule key and field that has values, a target and the narrowest tag that fits all of them."""
     value = F.col("value")
-    is_whole = (F.schema_of_variant(value) == "BIGINT") | ((json_type(value) == "number") & ~has_fraction(text_form(value)))
+    is_integer = F.schema_of_variant(value) == "BIGINT"
+    is_whole = is_integer | ((json_type(value) == "number") & ~has_fraction(text_form(value)))
     source = F.col("field")
     standard_target = translate(source, {name: target for name, (target, _) in STANDARD_MAPPINGS.items()})
     standard_tag = translate(source, {name: tag for name, (_, tag) in STANDARD_MAPPINGS.items()})
@@ -157,18 +165,16 @@ def propose_mappings(events: DataFrame) -> DataFrame:
 
 def rule_documents_of(proposals: DataFrame) -> DataFrame:
     """One rule row per rule key from proposed mappings, with the zone offset added."""
-    zones = proposals.select(
-        "rule_key", F.lit("").alias("source"), F.lit(conventions.ZONE_MEMBER).alias("target"), F.lit("Zone").alias("tag")
-    )
+    zones = proposals.withColumns({"source": F.lit(""), "target": F.lit(conventions.ZONE_MEMBER), "tag": F.lit("Zone")})
     # A field that happens to be named like a standard target gives way to the standard mapping.
     entry = F.max_by(F.array("source", "tag"), F.col("source") != F.col("target"))
+    document = F.map_from_entries(F.sort_array(F.collect_list(F.struct("target", "entry"))))
     return (
-        proposals.drop("seen")
-        .unionByName(zones)
+        proposals.unionByName(zones)
         .groupBy("rule_key", "target")
         .agg(entry.alias("entry"))
         .groupBy(F.col("rule_key").alias("event_name"))
-        .agg(F.to_json(F.map_from_entries(F.sort_array(F.collect_list(F.struct("target", "entry"))))).alias("ta_format"))
+        .agg(F.to_json(document).alias("ta_format"))
     )
 
 

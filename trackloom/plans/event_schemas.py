@@ -19,6 +19,8 @@ from trackloom.operators.similarity import similar_sets
 from trackloom.session import materialize, materialize_measured
 from trackloom.sources.tables import Tables
 
+_CLASSIFIED = "struct<path:string,kind:string,content:variant>"
+
 
 def _totals(counts: DataFrame, *group: str) -> DataFrame:
     """The number of events in each group, read off its field counts: every named event has the name field."""
@@ -103,9 +105,10 @@ def _next_level(level: Column) -> Column:
     """The members and elements of all classified values in the array ``level``."""
 
     def children(parent: Column) -> Column:
-        elements = F.transform(elements_of(parent["content"]), lambda each: F.struct(F.lit("*").alias("key"), each.alias("value")))
-        entries = F.coalesce(F.map_entries(members_of(parent["content"])), elements, F.array())
-        return F.transform(entries, lambda each: _classified(F.concat_ws("/", parent["path"], each["key"]), each["value"]))
+        path, content = parent["path"], parent["content"]
+        starred = F.transform(elements_of(content), lambda each: F.struct(F.lit("*").alias("key"), each.alias("value")))
+        entries = F.coalesce(F.map_entries(members_of(content)), starred, F.array())
+        return F.transform(entries, lambda entry: _classified(F.concat_ws("/", path, entry["key"]), entry["value"]))
 
     return F.flatten(F.transform(level, children))
 
@@ -121,7 +124,7 @@ def _paths_under(path: Column, value: Column, text: Column) -> Column:
 
     # Every further level takes at least one more bracket, or an escape that stands for one.
     deepest = F.regexp_count(text, F.lit(r"[{\[\\]"))
-    top = F.array(F.array(_classified(path, value))).cast("array<array<struct<path:string,kind:string,content:variant>>>")
+    top = F.array(F.array(_classified(path, value))).cast(f"array<array<{_CLASSIFIED}>>")
     return places(F.flatten(F.aggregate(F.array_repeat(F.lit(0), deepest), top, descend)))
 
 

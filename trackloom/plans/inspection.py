@@ -6,8 +6,6 @@ usable, even if another of its mappings rejects it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from trackloom import kinds
 from trackloom.conventions import DEFAULTS, TOP_LEVEL_MARKER, TYPE_MEMBER
 from trackloom.functions import conversions
 from trackloom.functions.expressions import translate
-from trackloom.functions.json_values import member_texts, members_of, parse_object
+from trackloom.functions.json_values import members_of, parse_object
 from trackloom.operators import mapping
 from trackloom.operators.events import events_of, named_events, true_instant_ms, with_column_once
 from trackloom.operators.joins import Lookup
@@ -97,21 +95,22 @@ def _applied(spark: SparkSession, data_dir: str, *only_kinds: str) -> DataFrame:
 
 
 def mapping_results(
-    spark: SparkSession, data_dir: str, *only_kinds: str, note: Callable[[Column, Column], Column] | None = None
+    spark: SparkSession, data_dir: str, *only_kinds: str, note: Column | None = None
 ) -> DataFrame:
     """One row per event and mapping of the given kinds, with its ``status`` and the ``text`` that it gave.
 
-    ``note(mapping, source_text)`` adds a column of that name, for what the result alone does not tell.
+    ``note``, an array with one element per mapping, adds a column for what the result alone does not tell.
     """
-    notes = {"note": mapping.map_sources(note)} if note else {}
+    notes = {} if note is None else {"note": note}
     rows = explode_results(_applied(spark, data_dir, *only_kinds), "message_id", "event_name", "rule_key", **notes)
     return rows.withColumns({"status": conversions.status(F.col("result")), "text": conversions.given(F.col("result"))})
 
 
 def convert_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the text that each String mapping gives, and whether it had to be cut."""
-    results = mapping_results(spark, data_dir, kinds.STRING, note=lambda _, text: conversions.is_too_long(text, DEFAULTS))
-    return results.select(
+    may_be_cut = F.octet_length(F.array_join("results", "")) >= DEFAULTS.text_cut
+    were_cut = F.when(may_be_cut, mapping.map_sources(lambda _, text: conversions.is_too_long(text, DEFAULTS)))
+    return mapping_results(spark, data_dir, kinds.STRING, note=F.coalesce(were_cut, F.array())).select(
         "message_id", "target", F.col("text").alias("value_text"), F.col("note").eqNullSafe(True).alias("truncated")
     )
 
@@ -139,8 +138,9 @@ def convert_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lists(spark: SparkSession, data_dir: str, from_pairs: bool) -> DataFrame:
+    are_objects = mapping.map_sources(lambda _, text: F.isnotnull(parse_object(text)))
     return (
-        mapping_results(spark, data_dir, kinds.LIST, note=lambda _, text: F.isnotnull(parse_object(text)))
+        mapping_results(spark, data_dir, kinds.LIST, note=are_objects)
         .where(F.col("note") == from_pairs)
         .select("message_id", "target", "status", F.from_json("text", "array<string>").alias("elements"))
     )
@@ -184,7 +184,7 @@ def convert_change_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     old_count, new_count = F.col("counts")[0], F.col("counts")[1]
     direction = conversions.change_direction(old_count, new_count, DEFAULTS)
     return (
-        with_column_once(events, "counts", mapping.counts(member_texts(F.col("document")), DEFAULTS))
+        with_column_once(events, "counts", mapping.with_fields(lambda read: mapping.counts(read, DEFAULTS)))
         .select("message_id", "counts", F.inline("mappings"))
         .select("message_id", "counts", "target", F.explode("children").alias("child"))
         .where(F.col("child.kind") == kinds.DIRECTION)

@@ -11,7 +11,7 @@ from trackloom.operators.normalizer import REJECTED, Normalizer
 from trackloom.operators.stripes import count_in_quadrants
 from trackloom.session import fresh_folder
 from trackloom.sources.outputs import RoutedTable
-from trackloom.sources.tables import COMMIT_SCHEMA, Tables
+from trackloom.sources.tables import COMMIT_SCHEMA, Tables, spread
 from trackloom.sources.versioned import VersionedTable
 
 CONVERTER_GROUP = "normalizer"
@@ -33,10 +33,20 @@ def partition_bounds(messages: DataFrame) -> DataFrame:
     )
 
 
-def in_ranges(messages: DataFrame, ranges: Lookup) -> DataFrame:
-    """The messages from their partition's ``start_offset`` up to but excluding its ``stop_offset``."""
+def in_ranges(topic: DataFrame, ranges: Lookup) -> DataFrame:
+    """The stored messages from their partition's ``start_offset`` up to but excluding its ``stop_offset``.
+
+    A first look at the narrow columns finds when they arrived, so that the scan can skip the payloads of other times.
+    """
     inside = (F.col("topic_offset") >= F.col("start_offset")) & (F.col("topic_offset") < F.col("stop_offset"))
-    return ranges.join(messages, ["topic_partition"], "left_semi", condition=inside)
+    arrival = F.when(inside, F.unix_micros("arrived_at"))
+    first, last, wanted, total = (
+        ranges.join(topic, ["topic_partition"], "left")
+        .agg(F.min(arrival), F.max(arrival), F.count(arrival), F.count("*"))
+        .first()
+    )
+    period = topic.where(F.col("arrived_at").between(*(F.timestamp_micros(F.lit(end)) for end in (first, last))))
+    return ranges.join(spread(period, total // max(wanted, 1)), ["topic_partition"], "left_semi", condition=inside)
 
 
 class OffsetReader:
@@ -51,10 +61,10 @@ class OffsetReader:
         self.progress = VersionedTable(spark, f"{output}/offsets", COMMIT_SCHEMA)
         self.sink = RoutedTable(spark, f"{output}/runs", divided_by="batch_id bigint")
 
-    def convert(self, messages: DataFrame, ranges: Lookup, normalizer: Normalizer) -> DataFrame:
+    def convert(self, topic: DataFrame, ranges: Lookup, normalizer: Normalizer) -> DataFrame:
         """Convert the messages :func:`in_ranges`, save each range's stop as progress, and return the new records."""
         run = self.progress.last_batch + 1
-        self.sink.write(normalizer.convert(in_ranges(messages, ranges)), run)
+        self.sink.write(normalizer.convert(in_ranges(topic, ranges)), run)
         commits = ranges.rows.select(
             F.lit(self.group).alias("consumer_group"),
             "topic_partition",
@@ -92,8 +102,9 @@ def resume_from_committed_offsets(
         commits, default_start = tables.read("offset_commits"), "end_offset"
     else:
         commits, default_start = reader.progress.read(), "first_offset"
-    ranges = _unread_ranges(tables.read("raw_events"), resume_points(commits, group), default_start)
-    records = reader.convert(tables.messages(), ranges, Normalizer(tables.current_rules()))
+    topic = tables.read("raw_events")
+    ranges = _unread_ranges(topic, resume_points(commits, group), default_start)
+    records = reader.convert(topic, ranges, Normalizer(tables.current_rules()))
     return records.select("message_id", "topic_partition", "topic_offset", "rule_key", "property_count", "record")
 
 
@@ -104,13 +115,13 @@ def normalize_fail_fast(spark: SparkSession, data_dir: str, output: str | None =
     and only what lies before it is converted. Progress stops at the halt, where a later run on ``output`` goes on.
     """
     tables = Tables(spark, data_dir)
-    topic, messages = tables.read("raw_events"), tables.messages()
+    topic = tables.read("raw_events")
     reader = OffsetReader(spark, output or fresh_folder(spark, "strict"))
     normalizer = Normalizer(tables.current_rules())
 
     unread = _unread_ranges(topic, resume_points(reader.progress.read(), reader.group), "first_offset")
     halts = (
-        normalizer.outcomes(in_ranges(messages, unread))
+        normalizer.outcomes(in_ranges(topic, unread))
         .where(F.col("outcome").isin(*REJECTED))
         .groupBy("topic_partition")
         .agg(F.min(F.struct("topic_offset", "message_id", "outcome")).alias("halt"))
@@ -120,7 +131,7 @@ def normalize_fail_fast(spark: SparkSession, data_dir: str, output: str | None =
             "stop_offset", F.coalesce("halt.topic_offset", "stop_offset")
         )
     )
-    written = reader.convert(messages, ranges, normalizer).groupBy("topic_partition").agg(F.count("*").alias("records"))
+    written = reader.convert(topic, ranges, normalizer).groupBy("topic_partition").agg(F.count("*").alias("records"))
     return (
         ranges.join(topic, ["topic_partition"])
         .groupBy("topic_partition", "halt")

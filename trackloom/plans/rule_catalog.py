@@ -60,14 +60,15 @@ def diff_versions(versions: DataFrame) -> DataFrame:
     entry_pairs = F.map_zip_with(
         "base_entries", "entries", lambda _, old, new: F.struct(old.alias("old_entry"), new.alias("new_entry"))
     )
-    change = F.when(F.isnull("pair.old_entry"), "added").when(F.isnull("pair.new_entry"), "removed").otherwise("changed")
+    old, new = F.col("pair.old_entry"), F.col("pair.new_entry")
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (
         usable.select("event_name", "rule_version", member_texts(F.col("document")).alias("entries"))
         .withColumns(
             {"base_version": F.lag("rule_version").over(in_order), "base_entries": F.lag("entries").over(in_order)}
         )
         .select("event_name", "rule_version", "base_version", F.explode(entry_pairs).alias("target", "pair"))
-        .where(~F.col("pair.old_entry").eqNullSafe(F.col("pair.new_entry")))
+        .where(~old.eqNullSafe(new))
         .select("event_name", "rule_version", "target", "base_version", change.alias("change"), "pair.*")
     )
 
@@ -119,7 +120,7 @@ def rule_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_feed(tables.read("mapping_rules"), tables.read("rule_changes"))
 
 
-def review_drafts(rules: DataFrame, drafts: DataFrame) -> DataFrame:
+def judge_drafts(rules: DataFrame, drafts: DataFrame) -> DataFrame:
     """Per name, the ``action`` that promotion takes, the ``ta_format`` in force afterwards, and the ``draft``."""
     live = rules.select("event_name", F.struct("ta_format").alias("live"))
     checked = read_documents(drafts).select(
@@ -152,9 +153,9 @@ def promote_staged_rules(spark: SparkSession, data_dir: str, output: str | None
     tables, table = Tables(spark, data_dir), live_rule_table(spark, output)
     if table.version == 0:
         table.replace(tables.current_rules())
-    review = materialize(review_drafts(table.read(), tables.drafts()))
-    refused = review.where(F.col("action") == "refused")
+    judged = materialize(judge_drafts(table.read(), tables.drafts()))
+    refused = judged.where(F.col("action") == "refused")
     store(refused.select("event_name", "draft.ta_format", F.col("draft.status").alias("reason")), f"{output}/refused")
-    accepted = review.where(F.col("action").isin("inserted", "updated"))
+    accepted = judged.where(F.col("action").isin("inserted", "updated"))
     table.upsert(accepted.select(*rule_feed.RULE_COLUMNS), ["event_name"])
-    return review.drop("draft")
+    return judged.drop("draft")

@@ -7,7 +7,9 @@ import re
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
@@ -43,6 +45,9 @@ SQL_TYPES = {
 }
 
 _CONCURRENT_WRITES = 16
+# Few enough that their columns together still make a narrow row.
+_TABLES_PER_SCAN = 16
+_CATALOG_SCHEMA = pa.schema(dict.fromkeys(("table", "rule_key", "target", "kind", "name"), pa.string()))
 
 
 @dataclass(frozen=True)
@@ -126,26 +131,35 @@ def write_typed_tables(messages: DataFrame, rules: DataFrame, folder: str) -> li
     return tables
 
 
-def describe_typed_tables(spark: SparkSession, folder: str, tables: list[TypedTable]) -> DataFrame:
-    """For each column of the written tables, their ``row_count`` and how many of their rows have it ``filled``.
+def _filled_counts(spark: SparkSession, folder: str, tables: list[TypedTable]) -> DataFrame:
+    """The ``row_count`` of some tables and their ``filled`` counts by column name, from one scan.
 
-    A column name has one type everywhere, so all tables are read in a single scan.
+    They can share it because a column name has one type everywhere.
     """
     columns = {column.name: column.declaration for table in tables for column in table.columns}
-    index_of = {name: index for index, name in enumerate(columns, start=1)}
-    counts = ", ".join(f"count(`{name}`)" for name in ("message_id", *columns))
-    counted = (
+    counts = ", ".join(f"'{name}', count(`{name}`)" for name in ("message_id", *columns))
+    return (
         spark.read.schema(", ".join(["message_id bigint", *columns.values(), "table string"]))
-        .parquet(folder)
+        .option("basePath", folder)
+        .parquet(*(f"{folder}/table={table.name}" for table in tables))
         .groupBy("table")
-        .agg(F.expr(f"array({counts})").alias("counts"))
-    )
-    catalog = spark.createDataFrame(
-        [(table.name, table.rule_key, each.target, each.kind, index_of[each.name]) for table in tables for each in table.columns],
-        "table string, rule_key string, target string, kind string, index int",
+        .agg(F.count("*").alias("row_count"), F.expr(f"map({counts})").alias("filled"))
     )
-    return catalog.join(counted, "table").select(
-        "rule_key", "target", "kind", F.get("counts", 0).alias("row_count"), F.get("counts", "index").alias("filled")
+
+
+def describe_typed_tables(spark: SparkSession, folder: str, tables: list[TypedTable]) -> DataFrame:
+    """For each column of the written tables, their ``row_count`` and how many of their rows have it ``filled``."""
+    starts = range(0, max(len(tables), 1), _TABLES_PER_SCAN)
+    scans = [_filled_counts(spark, folder, tables[start : start + _TABLES_PER_SCAN]) for start in starts]
+    catalog = [
+        {"table": table.name, "rule_key": table.rule_key, "target": each.target, "kind": each.kind, "name": each.name}
+        for table in tables
+        for each in table.columns
+    ]
+    return (
+        spark.createDataFrame(pa.Table.from_pylist(catalog, _CATALOG_SCHEMA))
+        .join(reduce(DataFrame.union, scans), "table")
+        .select("rule_key", "target", "kind", "row_count", F.element_at("filled", F.col("name")).alias("filled"))
     )
 
 

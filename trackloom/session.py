@@ -17,6 +17,7 @@ def build_session(app_name: str = "trackloom", options: Mapping[str, str] | None
     """Get or create a session for the jobs. The master and resources come from ``spark-submit`` or ``options``."""
     defaults = {
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording a Python call site for every Column costs more than analysing the conversion expression.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -41,11 +42,6 @@ def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
             spark.conf.unset(key)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks share the work after a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -37,11 +37,12 @@ def routed(converted: DataFrame) -> DataFrame:
     ).to(StructType.fromDDL(ROUTED_SCHEMA))
 
 
-def read_output(spark: SparkSession, path: str, schema: str | StructType, file_format: str = "parquet") -> DataFrame:
+def read_output(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """What a job has written to the folder ``path``, which may be nothing at all."""
-    if FileSystem(spark).exists(path):
-        return spark.read.load(path, file_format, schema)
-    return empty_frame(spark, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if not FileSystem(spark).exists(path):
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -118,5 +119,6 @@ class RecordLines:
         return self._read(REJECTS)
 
     def _read(self, route: str) -> DataFrame:
-        lines = read_output(self.spark, self.path, "value string, route string", "text")
-        return lines.where(F.col("route") == route).select("value")
+        lines = self.spark.read.text([self.path] if FileSystem(self.spark).exists(self.path) else [])
+        has_lines = "route" in lines.columns
+        return lines.where(F.col("route") == route).select("value") if has_lines else lines

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trackloom.functions.times import epoch_ms
 from trackloom.session import fresh_folder
 from trackloom.sources.filesystem import FileSystem
-from trackloom.sources.tables import Tables, spread
+from trackloom.sources.tables import Tables
 
 DEFAULT_SEGMENTS = 3
 
@@ -34,7 +34,7 @@ class Replay:
     """
 
     def __init__(self, topics: Mapping[str, DataFrame], cuts: Iterable[int]) -> None:
-        """``topics`` are tables with an ``arrived_at``, released in the given order; ``cuts`` are epoch milliseconds."""
+        """``topics`` have an ``arrived_at`` and are released in the given order; ``cuts`` are epoch milliseconds."""
         self._topics = dict(topics)
         self._spark = next(iter(self._topics.values())).sparkSession
         self._files = FileSystem(self._spark)
@@ -48,12 +48,17 @@ class Replay:
 
     @classmethod
     def of(
-        cls, tables: Tables, segments: int = DEFAULT_SEGMENTS, *, with_rule_changes: bool = False, at: Sequence[datetime] = ()
+        cls,
+        tables: Tables,
+        segments: int = DEFAULT_SEGMENTS,
+        *,
+        with_rule_changes: bool = False,
+        at: Sequence[datetime] = (),
     ) -> Replay:
-        """Replay the input topic, and the rule feed if asked, in even ``segments`` that are also cut ``at`` instants."""
-        messages = tables.read("raw_events")
+        """Replay the input topic, and the rule feed if asked, in even ``segments``, also cut ``at`` instants."""
+        cuts = [*even_cuts(tables.read("raw_events"), segments), *map(epoch_ms, at)]
         topics = {"rule_changes": tables.read("rule_changes")} if with_rule_changes else {}
-        return cls({**topics, "raw_events": spread(messages)}, [*even_cuts(messages, segments), *map(epoch_ms, at)])
+        return cls({**topics, "raw_events": tables.messages(parts=len(cuts) + 1)}, cuts)
 
     def path(self, name: str) -> str:
         """The folder in which the released segments of a topic appear."""

@@ -25,13 +25,13 @@ SCHEMAS = {
 }
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out by its first column if it has so few splits that half the cores would idle.
+def spread(scan: DataFrame, parts: int = 1) -> DataFrame:
+    """Deal a scan out by its first column if it, or each of its ``parts``, would leave half the cores without a split.
 
     Parsing costs far more than moving the text. Input of any real size has enough splits and is left alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, scan[0]) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, scan[0]) if 2 * scan.rdd.getNumPartitions() <= cores * parts else scan
 
 
 @dataclass(frozen=True)
@@ -48,9 +48,9 @@ class Tables:
         """A table as it is stored, read with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def messages(self) -> DataFrame:
-        """The input topic, laid out for parsing."""
-        return spread(self.read("raw_events"))
+    def messages(self, parts: int = 1) -> DataFrame:
+        """The input topic, laid out for parsing as a whole or in several consecutive ``parts``."""
+        return spread(self.read("raw_events"), parts)
 
     def deliveries(self) -> DataFrame:
         """The archived output topic, laid out for parsing."""

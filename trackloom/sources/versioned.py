@@ -13,9 +13,24 @@ from pyspark.sql.types import StructType
 from trackloom.session import cached
 from trackloom.sources.filesystem import FileSystem
 
+# For each partition value, as text, the folder that holds its rows.
+Folders = dict[str, str]
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _commit_prefix(version: int) -> str:
+    return f"commit=v{version:010d}-"
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+def _only(folders: Folders, partitions: Collection[str]) -> Folders:
+    return {name: folders[name] for name in partitions if name in folders}
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows of ``schema``, in a form that the optimizer can see is empty."""
     return spark.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in schema)).limit(0)
@@ -26,7 +41,7 @@ class VersionedTable:
 
     A change writes the partitions it touches to a new folder, then a small manifest that names the folder of every
     partition. Other partitions are neither read nor rewritten, and a failed job leaves the last version intact.
-    There must be one writer at a time. Nothing is ever deleted: see :meth:`superseded_folders`.
+    There must be one writer at a time. Nothing is ever deleted: see :meth:`superseded_paths`.
 
     Attributes:
         version: the number of changes so far.
@@ -41,7 +56,7 @@ class VersionedTable:
         self._files = FileSystem(spark)
         self.version = 0
         self.last_batch = -1
-        self._folders: dict[str, str] = {}
+        self._folders: Folders = {}
         if manifests := self._files.names_in(f"{path}/versions"):
             manifest = json.loads(self._files.read_text(f"{path}/versions/{manifests[-1]}"))
             self.version, self.last_batch, self._folders = (manifest[key] for key in ("version", "batch", "folders"))
@@ -58,27 +73,35 @@ class VersionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones. Later changes do not affect the result."""
-        wanted = self._folders.keys() if partitions is None else self._folders.keys() & set(partitions)
-        if not wanted:
+        return self.read_staged(self._folders if partitions is None else _only(self._folders, partitions))
+
+    def stage(self, rows: DataFrame) -> Folders:
+        """Write ``rows`` beside the table without changing it, and return their folder for each partition."""
+        commit = _commit_prefix(self.version + 1) + uuid.uuid4().hex
+        folder = f"{self.path}/data/{commit}"
+        rows.to(self.schema).write.parquet(folder, partitionBy=self.partition_by)
+        if not self.partition_by:
+            return {"": commit}
+        return {name.partition("=")[2]: f"{commit}/{name}" for name in self._files.names_in(folder)}
+
+    def read_staged(self, folders: Folders) -> DataFrame:
+        """The rows that :meth:`stage` wrote to ``folders``."""
+        if not folders:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/data/{self._folders[name]}" for name in wanted)).select(self.schema.names)
+        return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders.values())).select(self.schema.names)
+
+    def adopt(self, staged: Folders, partitions: Collection[str]) -> None:
+        """Take the given partitions from ``staged``, dropping those of them that it lacks."""
+        self._commit(_only(self._folders, self._folders.keys() - set(partitions)) | _only(staged, partitions))
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, batch_id: int = -1) -> None:
-        """Let ``rows`` take the place of the whole table, or of the given partitions."""
-        commit = f"commit=v{self.version + 1:08d}-{uuid.uuid4().hex}"
-        folder = f"{self.path}/data/{commit}"
-        writer = rows.to(self.schema).write
-        if self.partition_by:
-            writer.partitionBy(self.partition_by).parquet(folder)
-            written = {name.partition("=")[2]: f"{commit}/{name}" for name in self._files.names_in(folder)}
-        else:
-            writer.parquet(folder)
-            written = {"": commit}
-        kept = set() if partitions is None else self._folders.keys() - set(partitions)
-        if clashes := kept & written.keys():
+        """Let ``rows`` take the place of the whole table, or of the given partitions. They may also add new ones."""
+        kept = {} if partitions is None else _only(self._folders, self._folders.keys() - set(partitions))
+        staged = self.stage(rows)
+        if clashes := kept.keys() & staged.keys():
             raise ValueError(f"rows fall into partitions that are not being replaced: {sorted(clashes)}")
-        self._commit({name: self._folders[name] for name in kept} | written, batch_id)
+        self._commit(kept | staged, batch_id)
 
     def merge(
         self,
@@ -114,18 +137,21 @@ class VersionedTable:
         """Note that the table, as it is, reflects the streaming batch ``batch_id``."""
         self._commit(self._folders, batch_id)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that the current version does not use, for a retention job to remove between writes."""
+    def superseded_paths(self) -> list[str]:
+        """The folders and manifests that the current version does not use, for a retention job to remove."""
+        data, versions = f"{self.path}/data", f"{self.path}/versions"
         in_use = {folder.partition("/")[0] for folder in self._folders.values()}
-        data = f"{self.path}/data"
-        unused = [commit for commit in self._files.names_in(data) if commit not in in_use]
+        # A folder of the next version may still be being written.
+        finished = [commit for commit in self._files.names_in(data) if commit < _commit_prefix(self.version + 1)]
+        unused = set(finished) - in_use
         if self.partition_by:
             present = {f"{commit}/{name}" for commit in in_use for name in self._files.names_in(f"{data}/{commit}")}
-            unused += present - set(self._folders.values())
-        return sorted(f"{data}/{folder}" for folder in unused)
+            unused |= present - set(self._folders.values())
+        manifests = [name for name in self._files.names_in(versions) if name < _manifest_name(self.version)]
+        return [*(f"{data}/{folder}" for folder in sorted(unused)), *(f"{versions}/{name}" for name in manifests)]
 
-    def _commit(self, folders: dict[str, str], batch_id: int) -> None:
+    def _commit(self, folders: Folders, batch_id: int = -1) -> None:
         version, last_batch = self.version + 1, max(self.last_batch, batch_id)
         manifest = json.dumps({"version": version, "batch": last_batch, "folders": folders})
-        self._files.create_text(f"{self.path}/versions/{version:08d}.json", manifest)
+        self._files.create_text(f"{self.path}/versions/{_manifest_name(version)}", manifest)
         self.version, self.last_batch, self._folders = version, last_batch, folders

@@ -25,7 +25,9 @@ def hourly_count_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/hourly_counts", schema, partition_by="month")
 
 
-def start_hourly_counts(messages: DataFrame, rules: DataFrame, output: str, trigger: str = CONTINUALLY) -> StreamingQuery:
+def start_hourly_counts(
+    messages: DataFrame, rules: DataFrame, output: str, trigger: str = CONTINUALLY
+) -> StreamingQuery:
     """Count records per rule key and hour of event time, and upsert the counts that each batch changes.
 
     There is no watermark, so an event corrects its own hour however late it is. The state has one row per count.
@@ -76,7 +78,9 @@ def _added(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.unionByName(new).groupBy("rule_key", "window_start", "day").agg(*sums)
 
 
-def start_reject_alerts(messages: DataFrame, rules: LiveRules, output: str, trigger: str = CONTINUALLY) -> StreamingQuery:
+def start_reject_alerts(
+    messages: DataFrame, rules: LiveRules, output: str, trigger: str = CONTINUALLY
+) -> StreamingQuery:
     """Keep an alert for each rule key and sliding hour in which more than half of the tried events were rejected.
 
     An alert is raised as soon as its window qualifies, without waiting for it to close, and is withdrawn if later
