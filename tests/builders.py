@@ -92,7 +92,7 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows of a result. Records are respelled in one way, as their member order means nothing."""
     is_record = [name == "record" for name in frame.columns]
     return [
-        tuple(compact(parse_object(value)) if respell else value for respell, value in zip(is_record, row))
+        tuple(compact(parse_object(value)) if respell and value else value for respell, value in zip(is_record, row))
         for row in frame.collect()
     ]
 

@@ -233,3 +233,23 @@ def daily_outcome_ledger(data: Dataset):
         counts = Counter(c.outcome for c in group)
         outcomes = ("invalid", "unmapped", "broken_rule", "bad_value", "emitted")
         yield *key, len(group), *(counts[each] for each in outcomes)
+
+
+def top_failing_values(data: Dataset):
+    failures = [(c, target) for c in data.now for target in c.failed if not is_nested(c.entries[target])]
+    for key, group in grouped(failures, lambda pair: (pair[0].key, pair[1])).items():
+        source = parts(group[0][0].entries[key[1]])[0]
+        by_value = grouped((c for c, _ in group), lambda c, source=source: text_of(c.event.get(source)))
+        ranked = sorted(by_value.items(), key=lambda pair: (-len(pair[1]), pair[0] is not None, pair[0]))
+        for position, (value, events) in enumerate(ranked[:5], 1):
+            yield *key, position, value, len(events), min(c.id for c in events)
+
+
+def suggest_rule_rollbacks(data: Dataset):
+    for name, versions in data.versions.items():
+        usable = [each for each in versions if rule_status(each.text) == "usable"]
+        if usable and rule_status(versions[-1].text) not in ("usable", "off"):
+            replaced_at = versions[usable[-1].number].arrived_at
+            lost = [each for each in data.named if each.key == name and each.arrived_at >= replaced_at]
+            recoverable = sum(bool(Conversion(each, usable[-1]).record) for each in lost)
+            yield name, usable[-1].number, replaced_at, len(lost), recoverable

@@ -64,11 +64,16 @@ def test_replaying_a_day_replaces_that_day_alone(spark, tmp_path):
     after = write_tables(tmp_path / "after", {"e": TEXT}, raw_events=messages)
     backfill.replay_with_rule_history(spark, before, str(tmp_path))
     backfill.replay_with_rule_history(spark, after, str(tmp_path), day=date(2025, 3, 1))
-    table = RoutedTable(spark, f"{tmp_path}/replayed")
+    table = backfill.replayed_table(spark, str(tmp_path))
+    assert table.partitions == ["2025-03-01", "2025-03-02"]
     assert_rows(
-        table.records().select("message_id", "rule_version", "record"), [(1, 1, record("a")), (3, 1, record(3))]
+        table.read().select("message_id", "route", "rule_version", "record", "reason"),
+        [
+            (1, "records", 1, record("a"), None),
+            (2, "rejects", 1, None, "bad_value"),
+            (3, "records", 1, record(3), None),
+        ],
     )
-    assert_rows(table.rejects().select("message_id", "reason"), [(2, "bad_value")])
 
 
 @pytest.fixture
@@ -146,11 +151,11 @@ def test_typed_tables_follow_the_rule_and_are_replaced(spark, tmp_path):
         message(1, event("E/1", big=10**38 - 1, flag="Y", at="2025-03-09T02:30:00Z", list="a,b,")),
         message(2, event("gone")),
     ]
-    for index, rules in enumerate(({"E/1": TEXT, "gone": {}}, {"E/1": rule})):
+    for index, rules in enumerate(({"E/1": TEXT, "gone": TEXT}, {"E/1": rule})):
         folder = write_tables(tmp_path / str(index), rules, raw_events=messages)
         warehouse.export_typed_tables(spark, folder, str(tmp_path))
-    [folder] = (tmp_path / "tables").glob("table=*")
-    table = spark.read.parquet(str(folder))
+    [path] = {row.path for row in warehouse.column_catalog(spark, str(tmp_path)).read().collect()}
+    table = spark.read.parquet(path)
     types = [kind for _, kind in table.dtypes]
     assert types == ["bigint", "timestamp_ntz", "boolean", "array<string>", "decimal(38,0)", "decimal(38,0)"]
     assert table.collect() == [(1, datetime(2025, 3, 9, 2, 30), True, ["a", "b"], 10**38 - 1, None)]

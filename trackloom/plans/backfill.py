@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.functions.times import utc_day
 from trackloom.operators.normalizer import INVALID, Normalizer, is_emitted
 from trackloom.session import fresh_folder
-from trackloom.sources.filesystem import FileSystem
-from trackloom.sources.outputs import RECORDS, REJECTS, RoutedTable, routed, store
+from trackloom.sources.outputs import RECORDS, ROUTED_SCHEMA, routed, store
 from trackloom.sources.tables import MESSAGE_SCHEMA, Tables
-from trackloom.sources.versioned import VersionedTable, empty_frame
+from trackloom.sources.versioned import VersionedTable
 
 _RECORD_SCHEMA = "rule_key string, rule_version int, property_count int, record string"
 _HELD = "held"
@@ -21,36 +20,18 @@ _FIRST_PASS = "first_pass"
 _REDRIVE = "redrive"
 
 
-def _overwrite_days(rows: DataFrame, path: str) -> None:
-    """Replace both routes of every ``arrival_day`` that ``rows`` has."""
-    written = Observation()
-    days_by_route = [
-        F.collect_set(F.when(F.col("route") == route, F.col("arrival_day"))).alias(route)
-        for route in (RECORDS, REJECTS)
-    ]
-    writer = rows.observe(written, *days_by_route).write.mode("overwrite").partitionBy("arrival_day", "route")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+def replayed_table(spark: SparkSession, output: str) -> VersionedTable:
+    """The table in ``output`` that :func:`replay_days` fills, with each day's records and rejects apart."""
+    return VersionedTable(spark, f"{output}/replayed", f"{ROUTED_SCHEMA}, arrival_day date", "arrival_day", "route")
 
-    # A dynamic overwrite skips partitions without new rows, such as the rejects of a day that now has none.
-    files = FileSystem(rows.sparkSession)
-    replayed = {day for days in written.get.values() for day in days}
-    for route, days in written.get.items():
-        for stale in (f"{path}/arrival_day={day}/route={route}" for day in replayed - set(days)):
-            if files.exists(stale):
-                store(empty_frame(rows.sparkSession, rows.drop("arrival_day", "route").schema), stale)
 
-
-def replay_days(messages: DataFrame, normalizer: Normalizer, output: str, day: date | None = None) -> RoutedTable:
-    """Convert ``messages``, or those of one arrival ``day``, into ``<output>/replayed``, which is divided by day.
-
-    The days that are replayed are replaced, records and rejects alike, and all others stay as they are.
-    """
-    table = RoutedTable(messages.sparkSession, f"{output}/replayed", divided_by="arrival_day date")
+def replay_days(messages: DataFrame, normalizer: Normalizer, table: VersionedTable, day: date | None = None) -> None:
+    """Convert ``messages``, or those of one arrival ``day``, and replace their days in ``table`` and no others."""
     if day is not None:
         start = datetime.combine(day, time(), timezone.utc)
         messages = messages.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < start + timedelta(days=1)))
-    _overwrite_days(routed(normalizer.convert(messages)).withColumn("arrival_day", utc_day("arrived_at")), table.path)
-    return table
+    staged = table.stage(routed(normalizer.convert(messages)).withColumn("arrival_day", utc_day("arrived_at")))
+    table.adopt(staged, staged.keys())
 
 
 def replay_with_rule_history(
@@ -61,10 +42,11 @@ def replay_with_rule_history(
     Returns, per arrival day and rule key, what the table then holds.
     """
     tables = Tables(spark, data_dir)
-    normalizer = Normalizer(tables.rule_versions())
+    table = replayed_table(spark, output or fresh_folder(spark, "backfill"))
+    replay_days(tables.messages(), Normalizer(tables.rule_versions()), table, day)
     return (
-        replay_days(tables.messages(), normalizer, output or fresh_folder(spark, "backfill"), day)
-        .records()
+        table.read()
+        .where(F.col("route") == RECORDS)
         .groupBy("arrival_day", "rule_key")
         .agg(
             F.count("*").alias("records"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -20,8 +21,8 @@ from trackloom.functions.conversions import INTEGER
 from trackloom.operators.normalizer import Normalizer
 from trackloom.session import fresh_folder
 from trackloom.sources.filesystem import FileSystem
-from trackloom.sources.outputs import replacing
 from trackloom.sources.tables import Tables
+from trackloom.sources.versioned import VersionedTable
 
 # The kind of column that each conversion fills, and its SQL type. Times are the records' local wall-clock times.
 COLUMN_KINDS = {
@@ -47,7 +48,7 @@ SQL_TYPES = {
 _CONCURRENT_WRITES = 16
 # Few enough that their columns together still make a narrow row.
 _TABLES_PER_SCAN = 16
-_CATALOG_SCHEMA = pa.schema(dict.fromkeys(("table", "rule_key", "target", "kind", "name"), pa.string()))
+_CATALOG_COLUMNS = ("rule_key", "target", "kind", "table", "path", "column")
 
 
 @dataclass(frozen=True)
@@ -81,12 +82,15 @@ class TypedColumn:
 
 @dataclass(frozen=True)
 class TypedTable:
-    """The table of one rule key, stored in the folder ``table=<name>``."""
+    """The table of one rule key."""
 
     rule_key: str
     name: str
     columns: tuple[TypedColumn, ...]
 
+    def path_in(self, folder: str) -> str:
+        return f"{folder}/table={self.name}"
+
 
 def _with_table_name(rules: DataFrame) -> DataFrame:
     plain = F.left(F.regexp_replace(F.lower("event_name"), "[^a-z0-9_]", ""), F.lit(64))
@@ -104,8 +108,8 @@ def _declared_tables(normalizer: Normalizer) -> Iterable[TypedTable]:
         yield TypedTable(rule.rule_key, rule.table, tuple(columns))
 
 
-def write_typed_tables(messages: DataFrame, rules: DataFrame, folder: str) -> list[TypedTable]:
-    """Replace the contents of ``folder`` with one Parquet table per rule key that has records; return those tables.
+def _write_tables(messages: DataFrame, rules: DataFrame, folder: str) -> list[TypedTable]:
+    """Write one Parquet table per rule key that has records into the new ``folder``, and return those tables.
 
     Events are converted once and staged by table, so each typed write reads only its own rows. The staging shuffle
     splits a dominant kind of event over many tasks.
@@ -115,22 +119,37 @@ def write_typed_tables(messages: DataFrame, rules: DataFrame, folder: str) -> li
     staging = fresh_folder(spark, "untyped")
     untyped = normalizer.emitted(messages).select("message_id", "results", "table")
     untyped.hint("rebalance", "table").write.parquet(staging, partitionBy="table")
-    staged = set(FileSystem(spark).names_in(staging))
+    files = FileSystem(spark)
+    files.make_folder(folder)
+    staged = set(files.names_in(staging))
     tables = [table for table in _declared_tables(normalizer) if f"table={table.name}" in staged]
 
     def write(table: TypedTable) -> None:
-        rows = spark.read.schema("message_id bigint, results array<string>").parquet(f"{staging}/table={table.name}")
+        rows = spark.read.schema("message_id bigint, results array<string>").parquet(table.path_in(staging))
         typed = rows.selectExpr("message_id", *(column.from_results for column in table.columns))
-        typed.write.parquet(f"{folder}/table={table.name}")
+        typed.write.parquet(table.path_in(folder))
 
-    # Overwriting with no rows first means that no table outlives its rule.
-    replacing(untyped.limit(0), "table").parquet(folder)
     with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
         for done in [pool.submit(inheritable_thread_target(spark)(write), table) for table in tables]:
             done.result()
     return tables
 
 
+def column_catalog(spark: SparkSession, output: str) -> VersionedTable:
+    """Where the current export in ``output`` keeps each rule key's targets: the table's ``path`` and the ``column``."""
+    return VersionedTable(spark, f"{output}/catalog", ", ".join(f"{name} string" for name in _CATALOG_COLUMNS))
+
+
+def _catalog_rows(spark: SparkSession, folder: str, tables: list[TypedTable]) -> DataFrame:
+    rows = [
+        (table.rule_key, each.target, each.kind, table.name, table.path_in(folder), each.name)
+        for table in tables
+        for each in table.columns
+    ]
+    columns = {name: pa.array([row[index] for row in rows], pa.string()) for index, name in enumerate(_CATALOG_COLUMNS)}
+    return spark.createDataFrame(pa.table(columns))
+
+
 def _filled_counts(spark: SparkSession, folder: str, tables: list[TypedTable]) -> DataFrame:
     """The ``row_count`` of some tables and their ``filled`` counts by column name, from one scan.
 
@@ -141,30 +160,27 @@ def _filled_counts(spark: SparkSession, folder: str, tables: list[TypedTable]) -
     return (
         spark.read.schema(", ".join(["message_id bigint", *columns.values(), "table string"]))
         .option("basePath", folder)
-        .parquet(*(f"{folder}/table={table.name}" for table in tables))
+        .parquet(*(table.path_in(folder) for table in tables))
         .groupBy("table")
         .agg(F.count("*").alias("row_count"), F.expr(f"map({counts})").alias("filled"))
     )
 
 
-def describe_typed_tables(spark: SparkSession, folder: str, tables: list[TypedTable]) -> DataFrame:
-    """For each column of the written tables, their ``row_count`` and how many of their rows have it ``filled``."""
+def export_typed_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the current records to one typed table per rule key, and count each column's values as read back.
+
+    Readers find the tables through :func:`column_catalog`, so a rerun replaces all of them in one step.
+    """
+    output = output or fresh_folder(spark, "warehouse")
+    source, folder = Tables(spark, data_dir), f"{output}/exports/{uuid.uuid4().hex}"
+    tables = _write_tables(source.messages(), source.current_rules(), folder)
+    catalog = column_catalog(spark, output)
+    catalog.replace(_catalog_rows(spark, folder, tables))
+
     starts = range(0, max(len(tables), 1), _TABLES_PER_SCAN)
     scans = [_filled_counts(spark, folder, tables[start : start + _TABLES_PER_SCAN]) for start in starts]
-    catalog = [
-        {"table": table.name, "rule_key": table.rule_key, "target": each.target, "kind": each.kind, "name": each.name}
-        for table in tables
-        for each in table.columns
-    ]
     return (
-        spark.createDataFrame(pa.Table.from_pylist(catalog, _CATALOG_SCHEMA))
+        catalog.read()
         .join(reduce(DataFrame.union, scans), "table")
-        .select("rule_key", "target", "kind", "row_count", F.element_at("filled", F.col("name")).alias("filled"))
+        .select("rule_key", "target", "kind", "row_count", F.element_at("filled", F.col("column")).alias("filled"))
     )
-
-
-def export_typed_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the current records to typed tables under ``<output>/tables``, and describe them as read back."""
-    tables = Tables(spark, data_dir)
-    folder = f"{output or fresh_folder(spark, 'warehouse')}/tables"
-    return describe_typed_tables(spark, folder, write_typed_tables(tables.messages(), tables.current_rules(), folder))

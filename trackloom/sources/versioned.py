@@ -48,11 +48,15 @@ class VersionedTable:
         last_batch: the highest ``batch_id`` that a change was made with, by which a repeated batch is recognised.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None, then_by: str | None = None
+    ) -> None:
+        """``then_by`` further divides the files of a partition, which is still replaced as a whole."""
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
+        self._layout = [column for column in (partition_by, then_by) if column]
         self._files = FileSystem(spark)
         self.version = 0
         self.last_batch = -1
@@ -79,7 +83,7 @@ class VersionedTable:
         """Write ``rows`` beside the table without changing it, and return their folder for each partition."""
         commit = _commit_prefix(self.version + 1) + uuid.uuid4().hex
         folder = f"{self.path}/data/{commit}"
-        rows.to(self.schema).write.parquet(folder, partitionBy=self.partition_by)
+        rows.to(self.schema).write.parquet(folder, partitionBy=self._layout)
         if not self.partition_by:
             return {"": commit}
         return {name.partition("=")[2]: f"{commit}/{name}" for name in self._files.names_in(folder)}
