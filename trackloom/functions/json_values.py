@@ -40,7 +40,7 @@ def parse_object(text: Column) -> Column:
         F.from_json(sealed, F.lit("array<variant>"), _STRICT),
         lambda pair: F.when(F.try_variant_get(F.get(pair, 1), "$", "bigint") == seal, F.get(pair, 0)),
     )
-    return F.when(text.rlike(r"\A\s*\{"), parsed)
+    return F.when(text.startswith("{") | text.rlike(r"\A\s+\{"), parsed)
 
 
 def member_at(value: Column, *keys: str, as_type: str = "variant") -> Column:

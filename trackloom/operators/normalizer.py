@@ -67,6 +67,7 @@ class Normalizer:
         needed = only_kinds if only_kinds and not also_targets else kinds.TOP_LEVEL
         self._results = mapping.results(conventions, needed, reads_most=not only_kinds)
         self._is_history = "valid_from" in rules.columns
+        self._is_partial = bool(only_kinds)
         read = read_documents(rules).withColumnRenamed("event_name", "rule_key").drop("ta_format")
         if only_kinds:
             read = read.withColumn(
@@ -85,6 +86,11 @@ class Normalizer:
         """The rules as read, by ``rule_key``, with their ``status`` and ``mappings``."""
         return self._rules.rows
 
+    def _record(self) -> Column:
+        if self._is_partial:
+            raise ValueError("a normalizer that evaluates only some mappings cannot give whole records")
+        return mapping.record_json(self.conventions)
+
     def _judge(self, parsed: DataFrame) -> DataFrame:
         flagged = parsed.withColumns(
             {"is_event": F.isnotnull("document"), "is_aliased": F.col("event_name") != F.col("rule_key")}
@@ -123,7 +129,7 @@ class Normalizer:
             "account_id": mapping.member(ACCOUNT_MEMBER),
             "event_time": mapping.member(TIME_MEMBER),
             "property_count": mapping.property_count(),
-            "record": mapping.record_json(self.conventions),
+            "record": self._record(),
         }
         columns = {name: F.when(is_emitted(), value) for name, value in of_record.items()}
         columns["failed_targets"] = F.when(F.col("outcome") == BAD_VALUE, mapping.failed_targets())
@@ -139,7 +145,7 @@ class Normalizer:
 
     def with_record(self, events: DataFrame, name: str) -> DataFrame:
         """Add to parsed events a column ``name`` with their record or null, for comparing rule sets on one parse."""
-        record = F.when(is_emitted(), mapping.record_json(self.conventions))
+        record = F.when(is_emitted(), self._record())
         return self._judge(events).select(*events.columns, record.alias(name))
 
 

@@ -11,16 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackloom.conventions import NAME_FIELD
-from trackloom.functions.expressions import let, mark_repeats
-from trackloom.functions.json_values import elements_of, json_type, members_of, parse_object, text_form
+from trackloom.functions.expressions import mark_repeats
+from trackloom.functions.json_values import json_type, members_of, text_form
+from trackloom.functions.nested_paths import paths_under
 from trackloom.functions.times import utc_day
 from trackloom.operators.events import explode_fields, named_events
 from trackloom.operators.similarity import similar_sets
 from trackloom.session import materialize, materialize_measured
 from trackloom.sources.tables import Tables
 
-_CLASSIFIED = "struct<path:string,kind:string,content:variant>"
-
 
 def _totals(counts: DataFrame, *group: str) -> DataFrame:
     """The number of events in each group, read off its field counts: every named event has the name field."""
@@ -89,45 +88,6 @@ def find_alias_candidates(spark: SparkSession, data_dir: str, threshold: Fractio
     return similar_sets(shapes, threshold)
 
 
-def _classified(path: Column, value: Column) -> Column:
-    """A value as ``(path, kind, content)``, where the content of a string that holds an object is that object."""
-    return let(
-        F.when(json_type(value) == "string", let(text_form(value), parse_object)),
-        lambda decoded: F.struct(
-            path.alias("path"),
-            F.when(F.isnull(decoded), json_type(value)).otherwise("encoded").alias("kind"),
-            F.coalesce(decoded, value).alias("content"),
-        ),
-    )
-
-
-def _next_level(level: Column) -> Column:
-    """The members and elements of all classified values in the array ``level``."""
-
-    def children(parent: Column) -> Column:
-        path, content = parent["path"], parent["content"]
-        starred = F.transform(elements_of(content), lambda each: F.struct(F.lit("*").alias("key"), each.alias("value")))
-        entries = F.coalesce(F.map_entries(members_of(content)), starred, F.array())
-        return F.transform(entries, lambda entry: _classified(F.concat_ws("/", path, entry["key"]), entry["value"]))
-
-    return F.flatten(F.transform(level, children))
-
-
-def _paths_under(path: Column, value: Column, text: Column) -> Column:
-    """``(path, kind)`` of ``value`` and of everything inside it, found level by level within its own row."""
-
-    def places(level: Column) -> Column:
-        return F.transform(level, lambda each: F.struct(each["path"].alias("path"), each["kind"].alias("kind")))
-
-    def descend(levels: Column, _: Column) -> Column:
-        return F.when(F.array_size(levels[0]) > 0, F.array_prepend(levels, _next_level(levels[0]))).otherwise(levels)
-
-    # Every further level takes at least one more bracket, or an escape that stands for one.
-    deepest = F.regexp_count(text, F.lit(r"[{\[\\]"))
-    top = F.array(F.array(_classified(path, value))).cast(f"array<array<{_CLASSIFIED}>>")
-    return places(F.flatten(F.aggregate(F.array_repeat(F.lit(0), deepest), top, descend)))
-
-
 def discover_nested_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map everything inside event fields, to any depth and through JSON held in strings, which flat rules miss.
 
@@ -145,7 +105,7 @@ def discover_nested_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     leaf = F.array(F.struct(F.struct("path", "kind").alias("value"), F.lit(True).alias("is_first")))
     may_nest = (kind == "array") | F.col("text").contains("{")
-    found = F.when(may_nest, mark_repeats(_paths_under(F.col("path"), value, F.col("text")))).otherwise(leaf)
+    found = F.when(may_nest, mark_repeats(paths_under(F.col("path"), value, F.col("text")))).otherwise(leaf)
     return (
         fields.select("event_name", "clashing_id", found.alias("found"))
         .select("event_name", "clashing_id", F.inline_outer("found"))

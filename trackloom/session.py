@@ -79,7 +79,9 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' cache while the block reads them several times."""
-    rows.persist()
+    # Otherwise a small result keeps one partition, and later makes one file, per shuffle partition.
+    with default_options(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -25,25 +25,32 @@ def hourly_count_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/hourly_counts", schema, partition_by="month")
 
 
+def _per_hour(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("rule_key", "record_hour", "month").agg(
+        F.sum("records").alias("records"), F.max("last_arrival").alias("last_arrival")
+    )
+
+
 def start_hourly_counts(
     messages: DataFrame, rules: DataFrame, output: str, trigger: str = CONTINUALLY
 ) -> StreamingQuery:
-    """Count records per rule key and hour of event time, and upsert the counts that each batch changes.
+    """Count records per rule key and hour of event time, adding each batch to the stored counts exactly once.
 
-    There is no watermark, so an event corrects its own hour however late it is. The state has one row per count.
+    The table is the only state and there is no watermark, so an event corrects its own hour however late it is.
     """
     table, reader = hourly_count_table(messages.sparkSession, output), RecordReader()
-    counts = (
-        reader.converted(messages, reader.normalizer(rules), "rule_key", "arrived_at")
-        .groupBy("rule_key", F.substring("time", 1, len("yyyy-MM-dd HH")).alias("record_hour"))
-        .agg(F.count("*").alias("records"), F.max("arrived_at").alias("last_arrival"))
-        .withColumn("month", F.substring("record_hour", 1, len("yyyy-MM")))
+    single_records = reader.converted(messages, reader.normalizer(rules), "rule_key", "arrived_at").select(
+        "rule_key",
+        F.substring("time", 1, len("yyyy-MM-dd HH")).alias("record_hour"),
+        F.lit(1).alias("records"),
+        F.col("arrived_at").alias("last_arrival"),
+        F.substring("time", 1, len("yyyy-MM")).alias("month"),
     )
 
-    def upsert(changed: DataFrame, _: int) -> None:
-        table.upsert(changed, ["rule_key", "record_hour"])
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.merge(_per_hour(batch), lambda stored, new: _per_hour(stored.unionByName(new)), batch_id)
 
-    return start_batches(counts, upsert, f"{output}/checkpoint", trigger, mode="update")
+    return start_batches(single_records, add, f"{output}/checkpoint", trigger)
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
