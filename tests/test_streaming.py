@@ -157,6 +157,16 @@ def test_landing_stores_each_message_once_and_unchanged(spark, events, output):
     assert_rows(landing.landed_messages(spark, output), [(*row, row[3].date()) for row in rows])
 
 
+def test_a_replay_comes_in_ordered_batches_and_running_it_again_adds_nothing(spark, tmp_path, output):
+    folder = write_tables(
+        tmp_path, {"e": NUMBER}, raw_events=[message(index, event("e", x=index)) for index in range(9)]
+    )
+    for _ in range(2):
+        assert normalize.live_rule_updates(spark, folder, output).count() == 9
+    batches = [row.batch_id for row in normalize.batch_table(spark, output).records().orderBy("arrived_at").collect()]
+    assert batches == sorted(batches) and set(batches) == {0, 1, 2}
+
+
 def test_an_old_change_never_overwrites_a_newer_one(spark, feed, tables, output):
     old, new = change(1, 1, ("e", "old")), change(2, 2, ("e", None))
     start = partial(live_rules.start_rule_sync, tables.snapshot_rules(), feed.stream)

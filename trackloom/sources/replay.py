@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackloom.functions.times import epoch_ms
-from trackloom.session import fresh_folder
+from trackloom.sources.files import file_stream
 from trackloom.sources.filesystem import FileSystem
+from trackloom.sources.outputs import replacing
 from trackloom.sources.tables import Tables
 
 DEFAULT_SEGMENTS = 3
@@ -29,27 +31,29 @@ class Replay:
     """Topics that fill up in arrival order, one segment at a time.
 
     All tables are cut at the same instants, so their streams advance together, and rows that arrived at one instant
-    stay in one segment. Each table is copied once, without a shuffle. A segment is released by renaming its folder,
-    which must be atomic in the shared folder, as it must for streaming checkpoints.
+    stay in one segment. Each table is copied once into ``<output>/replay``; a later replay with the same ``output``
+    goes on with that copy where this one stopped. A segment is released by renaming its folder, which must be
+    atomic there, as it must for streaming checkpoints.
     """
 
-    def __init__(self, topics: Mapping[str, DataFrame], cuts: Iterable[int]) -> None:
+    def __init__(self, topics: Mapping[str, DataFrame], cuts: Iterable[int], output: str) -> None:
         """``topics`` have an ``arrived_at`` and are released in the given order; ``cuts`` are epoch milliseconds."""
         self._topics = dict(topics)
         self._spark = next(iter(self._topics.values())).sparkSession
         self._files = FileSystem(self._spark)
-        self._folder = fresh_folder(self._spark, "replay")
-        self._cuts = sorted(set(cuts))
-        self._released = 0
-        segment = sum(((F.unix_millis("arrived_at") >= cut).cast("int") for cut in self._cuts), F.lit(0))
-        for name, rows in self._topics.items():
-            rows.withColumn("segment", segment).write.parquet(f"{self._folder}/waiting/{name}", partitionBy="segment")
-            self._files.make_folder(self.path(name))
+        self._folder = f"{output}/replay"
+        cuts_path = f"{self._folder}/cuts.json"
+        if not self._files.exists(cuts_path):
+            cuts = sorted(set(cuts))
+            self._copy(cuts)
+            self._files.create_text(cuts_path, json.dumps(cuts))
+        self._cuts = json.loads(self._files.read_text(cuts_path))
 
     @classmethod
     def of(
         cls,
         tables: Tables,
+        output: str,
         segments: int = DEFAULT_SEGMENTS,
         *,
         with_rule_changes: bool = False,
@@ -58,25 +62,30 @@ class Replay:
         """Replay the input topic, and the rule feed if asked, in even ``segments``, also cut ``at`` instants."""
         cuts = [*even_cuts(tables.read("raw_events"), segments), *map(epoch_ms, at)]
         topics = {"rule_changes": tables.read("rule_changes")} if with_rule_changes else {}
-        return cls({**topics, "raw_events": tables.messages(parts=len(cuts) + 1)}, cuts)
+        return cls({**topics, "raw_events": tables.messages(parts=len(cuts) + 1)}, cuts, output)
+
+    def _copy(self, cuts: list[int]) -> None:
+        segment = sum(((F.unix_millis("arrived_at") >= cut).cast("int") for cut in cuts), F.lit(0))
+        for name, rows in self._topics.items():
+            replacing(rows.withColumn("segment", segment), "segment").parquet(f"{self._folder}/waiting/{name}")
+            self._files.make_folder(self.path(name))
 
     def path(self, name: str) -> str:
         """The folder in which the released segments of a topic appear."""
         return f"{self._folder}/released/{name}"
 
     def stream(self, name: str = "raw_events") -> DataFrame:
-        reader = self._spark.readStream.schema(self._topics[name].schema)
-        return reader.option("recursiveFileLookup", "true").parquet(self.path(name))
+        """A topic as a stream with its table's schema."""
+        return file_stream(self._spark, self.path(name), "parquet", self._topics[name].schema.toDDL())
 
     def release(self, until: datetime | None = None, query: StreamingQuery | None = None) -> None:
         """Release what arrived before the cut ``until``, or everything, letting ``query`` finish each segment."""
         end = len(self._cuts) + 1 if until is None else self._cuts.index(epoch_ms(until)) + 1
-        for segment in range(self._released, end):
+        for segment in range(end):
             for name in self._topics:
                 waiting = f"{self._folder}/waiting/{name}/segment={segment}"
                 if self._files.exists(waiting):
                     self._files.publish(waiting, f"{self.path(name)}/{segment:06d}")
-            self._released = segment + 1
             if query is not None:
                 query.processAllAvailable()
 

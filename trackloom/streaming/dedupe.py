@@ -55,9 +55,11 @@ def deduplicated_events(spark: SparkSession, output: str) -> DataFrame:
     return read_output(spark, f"{output}/events", f"{MESSAGE_SCHEMA}, key_id string, event_name string")
 
 
-def stream_dedupe_events(spark: SparkSession, data_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+def stream_dedupe_events(
+    spark: SparkSession, data_dir: str, output: str | None = None, segments: int = DEFAULT_SEGMENTS
+) -> DataFrame:
     """Stream the stored events through the retry filter, and list the ones that it kept."""
-    output = fresh_folder(spark, "dedupe")
-    replay = Replay.of(Tables(spark, data_dir), segments)
+    output = output or fresh_folder(spark, "dedupe")
+    replay = Replay.of(Tables(spark, data_dir), output, segments)
     replay.play(start_dedupe(replay.stream(), output))
     return deduplicated_events(spark, output).select("message_id", "key_id", "event_name", "arrived_at")

@@ -54,9 +54,11 @@ def start_field_registry(messages: DataFrame, output: str, trigger: str = CONTIN
     return start_batches(messages, announce, f"{output}/checkpoint", trigger)
 
 
-def stream_new_fields(spark: SparkSession, data_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+def stream_new_fields(
+    spark: SparkSession, data_dir: str, output: str | None = None, segments: int = DEFAULT_SEGMENTS
+) -> DataFrame:
     """Stream the stored events past the field registry, and return all that it announced."""
-    output = fresh_folder(spark, "fields")
-    replay = Replay.of(Tables(spark, data_dir), segments)
+    output = output or fresh_folder(spark, "fields")
+    replay = Replay.of(Tables(spark, data_dir), output, segments)
     replay.play(start_field_registry(replay.stream(), output))
     return field_registry(spark, output).read().drop("batch_id")

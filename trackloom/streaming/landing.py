@@ -25,10 +25,12 @@ def landed_messages(spark: SparkSession, output: str) -> DataFrame:
     return read_output(spark, f"{output}/messages", f"{MESSAGE_SCHEMA}, arrival_day date")
 
 
-def land_raw_events(spark: SparkSession, data_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+def land_raw_events(
+    spark: SparkSession, data_dir: str, output: str | None = None, segments: int = DEFAULT_SEGMENTS
+) -> DataFrame:
     """Stream the topic into the landing table, and account for what it holds per day and topic partition."""
-    output = fresh_folder(spark, "landing")
-    replay = Replay.of(Tables(spark, data_dir), segments)
+    output = output or fresh_folder(spark, "landing")
+    replay = Replay.of(Tables(spark, data_dir), output, segments)
     replay.play(start_landing(replay.stream(), output))
     return (
         landed_messages(spark, output)

@@ -53,10 +53,12 @@ def start_hourly_counts(
     return start_batches(single_records, add, f"{output}/checkpoint", trigger)
 
 
-def stream_hourly_counts(spark: SparkSession, data_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+def stream_hourly_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None, segments: int = DEFAULT_SEGMENTS
+) -> DataFrame:
     """Stream the stored events through the current rules, and return the live hourly counts at the end."""
-    tables, output = Tables(spark, data_dir), fresh_folder(spark, "hourly")
-    replay = Replay.of(tables, segments)
+    tables, output = Tables(spark, data_dir), output or fresh_folder(spark, "hourly")
+    replay = Replay.of(tables, output, segments)
     replay.play(start_hourly_counts(replay.stream(), tables.current_rules(), output))
     return hourly_count_table(spark, output).read().drop("month")
 
@@ -106,10 +108,12 @@ def start_reject_alerts(
     return rules.start(messages, update, trigger=trigger)
 
 
-def stream_reject_alerts(spark: SparkSession, data_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+def stream_reject_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, segments: int = DEFAULT_SEGMENTS
+) -> DataFrame:
     """Stream the stored events and rule changes, and return the alerts that stand at the end."""
-    tables, output = Tables(spark, data_dir), fresh_folder(spark, "alerts")
-    replay = Replay.of(tables, segments, with_rule_changes=True)
+    tables, output = Tables(spark, data_dir), output or fresh_folder(spark, "alerts")
+    replay = Replay.of(tables, output, segments, with_rule_changes=True)
     rules = LiveRules(spark, output, tables.snapshot_rules, replay.stream("rule_changes"), Normalizer.for_members)
     replay.play(start_reject_alerts(replay.stream(), rules, output))
     return alert_table(spark, output).read().drop("day")

@@ -92,9 +92,11 @@ def start_sessions(messages: DataFrame, output: str, trigger: str = CONTINUALLY)
     return start_batches(messages, update, f"{output}/checkpoint", trigger)
 
 
-def stream_account_sessions(spark: SparkSession, data_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+def stream_account_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None, segments: int = DEFAULT_SEGMENTS
+) -> DataFrame:
     """Stream the stored events into play sessions, and return them all, open ones included."""
-    output = fresh_folder(spark, "sessions")
-    replay = Replay.of(Tables(spark, data_dir), segments)
+    output = output or fresh_folder(spark, "sessions")
+    replay = Replay.of(Tables(spark, data_dir), output, segments)
     replay.play(start_sessions(replay.stream(), output))
     return session_table(spark, output).read().drop("days")
