@@ -34,7 +34,7 @@ def test_a_rerun_replaces_the_json_lines_and_rejects_keep_their_payload(spark, t
     normalize.normalize_events(spark, write_tables(tmp_path / "a", {"e": TEXT}, raw_events=messages), str(output))
     normalize.normalize_events(spark, write_tables(tmp_path / "b", {"e": NUMBER}, raw_events=messages), str(output))
     assert lines_in(output / "json") == [record(1)]
-    rejects = RoutedTable(spark, f"{output}/converted").rejects()
+    rejects = normalize.converted_table(spark, str(output)).rejects()
     assert_rows(
         rejects.select("topic_partition", "topic_offset", "payload", "reason"),
         [(0, 2, messages[1][-1], "bad_value"), (7, 3, '{"cut\n', "invalid")],

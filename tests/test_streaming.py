@@ -10,6 +10,7 @@ import pytest
 
 from tests.builders import assert_rows, at, change, event, message, write_rows, write_tables
 from trackloom import Normalizer, Tables
+from trackloom.plans.normalize import converted_table
 from trackloom.sources.files import file_stream
 from trackloom.sources.outputs import RoutedTable
 from trackloom.sources.tables import SCHEMAS
@@ -81,7 +82,7 @@ def values_in(sink: RoutedTable) -> list[tuple]:
 
 
 def test_edits_apply_without_a_restart_from_the_instant_they_arrive(spark, events, feed, tables, output):
-    sink = normalize.batch_table(spark, output)
+    sink = converted_table(spark, output)
     rules = LiveRules(spark, output, tables.snapshot_rules, feed.stream)
     query = normalize.start_with_live_rules(events.stream, rules, sink)
     try:
@@ -98,7 +99,7 @@ def test_edits_apply_without_a_restart_from_the_instant_they_arrive(spark, event
 
 
 def test_a_restart_keeps_the_rules_and_repeats_a_batch_with_the_same_ones(spark, events, feed, tables, output):
-    sink = normalize.batch_table(spark, output)
+    sink = converted_table(spark, output)
 
     def run(snapshot=None) -> None:
         run_live(events, LiveRules(spark, output, snapshot, feed.stream), sink)
@@ -123,7 +124,7 @@ def test_a_restart_keeps_the_rules_and_repeats_a_batch_with_the_same_ones(spark,
 
 
 def test_only_the_first_start_skips_the_backlog(spark, events, feed, tables, output):
-    sink = normalize.batch_table(spark, output)
+    sink = converted_table(spark, output)
     feed.publish(change(1, 0, ("e", None)))
     for index in (1, 2):
         events.publish(message(index, event("e", x=index)))
@@ -132,7 +133,7 @@ def test_only_the_first_start_skips_the_backlog(spark, events, feed, tables, out
 
 
 def test_a_polled_table_applies_edits_and_keeps_deleted_rules(spark, events, tmp_path, output):
-    sink = normalize.batch_table(spark, output)
+    sink = converted_table(spark, output)
     for index, rules in enumerate(({"e": NUMBER}, {"e": TEXT}, {})):
         snapshot = Tables(spark, write_tables(tmp_path / str(index), rules)).snapshot_rules
         events.publish(message(index, event("e", x=index)))
@@ -145,7 +146,7 @@ def test_fixed_rules_write_each_message_once(spark, events, tables, output):
     batches = [message(1, event("e", x=1))], [message(2, event("e", x=2)), message(3, None)]
     start = partial(normalize.start_with_fixed_rules, events.stream, normalizer)
     run_with_crash(start, output, events, *batches)
-    sink = RoutedTable(spark, f"{output}/converted")
+    sink = converted_table(spark, output)
     assert values_in(sink) == [(1, 1, 1), (2, 1, 2)]
     assert_rows(sink.rejects().select("message_id", "reason"), [(3, "invalid")])
 
@@ -163,7 +164,7 @@ def test_a_replay_comes_in_ordered_batches_and_running_it_again_adds_nothing(spa
     )
     for _ in range(2):
         assert normalize.live_rule_updates(spark, folder, output).count() == 9
-    batches = [row.batch_id for row in normalize.batch_table(spark, output).records().orderBy("arrived_at").collect()]
+    batches = [row.batch_id for row in converted_table(spark, output).records().orderBy("arrived_at").collect()]
     assert batches == sorted(batches) and set(batches) == {0, 1, 2}
 
 

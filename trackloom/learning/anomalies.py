@@ -9,8 +9,7 @@ from trackloom import kinds
 from trackloom.functions.times import record_day, utc_day
 from trackloom.operators.joins import Lookup
 from trackloom.operators.normalizer import Normalizer, explode_results
-from trackloom.plans.sketches import SKETCHES_IN_MEMORY
-from trackloom.session import default_options, fresh_folder
+from trackloom.session import SKETCHES_IN_MEMORY, default_options, fresh_folder
 from trackloom.sources.outputs import store
 from trackloom.sources.tables import Tables
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.conventions import MS_PER_HOUR
@@ -26,6 +26,25 @@ def _slots(hour: Column) -> dict[str, tuple[Column, int]]:
     return {"daily": (F.pmod(hour, 24), 24), "weekly": (F.pmod(F.floor(hour / 24), 7), 7)}
 
 
+def _pattern(hour: Column, events: Column) -> Column:
+    """An aggregate of hourly ``events``: their ``total``, and for each cycle an array with the sum of each slot."""
+    cycles = [
+        F.array(*(F.sum(F.when(slot == index, events).otherwise(0)) for index in range(count))).alias(name)
+        for name, (slot, count) in _slots(hour).items()
+    ]
+    return F.struct(F.sum(events).alias("total"), *cycles)
+
+
+def _seasonal_factor(hour: Column, own: Column, common: Row) -> Column:
+    """How busy ``hour`` is against the mean, by a key's ``own`` pattern shrunk toward the ``common`` one."""
+    factor = F.lit(1.0)
+    for name, (slot, count) in _slots(hour).items():
+        common_shares = F.lit([(events or 0) / (common["total"] or 1) for events in common[name]])
+        pooled = F.get(own[name], slot.cast("int")) + _PRIOR_EVENTS * F.get(common_shares, slot.cast("int"))
+        factor = factor * count * pooled / (own["total"] + _PRIOR_EVENTS)
+    return factor
+
+
 def forecast_hours(events: DataFrame, training_start: datetime, training_weeks: int) -> DataFrame:
     """For each rule key seen in the training weeks, the ``expected`` and ``actual`` count of each hour of the next.
 
@@ -33,38 +52,27 @@ def forecast_hours(events: DataFrame, training_start: datetime, training_weeks:
     toward those of all traffic, so that rare events borrow the common rhythm instead of fitting their own noise.
     """
     start_ms, training_hours = epoch_ms(training_start), training_weeks * HOURS_PER_WEEK
-    hour = F.col("hour")
-    trained = F.when(hour < training_hours, F.col("actual")).otherwise(0)
-    cycles = [
-        F.array(*(F.sum(F.when(slot == index, trained).otherwise(0)) for index in range(count))).alias(name)
-        for name, (slot, count) in _slots(hour).items()
-    ]
-    pattern = F.struct(F.sum(trained).alias("total"), *cycles)
+    last_hour = training_hours + HOURS_PER_WEEK - 1
+    hour, own = F.col("hour"), F.col("own")
+    pattern = _pattern(hour, F.when(hour < training_hours, F.col("actual")).otherwise(0))
     counts, common = materialize_measured(
         events.withColumn("hour", F.floor((F.unix_millis("arrived_at") - start_ms) / MS_PER_HOUR))
-        .where(hour.between(0, training_hours + HOURS_PER_WEEK - 1))
+        .where(hour.between(0, last_hour))
         .groupBy("rule_key", "hour")
         .agg(F.count("*").alias("actual")),
         pattern,
     )
-
-    own = F.col("own")
-    expected = own["total"] / training_hours
-    for name, (slot, count) in _slots(hour).items():
-        common_share = F.lit([(events or 0) / (common["total"] or 1) for events in common[name]])
-        pooled = F.get(own[name], slot.cast("int")) + _PRIOR_EVENTS * F.get(common_share, slot.cast("int"))
-        expected = expected * count * pooled / (own["total"] + _PRIOR_EVENTS)
     return (
         counts.groupBy("rule_key")
         .agg(pattern.alias("own"))
         .where(own["total"] > 0)
-        .withColumn("hour", F.explode(F.sequence(F.lit(training_hours), F.lit(training_hours + HOURS_PER_WEEK - 1))))
+        .withColumn("hour", F.explode(F.sequence(F.lit(training_hours), F.lit(last_hour))))
         .join(counts, ["rule_key", "hour"], "left")
         .select(
             "rule_key",
             F.timestamp_millis(start_ms + hour.cast("bigint") * MS_PER_HOUR).alias("hour_start"),
             or_zero("actual"),
-            expected.alias("expected"),
+            (own["total"] / training_hours * _seasonal_factor(hour, own, common)).alias("expected"),
         )
     )
 

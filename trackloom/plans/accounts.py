@@ -59,7 +59,11 @@ def _in_loads(tables: Tables, loads: int) -> Iterator[DataFrame]:
 
 
 def upsert_account_profiles(spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 3) -> DataFrame:
-    """Keep one latest-state row per account: start from the archive, then merge in newly converted records."""
+    """Keep one latest-state row per account: start from the archive, then merge in newly converted records.
+
+    A profile has the account's first and last record time, and the level and total payment from the latest record that
+    holds each as a plain integer.
+    """
     tables = Tables(spark, data_dir)
     table = profile_table(spark, output or fresh_folder(spark, "profiles"))
     reader = RecordReader(account_id=ACCOUNT_MEMBER, **{name: name for name in PROFILE_PROPERTIES})
@@ -114,7 +118,11 @@ def identities(sightings: DataFrame) -> DataFrame:
 
 
 def resolve_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join accounts that share devices in events or archived records, directly or through a chain, into identities."""
+    """Join accounts that share devices in events or archived records, directly or through a chain, into identities.
+
+    Every account gets the least account of its group as ``identity_id``, with the group's numbers of accounts and
+    devices. Empty ids and the placeholder device link nobody.
+    """
     tables = Tables(spark, data_dir)
     return identities(
         sightings_in(tables.messages(), ACCOUNT_FIELD, DEVICE_FIELD).union(

@@ -35,7 +35,11 @@ def _records_of_rule(tables: Tables, rule_key: str, reader: RecordReader, *keep:
 
 
 def daily_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count records and the distinct active, new and paying accounts by the day on which they happened."""
+    """Count records and the distinct active, new and paying accounts by the day on which they happened.
+
+    The day is that of the record's own time, so a late event corrects a past day. New and paying accounts are those
+    with a registration or a payment on that day.
+    """
     reader = RecordReader(account_id=ACCOUNT_MEMBER, device_id=DEVICE_MEMBER, event_name=NAME_MEMBER)
     account = non_empty(F.col("account_id"))
     return (
@@ -52,7 +56,11 @@ def daily_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each day's new accounts through archived and new records, to see how many come back on later days."""
+    """Follow each day's new accounts through archived and new records, to see how many come back on later days.
+
+    An account belongs to the day of its first registration. ``retention`` is the share of that cohort with any record
+    ``day_offset`` days later.
+    """
     tables = Tables(spark, data_dir)
     reader = RecordReader(account_id=ACCOUNT_MEMBER, event_name=NAME_MEMBER)
     # After this an account has at most one row a day, however many records it made.
@@ -112,7 +120,10 @@ def reminder_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum what players gain and spend of each item per day, from the records' nested ``change`` objects."""
+    """Sum what players gain and spend of each item per day, from the records' nested ``change`` objects.
+
+    Rows are split by the record's own direction label, which calls a tie a decrease; ``unchanged`` counts those ties.
+    """
     reader = RecordReader(account_id=ACCOUNT_MEMBER, change="change")
     members = ("item", "direction", "before", "after")
     return (
@@ -132,7 +143,10 @@ def item_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise finished matches by day and game mode."""
+    """Summarise finished matches by day and game mode.
+
+    A teammate of ``0`` or empty text is none. Means leave out the matches that lack the number.
+    """
     measures = ("duration", "score")
     reader = RecordReader(**{name: name for name in ("mode", "teammate", *measures)})
     types = [member_type(name).alias(f"{name}_type") for name in measures]
@@ -152,7 +166,10 @@ def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_list_elements(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """Rank the heroes, rewards and goods that occur most in each converted list property."""
+    """Rank the heroes, rewards and goods that occur most in each converted list property.
+
+    ``occurrences`` counts every appearance and decides the position; ``records`` counts each list once.
+    """
     tables = Tables(spark, data_dir)
     emitted = Normalizer.for_members(tables.current_rules()).emitted(tables.messages())
     by_frequency = Window.partitionBy("rule_key", "target").orderBy(F.desc("occurrences"), "element")

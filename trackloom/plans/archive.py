@@ -11,7 +11,7 @@ from trackloom.functions.times import record_day
 from trackloom.operators.events import with_document
 from trackloom.operators.records import stored_member, stored_properties
 from trackloom.session import fresh_folder
-from trackloom.sources.outputs import read_output, replacing, store
+from trackloom.sources.outputs import read_output, store, store_divided
 from trackloom.sources.tables import SCHEMAS, Tables
 from trackloom.sources.versioned import VersionedTable
 
@@ -44,7 +44,7 @@ def validate_track_archive(spark: SparkSession, data_dir: str, output: str | Non
         .withColumn("route", F.when(failing, "quarantine").otherwise("passed"))
         .distinct()
     )
-    replacing(verdicts, "route").parquet(path)
+    store_divided(verdicts, path, "route")
     return read_output(spark, path, verdicts.schema).select("record_id", "verdict")
 
 

@@ -90,6 +90,7 @@ class RedriveTable:
         return self._table.read([_HELD]).drop("property_count", "record", "part")
 
     def records(self) -> DataFrame:
+        """All records; ``part`` names the pass that added each."""
         return self._table.read(set(self._table.partitions) - {_HELD}).drop("payload")
 
     @staticmethod

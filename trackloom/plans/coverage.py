@@ -33,7 +33,10 @@ _KINDS_THAT_READ_THEIR_SOURCE = (kinds.STRING, kinds.NUMBER, kinds.BOOLEAN, kind
 
 
 def skipped_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the mappings that can never give a value because of their tag or mode, with the events they affect."""
+    """List the mappings that can never give a value because of their tag or mode, with the events they affect.
+
+    The ``cause`` is unknown_tag, unknown_mode, or wrong_level for a tag that only works at the other level.
+    """
     tables = Tables(spark, data_dir)
     events = named_events(tables.messages())
     traffic = events.groupBy(F.col("rule_key").alias("event_name")).agg(F.count("*").alias("events"))
@@ -56,7 +59,10 @@ def _folded(name: str) -> Column:
 
 
 def unmapped_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which kinds of event are dropped for want of a rule, and the rule whose name they nearly match."""
+    """Show which kinds of event are dropped for want of a rule, and the rule whose name they nearly match.
+
+    The ``cause`` is no_name, no_rule or switched_off. A near match differs only in ASCII case and outer spaces.
+    """
     tables = Tables(spark, data_dir)
     rules = tables.current_rules().select("event_name", F.isnotnull("ta_format")).toDF("rule_key", "is_on")
     spellings = rules.where("is_on").groupBy(_folded("rule_key")).agg(F.min("rule_key").alias("near_match"))
@@ -96,7 +102,10 @@ def fields_read(rules: DataFrame) -> DataFrame:
 
 
 def unmapped_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the fields that producers send and that the usable current rules throw away."""
+    """Show the fields that producers send and that the usable current rules throw away.
+
+    ``events`` counts the events that have the field at all, and ``filled`` those where it is neither null nor empty.
+    """
     tables = Tables(spark, data_dir)
     events = Lookup(fields_read(tables.current_rules())).join(named_events(tables.messages()), ["rule_key"])
     return (
@@ -112,7 +121,10 @@ def unmapped_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphaned_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find rules that stay in force although their row was deleted or renamed, and that a fresh start would lose."""
+    """Find rules that stay in force although their row was deleted or renamed, and that a fresh start would lose.
+
+    ``events_since`` tells how much traffic has relied on the rule since its row went away.
+    """
     tables = Tables(spark, data_dir)
     in_force = tables.current_rules().where(F.isnotnull("ta_format"))
     orphans = Lookup(
@@ -179,7 +191,11 @@ def rule_documents_of(proposals: DataFrame) -> DataFrame:
 
 
 def draft_missing_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Draft a rule for every kind of event that never had one, into ``<output>/drafts``; return the mappings."""
+    """Draft a rule for every kind of event that never had one, into ``<output>/drafts``; return the mappings.
+
+    The standard fields get their usual targets. Any other keeps its name and becomes a Number or a Boolean if all its
+    values are, or else a String.
+    """
     tables = Tables(spark, data_dir)
     known = Lookup(tables.current_rules().select(F.col("event_name").alias("rule_key")))
     proposals = materialize(propose_mappings(known.join(named_events(tables.messages()), ["rule_key"], "left_anti")))

@@ -31,7 +31,10 @@ def _is_usual() -> Column:
 
 
 def infer_event_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each kind of event's schema: how often each field has each JSON type, and its longest string."""
+    """Infer each kind of event's schema: how often each field has each JSON type, and its longest string.
+
+    ``share`` is taken of all events of that name, so a field's shares fall short of 1 by how often it is missing.
+    """
     fields = explode_fields(named_events(Tables(spark, data_dir).messages()), "event_name")
     string_length = F.when(F.col("json_type") == "string", F.length(text_form(F.col("value"))))
     counts = materialize(

@@ -44,7 +44,11 @@ def rule_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the rule version that each event met on arrival, and the one in force when it really happened."""
+    """Find the rule version that each event met on arrival, and the one in force when it really happened.
+
+    The two differ for late events. Events that met no rule text are left out, and ``event_time_version`` is null if the
+    time is unreadable or before the first version.
+    """
     tables = Tables(spark, data_dir)
     periods = Lookup(
         tables.rule_versions().select(

@@ -46,7 +46,7 @@ def in_ranges(topic: DataFrame, ranges: Lookup) -> DataFrame:
         .first()
     )
     period = topic.where(F.col("arrived_at").between(*(F.timestamp_micros(F.lit(end)) for end in (first, last))))
-    return ranges.join(spread(period, total // max(wanted, 1)), ["topic_partition"], "left_semi", condition=inside)
+    return spread(ranges.join(period, ["topic_partition"], "left_semi", condition=inside), total // max(wanted, 1))
 
 
 class OffsetReader:
@@ -59,7 +59,7 @@ class OffsetReader:
     def __init__(self, spark: SparkSession, output: str, group: str = CONVERTER_GROUP) -> None:
         self.group = group
         self.progress = VersionedTable(spark, f"{output}/offsets", COMMIT_SCHEMA)
-        self.sink = RoutedTable(spark, f"{output}/runs", divided_by="batch_id bigint")
+        self.sink = RoutedTable(spark, f"{output}/runs")
 
     def convert(self, topic: DataFrame, ranges: Lookup, normalizer: Normalizer) -> DataFrame:
         """Convert the messages :func:`in_ranges`, save each range's stop as progress, and return the new records."""
@@ -108,6 +108,17 @@ def resume_from_committed_offsets(
     return records.select("message_id", "topic_partition", "topic_offset", "rule_key", "property_count", "record")
 
 
+def _cut_at_halts(ranges: Lookup, outcomes: DataFrame) -> Lookup:
+    """``ranges``, each stopping at its partition's first rejected event, which is added as ``halt``."""
+    halts = (
+        outcomes.where(F.col("outcome").isin(*REJECTED))
+        .groupBy("topic_partition")
+        .agg(F.min(F.struct("topic_offset", "message_id", "outcome")).alias("halt"))
+    )
+    stop = F.coalesce("halt.topic_offset", "stop_offset")
+    return Lookup(ranges.rows.join(halts, "topic_partition", "left").withColumn("stop_offset", stop))
+
+
 def normalize_fail_fast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Strict mode: convert each partition only up to its first rejected event, and report what blocks it.
 
@@ -120,17 +131,7 @@ def normalize_fail_fast(spark: SparkSession, data_dir: str, output: str | None =
     normalizer = Normalizer(tables.current_rules())
 
     unread = _unread_ranges(topic, resume_points(reader.progress.read(), reader.group), "first_offset")
-    halts = (
-        normalizer.outcomes(in_ranges(topic, unread))
-        .where(F.col("outcome").isin(*REJECTED))
-        .groupBy("topic_partition")
-        .agg(F.min(F.struct("topic_offset", "message_id", "outcome")).alias("halt"))
-    )
-    ranges = Lookup(
-        unread.rows.join(halts, "topic_partition", "left").withColumn(
-            "stop_offset", F.coalesce("halt.topic_offset", "stop_offset")
-        )
-    )
+    ranges = _cut_at_halts(unread, normalizer.outcomes(in_ranges(topic, unread)))
     written = reader.convert(topic, ranges, normalizer).groupBy("topic_partition").agg(F.count("*").alias("records"))
     return (
         ranges.join(topic, ["topic_partition"])
@@ -170,6 +171,9 @@ def lag_at_commits(messages: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconstruct how far each reader of the topic was behind whenever it saved its progress."""
+    """Reconstruct how far each reader of the topic was behind whenever it saved its progress.
+
+    ``backlog`` counts real messages, so gaps in the offsets add nothing.
+    """
     tables = Tables(spark, data_dir)
     return lag_at_commits(tables.read("raw_events"), tables.read("offset_commits"))

@@ -35,7 +35,10 @@ def _member_counts(tables: Tables, owner: Column) -> DataFrame:
 
 
 def property_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find properties that rules emit with different types, which a store with one type per property would refuse."""
+    """Find properties that rules emit with different types, which a store with one type per property would refuse.
+
+    There is a row for each type of such a property; ``is_main`` marks the one that most records have.
+    """
     of_property = Window.partitionBy("property")
     return (
         _member_counts(Tables(spark, data_dir), F.col("rule_key"))

@@ -42,7 +42,10 @@ def rule_history(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def validate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every rule version for the faults that would otherwise show only when a matching event arrives."""
+    """Check every rule version for the faults that would otherwise show only when a matching event arrives.
+
+    The ``status`` is usable, off, or the first fault: not_object, bad_entry, no_mode or bad_subrule.
+    """
     return read_documents(Tables(spark, data_dir).rule_versions()).select(
         "event_name", "rule_version", "status", F.isnull("valid_to").alias("is_current")
     )

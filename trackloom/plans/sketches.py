@@ -11,7 +11,7 @@ from trackloom.functions.conversions import INTEGER
 from trackloom.operators.events import events_of, explode_field_texts, named_events
 from trackloom.operators.records import RecordReader
 from trackloom.plans.inspection import mapping_results
-from trackloom.session import default_options, fresh_folder, materialize
+from trackloom.session import SKETCHES_IN_MEMORY, default_options, fresh_folder, materialize
 from trackloom.sources.outputs import store
 from trackloom.sources.tables import Tables
 
@@ -22,16 +22,13 @@ _REGISTER_BITS = 13
 _TRACKED_VALUES = 768
 _REPORTED_SHARE = 0.015
 
-# By default a task gives up hashing at 128 sketches and sorts all its rows instead.
-SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192"}
-
 
 def _distinct_sketch(text: str) -> Column:
     """A sketch of the distinct values of a non-null column. Hashing first lets the empty string count too."""
     return F.hll_sketch_agg(F.xxhash64(text), _REGISTER_BITS)
 
 
-def summarized(sketched: DataFrame) -> DataFrame:
+def _summarized(sketched: DataFrame) -> DataFrame:
     """Compute an aggregation that keeps a sketch for each of some thousand groups."""
     with default_options(sketched.sparkSession, SKETCHES_IN_MEMORY):
         return materialize(sketched)
@@ -39,7 +36,7 @@ def summarized(sketched: DataFrame) -> DataFrame:
 
 def approx_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different values each field of each rule key has, to tell ids from categories."""
-    return summarized(
+    return _summarized(
         explode_field_texts(named_events(Tables(spark, data_dir).messages()), "rule_key")
         .where(F.isnotnull("text"))
         .groupBy("rule_key", "field")
@@ -50,7 +47,7 @@ def approx_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the values that dominate each field: all with 2% of its values or more, and none below 1%."""
     most_frequent = F.call_function("approx_top_k", F.col("text"), F.lit(100), F.lit(_TRACKED_VALUES))
-    fields = summarized(
+    fields = _summarized(
         explode_field_texts(events_of(Tables(spark, data_dir).messages()))
         .where(F.isnotnull("text"))
         .groupBy("field")
@@ -67,7 +64,7 @@ def approx_number_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail of what each Number mapping gives, to within 0.1% of rank; the range is exact."""
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     number = F.col("text").cast(INTEGER)
-    spreads = summarized(
+    spreads = _summarized(
         mapping_results(spark, data_dir, kinds.NUMBER)
         .where(F.isnotnull("text"))
         .groupBy("rule_key", "target")

@@ -28,7 +28,11 @@ ITEM_FIELD = "item_id"
 
 
 def clock_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check per server and day that event times run as far ahead of the true time as the conversion assumes."""
+    """Check per server and day that event times run as far ahead of the true time as the conversion assumes.
+
+    Events that carry both times are ``comparable``, and ``agreeing`` if they are exactly the assumed shift apart.
+    ``usual_offset`` is the commonest difference, in seconds.
+    """
     shifted_seconds = F.call_function("div", plain_integer(field_text(TIME_FIELD)), F.lit(1000))
     offset, events = F.col("offset"), F.col("events")
     return (
@@ -50,7 +54,11 @@ def clock_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late each kind of event arrives, to decide how far back daily output must be rebuilt."""
+    """Measure how late each kind of event arrives, to decide how far back daily output must be rebuilt.
+
+    A delay falls in the band minute, hour or day if it is shorter than one, and is otherwise later; a negative one is
+    early.
+    """
     events = named_events(Tables(spark, data_dir).messages())
     delay = F.col("delay")
     band = (
@@ -121,5 +129,8 @@ def counter_gaps(changes: DataFrame) -> DataFrame:
 
 
 def counter_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect events lost upstream, from item counts that jump between one change and the next."""
+    """Detect events lost upstream, from item counts that jump between one change and the next.
+
+    Retries count once. Per account and item, ``gaps`` is the number of jumps and ``unexplained`` their sum.
+    """
     return counter_gaps(count_changes(Tables(spark, data_dir).messages()))

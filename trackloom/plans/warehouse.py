@@ -75,6 +75,7 @@ class TypedColumn:
 
     @property
     def from_results(self) -> str:
+        """The SQL that reads the column from the array of a record's converted texts."""
         text, sql_type = f"results[{self.position}]", SQL_TYPES[self.kind]
         typed = f"from_json({text}, '{sql_type}')" if self.kind == "list" else f"CAST({text} AS {sql_type})"
         return f"{typed} AS `{self.name}`"

@@ -12,12 +12,17 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Lets a task keep a sketch for each of some thousand groups. By default it sorts all its rows beyond 128.
+SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192"}
+
 
 def build_session(app_name: str = "trackloom", options: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session for the jobs. The master and resources come from ``spark-submit`` or ``options``."""
     defaults = {
         "spark.ui.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Lets a task write records and rejects side by side. By default it first sorts, and may spill, all of them.
+        "spark.sql.maxConcurrentOutputFileWriters": "4",
         # Recording a Python call site for every Column costs more than analysing the conversion expression.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -31,7 +36,10 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 
 @contextmanager
 def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those ``options`` that the user has not set."""
+    """Apply, for the length of the block, those ``options`` that the user has not set.
+
+    Other threads of the session see them come and go, so this is only for settings that affect nothing but speed.
+    """
     unset = [key for key in options if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, options[key])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,9 +56,9 @@ def batch_folder(path: str, batch_id: int | None) -> str:
     return path if batch_id is None else f"{path}/batch_id={batch_id}"
 
 
-def replacing(rows: DataFrame, partition_by: str) -> DataFrameWriter:
-    """A writer that replaces its whole folder, whatever the session says about overwriting partitions."""
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_by)
+def store_divided(rows: DataFrame, path: str, column: str, file_format: str = "parquet") -> None:
+    """Write ``rows`` to ``path`` with one folder per value of ``column``, in place of all that an earlier run wrote."""
+    rows.write.save(path, file_format, "overwrite", column, partitionOverwriteMode="static")
 
 
 class Sink(Protocol):
@@ -71,26 +71,28 @@ class Sink(Protocol):
 class RoutedTable:
     """A Parquet folder with records under ``route=records`` and a dead-letter table under ``route=rejects``.
 
-    Dividing one write by a partition column converts every message once and needs no cache.
+    Dividing one write by a partition column converts every message once and needs no cache. Rows that were written
+    in batches are read with their ``batch_id``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, divided_by: str | None = None) -> None:
-        """``divided_by`` declares a partition column above the route, such as ``"batch_id bigint"``."""
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._schema = f"{ROUTED_SCHEMA}, {divided_by}" if divided_by else ROUTED_SCHEMA
 
     def write(self, converted: DataFrame, batch_id: int | None = None) -> None:
-        replacing(routed(converted), "route").parquet(batch_folder(self.path, batch_id))
+        store_divided(routed(converted), batch_folder(self.path, batch_id), "route")
 
     def records(self) -> DataFrame:
+        """The records, with the id and topic position of their messages."""
         return self._read(RECORDS).drop("payload", "reason", "failed_targets")
 
     def rejects(self) -> DataFrame:
+        """The messages that gave no record, untouched, with their ``reason``."""
         return self._read(REJECTS).drop("account_id", "event_time", "property_count", "record")
 
     def _read(self, route: str) -> DataFrame:
-        return read_output(self.spark, self.path, self._schema).where(F.col("route") == route).drop("route")
+        rows = read_output(self.spark, self.path, f"{ROUTED_SCHEMA}, batch_id bigint")
+        return rows.where(F.col("route") == route).drop("route")
 
 
 class RecordLines:
@@ -108,7 +110,7 @@ class RecordLines:
         lines = converted.where(F.col("outcome").isin(EMITTED, *REJECTED)).select(
             F.coalesce("record", rejection).alias("value"), _route().alias("route")
         )
-        replacing(lines, "route").text(batch_folder(self.path, batch_id))
+        store_divided(lines, batch_folder(self.path, batch_id), "route", "text")
 
     def records(self) -> DataFrame:
         """The written records, as ``value``."""

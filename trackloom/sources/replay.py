@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trackloom.functions.times import epoch_ms
 from trackloom.sources.files import file_stream
 from trackloom.sources.filesystem import FileSystem
-from trackloom.sources.outputs import replacing
+from trackloom.sources.outputs import store_divided
 from trackloom.sources.tables import Tables
 
 DEFAULT_SEGMENTS = 3
@@ -67,7 +67,7 @@ class Replay:
     def _copy(self, cuts: list[int]) -> None:
         segment = sum(((F.unix_millis("arrived_at") >= cut).cast("int") for cut in cuts), F.lit(0))
         for name, rows in self._topics.items():
-            replacing(rows.withColumn("segment", segment), "segment").parquet(f"{self._folder}/waiting/{name}")
+            store_divided(rows.withColumn("segment", segment), f"{self._folder}/waiting/{name}", "segment")
             self._files.make_folder(self.path(name))
 
     def path(self, name: str) -> str:

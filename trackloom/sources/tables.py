@@ -28,7 +28,7 @@ SCHEMAS = {
 def spread(scan: DataFrame, parts: int = 1) -> DataFrame:
     """Deal a scan out by its first column if it, or each of its ``parts``, would leave half the cores without a split.
 
-    Parsing costs far more than moving the text. Input of any real size has enough splits and is left alone.
+    Parsing costs far more than moving the text. Input with enough splits is left alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, scan[0]) if 2 * scan.rdd.getNumPartitions() <= cores * parts else scan
@@ -57,12 +57,15 @@ class Tables:
         return spread(self.read("track_archive"))
 
     def rule_log(self) -> DataFrame:
+        """Every time a rule was set, by the snapshot or the feed."""
         return rule_feed.rule_log(self.read("mapping_rules"), self.read("rule_changes"))
 
     def current_rules(self) -> DataFrame:
+        """The last version of each name, with null text if it is switched off."""
         return rule_feed.current_rules(self.rule_log())
 
     def rule_versions(self) -> DataFrame:
+        """All versions of each name, with the periods in which they were in force."""
         return rule_feed.rule_versions(self.rule_log())
 
     def snapshot_rules(self) -> DataFrame:

@@ -129,9 +129,9 @@ class VersionedTable:
             merged = combine(self.read(partitions), changes)
             self.replace(merged.hint("rebalance", self.partition_by), partitions, batch_id)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], batch_id: int = -1) -> None:
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``changes``, replacing the rows with the same non-null ``keys``. A key must keep its partition."""
-        self.merge(changes, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new), batch_id)
+        self.merge(changes, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the table already reflects the streaming batch ``batch_id``."""
