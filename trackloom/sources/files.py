@@ -12,8 +12,8 @@ def file_stream(spark: SparkSession, path: str, file_format: str, schema: str, *
     """The files under the folder ``path``, present and future, or the single file ``path``, as a stream."""
     if FileSystem(spark).is_file(path):
         # The file source refuses a plain file, but takes a pattern that matches only it.
-        folder, _, name = path.rpartition("/")
-        path = f"{folder}/{{{name}}}"
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
     return spark.readStream.load(path, file_format, schema, recursiveFileLookup="true", **options)
 
 
