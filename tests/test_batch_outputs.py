@@ -137,6 +137,14 @@ def test_strict_mode_stays_at_the_blocking_message_until_its_rule_is_repaired(sp
     assert_rows(offsets.normalize_fail_fast(spark, after, str(tmp_path)), [(0, 2, None, None, None, 0)])
 
 
+def test_strict_mode_finds_a_halt_however_far_in_it_lies(spark, tmp_path):
+    messages = [
+        message(index, event("e", x="a" if index in (3000, 3500) else 1), partition=index % 2) for index in range(4000)
+    ]
+    report = offsets.normalize_fail_fast(spark, write_tables(tmp_path, {"e": NUMBER}, raw_events=messages))
+    assert_rows(report, [(0, 1500, 3000, 3000, "bad_value", 500), (1, 2000, None, None, None, 0)])
+
+
 def test_typed_tables_follow_the_rule_and_are_replaced(spark, tmp_path):
     rule = {
         "n": ["big", "Number"],

@@ -11,7 +11,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import assert_rows
+from tests.builders import assert_rows, message, write_tables
 from tests.model import conversion_jobs, record_jobs, traffic_jobs
 from trackloom import Normalizer, Tables
 from trackloom.jobs import available_jobs
@@ -60,6 +60,14 @@ def test_input_with_enough_splits_is_not_shuffled(spark):
     assert spread(wide) is wide
 
 
+def test_a_table_with_one_large_row_group_is_still_parsed_on_all_cores(spark, tmp_path, configure):
+    cores = spark.sparkContext.defaultParallelism
+    tables = Tables(spark, write_tables(tmp_path, raw_events=[message(index, "{}") for index in range(500 * cores)]))
+    configure("spark.sql.files.openCostInBytes", "1")
+    assert largest_share(tables.read("raw_events")) == 1
+    assert largest_share(tables.messages()) < 1.5 / cores
+
+
 @pytest.fixture
 def hot_facts(spark):
     return spark.range(9000).select(F.col("id").alias("message_id"), F.least(F.col("id") % 90, F.lit(30)).alias("key"))

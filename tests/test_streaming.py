@@ -81,7 +81,9 @@ def values_in(sink: RoutedTable) -> list[tuple]:
     return sorted((*row[:2], json.loads(row.record)["properties"]["n"]) for row in rows)
 
 
-def test_edits_apply_without_a_restart_from_the_instant_they_arrive(spark, events, feed, tables, output):
+@pytest.mark.parametrize("long_history", [live_rules.LONG_HISTORY, 0])
+def test_edits_apply_from_the_instant_they_arrive(spark, events, feed, tables, output, monkeypatch, long_history):
+    monkeypatch.setattr(live_rules, "LONG_HISTORY", long_history)
     sink = converted_table(spark, output)
     rules = LiveRules(spark, output, tables.snapshot_rules, feed.stream)
     query = normalize.start_with_live_rules(events.stream, rules, sink)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.functions.expressions import or_zero
@@ -11,10 +11,11 @@ from trackloom.operators.normalizer import REJECTED, Normalizer
 from trackloom.operators.stripes import count_in_quadrants
 from trackloom.session import fresh_folder
 from trackloom.sources.outputs import RoutedTable
-from trackloom.sources.tables import COMMIT_SCHEMA, Tables, spread
+from trackloom.sources.tables import COMMIT_SCHEMA, Tables, split_count, spread
 from trackloom.sources.versioned import VersionedTable
 
 CONVERTER_GROUP = "normalizer"
+_HEAD_OFFSETS = 500
 
 
 def resume_points(commits: DataFrame, group: str) -> DataFrame:
@@ -46,7 +47,8 @@ def in_ranges(topic: DataFrame, ranges: Lookup) -> DataFrame:
         .first()
     )
     period = topic.where(F.col("arrived_at").between(*(F.timestamp_micros(F.lit(end)) for end in (first, last))))
-    return spread(ranges.join(period, ["topic_partition"], "left_semi", condition=inside), total // max(wanted, 1))
+    selected = ranges.join(period, ["topic_partition"], "left_semi", condition=inside)
+    return spread(selected, parts=total // max(wanted, 1), splits=split_count(topic))
 
 
 class OffsetReader:
@@ -108,21 +110,30 @@ def resume_from_committed_offsets(
     return records.select("message_id", "topic_partition", "topic_offset", "rule_key", "property_count", "record")
 
 
-def _cut_at_halts(ranges: Lookup, outcomes: DataFrame) -> Lookup:
-    """``ranges``, each stopping at its partition's first rejected event, which is added as ``halt``."""
-    halts = (
-        outcomes.where(F.col("outcome").isin(*REJECTED))
-        .groupBy("topic_partition")
-        .agg(F.min(F.struct("topic_offset", "message_id", "outcome")).alias("halt"))
-    )
-    stop = F.coalesce("halt.topic_offset", "stop_offset")
-    return Lookup(ranges.rows.join(halts, "topic_partition", "left").withColumn("stop_offset", stop))
+def _cut_at_halts(topic: DataFrame, ranges: Lookup, normalizer: Normalizer) -> Lookup:
+    """``ranges``, each stopping at its partition's first rejected event, which is added as ``halt``.
+
+    The head of each range is tried first, so that a partition that is still blocked costs no pass over its backlog.
+    All the others are then judged to their end.
+    """
+
+    def with_halts(searched: DataFrame) -> DataFrame:
+        rejected = normalizer.outcomes(in_ranges(topic, Lookup(searched))).where(F.col("outcome").isin(*REJECTED))
+        first = F.min(F.struct("topic_offset", "message_id", "outcome")).alias("halt")
+        return ranges.rows.join(rejected.groupBy("topic_partition").agg(first), "topic_partition", "left")
+
+    def stopping_by(rows: DataFrame, offset: Column) -> DataFrame:
+        return rows.withColumn("stop_offset", F.least("stop_offset", offset))
+
+    halt_offset = F.col("halt.topic_offset")
+    early = with_halts(stopping_by(ranges.rows, F.col("start_offset") + _HEAD_OFFSETS))
+    return Lookup(stopping_by(with_halts(stopping_by(early, halt_offset + 1)), halt_offset))
 
 
 def normalize_fail_fast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Strict mode: convert each partition only up to its first rejected event, and report what blocks it.
 
-    No partition is walked in order. All events are judged in parallel, the least rejected offset becomes the halt,
+    No partition is walked in order. Events are judged in parallel, the least rejected offset becomes the halt,
     and only what lies before it is converted. Progress stops at the halt, where a later run on ``output`` goes on.
     """
     tables = Tables(spark, data_dir)
@@ -131,7 +142,7 @@ def normalize_fail_fast(spark: SparkSession, data_dir: str, output: str | None =
     normalizer = Normalizer(tables.current_rules())
 
     unread = _unread_ranges(topic, resume_points(reader.progress.read(), reader.group), "first_offset")
-    ranges = _cut_at_halts(unread, normalizer.outcomes(in_ranges(topic, unread)))
+    ranges = _cut_at_halts(topic, unread, normalizer)
     written = reader.convert(topic, ranges, normalizer).groupBy("topic_partition").agg(F.count("*").alias("records"))
     return (
         ranges.join(topic, ["topic_partition"])

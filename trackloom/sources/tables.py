@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackloom.operators import rule_feed
 
@@ -24,14 +25,36 @@ SCHEMAS = {
     "track_archive": "record_id bigint, delivered_at timestamp, payload string",
 }
 
+_PLENTY_OF_SPLITS_PER_CORE = 4
 
-def spread(scan: DataFrame, parts: int = 1) -> DataFrame:
+
+def _cores(scan: DataFrame) -> int:
+    return scan.sparkSession.sparkContext.defaultParallelism
+
+
+def split_count(scan: DataFrame) -> int:
+    """The number of tasks that would read ``scan``. No data is read to find it."""
+    return scan.rdd.getNumPartitions()
+
+
+def spread(scan: DataFrame, parts: int = 1, splits: int | None = None) -> DataFrame:
     """Deal a scan out by its first column if it, or each of its ``parts``, would leave half the cores without a split.
 
-    Parsing costs far more than moving the text. Input with enough splits is left alone.
+    Parsing costs far more than moving the text. Input with enough ``splits`` is left alone.
+    """
+    splits = split_count(scan) if splits is None else splits
+    return scan.repartition(_cores(scan), scan[0]) if 2 * splits <= _cores(scan) * parts else scan
+
+
+def _spread_parquet(table: DataFrame, parts: int = 1) -> DataFrame:
+    """:func:`spread` for a table whose row groups may be so large that most of its splits are empty.
+
+    Counting the filled ones reads only footers, and is done only where it could change the decision.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, scan[0]) if 2 * scan.rdd.getNumPartitions() <= cores * parts else scan
+    splits = split_count(table)
+    if _cores(table) * parts < 2 * splits and splits < _PLENTY_OF_SPLITS_PER_CORE * _cores(table):
+        splits = table.select(F.spark_partition_id()).distinct().count()
+    return spread(table, parts, splits)
 
 
 @dataclass(frozen=True)
@@ -50,11 +73,11 @@ class Tables:
 
     def messages(self, parts: int = 1) -> DataFrame:
         """The input topic, laid out for parsing as a whole or in several consecutive ``parts``."""
-        return spread(self.read("raw_events"), parts)
+        return _spread_parquet(self.read("raw_events"), parts)
 
     def deliveries(self) -> DataFrame:
         """The archived output topic, laid out for parsing."""
-        return spread(self.read("track_archive"))
+        return _spread_parquet(self.read("track_archive"))
 
     def rule_log(self) -> DataFrame:
         """Every time a rule was set, by the snapshot or the feed."""
