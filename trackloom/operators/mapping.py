@@ -3,6 +3,8 @@
 Rules stay data: one expression serves every rule, so the plan does not grow with their number. The expressions here
 read a parsed event's ``payload``, ``document``, ``event_name`` and ``rule_key``, and the :func:`rule_columns` of its
 rule. ``results`` holds, for each mapping in turn, what :mod:`trackloom.functions.conversions` gave.
+
+The larger expressions are built once and cached, since every node of one is a call into the JVM.
 """
 
 from __future__ import annotations
@@ -167,6 +169,7 @@ def has_failure() -> Column:
     return F.array_position("results", conversions.failure()) > 0
 
 
+@cache
 def failed_targets() -> Column:
     """The targets of the mappings that refused their values, sorted."""
     return F.sort_array(F.filter("targets", lambda _, index: F.get("results", index) == conversions.failure()))
@@ -191,6 +194,7 @@ def _properties(values: Column) -> Column:
     return F.slice(values, top_level + 1, F.array_size(values) - top_level)
 
 
+@cache
 def property_count() -> Column:
     """The number of members of a record's properties."""
     # Searching in vain gives null only if the array holds a null, which spares most records the slow count.

@@ -8,7 +8,7 @@ after a change counts, so deleting or renaming a row takes no rule out of force.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,6 +54,7 @@ def newest_rows(table: DataFrame) -> DataFrame:
     )
 
 
+@cache
 def _row_image(side: str) -> Column:
     row = F.struct(*(field_text(side, name).alias(name) for name in RULE_COLUMNS))
     return F.when(json_type(field(side)) == "object", row).alias(side)
