@@ -6,8 +6,9 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cache
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,14 +23,8 @@ def _is_job(function: Callable) -> bool:
     return [each.name for each in parameters if each.default is each.empty] == ["spark", "data_dir"]
 
 
-@cache
-def available_jobs() -> dict[str, Job]:
-    """Every public function that needs just ``(spark, data_dir)``, by name."""
-    modules = [
-        importlib.import_module(module.name)
-        for package in (plans, streaming, learning)
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    ]
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """Every public function of ``modules`` that needs just ``(spark, data_dir)``, by name."""
     return {
         name: function
         for module in modules
@@ -38,8 +33,18 @@ def available_jobs() -> dict[str, Job]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in available_jobs().items()}
+@cache
+def available_jobs() -> dict[str, Job]:
+    """The jobs on events and rules, by name."""
+    return jobs_in(
+        importlib.import_module(module.name)
+        for package in (plans, streaming, learning)
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    )
+
+
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs.items()}
     listing = (f"  {name}\n      {summaries[name]}" for name in sorted(summaries))
     parser = argparse.ArgumentParser(
         prog="trackloom-job",
@@ -47,17 +52,18 @@ def _parser() -> argparse.ArgumentParser:
         epilog="\n".join(["jobs:", *listing]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=available_jobs(), metavar="JOB")
-    parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder with raw_events.parquet and the other tables")
+    parser.add_argument("job", choices=jobs, metavar="JOB")
+    parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder that holds each table as <name>.parquet")
     parser.add_argument("--output", help="the folder for the tables that the job maintains, if it has any")
     parser.add_argument("--result", help="write the result to this new Parquet folder instead of showing its start")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    jobs = jobs or available_jobs()
+    parser = _parser(jobs)
     options = parser.parse_args(arguments)
-    job = available_jobs()[options.job]
+    job = jobs[options.job]
     if options.output and "output" not in inspect.signature(job).parameters:
         parser.error(f"{options.job} takes no --output")
     result = job(build_session(options.job), options.data_dir, **({"output": options.output} if options.output else {}))

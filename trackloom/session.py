@@ -5,11 +5,13 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from trackloom.sources.filesystem import FileSystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Lets a task keep a sketch for each of some thousand groups. By default it sorts all its rows beyond 128.
@@ -71,6 +73,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/trackloom/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new folder in the shared folder, which lasts as long as the ``with`` block."""
+    return FileSystem(spark).temporary_folder(f"{shared_folder(spark)}/trackloom/{purpose}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

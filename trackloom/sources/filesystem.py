@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,11 @@ class FileSystem:
         located = self._path(path)
         return located.getFileSystem(self._configuration), located
 
+    def address_of(self, path: str) -> str:
+        """``path`` with its scheme and from the root, which means the same on every machine."""
+        system, located = self._locate(path)
+        return system.makeQualified(located).toString()
+
     def exists(self, path: str) -> bool:
         system, located = self._locate(path)
         return system.exists(located)
@@ -37,6 +43,17 @@ class FileSystem:
         system, located = self._locate(path)
         system.mkdirs(located)
 
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """Make a folder whose path is ``prefix`` and a random ending, and remove it when the block ends."""
+        path = f"{prefix}-{uuid.uuid4().hex}"
+        system, located = self._locate(path)
+        system.mkdirs(located)
+        try:
+            yield path
+        finally:
+            system.delete(located, True)
+
     def publish(self, staged: str, path: str) -> None:
         """Give a finished file or folder its final ``path`` in one step. Nothing that exists is replaced."""
         system, located = self._locate(path)
