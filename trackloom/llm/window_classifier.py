@@ -10,20 +10,21 @@ training follows the gradient of that same highest window.
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from trackloom.llm.arrays import GOLDEN_RATIO, bounds_of, ranges, scramble
 from trackloom.llm.gru import Adam, Network, sigmoid
 from trackloom.llm.signatures import hashed_word_shingles, superminhash
 
-_WORD = re.compile(r"\w+")
+# What is trimmed from the ends of a word: ASCII punctuation, and the usual typographic marks.
+_PUNCTUATION = string.punctuation + "¡¿«»‹›‘’‚“”„–—…·•"
 _GRAM_LENGTHS = range(3, 7)
 _BUCKET_BITS = 21
 _EMBEDDING_ROWS = 1 << 16
@@ -40,12 +41,12 @@ class Training:
     window_words: int = 128
     stride_words: int = 96
     embedding_size: int = 4
-    hidden_size: int = 12
-    steps: int = 240
+    hidden_size: int = 8
+    steps: int = 200
     positives_per_step: int = 8
     negatives_per_step: int = 24
     learning_rate: float = 0.03
-    embedding_rate: float = 0.1
+    embedding_rate: float = 0.05
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -54,7 +55,7 @@ class Training:
 
 
 class _Encoded(NamedTuple):
-    """Texts as numbers of their distinct words. Word 0 is the padding, and the only word of a text without any."""
+    """Texts as numbers of their distinct words. Word 0 is the padding, which fills up a text's last window."""
 
     codes: np.ndarray
     text_bounds: np.ndarray
@@ -64,9 +65,14 @@ class _Encoded(NamedTuple):
 
     @classmethod
     def of(cls, texts: Sequence[str]) -> _Encoded:
-        numbers = defaultdict(count(1).__next__, {" ": 0})
-        codes = [np.fromiter(map(numbers.__getitem__, _WORD.findall(text.lower()) or " "), np.int32) for text in texts]
-        return cls(np.concatenate(codes), bounds_of([len(each) for each in codes]), *_hash_words(list(numbers)))
+        tokens = pc.utf8_split_whitespace(pa.array(texts, pa.large_string()))
+        written = tokens.flatten().dictionary_encode()
+        plain = pc.utf8_trim(pc.utf8_lower(written.dictionary), _PUNCTUATION)
+        words = pa.concat_arrays([pa.array([""], plain.type), plain]).dictionary_encode()
+        codes = words.indices.to_numpy()[1:][written.indices.to_numpy()]
+        text_bounds = bounds_of(codes > 0)[tokens.offsets.to_numpy()]
+        distinct = words.dictionary[1:].to_numpy(zero_copy_only=False)
+        return cls(codes[codes > 0], text_bounds, *_hash_words([" ", *distinct]))
 
     def windows(self, training: Training) -> tuple[np.ndarray, np.ndarray]:
         """Windows that cover every word, as ``(position, window)``, and where each text's windows start and end."""
@@ -76,7 +82,7 @@ class _Encoded(NamedTuple):
         starts = np.repeat(self.text_bounds[:-1], counts) + stride * ranges(np.zeros_like(counts), counts)
         positions = starts + np.arange(width)[:, None]
         in_text = positions < np.repeat(self.text_bounds[1:], counts)
-        return self.codes.take(positions, mode="clip") * in_text, bounds_of(counts)
+        return np.append(self.codes, 0)[np.where(in_text, positions, -1)], bounds_of(counts)
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
@@ -127,9 +133,9 @@ class WindowClassifier:
 
     def _word_vectors(self, encoded: _Encoded) -> np.ndarray:
         words, grams, starts = encoded.word_buckets, encoded.gram_buckets, encoded.gram_bounds[:-1]
-        gram_sums = np.add.reduceat(self.gram_embeddings.take(grams % _EMBEDDING_ROWS, axis=0), starts)
+        gram_sums = np.add.reduceat(self.gram_embeddings.take(grams & _EMBEDDING_ROWS - 1, axis=0), starts)
         parts = [
-            self.word_embeddings.take(words % _EMBEDDING_ROWS, axis=0),
+            self.word_embeddings.take(words & _EMBEDDING_ROWS - 1, axis=0),
             gram_sums / np.diff(encoded.gram_bounds)[:, None],
             self.evidence[words],
             np.maximum.reduceat(self.evidence[grams], starts),
@@ -163,7 +169,7 @@ class WindowClassifier:
             (self.gram_embeddings, grams, by_gram),
         ):
             for column, gradient in zip(table.T, gradients.T):
-                np.subtract.at(column, buckets % _EMBEDDING_ROWS, (rate * gradient).astype(np.float32))
+                np.subtract.at(column, buckets & _EMBEDDING_ROWS - 1, (rate * gradient).astype(np.float32))
 
 
 def _originality(texts: Sequence[str]) -> np.ndarray:
@@ -185,8 +191,8 @@ def _text_frequencies(texts: Sequence[str], weights: np.ndarray) -> np.ndarray:
     """For each bucket, the weight of the texts that have a word or n-gram in it."""
     frequencies = np.zeros(1 << _BUCKET_BITS, np.float32)
     for text, weight in zip(texts, weights.astype(np.float32)):
-        word_buckets, gram_buckets, _ = _hash_words([" ", *set(_WORD.findall(text.lower()))])
-        frequencies[np.concatenate([word_buckets, gram_buckets])] += weight
+        encoded = _Encoded.of([text])
+        frequencies[np.concatenate([encoded.word_buckets, encoded.gram_buckets])] += weight
     return frequencies
 
 
