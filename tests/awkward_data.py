@@ -12,13 +12,15 @@ from pathlib import Path
 from random import Random
 
 from tests.builders import START, as_json, at, change, write_tables
-from tests.model.values import ALIASES, millis
+from tests.model.dataset import Dataset
+from tests.model.values import ALIASES, compact, millis
 
 _MINUTES = 28 * 24 * 60
 
 # JSON values, as they are written in payloads.
 ODD_VALUES = [
     *("null", "true", "false", "0", "1", "2", "-1", "7", "-2.7", "1.5", "0.25", "1e3", "2.55E1", "9" * 38),
+    *("-0", "1e400", "1234567890" * 4, "1." + "1234567890" * 4, '[-0.0,1E+2,{"～":1,"🙂":2}]'),
     *("[]", "[1,2]", '[null,{"b":1,"a":[2.5]}]', "{}", '{"b":{"c":null},"a":"x"}'),
     *map(json.dumps, ("", "null", "12", "+012", "-0", "2.7", " 5", "5\n", "１２", "yes", "Y", "F", "TRUE", "9" * 39)),
     *map(json.dumps, (",", ",,", "1,2,3,", "1,2,3", "a,,b,,,", "🙂", 'say "hi"\\', "tab\there", "{", '{"a":1} x')),
@@ -30,6 +32,7 @@ _WRAPPED = [
     *('{"bag":[{"id":1},{"id":"a"},{"n":2,"id":1},{"id":1}]}', '{"bag":[]}', '{"bag":["<k:v>","{a::b}","{:x}"]}'),
     *('{"bag":[{"id":"é🙂"},{"id":"a:b"}]}', '{"bag":[{}]}', '{"bag":[null]}', '{"bag":["{a:}"]}', '{"bag":null}'),
     *('{"bag":"[1]"}', '{"other":[1]}', '{"bag":1,"bag":[{"id":12345678901234567890.5}]}'),
+    '{"bag":[{"id":1e400},{"id":%s}]}' % ("1234567890" * 4),
 ]
 _NOT_EVENTS = [
     None,
@@ -228,6 +231,28 @@ def _deliveries(random: Random) -> list[tuple]:
     return rows + random.sample(rows, 30)
 
 
+def _other_changes(random: Random) -> list[tuple]:
+    tables = ["game_conf.partner_rules"] * 3 + ["game_conf.staged_rules", "game_test.mapping_rules", "game_conf", None]
+    names = [*_UNSTABLE, "remind", "twin_a", None]
+    return [
+        change(index, _minute(random), (random.choice(names), _any_rule(random)), table=random.choice(tables))
+        for index in range(60)
+    ]
+
+
+def _faulty_output(random: Random, audited: Dataset) -> list[tuple]:
+    """The expected records, some lost, doubled, respelled, altered, cut off or sent too early."""
+    sent = [(START, None), (START, "{}"), (START, "[]")]
+    for conversion in audited.expected:
+        text = compact(conversion.record)
+        faults = [text.replace("#type", r"\u0023type").replace(":8,", " : 0.8e1, "), text.replace(":8,", ':"8",'), text[:-1]]
+        for _ in range(random.choice([0, 1, 1, 1, 1, 1, 2])):
+            delay = timedelta(microseconds=random.choice([-1, 0, 999, random.randrange(10**11)]))
+            sent.append((conversion.message.arrived_at + delay, random.choice([text] * 9 + faults)))
+    rows = [(index, *delivery) for index, delivery in enumerate(sent)]
+    return rows + random.sample(rows, 20)
+
+
 def write_awkward_tables(folder: Path, seed: int = 1, messages: int = 2500) -> str:
     random = Random(seed)
     snapshot = [(name, _any_rule(random)) for name in (*_SOUND_RULES, "unstable", None, None)]
@@ -250,5 +275,8 @@ def write_awkward_tables(folder: Path, seed: int = 1, messages: int = 2500) -> s
         "staged_rules": [(index, name, as_json(rule)) for index, (name, rule) in enumerate(drafts)],
         "offset_commits": commits + commits[:20],
         "track_archive": _deliveries(random),
+        "other_changes": _other_changes(random),
     }
+    tables["audit_input"] = [(message_id, arrived_at, text) for message_id, _, _, arrived_at, _, text in tables["raw_events"]]
+    tables["audit_output"] = _faulty_output(random, Dataset(write_tables(folder, **tables)))
     return write_tables(folder, **{name: random.sample(rows, len(rows)) for name, rows in tables.items()})

@@ -32,6 +32,10 @@ _COLUMNS = {
     "staged_rules": {"draft_id": _ID, "event_name": _TEXT, "ta_format": _TEXT},
     "offset_commits": {"consumer_group": _TEXT, "topic_partition": _ID, "next_offset": _ID, "committed_at": _TIME},
     "track_archive": {"record_id": _ID, "delivered_at": _TIME, "payload": _TEXT},
+    "partner_events": {"message_id": _ID, "arrived_at": _TIME, "payload": _TEXT},
+    "other_changes": {"change_id": _ID, "arrived_at": _TIME, "payload": _TEXT},
+    "audit_input": {"message_id": _ID, "arrived_at": _TIME, "payload": _TEXT},
+    "audit_output": {"record_id": _ID, "delivered_at": _TIME, "payload": _TEXT},
 }
 
 
@@ -53,11 +57,23 @@ def event(name: str, **fields) -> dict:
     return {"_eventname": name, **fields}
 
 
-def change(change_id: int, minute: float, after: tuple | None = None, before: tuple | None = None) -> tuple:
+def change(
+    change_id: int,
+    minute: float,
+    after: tuple | None = None,
+    before: tuple | None = None,
+    table: str | None = "game_conf.mapping_rules",
+) -> tuple:
     """A row of the rule feed; each image is ``(name, rule)``."""
     images = {"before": before, "after": after}
     envelope = {side: row and {"event_name": row[0], "ta_format": as_json(row[1])} for side, row in images.items()}
-    return change_id, at(minute), as_json({**envelope, "op": "u" if after else "d"})
+    source = table and dict(zip(("db", "table"), table.split(".")))
+    return change_id, at(minute), as_json({**envelope, "source": source, "op": "u" if after else "d"})
+
+
+def rows_written(folder: Path | str) -> int:
+    """The number of rows in all Parquet files under ``folder``, superseded ones included."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
 
 
 def write_rows(path: Path, table: str, rows: Iterable[tuple]) -> None:

@@ -35,8 +35,14 @@ def spark(tmp_path_factory):
     return session
 
 
+def stored_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def stored_dataset(name: str) -> Dataset:
-    return Dataset(os.path.join(os.environ["TEST_DATA_DIR"], name))
+    return Dataset(stored_folder(name))
 
 
 @pytest.fixture(scope="session")

@@ -48,8 +48,36 @@ def live_rule_updates(data: Dataset):
     return [(c.id, c.key, c.version.number, *_who_and_when(c), *_tail(c)) for c in data.then if c.record]
 
 
-def normalize_live_topics(data: Dataset):
-    return [(compact(c.record),) for c in data.then if c.record]
+def publish_reader_progress(data: Dataset):
+    ends = [datetime(2025, 3, day, tzinfo=timezone.utc) for day in (8, 15, 22)]
+    furthest = {}
+    for number, batch in grouped(data.then, lambda c: 1 + sum(c.message.arrived_at >= end for end in ends)).items():
+        for partition, read in grouped(batch, lambda c: c.message.topic_partition).items():
+            highest = max(c.message.topic_offset for c in read)
+            furthest[partition] = max(highest, furthest.get(partition, highest))
+            counts = len(read), sum(bool(c.record) for c in read)
+            yield number, "track_service", partition, furthest[partition] + 1, batch[-1].message.arrived_at, *counts
+
+
+def follow_listed_tables(data: Dataset):
+    rules = {name: ("mapping_rules", None, text) for name, text in data.newest("mapping_rules").items()}
+    for each in sorted([*data.changes, *data.feed("other_changes"), *data.messages], key=lambda row: row.arrived_at):
+        if hasattr(each, "message_id"):
+            *origin, text = rules.get(each.key, (None,))
+            if (c := Conversion(each, Version(text=text))).record:
+                yield c.id, c.key, *origin, *_tail(c)
+        elif each.after and each.after.name is not None and isinstance(source := each.envelope.get("source"), dict):
+            if source.get("db") == "game_conf" and source.get("table") in ("mapping_rules", "partner_rules"):
+                rules[each.after.name] = source["table"], each.change_id, each.after.text
+
+
+def restart_after_failure(data: Dataset):
+    outage = datetime(2025, 3, 15, tzinfo=timezone.utc)
+    fails = int(any(each.arrived_at >= outage for each in data.messages))
+    records = [c for c in data.then if c.record]
+    earlier = [c for c in records if c.message.arrived_at < outage]
+    yield "passing", 2 * fails, 0, len(records), _property_total(records)
+    yield "lasting", 3 * fails, fails, len(earlier), _property_total(earlier)
 
 
 def checkpoint_resume(data: Dataset):

@@ -71,8 +71,11 @@ class Dataset:
 
     @cached_property
     def messages(self) -> list[SimpleNamespace]:
+        return self.topic("raw_events")
+
+    def topic(self, name: str) -> list[SimpleNamespace]:
         """In arrival order."""
-        messages = sorted(self.table("raw_events"), key=lambda row: row.arrived_at)
+        messages = sorted(self.table(name), key=lambda row: row.arrived_at)
         for message in messages:
             message.event = parse_object(message.payload)
             message.name = text_of((message.event or {}).get("_eventname"))
@@ -90,8 +93,11 @@ class Dataset:
 
     @cached_property
     def changes(self) -> list[SimpleNamespace]:
+        return self.feed("rule_changes")
+
+    def feed(self, name: str) -> list[SimpleNamespace]:
         """In feed order."""
-        changes = sorted(self.table("rule_changes"), key=lambda row: row.arrived_at)
+        changes = sorted(self.table(name), key=lambda row: row.arrived_at)
         for change in changes:
             change.envelope = parse_object(change.payload)
             change.before, change.after = _image(change.envelope, "before"), _image(change.envelope, "after")
@@ -128,7 +134,15 @@ class Dataset:
     @cached_property
     def then(self) -> list[Conversion]:
         """Every message under its rule at arrival."""
-        return [Conversion(each, self.version_when(each.key, each.arrived_at.__ge__)) for each in self.messages]
+        return list(map(self._at_arrival, self.messages))
+
+    def _at_arrival(self, message: SimpleNamespace) -> Conversion:
+        return Conversion(message, self.version_when(message.key, message.arrived_at.__ge__))
+
+    @cached_property
+    def expected(self) -> list[Conversion]:
+        """The records that the audited deployment should have sent."""
+        return [each for each in map(self._at_arrival, self.topic("audit_input")) if each.record]
 
     @cached_property
     def emitted(self) -> list[Conversion]:

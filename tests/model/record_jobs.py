@@ -7,7 +7,7 @@ from datetime import timedelta
 from statistics import fmean
 
 from tests.model.dataset import Dataset, grouped
-from tests.model.values import day_of, parse_object, parts, plain, text_of, type_of
+from tests.model.values import Fractional, day_of, parse_object, parts, plain, text_of, type_of
 
 
 def _dated(data: Dataset, key: str | None = None) -> list[dict]:
@@ -174,3 +174,48 @@ def stream_reject_alerts(data: Dataset):
         rejected = outcomes.total() - outcomes["emitted"]
         if 2 * rejected > outcomes.total():
             yield *key, outcomes.total(), rejected, outcomes["broken_rule"]
+
+
+def _heading(record: dict) -> tuple:
+    return tuple(text_of(record.get(member)) or "" for member in ("#account_id", "#event_name", "#time"))
+
+
+def _identity(value):
+    if isinstance(value, dict):
+        return frozenset((key, _identity(member)) for key, member in value.items())
+    if isinstance(value, list):
+        return "array", *map(_identity, value)
+    return type_of(value), value.exact if isinstance(value, Fractional) else value
+
+
+def _audited_deliveries(data: Dataset) -> dict[tuple, list]:
+    rows = {row.record_id: row for row in data.table("audit_output")}.values()
+    for row in rows:
+        row.record = parse_object(row.payload)
+    return grouped((row for row in rows if row.record is not None), lambda row: _heading(row.record))
+
+
+def reconcile_output_topic(data: Dataset):
+    expected, delivered = grouped(data.expected, lambda c: _heading(c.record)), _audited_deliveries(data)
+    for heading in expected.keys() | delivered.keys():
+        wanted, sent = (Counter(_identity(each.record) for each in side[heading]) for side in (expected, delivered))
+        doubled = sum(count for record, count in (sent - wanted).items() if record in wanted)
+        missing, foreign = (wanted - sent).total(), sum(sent[record] for record in sent.keys() - wanted.keys())
+        altered = min(missing, foreign)
+        if doubled or missing or foreign:
+            faults = doubled, altered, missing - altered, foreign - altered
+            ids = [c.id for c in expected[heading]], [row.record_id for row in delivered[heading]]
+            firsts = (min(each, default=None) for each in ids)
+            yield *heading, wanted.total(), sent.total(), (wanted & sent).total(), *faults, *firsts
+
+
+def delivery_latency(data: Dataset):
+    delivered = _audited_deliveries(data)
+    for key, group in grouped(data.expected, lambda c: (c.message.day, c.key)).items():
+        latencies = []
+        for c in group:
+            waits = (row.delivered_at - c.message.arrived_at for row in delivered[_heading(c.record)])
+            latencies += sorted(wait // timedelta(milliseconds=1) for wait in waits if wait >= timedelta())[:1]
+        latencies.sort()
+        ranks = (-(-percent * len(latencies) // 100) for percent in (50, 99, 100))
+        yield *key, len(group), len(latencies), *(latencies[rank - 1] if rank else None for rank in ranks)

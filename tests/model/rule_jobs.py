@@ -8,9 +8,11 @@ from itertools import pairwise
 from tests.model.dataset import Conversion, Dataset, Version, grouped
 from tests.model.values import (
     FAILED,
+    apply_entry,
     as_object,
     children_of,
     compact,
+    counts_of,
     entries_of,
     is_nested,
     is_whole,
@@ -235,21 +237,38 @@ def daily_outcome_ledger(data: Dataset):
         yield *key, len(group), *(counts[each] for each in outcomes)
 
 
+def _faults(c: Conversion, target: str) -> list[tuple]:
+    """``(child, source)`` for each field that makes a failed mapping fail."""
+    if not is_nested(c.entries[target]):
+        return [(None, parts(c.entries[target])[0])]
+    faults = []
+    for child, entry in children_of(c.entries[target]).items():
+        source, tag, _ = parts(entry)
+        if tag == "CHANGETYPE":
+            faults += [(child, name) for name, count in zip(("old_cnt", "new_cnt"), counts_of(c.event)) if count is None]
+        elif tag in ("Number", "Boolean") and apply_entry(c.event, entry) is FAILED:
+            faults.append((child, source))
+    return faults
+
+
 def top_failing_values(data: Dataset):
-    failures = [(c, target) for c in data.now for target in c.failed if not is_nested(c.entries[target])]
-    for key, group in grouped(failures, lambda pair: (pair[0].key, pair[1])).items():
-        source = parts(group[0][0].entries[key[1]])[0]
-        by_value = grouped((c for c, _ in group), lambda c, source=source: text_of(c.event.get(source)))
-        ranked = sorted(by_value.items(), key=lambda pair: (-len(pair[1]), pair[0] is not None, pair[0]))
+    failures = [
+        ((c.key, target, child), (source, text_of(c.event.get(source))), c.id)
+        for c in data.now
+        for target in c.failed
+        for child, source in _faults(c, target)
+    ]
+    for key, group in grouped(failures, lambda failure: failure[0]).items():
+        by_value = grouped(group, lambda failure: failure[1])
+        ranked = sorted(by_value.items(), key=lambda pair: (-len(pair[1]), [(t is not None, t) for t in pair[0]]))
         for position, (value, events) in enumerate(ranked[:5], 1):
-            yield *key, position, value, len(events), min(c.id for c in events)
+            yield *key, position, *value, len(events), min(message_id for _, _, message_id in events)
 
 
 def suggest_rule_rollbacks(data: Dataset):
     for name, versions in data.versions.items():
-        usable = [each for each in versions if rule_status(each.text) == "usable"]
-        if usable and rule_status(versions[-1].text) not in ("usable", "off"):
-            replaced_at = versions[usable[-1].number].arrived_at
-            lost = [each for each in data.named if each.key == name and each.arrived_at >= replaced_at]
-            recoverable = sum(bool(Conversion(each, usable[-1]).record) for each in lost)
-            yield name, usable[-1].number, replaced_at, len(lost), recoverable
+        if rule_status(versions[-1].text) not in ("usable", "off"):
+            usable = [Version(), *(each for each in versions if rule_status(each.text) == "usable")][-1]
+            since = usable.number and versions[usable.number].arrived_at
+            lost = [each for each in data.named if each.key == name and (not since or each.arrived_at >= since)]
+            yield name, usable.number, since, len(lost), sum(bool(Conversion(each, usable).record) for each in lost)

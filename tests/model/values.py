@@ -18,20 +18,34 @@ class Fractional:
 
     def __init__(self, written: str) -> None:
         self.exact = Decimal(written)
-        # Exponents and trailing zeros are not part of a number's identity, and are respelled.
-        self.text = repr(float(written)) if "e" in written.lower() else written.rstrip("0").rstrip(".")
+        is_ordinary = "e" not in written.lower() and len(written.lstrip("-")) <= 38 and (self.exact or written[0] != "-")
+        self.text = written.rstrip("0").rstrip(".") if is_ordinary else written
 
     def __eq__(self, other: object) -> bool:
         return isinstance(other, Fractional) and self.exact == other.exact
 
 
+class NegativeZero(int):
+    """The integer written ``-0``."""
+
+    text = "-0"
+
+
+def _integer(written: str) -> int:
+    return NegativeZero() if written == "-0" else int(written)
+
+
+def is_integer(value) -> bool:
+    return isinstance(value, int) and not isinstance(value, bool)
+
+
 def _refuse(constant: str):
     raise ValueError(constant)
 
 
 def parse_object(text: str | None) -> dict | None:
     try:
-        value = json.loads(text, parse_float=Fractional, parse_constant=_refuse)
+        value = json.loads(text, parse_float=Fractional, parse_int=_integer, parse_constant=_refuse)
     except (TypeError, ValueError):
         return None
     return value if isinstance(value, dict) else None
@@ -47,7 +61,7 @@ def compact(value) -> str:
         return "{" + ",".join(f"{compact(key)}:{compact(value[key])}" for key in sorted(value)) + "}"
     if isinstance(value, list):
         return "[" + ",".join(map(compact, value)) + "]"
-    return value.text if isinstance(value, Fractional) else json.dumps(value, ensure_ascii=False)
+    return value.text if isinstance(value, (Fractional, NegativeZero)) else json.dumps(value, ensure_ascii=False)
 
 
 def text_of(value) -> str | None:
@@ -65,7 +79,7 @@ def plain(value) -> int | None:
 
 
 def is_whole(value) -> bool:
-    return type(value) is int or (isinstance(value, Fractional) and value.exact == int(value.exact))
+    return is_integer(value) or (isinstance(value, Fractional) and value.exact == int(value.exact))
 
 
 def day_of(time) -> date | None:
@@ -128,7 +142,7 @@ def to_number(value):
         value = int(value.exact)
     elif isinstance(value, str) and re.fullmatch("[+-]?[0-9]+", value):
         value = int(value)
-    return value if type(value) is int and abs(value) < 10**38 else FAILED
+    return int(value) if is_integer(value) and abs(value) < 10**38 else FAILED
 
 
 def to_boolean(value):
@@ -144,7 +158,7 @@ def to_boolean(value):
 def to_time(value):
     written = r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d{3})?(Z|[+-]\d\d:[0-5]\d)?)?"
     try:
-        if type(value) is int or (isinstance(value, str) and re.fullmatch("[0-9]+", value)):
+        if is_integer(value) or (isinstance(value, str) and re.fullmatch("[0-9]+", value)):
             instant = int(value)
         elif isinstance(value, str) and re.fullmatch(written, value, re.ASCII):
             read = datetime.fromisoformat(value)

@@ -8,10 +8,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import as_json, assert_rows, at, change, event, message, write_rows, write_tables
+from tests.builders import as_json, assert_rows, at, change, event, message, rows_written, write_rows, write_tables
 from tests.model.values import rule_status
 from trackloom import Normalizer, Tables, jobs
-from trackloom.plans import accounts, archive, backfill, coverage, normalize, offsets, rule_catalog, warehouse
+from trackloom.plans import accounts, archive, backfill, coverage, normalize, offsets, repairs, rule_catalog, warehouse
+from trackloom.plans.deliveries import reconcile
+from trackloom.plans.outcomes import mapping_health
 from trackloom.sources.outputs import RoutedTable
 from trackloom.sources.versioned import VersionedTable
 
@@ -103,6 +105,7 @@ def test_a_second_restatement_changes_nothing(spark, repaired):
     assert_rows(table.read().select("message_id", "record"), [(0, record(5)), (2, record("5")), (4, record(5))])
     assert_rows(backfill.restate_records(spark, repaired, repaired).select("action"), [("unchanged",)] * 3)
     assert backfill.record_table(spark, repaired).version == table.version
+    assert rows_written(table.path) == 3 + 2
 
 
 def test_offsets_are_saved_only_after_the_records(spark, tmp_path, monkeypatch):
@@ -159,7 +162,7 @@ def test_typed_tables_follow_the_rule_and_are_replaced(spark, tmp_path):
         message(1, event("E/1", big=10**38 - 1, flag="Y", at="2025-03-09T02:30:00Z", list="a,b,")),
         message(2, event("gone")),
     ]
-    for index, rules in enumerate(({"E/1": TEXT, "gone": TEXT}, {"E/1": rule})):
+    for index, rules in enumerate([{"E/1": TEXT, "gone": TEXT}] * 3 + [{"E/1": rule}]):
         folder = write_tables(tmp_path / str(index), rules, raw_events=messages)
         warehouse.export_typed_tables(spark, folder, str(tmp_path))
     [path] = {row.path for row in warehouse.column_catalog(spark, str(tmp_path)).read().collect()}
@@ -167,6 +170,7 @@ def test_typed_tables_follow_the_rule_and_are_replaced(spark, tmp_path):
     types = [kind for _, kind in table.dtypes]
     assert types == ["bigint", "timestamp_ntz", "boolean", "array<string>", "decimal(38,0)", "decimal(38,0)"]
     assert table.collect() == [(1, datetime(2025, 3, 9, 2, 30), True, ["a", "b"], 10**38 - 1, None)]
+    assert sorted(rows_written(tables) for tables in tmp_path.glob("exports/*/tables")) == [1, 2]
 
 
 def test_overlapping_archive_loads_count_each_delivery_once(spark, tmp_path):
@@ -198,6 +202,60 @@ def test_late_and_repeated_loads_leave_profiles_alone(spark, tmp_path):
     assert_rows(profiles, [("a", "1970-01-01 00:00:01.000", "1970-01-01 00:00:02.000", 3, None)])
 
 
+def test_a_load_writes_only_the_profiles_that_it_changes(spark, tmp_path):
+    def load(rows: list[tuple]) -> int:
+        schema = "account_id string, time string, level string, total_pay_money string"
+        accounts.upsert_profiles(accounts.profile_table(spark, str(tmp_path)), spark.createDataFrame(rows, schema))
+        return rows_written(tmp_path)
+
+    first, last = "0001-01-01 00:00:00.000", "9999-12-31 23:59:59.999"
+    everyone, one = [(str(number), first, "0", None) for number in range(100)], [("7", last, None, "9" * 15)]
+    assert [load(everyone), load(one), load(everyone + one)] == [100, 101, 101]
+    profile = accounts.profile_table(spark, str(tmp_path)).read().where("account_id = '7'")
+    assert_rows(profile, [("7", first, last, (first, 0), (last, 10**15 - 1))])
+
+
+def test_every_failing_mapping_has_its_values_listed(spark, awkward):
+    failing = mapping_health(spark, awkward.folder).where("failed > 0").select("rule_key", "target").collect()
+    listed = repairs.top_failing_values(spark, awkward.folder).collect()
+    assert {row[:2] for row in listed} == set(failing)
+    assert any(row.child for row in listed)
+
+
+def test_every_broken_rule_has_a_rollback_row(spark, tmp_path):
+    messages = [message(index, event(name, x=1)) for index, name in enumerate(["never", "once", "once", "sound"])]
+    rules, changes = {"never": "{", "unused": "[]", "once": NUMBER, "sound": NUMBER}, [change(1, 2, ("once", "{"))]
+    folder = write_tables(tmp_path, rules, raw_events=messages, rule_changes=changes)
+    wanted = [("never", None, None, 1, 0), ("unused", None, None, 0, 0), ("once", 1, at(2), 1, 1)]
+    assert_rows(repairs.suggest_rule_rollbacks(spark, folder), wanted)
+
+
+def test_partner_rules_take_the_place_of_shared_ones(spark, tmp_path):
+    # The sloppy rules and events are made up for the test.
+    edits = [("own", "{}"), ("own", "{n: ['x', 'String']}"), ("off", None)]
+    changes = [change(index, index, edit, table=normalize.PARTNER_RULE_TABLE) for index, edit in enumerate(edits)]
+    changes.append(change(9, 9, ("shared", TEXT), table="game_test.partner_rules"))
+    names = ["own", "shared", "off"]
+    events = [(index, at(0), f"{{_eventname: '{name}',, x: 1}}") for index, name in enumerate(names)]
+    folder = write_tables(tmp_path, dict.fromkeys(names, NUMBER), partner_events=events, other_changes=changes)
+    records = normalize.normalize_partner_events(spark, folder).select("message_id", "record", "partner_rule")
+    assert_rows(records, [(0, record("1"), True), (1, record(1), False)])
+
+
+def test_records_reconcile_by_value_and_type_not_by_spelling(spark):
+    long = "1234567890" * 5
+    equal = [("1000", "1e3"), ("0.025", "25.0E-3"), ("0", "-0.0"), ("1.5", "1.50"), (long, f"{long}0e-1"), ("1e400", "10e399")]
+    equal += [('{"a":"é","🙂":[]}', '{"🙂" : [], "a":"\\u00e9"}'), ("[-12.5,1e0]", "[-125e-1,1]")]
+    unequal = [("1", '"1"'), ("1", "true"), ("[1,2]", "[2,1]"), ("{}", '{"a":null}'), (long, f"{long[:-1]}1")]
+    sides = [
+        [(index, f'{{"#account_id":{index},"n":{pair[side]}}}') for index, pair in enumerate(equal + unequal)]
+        for side in (0, 1)
+    ]
+    frames = map(spark.createDataFrame, sides, ["message_id long, record string", "record_id long, payload string"])
+    altered = reconcile(*frames).select("first_message_id", "altered")
+    assert_rows(altered, [(len(equal) + index, 1) for index in range(len(unequal))])
+
+
 def test_promotion_stores_sound_drafts_and_sets_broken_ones_aside(spark, tmp_path):
     drafts = [(1, "a", as_json(TEXT)), (2, "a", '{"n":["x"]}'), (3, "b", None), (4, "new", "{}"), (5, "never", "")]
     folder = write_tables(tmp_path, {"a": "{}", "b": "{}"}, staged_rules=drafts)

@@ -32,6 +32,14 @@ def all_give(result, *fields: str | None) -> list[tuple]:
     return [(written, result) for written in fields]
 
 
+FORTY_DIGITS = "1234567890" * 4
+
+# Values whose text form is just what is written, although a parsed number or UTF-16 order would say otherwise.
+VERBATIM = [
+    *("1e400", "-0", "-0.0", "1E+3", f"1.{FORTY_DIGITS}", f"[{FORTY_DIGITS}]", "9" * 1001),
+    *('{"～":-0,"\uffff":1,"🙂":"1e5"}', r'["\\ud83d","\\\"",2e0,"' + '\uffffn1","\uffff\uffff🙂"]'),
+]
+
 # For each rule, the field as written in the payload and what the record must hold.
 CASES = {
     "String": [
@@ -45,6 +53,8 @@ CASES = {
         (r'"\"\\\n\u0001"', '"\\\n\x01'),
         ("12345678901234567.89", "12345678901234567.89"),
         ("1234567890" * 5, "1234567890" * 5),
+        (r'{"\ud83d\ude42":1, "\uFFFF":2, "\uff5e":3}', '{"～":3,"\uffff":2,"🙂":1}'),
+        *zip(VERBATIM, VERBATIM),
         *all_give(ABSENT, "null", MISSING),
     ],
     "Number": [
@@ -59,6 +69,8 @@ CASES = {
         *all_give(10**38 - 1, "9" * 38, "9" * 38 + ".9"),
         *all_give(ABSENT, '""', '"null"', "null", MISSING),
         *all_give(REJECTED, '"2.7"', '"1e3"', '" 5"', r'"5\n"', '"٣"', "true", "[1]", "1e38", "1e400"),
+        ("9" * 1001, REJECTED),
+        ("7." + "9" * 1001, 7),
     ],
     "Boolean": [
         *all_give(True, "true", "1", "1.9", "1." + "9" * 45, "0.1e1", '"true"', '"1"', '"Y"', '"T"'),
@@ -87,6 +99,9 @@ CASES = {
         ('",,"', []),
         ("[1,2]", ["[1", "2"]),
         ("120", ["12"]),
+        (FORTY_DIGITS, [FORTY_DIGITS[:-1]]),
+        (f'{{"x":[{{"id":{FORTY_DIGITS}}},{{"id":-0}}]}}', [FORTY_DIGITS, "-0"]),
+        ('"{1e5:2e5}"', ["{1e5:2e5"]),
         ('{"x":[]}', []),
         (r'"{\"x\":[\"<a:b>\"]}"', ["b"]),
         ('{"x":[{"id":1},{"id":"a"},{"n":2,"id":1}]}', ["1", '"a"', '1,"n"']),
@@ -95,10 +110,15 @@ CASES = {
     "wrapped": [
         ('{"x":[{"id":1},2.5,null]}', [{"id": 1}, 2.5, None]),
         (r'" {\"x\":[[]]} "', [[]]),
+        (f'{{"x":[1e400,{FORTY_DIGITS}]}}', [json.loads("1e400"), int(FORTY_DIGITS)]),
         *all_give(ABSENT, '{"y":[]}', '{"x":null}'),
         *all_give(REJECTED, '{"x":"[]"}', "[1]", MISSING),
     ],
-    "child": [(json.dumps("a" * 5000), {"text": "a" * 5000}), (MISSING, {})],
+    "child": [
+        (json.dumps("a" * 5000), {"text": "a" * 5000}),
+        (MISSING, {}),
+        *((written, {"text": written}) for written in VERBATIM),
+    ],
     "typed child": [("1.5", {"n": 1, "b": True}), (MISSING, {"b": False}), ('"Y"', REJECTED)],
     **{unknown: [("1", ABSENT)] for unknown in ("string", "CHANGETYPE", "mode 2")},
 }
@@ -232,6 +252,9 @@ def test_lenient_mode_reads_sloppy_json(spark, lenient):
         "{'_eventname': 'String', 'x': [True, None, {名: -1.5, 2: '',},], }": '[true,null,{"2":"","名":-1.5}]',
         '\ufeff/* hello */ {"_eventname": "String", // note\n "x": "two\nlines", /* end */ }': "two\nlines",
         "{_eventname: 'Number', x: 1e23}": 10**23,
+        "{,_eventname: 'String',, x: [,1, ,2,[,],',,',],}": '[1,2,[],",,"]',
+        """{_eventname: 'Array', x: "{'x':[{'id':1},{id:2}]}"}""": ["1", "2"],
+        """{"_eventname": "wrapped", "x": "{x:[,'a']}"}""": ["a"],
         "{_eventname: 'child', x: '" + "\\'" * 30_000 + "'}": {"text": "'" * 30_000},
     }
     assert list(map(out_of, convert(spark, lenient, list(cases)))) == list(cases.values())
@@ -239,6 +262,14 @@ def test_lenient_mode_reads_sloppy_json(spark, lenient):
     assert convert(spark, lenient, hopeless) == ["invalid"] * len(hopeless)
 
 
+def test_lenient_mode_reads_sloppy_rules(spark):
+    # Sloppy on purpose; made up for the test.
+    rules = {"e": """{n: ['x', 'Number',], 'o': ["{'t': ['x', 'String']}", 'JSONARRAY', '1']}"""}
+    [record] = convert(spark, normalizer_for(spark, rules, replace(DEFAULTS, lenient=True)), [event("e", x=1)])
+    assert record["properties"] == {"n": 1, "o": {"t": "1"}}
+    assert convert(spark, normalizer_for(spark, rules), [event("e", x=1)]) == ["broken_rule"]
+
+
 def test_lenient_mode_reads_loose_dates(spark, lenient):
     cases = {
         "2025/3/7": "2025-03-06 16:00:00.000",
@@ -247,6 +278,9 @@ def test_lenient_mode_reads_loose_dates(spark, lenient):
         "2025-03-07T09:05:01.123456+0100": "2025-03-07 08:05:01.123",
         "2025-03-07 09:05:01,5 UTC": "2025-03-07 09:05:01.500",
         "2025-03-07 09:05 GMT-2": "2025-03-07 11:05:00.000",
+        "07.03.2025 09:05:01": "2025-03-07 01:05:01.000",
+        "/Date(1500)/": "1970-01-01 00:00:01.500",
+        -1.9: "1969-12-31 23:59:59.999",
         "2025/2/30": REJECTED,
         "03/07/2025": REJECTED,
     }

@@ -9,7 +9,9 @@ import pytest
 from tests.builders import assert_rows, event, message, write_tables
 from tests.model import conversion_jobs, traffic_jobs
 from tests.model.dataset import Dataset
+from trackloom import Normalizer, Tables
 from trackloom.jobs import available_jobs
+from trackloom.sources.outputs import RecordLines, RoutedTable
 
 RULES = {
     "text": {"cut": ["x", "String"], "whole": [{"text": ["x", "String"]}, "JSONARRAY", "1"]},
@@ -56,3 +58,16 @@ def test_extreme_payloads_are_processed_whole(spark, extreme, expected):
 def test_nesting_is_followed_to_the_parsers_limit_and_is_invalid_beyond(spark, tmp_path, job, rows):
     messages = [message(depth, f'{{"_eventname":"text","x":{nested(depth)}}}') for depth in (495, 20_000)]
     assert len(available_jobs()[job](spark, write_tables(tmp_path, RULES, raw_events=messages)).collect()) == rows
+
+
+def test_no_sound_event_is_lost_without_a_trace(spark, tmp_path):
+    # The last two payloads are corrupted on purpose, made up for the test.
+    members = [f'"unread":{"7" * 5000}', f'"{"k" * 50_001}":1', f'"x":{nested(500)}', f'"x":"{"[" * 60_000}",', "?"]
+    messages = [message(index, f'{{"_eventname":"text",{member}}}') for index, member in enumerate(members)]
+    tables = Tables(spark, write_tables(tmp_path, RULES, raw_events=[*messages, message(5, None)]))
+    table, lines = RoutedTable(spark, f"{tmp_path}/table"), RecordLines(spark, f"{tmp_path}/lines")
+    for sink in (table, lines):
+        sink.write(Normalizer(tables.current_rules()).convert(tables.messages()))
+    assert_rows(table.records().select("message_id"), [(0,)])
+    assert_rows(table.rejects().select("message_id", "parser_limit"), [(index, index < 3) for index in range(1, 6)])
+    assert [json.loads(row.value)["reason"] for row in lines.rejects().collect()] == ["parser_limit"] * 2

@@ -44,7 +44,7 @@ def largest_share(frame) -> float:
 def test_events_are_parsed_once_and_converted_without_shuffle_or_python(spark, traffic, plan_of, rules):
     tables = Tables(spark, traffic.folder)
     plan = plan_of(Normalizer(rules(tables)).records(tables.read("raw_events")).select("message_id", "record"))
-    assert len(re.findall(r"concat\(\[, payload#", plan)) == 1
+    assert len(re.findall(r"concat\(\[, [^,]*payload#", plan)) == 1
     assert plan.count("BroadcastHashJoin") == plan.count("Exchange") == 1
     assert "Python" not in plan and "message_key" not in plan
 
@@ -81,6 +81,13 @@ def test_a_lookup_beyond_the_limit_is_salted_instead_of_broadcast(spark, hot_fac
     assert largest_share(joined) < 0.25
 
 
+def test_a_large_lookup_row_is_copied_only_to_the_salts_in_use(spark, hot_facts, configure, plan_of):
+    configure(BROADCAST_LIMIT_SETTING, "10")
+    lookup = Lookup(spark.range(31).toDF("key"))
+    assert "explode" not in plan_of(lookup.join(hot_facts, ["key"]))
+    assert lookup.join(hot_facts, ["key"], read_once=True).count() == 9000
+
+
 def test_a_salted_join_spreads_a_hot_key(spark, hot_facts, configure, many_tasks):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     joined = salted_join(

@@ -12,7 +12,8 @@ from tests.builders import assert_rows
 from trackloom.jobs import available_jobs
 from trackloom.sources.tables import SCHEMAS
 
-STATEMENTS = {path.stem: path.read_text() for path in sorted(Path(trackloom.__file__).parent.rglob("*.sql"))}
+_FILES = sorted(Path(trackloom.__file__).parent.rglob("*.sql"))
+STATEMENTS = {path.stem: path.read_text() for path in _FILES if path.stem in available_jobs()}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -8,11 +8,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import assert_rows, at, change, event, message, write_rows, write_tables
+from tests.builders import assert_rows, at, change, event, message, rows_written, write_rows, write_tables
 from trackloom import Normalizer, Tables
 from trackloom.plans.normalize import converted_table
 from trackloom.sources.files import file_stream
 from trackloom.sources.outputs import RoutedTable
+from trackloom.sources.replay import SEGMENT_SETTING
 from trackloom.sources.tables import SCHEMAS
 from trackloom.streaming import dedupe, field_registry, landing, live_rules, monitoring, normalize, sessions
 from trackloom.streaming.batches import AVAILABLE_NOW
@@ -170,6 +171,15 @@ def test_a_replay_comes_in_ordered_batches_and_running_it_again_adds_nothing(spa
     assert batches == sorted(batches) and set(batches) == {0, 1, 2}
 
 
+def test_a_topic_of_many_files_is_streamed_where_it_lies_in_batches_of_bounded_size(spark, tmp_path, output, configure):
+    for index in range(4):
+        write_rows(tmp_path / "raw_events.parquet" / f"{index}.parquet", "raw_events", [message(index, "{}")])
+    configure(SEGMENT_SETTING, max(path.stat().st_size for path in tmp_path.glob("*/*.parquet")))
+    assert_rows(landing.land_raw_events(spark, str(tmp_path), output).select("messages"), [(4,)])
+    assert len(list(Path(output).glob("checkpoint/commits/[0-9]*"))) == 4
+    assert not Path(output, "replay").exists()
+
+
 def test_an_old_change_never_overwrites_a_newer_one(spark, feed, tables, output):
     old, new = change(1, 1, ("e", "old")), change(2, 2, ("e", None))
     start = partial(live_rules.start_rule_sync, tables.snapshot_rules(), feed.stream)
@@ -181,7 +191,7 @@ def test_late_events_correct_their_hour_once(spark, events, tables, output):
     batches = [[message(index, event("timed", x=index))] for index in (1, 2)]
     start = partial(monitoring.start_hourly_counts, events.stream, tables.current_rules())
     run_with_crash(start, output, events, *batches)
-    assert_rows(monitoring.hourly_count_table(spark, output).read(), [("timed", "1970-01-01 00", 2, at(2), "1970-01")])
+    assert_rows(monitoring.hourly_count_table(spark, output).read(), [("timed", "1970-01-01 00", 2, at(2), "2020-01")])
 
 
 def test_alerts_are_raised_at_once_and_withdrawn_when_outweighed(spark, events, feed, tables, output):
@@ -209,6 +219,15 @@ def test_seen_ids_survive_a_restart(spark, events, output):
     assert_rows(dedupe.deduplicated_events(spark, output), kept)
 
 
+def test_events_without_an_id_leave_no_state_and_a_batch_is_read_once(spark, events, output):
+    events.publish(*(message(index, event("e", _keyid="k" if index < 10 else "")) for index in range(1000)))
+    query = dedupe.start_dedupe(events.stream, output, AVAILABLE_NOW)
+    query.awaitTermination()
+    [progress] = query.recentProgress
+    assert (progress.numInputRows, progress.stateOperators[0].numRowsTotal) == (1000, 1)
+    assert dedupe.deduplicated_events(spark, output).count() == 991
+
+
 def test_fields_are_announced_once(spark, events, output):
     first = [message(2**63 - 1, event("e", x=1), 0), message(-(2**63), event("e", x=1), 1)]
     second = [message(2, event("e", x="1", y=None))]
@@ -235,3 +254,11 @@ def test_a_late_event_merges_sessions_and_leaves_other_days_untouched(spark, eve
         [("a", (midnight + start) * MINUTE_MS, (midnight + end) * MINUTE_MS, count) for start, end, count in spans],
     )
     assert len(list(Path(output).rglob("days=20156_20156"))) == 1
+
+
+def test_one_event_rewrites_no_other_accounts_sessions(spark, events, output):
+    for accounts, rows in ((range(500), 500), ([7], 501)):
+        events.publish(*(message(number, {"_accountid": number, "_time": 1741247005356}) for number in accounts))
+        sessions.start_sessions(events.stream, output, AVAILABLE_NOW).awaitTermination()
+        assert rows_written(f"{output}/sessions") == rows
+    assert_rows(sessions.session_table(spark, output).read().groupBy("events").count(), [(1, 499), (2, 1)])

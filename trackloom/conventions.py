@@ -49,7 +49,7 @@ class Conventions:
         count_fields: the fields holding a count before and after a change.
         increase_label: what a change is called when the count grew.
         decrease_label: what it is called otherwise, ties included.
-        lenient: also accept sloppy JSON and loosely written dates in events.
+        lenient: also accept loosely written dates, and sloppy JSON in events, in their strings and in rules.
     """
 
     name_field: str = NAME_FIELD

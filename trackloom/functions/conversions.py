@@ -3,8 +3,8 @@
 Each gives a string: the text form of the converted value, null if the value is absent and only to be left out, or
 the :func:`failure` mark if it is invalid and rejects its event.
 
-``text`` is the text form of the source field, and must be cheap to evaluate. ``number`` is the field as written if
-it is a JSON number and otherwise null; it may be costly, as it is consulted only where the text leaves doubt.
+``text`` is the text form of the source field, and must be cheap to evaluate. ``number`` is the same text if the
+field is a JSON number and otherwise null; it may be costly, as it is consulted only where the text leaves doubt.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from trackloom.conventions import Conventions
 from trackloom.functions.expressions import let
-from trackloom.functions.json_values import element_texts, elements_of, members_of, parse_object, text_form
-from trackloom.functions.lenient import strict_date
+from trackloom.functions.json_values import element_texts, elements_of, parse_object, text_form
+from trackloom.functions.lenient import loose_epoch, strict_date, strict_json
 from trackloom.functions.times import format_instant, parse_instant
+from trackloom.functions.verbatim import marked, marked_members, unmarked
 
 INTEGER = "decimal(38,0)"
 
@@ -63,20 +64,15 @@ def has_fraction(number: Column) -> Column:
     return _at_decimal_point(number, lambda digits, width: F.substr(digits, width + 1).rlike("[1-9]"))
 
 
-def to_text(text: Column, number: Column) -> Column:
-    """Any value as text. A number that Spark would print rounded, with an exponent, is taken as written."""
-    return F.when(text.contains("E") & text.rlike(r"\A-?\d\.\d+E"), F.coalesce(number, text)).otherwise(text)
-
-
 def is_too_long(text: Column, conventions: Conventions) -> Column:
     """Whether the analytics store would refuse ``text``. Its size in bytes settles nearly every case for free."""
     return (F.octet_length(text) >= conventions.text_limit) & (F.length(text) >= conventions.text_limit)
 
 
-def to_string(text: Column, number: Column, conventions: Conventions) -> Column:
+def to_string(text: Column, conventions: Conventions) -> Column:
     """Any value as text, cut if it is too long."""
     cut = F.substring(text, 1, conventions.text_cut)
-    return F.when(is_too_long(text, conventions), cut).otherwise(to_text(text, number))
+    return F.when(is_too_long(text, conventions), cut).otherwise(text)
 
 
 def to_number(text: Column, number: Column) -> Column:
@@ -104,7 +100,9 @@ def to_time(text: Column, number: Column, conventions: Conventions) -> Column:
         return parse_instant(date, conventions.zone_offset_ms)
 
     is_epoch = text.rlike(r"\A\d+\z") | (text.rlike(r"\A-\d+\z") & F.isnotnull(number))
-    written = let(strict_date(text), read) if conventions.lenient else read(text)
+    written = read(text)
+    if conventions.lenient:
+        written = F.coalesce(let(number, whole_part).try_cast("bigint"), loose_epoch(text), let(strict_date(text), read))
     epoch_ms = F.when(is_epoch, text.try_cast("bigint")).otherwise(written)
     offset_ms = conventions.zone_offset_ms - conventions.clock_shift_ms
     return F.coalesce(let(epoch_ms, lambda instant: format_instant(instant, offset_ms)), failure())
@@ -118,7 +116,7 @@ def _pair_values(pairs: Column) -> Column:
         return F.get(F.split(F.regexp_replace(inside, r"(?<!:):++\z", ""), ":"), 1)
 
     return let(
-        F.transform(element_texts(pairs), value_of),
+        F.transform(F.transform(element_texts(pairs), unmarked), value_of),
         lambda values: F.when(F.forall(values, F.isnotnull), F.to_json(values)),
     )
 
@@ -131,27 +129,32 @@ def _delimited_values(text: Column) -> Column:
     )
 
 
-def to_list(text: Column, source: Column) -> Column:
+def _wrapper(text: Column, conventions: Conventions) -> Column:
+    """The marked members of the object that a field is or holds as text; null if there is none."""
+    document = let(marked(strict_json(text) if conventions.lenient else text), parse_object)
+    return F.when(text.contains("{"), marked_members(document))
+
+
+def to_list(text: Column, source: Column, conventions: Conventions) -> Column:
     """A list of strings, from pairs wrapped in an object under the field's own name, or else from delimited text."""
     values = let(
-        parse_object(text),
+        _wrapper(text, conventions),
         lambda wrapper: F.when(F.isnull(wrapper), _delimited_values(text)).otherwise(
-            _pair_values(F.try_element_at(members_of(wrapper), source))
+            _pair_values(F.try_element_at(wrapper, source))
         ),
     )
     return F.coalesce(values, failure())
 
 
-def unwrap_array(text: Column, source: Column) -> Column:
+def unwrap_array(text: Column, source: Column, conventions: Conventions) -> Column:
     """The array, unchanged, that an object holds under the field's own name."""
 
     def unwrap(inner: Column) -> Column:
-        return F.when(F.is_variant_null(inner) | F.isnotnull(elements_of(inner)), text_form(inner)).when(
-            F.isnotnull(inner), failure()
-        )
+        is_array_or_null = F.is_variant_null(inner) | F.isnotnull(elements_of(inner))
+        return F.when(is_array_or_null, unmarked(text_form(inner))).when(F.isnotnull(inner), failure())
 
     return let(
-        members_of(parse_object(text)),
+        _wrapper(text, conventions),
         lambda wrapper: F.when(F.isnull(wrapper), failure()).otherwise(let(F.try_element_at(wrapper, source), unwrap)),
     )
 

@@ -2,6 +2,7 @@
 
 Parsed JSON is held as a variant, which keeps each value's JSON type. The *text form* of a value is a string's
 content or else its compact JSON with sorted keys; null has none. Keys are literal: a dot in one is no path.
+Where Spark would alter a text form, :mod:`trackloom.functions.verbatim` keeps it exact.
 """
 
 from __future__ import annotations
@@ -23,7 +24,45 @@ _JSON_TYPES = {
     "VO": "null",
 }
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
+
+STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER_TOKEN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+
+# Spark's parser refuses numbers and keys of more characters, nesting this deep, and values of more bytes.
+_LONGEST_NUMBER = 1000
+_LONGEST_KEY = 50_000
+_TOO_DEEP = 1000
+_LARGEST_VALUE = 16 << 20
+
+
+def numbers_like(pattern: str) -> str:
+    """A regular expression for each number of a JSON text that starts with ``pattern``, as its second group.
+
+    The first group is all since the last match, by which strings are stepped over whole.
+    """
+    return rf'\G((?:[^"\d-]++|{STRING_TOKEN}|(?!{pattern})[-+.\deE]++)*+)({_NUMBER_TOKEN})(?=\s*+[,\]}}])'
+
+
+def _within_number_limit(text: Column) -> Column:
+    """``text`` with a stand-in for each number that is too long to parse. Its digits are read verbatim instead."""
+    too_long = numbers_like(rf"[-+.\deE]{{{_LONGEST_NUMBER}}}")
+    return F.when(F.octet_length(text) > _LONGEST_NUMBER, F.regexp_replace(text, too_long, "$1 1e99")).otherwise(text)
+
+
+def exceeds_parser_limits(text: Column) -> Column:
+    """Whether ``text`` is in braces but too deep, too large or has too long a key for Spark to tell if it is valid."""
+
+    def deeper(depth: Column, bracket: Column) -> Column:
+        return F.when(depth >= _TOO_DEEP, depth).when(bracket.isin("[", "{"), depth + 1).otherwise(depth - 1)
+
+    brackets = F.regexp_extract_all(F.regexp_replace(text, f"{STRING_TOKEN}?", ""), F.lit(r"[\[\]{}]"), 0)
+    keys = F.regexp_extract_all(text, F.lit(rf"({STRING_TOKEN})\s*+:|{STRING_TOKEN}?"), 1)
+    is_in_braces = (F.octet_length(text) > _TOO_DEEP) & text.rlike(r"\A\s*+\{") & text.rlike(r"\}\s*+\z")
+    return is_in_braces & (
+        (F.octet_length(text) > _LARGEST_VALUE)
+        | (F.aggregate(brackets, F.lit(0), deeper) >= _TOO_DEEP)
+        | F.exists(keys, lambda quoted: F.length(quoted) - 2 > _LONGEST_KEY)
+    )
 
 
 def parse_object(text: Column) -> Column:
@@ -35,7 +74,7 @@ def parse_object(text: Column) -> Column:
     Needs :func:`trackloom.session.allow_repeated_keys`.
     """
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    sealed = F.concat(F.lit("["), _within_number_limit(text), F.lit(","), seal.cast("string"), F.lit("]"))
     parsed = let(
         F.from_json(sealed, F.lit("array<variant>"), _STRICT),
         lambda pair: F.when(F.try_variant_get(F.get(pair, 1), "$", "bigint") == seal, F.get(pair, 0)),
@@ -78,19 +117,9 @@ def json_type(value: Column) -> Column:
     return translate(F.substring(F.schema_of_variant(value), 1, 2), _JSON_TYPES)
 
 
-def number_as_written(text: Column, document: Column, key: Column) -> Column:
-    """The member ``key`` of ``document``, parsed from ``text``, with every digit kept; null unless it is a number.
-
-    Spark reads a number that has an exponent or over 38 digits as a double. For those few, the text is parsed
-    once more with its numbers put in quotes.
-    """
-    quoted = F.try_parse_json(F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"'))
-    return let(
-        F.try_element_at(members_of(document), key),
-        lambda value: F.when(F.schema_of_variant(value) == "DOUBLE", F.try_element_at(member_texts(quoted), key)).when(
-            F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL)"), text_form(value)
-        ),
-    )
+def is_number(value: Column) -> Column:
+    """Whether a value is a JSON number; SQL null for a missing value."""
+    return F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
 
 
 def plain_integer(text: Column) -> Column:

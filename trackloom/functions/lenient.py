@@ -12,8 +12,12 @@ _SINGLE_QUOTED = r"'(?:[^'\\]++|\\.)*+'"
 _COMMENT = r"/\*.*?\*/|//[^\n]*+"
 _GAP = rf"(?:\s++|{_COMMENT})*+"
 _BARE = r"[^\s\"'{}\[\]:,/\x{FEFF}]++"
-# A bare key takes its colon along and a spare comma the bracket after it, so that each can be told by its end.
-_PIECE = rf"(?s){_DOUBLE_QUOTED}|{_SINGLE_QUOTED}|{_COMMENT}|{_BARE}(?:\s*+:)?|,{_GAP}[}}\]]|[^\s\x{{FEFF}}]"
+_COMMAS = rf"(?:{_GAP},)"
+# A bare key takes its colon along and spare commas the bracket beside them, so that each can be told by its ends.
+_PIECE = (
+    rf"(?s){_DOUBLE_QUOTED}|{_SINGLE_QUOTED}|{_COMMENT}|{_BARE}(?:\s*+:)?"
+    rf"|[{{\[]{_COMMAS}++|,{_COMMAS}*+(?:{_GAP}[}}\]])?|[^\s\x{{FEFF}}]"
+)
 
 # Constants as scripting languages print them.
 _CONSTANTS = {"None": "null", "undefined": "null", "NaN": "null", "True": "true", "False": "false"}
@@ -42,6 +46,7 @@ def _strict_piece(piece: Column) -> Column:
         .when(piece.rlike(r"\A['\"]"), _strict_string(piece))
         .when(piece.startswith("/"), F.lit(""))
         .when(piece.startswith(","), F.right(piece, F.lit(1)))
+        .when(piece.endswith(","), F.left(piece, F.lit(1)))
         .when(piece.endswith(":"), F.regexp_replace(piece, r"\A(\S+?)\s*:\z", '"$1":'))
         .otherwise(F.coalesce(translate(piece, _CONSTANTS), piece))
     )
@@ -55,9 +60,17 @@ def strict_json(text: Column) -> Column:
     return F.concat_ws(" ", F.transform(F.regexp_extract_all(text, F.lit(_PIECE), 0), _strict_piece))
 
 
+def loose_epoch(text: Column) -> Column:
+    """The epoch milliseconds in ``/Date(1741247005356)/``; null for other text."""
+    return F.regexp_extract(text, r"\A/Date\((\d+)\)/\z", 1).try_cast("bigint")
+
+
 def strict_date(text: Column) -> Column:
-    """A loosely written year-first date, such as ``2025/3/7 9:05``, in ISO 8601; null for other text."""
+    """A loosely written date, such as ``2025/3/7 9:05`` or ``07.03.2025``, in ISO 8601; null for other text."""
+    return let(F.regexp_replace(text, r"\A\s*(\d\d)\.(\d\d)\.(\d{4})", "$3-$2-$1"), _strict_year_first)
+
 
+def _strict_year_first(text: Column) -> Column:
     def part(index: int) -> Column:
         return F.regexp_extract(text, _LOOSE_DATE, index)
 

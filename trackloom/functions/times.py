@@ -13,6 +13,9 @@ from trackloom.conventions import MS_PER_DAY
 _FIRST_MS = -62_135_596_800_000
 _LAST_MS = 253_402_300_799_999
 
+# The days 2020-01-01 and 2070-01-01. Nonsense times beyond them share a partition instead of making one each.
+_FIRST_FILING_DAY, _LAST_FILING_DAY = 18_262, 36_525
+
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _ZONELESS = rf"\A{_DATE}(?:[ T]{_CLOCK}(?:\.\d{{3}})?)?\z"
@@ -52,3 +55,13 @@ def format_instant(instant_ms: Column, offset_ms: int) -> Column:
 def record_day(time: Column) -> Column:
     """The date of a record's ``#time``; null unless that is a real time written ``yyyy-MM-dd HH:mm:ss.SSS``."""
     return F.regexp_extract(time, _RECORD_TIME, 0).try_cast("date")
+
+
+def filing_epoch_day(epoch_day: Column) -> Column:
+    """The day under which to store rows of a day that a producer's clock gave, so that partitions stay few."""
+    return F.greatest(F.lit(_FIRST_FILING_DAY), F.least(epoch_day, F.lit(_LAST_FILING_DAY)))
+
+
+def filing_day(day: Column) -> Column:
+    """:func:`filing_epoch_day` for a date. Null stays null."""
+    return F.when(day.isNotNull(), F.date_from_unix_date(filing_epoch_day(F.unix_date(day))))

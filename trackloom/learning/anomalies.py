@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackloom import kinds
+from trackloom.functions.json_values import member_texts
 from trackloom.functions.times import record_day, utc_day
 from trackloom.operators.joins import Lookup
 from trackloom.operators.normalizer import Normalizer, explode_results
@@ -13,7 +14,17 @@ from trackloom.session import SKETCHES_IN_MEMORY, default_options, fresh_folder
 from trackloom.sources.outputs import store
 from trackloom.sources.tables import Tables
 
-_MIN_EXAMPLES = 30
+# From so many values on, one outlier cannot be a group's median, one of its quartiles, or one of its 5% points.
+_FOR_MEDIAN, _FOR_QUARTILES, _FOR_TAILS = 3, 5, 30
+# For normally spread values, how much further from the median the 5% points lie than the quartiles.
+_TAIL_PER_QUARTILE = 2.44
+# A pool's spread counts as much as so many values of the group that is drawn toward it.
+_POOL_WEIGHT = 4
+# The least unit of a score, a factor of e, so that a target that hardly varies does not flag every small change.
+_LEAST_SPREAD = 1.0
+
+# The groups that have a baseline, as ``grouping_id`` numbers them.
+_RULE_KEY_LEVEL, _FIELD_LEVEL, _KIND_LEVEL = 0, 1, 3
 
 
 def _magnitude(amount: Column) -> Column:
@@ -21,29 +32,80 @@ def _magnitude(amount: Column) -> Column:
     return F.signum(amount) * F.log1p(F.abs(amount))
 
 
+def _values_in(kind: Column, result: Column, children: Column) -> Column:
+    """``(child, kind, value_text)`` for what a mapping gave, or for each child of the object that it built."""
+
+    def value(child: Column, its_kind: Column, text: Column) -> Column:
+        return F.struct(child.alias("child"), its_kind.alias("kind"), text.alias("value_text"))
+
+    def of_child(child: Column) -> Column:
+        text = F.try_element_at(member_texts(F.try_parse_json(result)), child["target"])
+        return value(child["target"], child["kind"], F.when(child["kind"] == kinds.NUMBER, text))
+
+    return F.coalesce(F.transform(children, of_child), F.array(value(F.lit(None).cast("string"), kind, result)))
+
+
 def measurements(messages: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per number and time in a record, with its ``magnitude``. A time counts in days from its arrival."""
-    text, is_time = F.col("result"), F.col("kind") == kinds.DATE
-    amount = F.when(is_time, F.datediff(record_day(text), utc_day("arrived_at"))).otherwise(text.try_cast("double"))
+    """One row per number and time in a record, nested ones included, with its ``field`` and ``magnitude``.
+
+    A time counts in days from its arrival.
+    """
+    text, kind, event = F.col("value_text"), F.col("kind"), ["message_id", "rule_key", "arrived_at"]
+    days = F.datediff(record_day(text), utc_day("arrived_at"))
+    magnitude = _magnitude(F.when(kind == kinds.DATE, days).otherwise(text.try_cast("double"))).alias("magnitude")
     return (
-        explode_results(Normalizer.for_members(rules).emitted(messages), "message_id", "rule_key", "arrived_at")
-        .where(F.col("kind").isin(kinds.NUMBER, kinds.DATE) & text.isNotNull())
-        .select("message_id", "rule_key", "target", text.alias("value_text"), _magnitude(amount).alias("magnitude"))
+        explode_results(Normalizer.for_members(rules).emitted(messages), *event, children=F.col("mappings.children"))
+        .select(*event, "target", F.inline(_values_in(kind, F.col("result"), F.col("children"))))
+        .where(kind.isin(kinds.NUMBER, kinds.DATE) & text.isNotNull())
+        .select("message_id", "rule_key", kind, F.struct(kind, "target", "child").alias("field"), text, magnitude)
+    )
+
+
+def _summaries(measured: DataFrame) -> DataFrame:
+    """Per kind, field and rule key, and pooled: the median, and how far ``below`` and ``above`` it values usually go."""
+    quantiles, examples = F.percentile_approx("magnitude", [0.05, 0.25, 0.5, 0.75, 0.95], 1000), F.count("*")
+
+    def spread(tail: int, quartile: int) -> Column:
+        by_tail, by_quartile = (F.abs(quantiles[position] - quantiles[2]) for position in (tail, quartile))
+        return F.when(examples >= _FOR_TAILS, by_tail).otherwise(by_quartile * _TAIL_PER_QUARTILE)
+
+    return measured.rollup("kind", "field", "rule_key").agg(
+        F.grouping_id().alias("level"),
+        examples.alias("examples"),
+        quantiles[2].alias("median"),
+        spread(0, 1).alias("below"),
+        spread(4, 3).alias("above"),
     )
 
 
 def learn_baselines(measured: DataFrame) -> Lookup:
-    """The median magnitude of each rule key's targets and their ``low`` and ``high`` 5%, which outliers barely move."""
-    quantiles = F.percentile_approx("magnitude", [0.05, 0.5, 0.95], 1000)
+    """For each field of each rule key, however rare, the ``median`` magnitude and the spread ``below`` and ``above``.
+
+    The fewer values a group has, the more its spread is that of the same field under other rule keys, and behind
+    that of all fields of its kind. One or two values cannot vouch for themselves, and take the pool's median too.
+    """
+    pools = Window.partitionBy("kind"), Window.partitionBy("kind", "field")
+    trust = F.greatest(F.col("examples") - _FOR_QUARTILES + 1, F.lit(0))
+    vote = F.when(F.col("level") == _RULE_KEY_LEVEL, F.least(trust, F.lit(_FOR_TAILS))).otherwise(0)
+
+    def shrunk(side: str) -> Column:
+        spread = F.lit(_LEAST_SPREAD)
+        sums = [(F.sum(vote * F.col(side)).over(pool), F.sum(vote).over(pool)) for pool in pools]
+        for total, weight in [*sums, (trust * F.col(side), trust)]:
+            spread = (total + _POOL_WEIGHT * spread) / (weight + _POOL_WEIGHT)
+        # The median of few values is itself uncertain.
+        return (F.greatest(spread, F.lit(_LEAST_SPREAD)) * (1 + 2 / F.col("examples"))).alias(side)
+
+    def at(level: int, examples: int) -> Column:
+        return F.when((F.col("level") == level) & (F.col("examples") >= examples), F.col("baseline"))
+
+    of_pools = F.max(at(_FIELD_LEVEL, _FOR_MEDIAN)).over(pools[1]), F.max(at(_KIND_LEVEL, 1)).over(pools[0])
     baselines = (
-        measured.groupBy("rule_key", "target")
-        .agg(
-            F.count("*").alias("examples"),
-            quantiles[0].alias("low"),
-            quantiles[1].alias("median"),
-            quantiles[2].alias("high"),
-        )
-        .where(F.col("examples") >= _MIN_EXAMPLES)
+        _summaries(measured)
+        .withColumn("baseline", F.struct("median", shrunk("below"), shrunk("above")))
+        .withColumn("baseline", F.coalesce(at(_RULE_KEY_LEVEL, _FOR_MEDIAN), *of_pools))
+        .where(F.col("level") == _RULE_KEY_LEVEL)
+        .select("rule_key", "field", "baseline.*")
     )
     with default_options(measured.sparkSession, SKETCHES_IN_MEMORY):
         return Lookup(baselines)
@@ -52,20 +114,19 @@ def learn_baselines(measured: DataFrame) -> Lookup:
 def flag_anomalies(measured: DataFrame, baselines: Lookup, threshold: float) -> DataFrame:
     """The measurements whose ``score`` exceeds ``threshold``.
 
-    The score is the distance from the median in units of the usual spread on that side. The unit is at least a factor
-    of e, so that a target that hardly varies does not flag every small change.
+    The score is the distance from the median in units of the usual spread on that side. Every measurement gets one.
     """
     distance = F.col("magnitude") - F.col("median")
-    spread = F.abs(F.when(distance > 0, F.col("high")).otherwise(F.col("low")) - F.col("median"))
     return (
-        baselines.join(measured, ["rule_key", "target"])
+        baselines.join(measured, ["rule_key", "field"])
         .select(
             "message_id",
             "rule_key",
-            "target",
+            "field.target",
+            "field.child",
             "value_text",
             F.when(distance > 0, "too_high").otherwise("too_low").alias("anomaly"),
-            (F.abs(distance) / F.greatest(spread, F.lit(1.0))).alias("score"),
+            F.greatest(distance / F.col("above"), -distance / F.col("below")).alias("score"),
         )
         .where(F.col("score") > threshold)
     )

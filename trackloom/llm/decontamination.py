@@ -81,7 +81,8 @@ def _candidates(texts: DataFrame, index: Lookup, widths: Sequence[int]) -> DataF
     shingles = texts.select("doc_id", _words(F.col("text"))).select(
         "doc_id", F.explode(_document_shingles(widths)).alias("shingle")
     )
-    matches = index.join(shingles.select("doc_id", F.xxhash64("shingle").alias("hash")), ["hash"], salt_by="doc_id")
+    hashes = shingles.select("doc_id", F.xxhash64("shingle").alias("hash"))
+    matches = index.join(hashes, ["hash"], salt_by="doc_id", read_once=True)
     counted = matches.groupBy("doc_id", "item", "needed").agg(F.count_distinct("hash").alias("matched"))
     return counted.where(F.col("matched") >= F.col("needed")).select("doc_id", "item")
 

@@ -1,23 +1,16 @@
-"""Files that tasks read and write themselves, and tables that live only as long as one operator runs."""
+"""Folders for an operator's output, and tables that live only as long as it runs."""
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
-from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.session import default_options, scratch_folder
 from trackloom.sources.filesystem import FileSystem
 
-_BUFFER_BYTES = 1 << 20
-
 # A step whose result is in the shared folder is never run again, so its shuffle files only take up disk.
 _PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -49,25 +42,3 @@ def claim_folder(spark: SparkSession, folder: str) -> str:
         raise FileExistsError(f"{folder} is not empty")
     files.make_folder(folder)
     return files.address_of(folder)
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if ":/" not in path:
-        return fs.LocalFileSystem(), os.path.abspath(path)
-    return fs.FileSystem.from_uri(quote(path, safe="/:@"))
-
-
-def open_file(path: str) -> pa.NativeFile:
-    """Open a file for reading at any position. Nothing is decompressed."""
-    system, located = _locate(path)
-    return system.open_input_file(located)
-
-
-@contextmanager
-def create_file(path: str) -> Iterator[pa.NativeFile]:
-    """Write a file that appears whole or not at all, so that a task can be lost or run twice."""
-    system, located = _locate(path)
-    unfinished = f"{located.rpartition('/')[0]}/_{uuid.uuid4().hex}"
-    with system.open_output_stream(unfinished, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        yield stream
-    system.move(unfinished, located)

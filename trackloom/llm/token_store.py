@@ -39,8 +39,9 @@ from trackloom.llm.arrays import bounds_of
 from trackloom.llm.corpus import or_empty
 from trackloom.llm.encoding import TextEncoder, id_type_of
 from trackloom.llm.perfect_hash import PerfectTable, find_in_file
-from trackloom.llm.storage import claim_folder, create_file, open_file
+from trackloom.llm.storage import claim_folder
 from trackloom.llm.tasks import map_batches, map_rows
+from trackloom.sources.task_files import create_file, open_file
 
 # Where a document lies. The offset counts ids from the start of its shard.
 _PLACE = np.dtype([("shard", "<u4"), ("n_tokens", "<u4"), ("offset", "<u8")])

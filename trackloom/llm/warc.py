@@ -20,8 +20,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackloom.llm.storage import claim_folder, create_file, open_file
+from trackloom.llm.storage import claim_folder
 from trackloom.llm.tasks import map_rows
+from trackloom.sources.task_files import create_file, open_file
 
 _VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r?\n")
 _CONTENT_LENGTH = re.compile(r"^Content-Length:[ \t]*([0-9]{1,10})[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from trackloom.conventions import DEFAULTS, TIME_FIELD, Conventions
 from trackloom.functions.expressions import let, translate
-from trackloom.functions.json_values import member_at, member_texts, members_of, parse_object, plain_integer
+from trackloom.functions.json_values import member_at, member_texts, members_of, parse_object, plain_integer, text_form
 from trackloom.functions.lenient import strict_json
+from trackloom.functions.verbatim import marked, marked_members, may_be_altered, unmarked, with_canonical_numbers
 from trackloom.session import allow_repeated_keys
 
 
@@ -35,37 +36,60 @@ def _parsed(column: str) -> Column:
     return parse_object(F.col(column))
 
 
-def with_document(rows: DataFrame, column: str = "payload") -> DataFrame:
-    """Add ``document``, the parsed JSON text of ``column``; null if that is no JSON object."""
-    allow_repeated_keys(rows.sparkSession)
-    return with_column_once(rows, "document", _parsed(column))
+@cache
+def _verbatim(column: str) -> Column:
+    return F.when(F.isnotnull("document") & may_be_altered(F.col(column)), F.try_parse_json(marked(F.col(column))))
 
 
-def _with_lenient_document(messages: DataFrame) -> DataFrame:
-    """Like :func:`with_document`, but a payload that only needs respelling is replaced and marked ``respelled``."""
+def _respelled(parsed: DataFrame, column: str) -> DataFrame:
+    """Replace each text that only needs respelling to be parsed, and mark its row as ``respelled``."""
     second_try = let(
-        strict_json(F.col("payload")),
-        lambda text: F.struct(text.alias("payload"), parse_object(text).alias("document")),
+        strict_json(F.col(column)), lambda text: F.struct(text.alias("text"), parse_object(text).alias("document"))
     )
-    tried = with_column_once(with_document(messages), "second_try", F.when(F.isnull("document"), second_try))
+    tried = with_column_once(parsed, "second_try", F.when(F.isnull("document"), second_try))
     respelled = F.isnotnull("second_try.document")
     return tried.withColumns(
         {
             "respelled": respelled,
-            "payload": F.when(respelled, F.col("second_try.payload")).otherwise(F.col("payload")),
+            column: F.when(respelled, F.col("second_try.text")).otherwise(F.col(column)),
             "document": F.coalesce("document", "second_try.document"),
         }
     ).drop("second_try")
 
 
+def with_document(rows: DataFrame, column: str = "payload", lenient: bool = False) -> DataFrame:
+    """Add ``document``, the parsed JSON text of ``column``; null if that is no JSON object.
+
+    ``verbatim`` is its marked twin for the few documents whose text forms need one, and null for all others.
+    """
+    allow_repeated_keys(rows.sparkSession)
+    parsed = with_column_once(rows, "document", _parsed(column))
+    return (_respelled(parsed, column) if lenient else parsed).withColumn("verbatim", _verbatim(column))
+
+
 def field(*keys: str) -> Column:
     """The value of a field of a parsed row, or of a member nested in it; SQL null if it is missing."""
     return member_at(F.col("document"), *keys)
 
 
+@cache
 def field_text(*keys: str) -> Column:
     """The text form of a :func:`field`."""
-    return member_at(F.col("document"), *keys, as_type="string")
+    plain, exact = (member_at(F.col(parsed), *keys, as_type="string") for parsed in ("document", "verbatim"))
+    return F.when(F.isnull("verbatim"), plain).otherwise(unmarked(exact))
+
+
+@cache
+def field_texts() -> Column:
+    """The text forms of all fields of a parsed row, as a map."""
+    exact = F.transform_values(marked_members(F.col("verbatim")), lambda _, value: unmarked(text_form(value)))
+    return F.when(F.isnull("verbatim"), member_texts(F.col("document"))).otherwise(exact)
+
+
+def canonical_text() -> Column:
+    """A text of a parsed row that is the same for two rows exactly if their values and JSON types are."""
+    exact = with_canonical_numbers(unmarked(text_form(F.col("verbatim"))))
+    return F.when(F.isnull("verbatim"), text_form(F.col("document"))).otherwise(exact)
 
 
 def true_instant_ms(conventions: Conventions = DEFAULTS) -> Column:
@@ -75,7 +99,7 @@ def true_instant_ms(conventions: Conventions = DEFAULTS) -> Column:
 
 def parse_messages(messages: DataFrame, conventions: Conventions = DEFAULTS) -> DataFrame:
     """Add ``document``, ``event_name`` and ``rule_key`` to every message. All are null where it is no event."""
-    parsed = _with_lenient_document(messages) if conventions.lenient else with_document(messages)
+    parsed = with_document(messages, lenient=conventions.lenient)
     named = with_column_once(parsed, "event_name", field_text(conventions.name_field))
     name = F.col("event_name")
     return named.withColumn("rule_key", F.coalesce(translate(name, dict(conventions.aliases)), name))
@@ -98,7 +122,7 @@ def explode_fields(events: DataFrame, *keep: str | Column) -> DataFrame:
 
 def explode_field_texts(events: DataFrame, *keep: str | Column) -> DataFrame:
     """One row per event and top-level field: the columns to ``keep``, then ``field`` and its ``text`` form."""
-    return events.select(*keep, F.explode(member_texts(F.col("document"))).alias("field", "text"))
+    return events.select(*keep, F.explode(field_texts()).alias("field", "text"))
 
 
 def mentioning(messages: DataFrame, *words: str) -> DataFrame:

@@ -24,7 +24,7 @@ class Lookup:
     """The small side of a join, computed once and measured.
 
     It is broadcast if it is within ``spark.trackloom.broadcastLimitBytes``, so that the large side is not shuffled
-    at all. Beyond that, the large side is salted over all tasks and each lookup row is copied to every salt.
+    at all. Beyond that, the large side is salted over all tasks and each lookup row is copied to the salts of its key.
     """
 
     def __init__(self, rows: DataFrame) -> None:
@@ -41,16 +41,21 @@ class Lookup:
         *,
         salt_by: str = "message_id",
         condition: Column | None = None,
+        read_once: bool = False,
     ) -> DataFrame:
         """Join ``facts`` to the lookup on equal ``keys`` and an optional further ``condition``.
 
-        ``salt_by`` names a column of ``facts`` that varies among the rows of one key.
+        ``salt_by`` names a column of ``facts`` that varies among the rows of one key. Finding the salts in use takes
+        a further pass over ``facts``. With ``read_once``, as for a stream, rows are copied to every salt instead.
         """
         lookup, keys = self.rows, list(keys)
         if not self.fits_broadcast:
             salts = _salt_count(facts)
             facts = facts.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(salts)))
-            lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+            if read_once or facts.isStreaming:
+                lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+            else:
+                lookup = lookup.hint("merge").join(facts.select(*keys, "_salt").distinct(), keys)
             keys.append("_salt")
         twins = {key: f"_lookup_{key}" for key in keys}
         lookup = lookup.withColumnsRenamed(twins).hint("broadcast" if self.fits_broadcast else "merge")
@@ -58,11 +63,16 @@ class Lookup:
         joined = facts.join(lookup, matches if condition is None else [*matches, condition], how)
         return joined.drop("_salt", *twins.values())
 
+    def among(self, rows: DataFrame, present: bool = True) -> DataFrame:
+        """The ``rows`` that agree with some lookup row in all its columns, or with none. No key may be hot."""
+        side = self.rows.hint("broadcast" if self.fits_broadcast else "merge")
+        return rows.join(side, self.rows.columns, "left_semi" if present else "left_anti").select(rows.columns)
+
 
 def salted_join(facts: DataFrame, details: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:
-    """Join two large tables, where ``details`` has one row per ``key`` and ``facts`` may have very many.
+    """Join two large tables, where ``facts`` may have very many rows for one ``key``.
 
-    The facts of a key are salted over all tasks, and its detail row is copied only to the salts that occur, so
+    The facts of a key are salted over all tasks, and its detail rows are copied only to the salts that occur, so
     rare keys cost one copy. ``facts`` is read twice and should be materialized.
     """
     salted = facts.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(_salt_count(facts))))

@@ -1,8 +1,8 @@
 """Applying a rule's mappings to an event, and reading the track record off the results.
 
 Rules stay data: one expression serves every rule, so the plan does not grow with their number. The expressions here
-read a parsed event's ``payload``, ``document``, ``event_name`` and ``rule_key``, and the :func:`rule_columns` of its
-rule. ``results`` holds, for each mapping in turn, what :mod:`trackloom.functions.conversions` gave.
+read a parsed event's ``payload``, ``document``, ``verbatim``, ``event_name`` and ``rule_key``, and the
+:func:`rule_columns` of its rule. ``results`` holds, for each mapping in turn, what its conversion gave.
 
 The larger expressions are built once and cached, since every node of one is a call into the JVM.
 """
@@ -20,7 +20,9 @@ from trackloom import kinds
 from trackloom.conventions import PROPERTIES_MEMBER, TYPE_MEMBER, Conventions
 from trackloom.functions import conversions
 from trackloom.functions.expressions import let, translate
-from trackloom.functions.json_values import enclose, escape, member_texts, members_of, number_as_written, text_form
+from trackloom.functions.json_values import enclose, escape, is_number, members_of, text_form
+from trackloom.functions.verbatim import marked_members, unmarked
+from trackloom.operators.events import field_texts
 
 FieldReader = Callable[[Column], Column]
 
@@ -68,9 +70,9 @@ def by_kind(step: Column, branches: dict[str, Column]) -> Column:
     return chosen
 
 
-def source_number(source: Column) -> Column:
-    """The event's field ``source`` as written if it is a JSON number, otherwise null."""
-    return number_as_written(F.col("payload"), F.col("document"), source)
+def source_number(source: Column, text: Column) -> Column:
+    """``text``, the text form of the event's field ``source``, if that is a JSON number; otherwise null."""
+    return F.when(is_number(F.try_element_at(members_of(F.col("document")), source)), text)
 
 
 def with_fields(body: Callable[[FieldReader], Column], reads_most: bool = False) -> Column:
@@ -78,10 +80,15 @@ def with_fields(body: Callable[[FieldReader], Column], reads_most: bool = False)
 
     Making a value's text costs more than finding it, so all are made in one go only if ``body`` reads most of them.
     """
-    document = F.col("document")
     if reads_most:
-        return let(member_texts(document), lambda texts: body(lambda name: F.try_element_at(texts, name)))
-    return let(members_of(document), lambda values: body(lambda name: text_form(F.try_element_at(values, name))))
+        return let(field_texts(), lambda texts: body(lambda name: F.try_element_at(texts, name)))
+    is_plain = F.isnull("verbatim")
+
+    def text_of(value: Column) -> Column:
+        return F.when(is_plain, text_form(value)).otherwise(unmarked(text_form(value)))
+
+    fields = F.when(is_plain, members_of(F.col("document"))).otherwise(marked_members(F.col("verbatim")))
+    return let(fields, lambda values: body(lambda name: text_of(F.try_element_at(values, name))))
 
 
 def _zip_sources(mappings: Column, read: FieldReader, body: Callable[[Column, Column], Column]) -> Column:
@@ -106,7 +113,7 @@ def counts(read: FieldReader, conventions: Conventions) -> Column:
     """An event's counts before and after a change, as an array of two integers, each null if unreadable."""
 
     def count(name: Column) -> Column:
-        number = let(read(name), lambda text: conversions.to_number(text, source_number(name)))
+        number = let(read(name), lambda text: conversions.to_number(text, source_number(name, text)))
         return number.try_cast(conversions.INTEGER)
 
     return F.transform(F.array(*map(F.lit, conventions.count_fields)), count)
@@ -116,9 +123,9 @@ def _nested_object(children: Column, read: FieldReader, conventions: Conventions
     """One object built from the event's own fields. Its strings are neither cut nor aliased."""
 
     def convert(child: Column, text: Column) -> Column:
-        number = source_number(child["source"])
+        number = source_number(child["source"], text)
         branches = {
-            kinds.STRING: conversions.to_text(text, number),
+            kinds.STRING: text,
             kinds.NUMBER: conversions.to_number(text, number),
             kinds.BOOLEAN: conversions.to_boolean(text, number),
             kinds.DIRECTION: let(
@@ -142,19 +149,19 @@ def results(conventions: Conventions, needed: tuple[str, ...], reads_most: bool)
     def convert_all(read: FieldReader) -> Column:
         def convert(step: Column, text: Column) -> Column:
             source = step["source"]
-            number = source_number(source)
+            number = source_number(source, text)
             reads_alias = F.col("is_aliased") & (source == conventions.name_field)
             branches = {
                 kinds.STRING: lambda: F.when(reads_alias, F.col("rule_key")).otherwise(
-                    conversions.to_string(text, number, conventions)
+                    conversions.to_string(text, conventions)
                 ),
                 kinds.NUMBER: lambda: conversions.to_number(text, number),
                 kinds.BOOLEAN: lambda: conversions.to_boolean(text, number),
                 kinds.DATE: lambda: conversions.to_time(text, number, conventions),
                 kinds.ZONE: lambda: F.lit(str(conventions.zone_offset_hours)),
                 kinds.ORIGINAL_NAME: lambda: F.col("event_name"),
-                kinds.LIST: lambda: conversions.to_list(text, source),
-                kinds.WRAPPED_ARRAY: lambda: conversions.unwrap_array(text, source),
+                kinds.LIST: lambda: conversions.to_list(text, source, conventions),
+                kinds.WRAPPED_ARRAY: lambda: conversions.unwrap_array(text, source, conventions),
                 kinds.NESTED_OBJECT: lambda: _nested_object(step["children"], read, conventions),
             }
             return by_kind(step, {kind: branches[kind]() for kind in needed})

@@ -29,7 +29,8 @@ OUTCOMES = (INVALID, UNMAPPED, BROKEN_RULE, BAD_VALUE, EMITTED)
 # Outcomes of events that had a rule and could not be converted by it.
 REJECTED = (BROKEN_RULE, BAD_VALUE)
 
-_WORKING_COLUMNS = ("document", "is_event", "is_aliased", "valid_from", "valid_to", "status", "mappings", "results")
+_EVENT_WORKINGS = ("document", "verbatim", "is_event", "is_aliased", "results")
+_RULE_WORKINGS = ("valid_from", "valid_to", "status", "mappings")
 
 
 def in_force_at(instant: Column) -> Column:
@@ -68,7 +69,7 @@ class Normalizer:
         self._results = mapping.results(conventions, needed, reads_most=not only_kinds)
         self._is_history = "valid_from" in rules.columns
         self._is_partial = bool(only_kinds)
-        read = read_documents(rules).withColumnRenamed("event_name", "rule_key").drop("ta_format")
+        read = read_documents(rules, conventions.lenient).withColumnRenamed("event_name", "rule_key").drop("ta_format")
         if only_kinds:
             read = read.withColumn(
                 "mappings",
@@ -133,7 +134,8 @@ class Normalizer:
         }
         columns = {name: F.when(is_emitted(), value) for name, value in of_record.items()}
         columns["failed_targets"] = F.when(F.col("outcome") == BAD_VALUE, mapping.failed_targets())
-        return self.outcomes(messages).withColumns(columns).drop(*_WORKING_COLUMNS, *mapping.rule_columns())
+        workings = *_EVENT_WORKINGS, *_RULE_WORKINGS, *mapping.rule_columns()
+        return self.outcomes(messages).withColumns(columns).drop(*workings)
 
     def records(self, messages: DataFrame) -> DataFrame:
         """The rows of :meth:`convert` that have a record."""

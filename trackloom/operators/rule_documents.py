@@ -14,6 +14,7 @@ from trackloom import kinds
 from trackloom.conventions import TOP_LEVEL_MARKER
 from trackloom.functions.expressions import let, translate
 from trackloom.functions.json_values import element_texts, members_of, parse_object
+from trackloom.functions.lenient import strict_json
 from trackloom.operators.events import with_column_once, with_document
 
 OFF = "off"
@@ -33,13 +34,14 @@ def _child(entry: Column) -> Column:
     return let(element_texts(entry["value"]), build)
 
 
-def _mapping(entry: Column) -> Column:
+def _mapping(entry: Column, lenient: bool) -> Column:
     def build(parts: Column) -> Column:
         source, tag, mode = (F.get(parts, index) for index in range(3))
         kind = F.when(tag == kinds.MODAL_TAG, translate(mode, kinds.MODES)).otherwise(
             translate(tag, kinds.TOP_LEVEL_TAGS)
         )
-        children = F.sort_array(F.transform(F.map_entries(members_of(parse_object(source))), _child))
+        sub_rule = let(strict_json(source), parse_object) if lenient else parse_object(source)
+        children = F.sort_array(F.transform(F.map_entries(members_of(sub_rule)), _child))
         return F.struct(
             (~entry["key"].contains(TOP_LEVEL_MARKER)).alias("is_property"),
             entry["key"].alias("target"),
@@ -55,8 +57,9 @@ def _mapping(entry: Column) -> Column:
 
 
 @cache
-def _mappings() -> Column:
-    return F.sort_array(F.transform(F.map_entries(members_of(F.col("document"))), _mapping))
+def _mappings(lenient: bool) -> Column:
+    entries = F.map_entries(members_of(F.col("document")))
+    return F.sort_array(F.transform(entries, lambda entry: _mapping(entry, lenient)))
 
 
 @cache
@@ -81,14 +84,15 @@ def _status() -> Column:
     )
 
 
-def read_documents(rules: DataFrame) -> DataFrame:
+def read_documents(rules: DataFrame, lenient: bool = False) -> DataFrame:
     """Add ``status`` and ``mappings`` to rows that have a rule document in ``ta_format``.
 
     ``status`` is off, usable, or the first fault among not_object, bad_entry, no_mode and bad_subrule. ``mappings``
     is null unless the rule is usable; top-level targets come first, then properties, each sorted by target. A
-    mapping's ``kind`` is null if its tag or mode means nothing at its level.
+    mapping's ``kind`` is null if its tag or mode means nothing at its level. With ``lenient``, rules and sub-rules
+    may be sloppy JSON.
     """
-    read = with_column_once(with_document(rules, "ta_format"), "mappings", _mappings())
+    read = with_column_once(with_document(rules, "ta_format", lenient), "mappings", _mappings(lenient))
     judged = with_column_once(read, "status", _status())
     return judged.select(*rules.columns, "status", F.when(is_usable(), F.col("mappings")).alias("mappings"))
 

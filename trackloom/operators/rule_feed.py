@@ -7,7 +7,8 @@ after a change counts, so deleting or renaming a row takes no rule out of force.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,38 @@ RULE_COLUMNS = ("event_name", "ta_format")
 RULE_LOG_SCHEMA = "event_name string, ta_format string, change_id bigint, arrived_at timestamp"
 FEED_ORDER = ("arrived_at", "change_id")
 
+# The log of several feeds also has each change's table, and its feed's number, which breaks ties in arrival.
+FOLLOWED_LOG_SCHEMA = f"{RULE_LOG_SCHEMA}, feed int, rule_table string"
+FOLLOWED_ORDER = ("arrived_at", "feed", "change_id")
+
+
+@dataclass(frozen=True)
+class Following:
+    """Which envelopes of a feed count: those from one of ``databases`` and one of ``tables``, each ``database.table``.
+
+    Names are compared exactly. A list that is empty allows all, also envelopes that name no source.
+    """
+
+    databases: tuple[str, ...] = ()
+    tables: tuple[str, ...] = ()
+
+    def log(self, changes: DataFrame) -> DataFrame:
+        """The rows that feed messages add to a rule log. Those without a ``feed`` column are all from feed 0."""
+        database, table = field_text("source", "db"), field_text("source", "table")
+        envelopes = with_document(changes)
+        if self.databases:
+            envelopes = envelopes.where(database.isin(*self.databases))
+        if self.tables:
+            envelopes = envelopes.where(F.concat(database, F.lit("."), table).isin(*self.tables))
+        feed = F.col("feed") if "feed" in changes.columns else F.lit(0)
+        images = envelopes.select(_row_image("after"), *FEED_ORDER, feed.alias("feed"), table.alias("rule_table"))
+        return images.select("after.*", "change_id", "arrived_at", "feed", "rule_table").where(F.isnotnull("event_name"))
+
+
+def one_feed(feeds: Sequence[DataFrame]) -> DataFrame:
+    """Several change feeds as one, with each message's ``feed`` by number."""
+    return reduce(DataFrame.unionByName, (feed.withColumn("feed", F.lit(number)) for number, feed in enumerate(feeds)))
+
 
 def merge_rule_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One rule per name from several named tables: a later table wins, and within one the highest first column.
@@ -93,15 +126,16 @@ def rule_log(table: DataFrame, changes: DataFrame) -> DataFrame:
     return snapshot_log(newest_rows(table)).unionByName(change_log(changes))
 
 
-def rule_versions(log: DataFrame) -> DataFrame:
+def rule_versions(log: DataFrame, *keep: str, order: Sequence[str] = FEED_ORDER) -> DataFrame:
     """Number each name's versions from 1, and give each its period ``[valid_from, valid_to)``; null is open."""
-    in_order = Window.partitionBy("event_name").orderBy(*FEED_ORDER)
+    in_order = Window.partitionBy("event_name").orderBy(*order)
     return log.select(
         "event_name",
         F.row_number().over(in_order).alias("rule_version"),
         "ta_format",
         F.col("arrived_at").alias("valid_from"),
         F.lead("arrived_at").over(in_order).alias("valid_to"),
+        *keep,
     )
 
 

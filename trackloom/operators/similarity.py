@@ -32,7 +32,7 @@ def _candidates(shapes: DataFrame, threshold: Fraction) -> DataFrame:
     smaller = _side(_leading_elements(shapes, 2 * threshold / (1 + threshold)), "b")
     in_order = F.struct("size_b", "shape_b") <= F.struct("size_a", "shape_a")
     return (
-        larger.join(smaller, F.col("element_a") == F.col("element_b"))
+        salted_join(larger, smaller.withColumnRenamed("element_b", "element_a"), "element_a", salt_by="shape_a")
         .where(in_order & _reaches("size_b", "size_a", threshold))
         .select("shape_a", "shape_b")
         .distinct()
@@ -47,7 +47,8 @@ def similar_sets(elements: DataFrame, threshold: Fraction) -> DataFrame:
 
     Equal sets are compared only once, as one shape. Shapes are listed rarest element first, and two can only be
     similar if they meet within the first few (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-    Detection", 2008), so sharing common elements does not bring a pair together.
+    Detection", 2008), so sharing common elements does not bring a pair together. The pairs of a common element
+    or shape are salted over all tasks.
     """
     elements = materialize(elements)
     frequencies = elements.groupBy("element").agg(F.count("*").alias("frequency"))
@@ -70,9 +71,9 @@ def similar_sets(elements: DataFrame, threshold: Fraction) -> DataFrame:
         )
         .where(_reaches("shared", "either", threshold))
     )
+    half_named = materialize(salted_join(_side(names, "a"), similar, "shape_a", salt_by="name_a"))
     return (
-        similar.join(_side(names, "a"), "shape_a")
-        .join(_side(names, "b"), "shape_b")
+        salted_join(half_named, _side(names, "b"), "shape_b", salt_by="name_a")
         .where((F.col("shape_a") != F.col("shape_b")) | (F.col("name_a") < F.col("name_b")))
         .select(
             F.least("name_a", "name_b").alias("name_a"),

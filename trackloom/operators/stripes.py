@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,27 @@ def with_stripe(rows: DataFrame, name: str, *order: str | Column, stripes: int |
     return ranged.withColumn(name, F.spark_partition_id())
 
 
+def with_running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], combine: Callable[[str], Column], column: str
+) -> DataFrame:
+    """Run the aggregate ``combine``, such as a sum or minimum, over ``column`` along each group in ``order``.
+
+    A row's running value is that of ``in_stripe`` and ``before_stripe`` together, and ``in_group`` is that of its whole
+    group. Only one row per stripe of a group meets the others. ``keys`` must not be null, and ``rows`` is read twice.
+    """
+    striped = materialize(with_stripe(rows, "stripe", *keys, *order))
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("stripe").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        striped.groupBy(*keys, "stripe")
+        .agg(combine(column).alias("total"))
+        .withColumns({"before_stripe": combine("total").over(earlier), "in_group": combine("total").over(group)})
+    )
+    so_far = Window.partitionBy(*keys, "stripe").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = striped.join(carried, [*keys, "stripe"])
+    return joined.withColumn("in_stripe", combine(column).over(so_far)).drop("stripe", "total")
+
+
 def _weight_below(ranks: np.ndarray, weights: np.ndarray, lengths: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """For each ``(length, limit)``, the weight among the first ``length`` items whose rank is below ``limit``.
 

@@ -14,10 +14,10 @@ from trackloom.operators.components import component_roots
 from trackloom.operators.events import field_text, select_once, with_document
 from trackloom.operators.joins import salted_join
 from trackloom.operators.records import RecordReader
-from trackloom.session import fresh_folder, materialize
+from trackloom.session import cached, fresh_folder, materialize
+from trackloom.sources.keyed import KeyedTable
 from trackloom.sources.replay import even_cuts
 from trackloom.sources.tables import Tables
-from trackloom.sources.versioned import VersionedTable
 
 # What producers send when they know no device.
 PLACEHOLDER_DEVICE = "d000000000000"
@@ -25,25 +25,52 @@ PLACEHOLDER_DEVICE = "d000000000000"
 # The properties of which a profile keeps the latest value.
 PROFILE_PROPERTIES = ("level", "total_pay_money")
 
+# A record time is 17 digits without its punctuation, and a plain integer is below this.
+_TIME_DIGITS = r"(....)(..)(..)(..)(..)(..)(...)"
+_PLAIN_INTEGER_END = 10**15
 
-def profile_table(spark: SparkSession, output: str) -> VersionedTable:
+
+def profile_table(spark: SparkSession, output: str) -> KeyedTable:
     """The profiles in ``output``. Each property is kept with its time, so that a late record cannot overwrite it."""
     latest = ", ".join(f"{name} struct<time:string,value:bigint>" for name in PROFILE_PROPERTIES)
     schema = f"account_id string, first_time string, last_time string, {latest}"
-    return VersionedTable(spark, f"{output}/profiles", schema)
+    return KeyedTable(spark, f"{output}/profiles", schema, ["account_id"])
+
+
+def profiles_of(records: DataFrame) -> DataFrame:
+    """One profile for each account in ``records``.
+
+    Times, and values with their times, are packed into numbers that sort alike. Minima and maxima of those are taken
+    in a hash table before the shuffle, whereas those of strings would sort all records.
+    """
 
+    def time_text(digits: Column) -> Column:
+        return F.regexp_replace(F.lpad(digits.cast("string"), 17, "0"), _TIME_DIGITS, "$1-$2-$3 $4:$5:$6.$7")
 
-def merge_profiles(profiles: DataFrame, records: DataFrame) -> DataFrame:
-    """``profiles`` updated by ``records``. Only minima and maxima are taken, so order and repeats do not matter."""
+    def latest(name: str) -> Column:
+        packed = F.max(F.col("digits").cast("decimal(17,0)") * _PLAIN_INTEGER_END + plain_integer(F.col(name)))
+        time = time_text(F.call_function("div", packed, F.lit(_PLAIN_INTEGER_END))).alias("time")
+        value = (packed % _PLAIN_INTEGER_END).cast("bigint").alias("value")
+        return F.when(packed.isNotNull(), F.struct(time, value)).alias(name)
+
+    return (
+        records.where(F.col("account_id") != "")
+        .withColumn("digits", F.regexp_replace("time", r"\D", "").cast("bigint"))
+        .groupBy("account_id")
+        .agg(
+            time_text(F.min("digits")).alias("first_time"),
+            time_text(F.max("digits")).alias("last_time"),
+            *map(latest, PROFILE_PROPERTIES),
+        )
+    )
 
-    def timed(name: str) -> Column:
-        value = plain_integer(F.col(name))
-        return F.when(value.isNotNull(), F.struct("time", value.alias("value"))).alias(name)
 
-    times = [F.col("time").alias(name) for name in ("first_time", "last_time")]
-    updates = records.where(F.col("account_id") != "").select("account_id", *times, *map(timed, PROFILE_PROPERTIES))
-    latest = [F.max(name).alias(name) for name in ("last_time", *PROFILE_PROPERTIES)]
-    return profiles.unionByName(updates).groupBy("account_id").agg(F.min("first_time").alias("first_time"), *latest)
+def upsert_profiles(table: KeyedTable, records: DataFrame) -> None:
+    """Update the accounts in ``records``, writing only those that change. Order and repeats of loads do not matter."""
+    with cached(profiles_of(records)) as loaded, cached(table.read(matching=loaded.select("account_id"))) as stored:
+        paired = loaded.join(stored.select("account_id", F.struct("*").alias("stored")), "account_id", "left")
+        later = {name: F.greatest(name, f"stored.{name}") for name in ("last_time", *PROFILE_PROPERTIES)}
+        table.update(stored, paired.withColumns({"first_time": F.least("first_time", "stored.first_time"), **later}))
 
 
 def _in_loads(tables: Tables, loads: int) -> Iterator[DataFrame]:
@@ -67,11 +94,11 @@ def upsert_account_profiles(spark: SparkSession, data_dir: str, output: str | No
     tables = Tables(spark, data_dir)
     table = profile_table(spark, output or fresh_folder(spark, "profiles"))
     reader = RecordReader(account_id=ACCOUNT_MEMBER, **{name: name for name in PROFILE_PROPERTIES})
-    if table.version == 0:
-        table.merge(reader.archived(tables.deliveries()), merge_profiles)
+    if table.layers.version == 0:
+        upsert_profiles(table, reader.archived(tables.deliveries()))
     normalizer = reader.normalizer(tables.current_rules())
     for load in _in_loads(tables, loads):
-        table.merge(reader.converted(load, normalizer), merge_profiles)
+        upsert_profiles(table, reader.converted(load, normalizer))
     return table.read().withColumns({name: F.col(name)["value"] for name in PROFILE_PROPERTIES})
 
 

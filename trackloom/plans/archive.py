@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackloom import conventions
 from trackloom.functions.expressions import or_empty
-from trackloom.functions.times import record_day
+from trackloom.functions.times import filing_day, record_day
 from trackloom.operators.events import with_document
 from trackloom.operators.records import stored_member, stored_properties
 from trackloom.session import fresh_folder
@@ -53,16 +53,17 @@ class CompactArchive:
 
     A ledger of the delivery ids makes loads repeatable. Equal texts have the same day, so a load reads and rewrites
     only its own days. Every step is a set union: a load that failed halfway is completed by running it again.
+    Days that only a wrong clock can give are filed together at either end.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         delivery = "digest binary, record_id bigint, delivered_at timestamp"
-        self.ledger = VersionedTable(spark, f"{output}/deliveries", f"{delivery}, record_day date", "record_day")
+        self.ledger = VersionedTable(spark, f"{output}/deliveries", f"{delivery}, filing_day date", "filing_day")
         self.records = VersionedTable(
             spark,
             f"{output}/records",
-            f"{delivery}, deliveries bigint, event_name string, payload string, record_day date",
-            "record_day",
+            f"{delivery}, deliveries bigint, event_name string, payload string, record_day date, filing_day date",
+            "filing_day",
         )
         self.unreadable = VersionedTable(spark, f"{output}/unreadable", SCHEMAS["track_archive"])
 
@@ -74,6 +75,7 @@ class CompactArchive:
             stored_member(conventions.NAME_MEMBER).alias("event_name"),
             record_day(stored_member(conventions.TIME_MEMBER)).alias("record_day"),
         )
+        parsed = parsed.withColumn("filing_day", filing_day(F.col("record_day")))
         parsed = store(parsed, fresh_folder(deliveries.sparkSession, "deliveries"))
         readable = parsed.where(F.isnotnull("digest"))
         days = self.ledger.partitions_of(readable)
@@ -82,7 +84,7 @@ class CompactArchive:
         self.records.merge(readable, lambda stored, new: self._counted(stored, new, days), partitions=days)
 
     def _counted(self, stored: DataFrame, new: DataFrame, days: list[str]) -> DataFrame:
-        content = ["digest", "event_name", "payload", "record_day"]
+        content = ["digest", "event_name", "payload", "record_day", "filing_day"]
         histories = (
             self.ledger.read(days)
             .groupBy("digest")

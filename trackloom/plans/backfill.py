@@ -25,12 +25,18 @@ def replayed_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/replayed", f"{ROUTED_SCHEMA}, arrival_day date", "arrival_day", "route")
 
 
+def _by_day(messages: DataFrame) -> DataFrame:
+    """``messages`` with their ``arrival_day``, dealt out so that a task has few days and writes few files."""
+    return messages.withColumn("arrival_day", utc_day("arrived_at")).hint("rebalance", "arrival_day")
+
+
 def replay_days(messages: DataFrame, normalizer: Normalizer, table: VersionedTable, day: date | None = None) -> None:
     """Convert ``messages``, or those of one arrival ``day``, and replace their days in ``table`` and no others."""
     if day is not None:
         start = datetime.combine(day, time(), timezone.utc)
         messages = messages.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < start + timedelta(days=1)))
-    staged = table.stage(routed(normalizer.convert(messages)).withColumn("arrival_day", utc_day("arrived_at")))
+    converted = routed(normalizer.convert(_by_day(messages)))
+    staged = table.stage(converted.withColumn("arrival_day", utc_day("arrived_at")))
     table.adopt(staged, staged.keys())
 
 
@@ -43,7 +49,7 @@ def replay_with_rule_history(
     """
     tables = Tables(spark, data_dir)
     table = replayed_table(spark, output or fresh_folder(spark, "backfill"))
-    replay_days(tables.messages(), Normalizer(tables.rule_versions()), table, day)
+    replay_days(tables.read("raw_events"), Normalizer(tables.rule_versions()), table, day)
     return (
         table.read()
         .where(F.col("route") == RECORDS)
@@ -127,12 +133,12 @@ def table_rows(messages: DataFrame, normalizer: Normalizer) -> DataFrame:
     return records.withColumn("digest", F.unhex(F.sha2("record", 256)))
 
 
-def restate(table: VersionedTable, wanted: DataFrame) -> DataFrame:
-    """Merge ``wanted`` into ``table`` by message id, inserting, updating and deleting; return what happened to each.
+def restate(table: VersionedTable, messages: DataFrame, normalizer: Normalizer) -> DataFrame:
+    """Merge the records of ``messages`` into ``table``, inserting, updating and deleting; return what became of each.
 
-    Only ids and digests are shuffled to find the differences, and only days that have one are replaced.
+    Ids and digests are compared first. Only the days that differ are then converted again and written, so a merge
+    that changes nothing writes no record.
     """
-    staged = table.stage(wanted)
 
     def side(records: DataFrame, name: str) -> DataFrame:
         return records.select("message_id", F.struct("rule_key", "property_count", "digest", "arrival_day").alias(name))
@@ -143,7 +149,7 @@ def restate(table: VersionedTable, wanted: DataFrame) -> DataFrame:
         .when(F.col("old.digest") != F.col("new.digest"), "updated")
         .otherwise("unchanged")
     )
-    pairs = side(table.read(), "old").join(side(table.read_staged(staged), "new"), "message_id", "full")
+    pairs = side(table.read(), "old").join(side(table_rows(messages, normalizer), "new"), "message_id", "full")
     actions = store(
         pairs.select(
             "message_id",
@@ -156,7 +162,8 @@ def restate(table: VersionedTable, wanted: DataFrame) -> DataFrame:
         fresh_folder(table.spark, "actions"),
     )
     if days := table.partitions_of(actions.where(F.col("action") != "unchanged")):
-        table.adopt(staged, days)
+        of_those_days = messages.where(utc_day("arrived_at").cast("string").isin(days))
+        table.replace(table_rows(_by_day(of_those_days), normalizer), days)
     return actions.drop("arrival_day")
 
 
@@ -168,5 +175,5 @@ def restate_records(spark: SparkSession, data_dir: str, output: str | None = Non
     tables = Tables(spark, data_dir)
     table = record_table(spark, output or fresh_folder(spark, "restated"))
     if table.version == 0:
-        table.replace(table_rows(tables.messages(), Normalizer(tables.rule_versions())))
-    return restate(table, table_rows(tables.messages(), Normalizer(tables.current_rules())))
+        table.replace(table_rows(_by_day(tables.read("raw_events")), Normalizer(tables.rule_versions())))
+    return restate(table, tables.messages(), Normalizer(tables.current_rules()))

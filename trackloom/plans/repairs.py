@@ -2,35 +2,71 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackloom import kinds
+from trackloom.conventions import DEFAULTS
 from trackloom.functions import conversions
 from trackloom.functions.expressions import or_zero
 from trackloom.operators import mapping
+from trackloom.operators.events import field_texts, with_column_once
 from trackloom.operators.normalizer import BAD_VALUE, Normalizer, explode_results, is_emitted
 from trackloom.operators.rule_documents import is_broken, is_usable, read_documents
 from trackloom.sources.tables import Tables
 
 
+def _fields_read(entry: Column) -> Column:
+    """``(child, source, child_kind)`` for each field that a mapping reads, itself or through its children."""
+
+    def reading(child: Column, source: Column, kind: Column) -> Column:
+        return F.struct(child.alias("child"), source.alias("source"), kind.alias("child_kind"))
+
+    def of_child(child: Column) -> Column:
+        counts = F.array(*map(F.lit, DEFAULTS.count_fields))
+        sources = F.when(child["kind"] == kinds.DIRECTION, counts).otherwise(F.array(child["source"]))
+        return F.transform(sources, lambda source: reading(child["target"], source, child["kind"]))
+
+    nothing = F.lit(None).cast("string")
+    own = F.array(reading(nothing, entry["source"], nothing))
+    return F.coalesce(F.flatten(F.transform(entry["children"], of_child)), own)
+
+
+def _is_at_fault() -> Column:
+    """Whether a field that a failed mapping reads is a reason for the failure."""
+    text, kind = F.col("value_text"), F.col("child_kind")
+    number = mapping.source_number(F.col("source"), text)
+    return (
+        F.when(F.isnull("child"), True)
+        .when(kind == kinds.NUMBER, conversions.to_number(text, number) == conversions.failure())
+        .when(kind == kinds.BOOLEAN, conversions.to_boolean(text, number) == conversions.failure())
+        .when(kind == kinds.DIRECTION, F.isnull(conversions.given(conversions.to_number(text, number))))
+    )
+
+
 def top_failing_values(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
-    """Show, for each live mapping of one field, the source values that it rejects most often.
+    """Show, for each live mapping and each child of a nested one, the source values that it rejects most often.
 
-    A null ``value_text`` is a missing or null field. Together they tell whether to fix the rule or the producer.
+    ``child`` is null for a mapping of one field. A change label is listed with each count that it cannot read as its
+    ``source``. A null ``value_text`` is a missing or null field. They tell whether to fix the rule or the producer.
     """
     tables = Tables(spark, data_dir)
     outcomes = Normalizer.for_members(tables.current_rules()).outcomes(tables.messages())
-    rejected = outcomes.where(F.col("outcome") == BAD_VALUE)
-    by_frequency = Window.partitionBy("rule_key", "target").orderBy(F.desc("events"), "value_text")
+    event = ["rule_key", "message_id", "document", "verbatim"]
+    fields = (
+        explode_results(outcomes.where(F.col("outcome") == BAD_VALUE), *event, entry=F.col("mappings"))
+        .where(F.col("result") == conversions.failure())
+        .select(*event, "target", F.inline(_fields_read(F.col("entry"))))
+    )
+    by_frequency = Window.partitionBy("rule_key", "target", "child").orderBy(F.desc("events"), "source", "value_text")
     return (
-        explode_results(rejected, "rule_key", "message_id", value_text=mapping.map_sources(lambda _, text: text))
-        .where((F.col("result") == conversions.failure()) & (F.col("kind") != kinds.NESTED_OBJECT))
-        .groupBy("rule_key", "target", "value_text")
+        with_column_once(fields, "value_text", F.try_element_at(field_texts(), "source"))
+        .where(_is_at_fault())
+        .groupBy("rule_key", "target", "child", "source", "value_text")
         .agg(F.count("*").alias("events"), F.min("message_id").alias("first_message_id"))
         .withColumn("position", F.row_number().over(by_frequency))
         .where(F.col("position") <= top)
-        .select("rule_key", "target", "position", "value_text", "events", "first_message_id")
+        .select("rule_key", "target", "child", "position", "source", "value_text", "events", "first_message_id")
     )
 
 
@@ -43,18 +79,21 @@ def last_usable_versions(versions: DataFrame) -> DataFrame:
         .agg(
             F.max_by(is_broken(), "rule_version").alias("is_broken"), F.max(F.when(is_usable(), fallback)).alias("last")
         )
-        .where(F.col("is_broken") & F.isnotnull("last"))
+        .where("is_broken")
         .select("event_name", "last.*")
     )
 
 
 def suggest_rule_rollbacks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each broken rule, name the version to go back to, and how many of the events lost since it would recover."""
+    """For each broken rule, name the version to go back to, and how many of the events lost since it would recover.
+
+    A rule that was never usable has no version and no ``replaced_at``. All its events are lost, and none recoverable.
+    """
     tables = Tables(spark, data_dir)
     fallbacks = Normalizer.for_members(last_usable_versions(tables.rule_versions()))
     trials = (
         fallbacks.outcomes(tables.messages())
-        .where(F.col("arrived_at") >= F.col("replaced_at"))
+        .where(F.isnotnull("status") & (F.isnull("replaced_at") | (F.col("arrived_at") >= F.col("replaced_at"))))
         .groupBy("rule_key")
         .agg(F.count("*").alias("lost"), F.count_if(is_emitted()).alias("recoverable"))
     )

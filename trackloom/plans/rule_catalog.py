@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackloom.functions.json_values import member_texts
 from trackloom.operators import rule_feed
-from trackloom.operators.events import with_document
+from trackloom.operators.events import field_texts, with_document
 from trackloom.operators.rule_documents import is_broken, is_usable, mapping_catalog, read_documents
 from trackloom.session import fresh_folder, materialize
 from trackloom.sources import rule_tables
@@ -66,7 +65,7 @@ def diff_versions(versions: DataFrame) -> DataFrame:
     old, new = F.col("pair.old_entry"), F.col("pair.new_entry")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (
-        usable.select("event_name", "rule_version", member_texts(F.col("document")).alias("entries"))
+        usable.select("event_name", "rule_version", field_texts().alias("entries"))
         .withColumns(
             {"base_version": F.lag("rule_version").over(in_order), "base_entries": F.lag("entries").over(in_order)}
         )

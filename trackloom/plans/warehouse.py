@@ -4,27 +4,33 @@ from __future__ import annotations
 
 import hashlib
 import re
-import uuid
-from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
+import sys
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from trackloom import kinds
 from trackloom.conventions import TYPE_MEMBER
-from trackloom.functions.conversions import INTEGER
 from trackloom.operators.normalizer import Normalizer
 from trackloom.session import fresh_folder
 from trackloom.sources.filesystem import FileSystem
 from trackloom.sources.tables import Tables
+from trackloom.sources.task_files import create_file, open_file
 from trackloom.sources.versioned import VersionedTable
 
-# The kind of column that each conversion fills, and its SQL type. Times are the records' local wall-clock times.
+# The file writer travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The kind of column that each conversion fills, and its type. Times are the records' local wall-clock times.
 COLUMN_KINDS = {
     kinds.STRING: "text",
     kinds.ORIGINAL_NAME: "text",
@@ -36,18 +42,17 @@ COLUMN_KINDS = {
     kinds.WRAPPED_ARRAY: "json",
     kinds.NESTED_OBJECT: "json",
 }
-SQL_TYPES = {
-    "text": "string",
-    "integer": INTEGER,
-    "flag": "boolean",
-    "time": "timestamp_ntz",
-    "list": "array<string>",
-    "json": "string",
+COLUMN_TYPES = {
+    "text": pa.string(),
+    "integer": pa.decimal128(38, 0),
+    "flag": pa.bool_(),
+    "time": pa.timestamp("us"),
+    "list": pa.list_(pa.string()),
+    "json": pa.string(),
 }
 
-_CONCURRENT_WRITES = 16
-# Few enough that their columns together still make a narrow row.
-_TABLES_PER_SCAN = 16
+_ROW_GROUP_BYTES = 64 << 20
+_FILE_SCHEMA = "table string, file string"
 _CATALOG_COLUMNS = ("rule_key", "target", "kind", "table", "path", "column")
 
 
@@ -69,16 +74,10 @@ class TypedColumn:
         mark = "" if plain == self.target else "_" + hashlib.sha256(self.target.encode()).hexdigest()[:12]
         return f"{plain}_{self.kind}{mark}"
 
-    @property
-    def declaration(self) -> str:
-        return f"`{self.name}` {SQL_TYPES[self.kind]}"
-
-    @property
-    def from_results(self) -> str:
-        """The SQL that reads the column from the array of a record's converted texts."""
-        text, sql_type = f"results[{self.position}]", SQL_TYPES[self.kind]
-        typed = f"from_json({text}, '{sql_type}')" if self.kind == "list" else f"CAST({text} AS {sql_type})"
-        return f"{typed} AS `{self.name}`"
+    def values_in(self, records: pa.RecordBatch) -> pa.Array:
+        """The column, from the records' converted texts and parsed lists."""
+        parallel = records["lists" if self.kind == "list" else "results"]
+        return pc.list_element(parallel, self.position).cast(COLUMN_TYPES[self.kind])
 
 
 @dataclass(frozen=True)
@@ -87,10 +86,24 @@ class TypedTable:
 
     rule_key: str
     name: str
+    path: str
     columns: tuple[TypedColumn, ...]
 
-    def path_in(self, folder: str) -> str:
-        return f"{folder}/table={self.name}"
+    @property
+    def schema(self) -> pa.Schema:
+        return pa.schema([("message_id", pa.int64()), *((each.name, COLUMN_TYPES[each.kind]) for each in self.columns)])
+
+    def row_groups(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+        """Untyped records as this table's rows, gathered into row groups of a useful size."""
+        schema, group = self.schema, []
+        for records in batches:
+            columns = [records["message_id"], *(each.values_in(records) for each in self.columns)]
+            group.append(pa.record_batch(columns, schema=schema))
+            if sum(each.nbytes for each in group) >= _ROW_GROUP_BYTES:
+                yield pa.Table.from_batches(group)
+                group = []
+        if group:
+            yield pa.Table.from_batches(group)
 
 
 def _with_table_name(rules: DataFrame) -> DataFrame:
@@ -98,7 +111,7 @@ def _with_table_name(rules: DataFrame) -> DataFrame:
     return rules.withColumn("table", F.concat_ws("_", plain, F.left(F.sha2("event_name", 256), F.lit(12))))
 
 
-def _declared_tables(normalizer: Normalizer) -> Iterable[TypedTable]:
+def _declared_tables(normalizer: Normalizer, folder: str) -> Iterable[TypedTable]:
     declarations = normalizer.rules.where(F.isnotnull("targets")).select("rule_key", "table", "targets", "kinds")
     for rule in declarations.toLocalIterator():
         columns = (
@@ -106,34 +119,44 @@ def _declared_tables(normalizer: Normalizer) -> Iterable[TypedTable]:
             for position, (target, kind) in enumerate(zip(rule.targets, rule.kinds, strict=True))
             if kind is not None and target != TYPE_MEMBER
         )
-        yield TypedTable(rule.rule_key, rule.table, tuple(columns))
+        yield TypedTable(rule.rule_key, rule.table, f"{folder}/tables/t_{rule.table}", tuple(columns))
+
+
+def _runs_by_table(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for batch in batches:
+        runs = pc.run_end_encode(batch["table"])
+        ends = runs.run_ends.to_pylist()
+        for name, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            yield name, batch[start:end]
+
 
+def _write_files(tables: Mapping[str, TypedTable], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write one file for each table among a task's records, which are sorted by table, and name it."""
+    for name, runs in groupby(_runs_by_table(batches), itemgetter(0)):
+        path = f"{tables[name].path}/part-{TaskContext.get().partitionId():07d}.parquet"
+        with create_file(path) as file, pq.ParquetWriter(file, tables[name].schema) as writer:
+            for group in tables[name].row_groups(map(itemgetter(1), runs)):
+                writer.write_table(group)
+        yield pa.record_batch({"table": [name], "file": [path]})
 
-def _write_tables(messages: DataFrame, rules: DataFrame, folder: str) -> list[TypedTable]:
-    """Write one Parquet table per rule key that has records into the new ``folder``, and return those tables.
 
-    Events are converted once and staged by table, so each typed write reads only its own rows. The staging shuffle
-    splits a dominant kind of event over many tasks.
+def _parsed_lists() -> Column:
+    def parse(kind: Column, text: Column) -> Column:
+        return F.when(kind == kinds.LIST, F.from_json(text, "array<string>"))
+
+    return F.when(F.array_contains("kinds", kinds.LIST), F.zip_with("kinds", "results", parse)).alias("lists")
+
+
+def _write_tables(emitted: DataFrame, tables: Iterable[TypedTable], folder: str) -> DataFrame:
+    """Write all tables into ``folder``, in place of an earlier export there, and return the list of their files.
+
+    Spark's writer takes one schema per job, and nearly every table has its own. So a single job shuffles the records
+    by table, splitting a dominant one over many tasks, and each task casts and writes its columns with Arrow.
     """
-    spark = messages.sparkSession
-    normalizer = Normalizer(_with_table_name(rules))
-    staging = fresh_folder(spark, "untyped")
-    untyped = normalizer.emitted(messages).select("message_id", "results", "table")
-    untyped.hint("rebalance", "table").write.parquet(staging, partitionBy="table")
-    files = FileSystem(spark)
-    files.make_folder(folder)
-    staged = set(files.names_in(staging))
-    tables = [table for table in _declared_tables(normalizer) if f"table={table.name}" in staged]
-
-    def write(table: TypedTable) -> None:
-        rows = spark.read.schema("message_id bigint, results array<string>").parquet(table.path_in(staging))
-        typed = rows.selectExpr("message_id", *(column.from_results for column in table.columns))
-        typed.write.parquet(table.path_in(folder))
-
-    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-        for done in [pool.submit(inheritable_thread_target(spark)(write), table) for table in tables]:
-            done.result()
-    return tables
+    untyped = emitted.select("table", "message_id", "results", _parsed_lists()).hint("rebalance", "table")
+    write = partial(_write_files, {table.name: table for table in tables})
+    untyped.sortWithinPartitions("table").mapInArrow(write, _FILE_SCHEMA).write.parquet(folder, mode="overwrite")
+    return emitted.sparkSession.read.schema(_FILE_SCHEMA).parquet(f"{folder}/*.parquet")
 
 
 def column_catalog(spark: SparkSession, output: str) -> VersionedTable:
@@ -141,9 +164,9 @@ def column_catalog(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/catalog", ", ".join(f"{name} string" for name in _CATALOG_COLUMNS))
 
 
-def _catalog_rows(spark: SparkSession, folder: str, tables: list[TypedTable]) -> DataFrame:
+def _catalog_rows(spark: SparkSession, tables: list[TypedTable]) -> DataFrame:
     rows = [
-        (table.rule_key, each.target, each.kind, table.name, table.path_in(folder), each.name)
+        (table.rule_key, each.target, each.kind, table.name, table.path, each.name)
         for table in tables
         for each in table.columns
     ]
@@ -151,37 +174,31 @@ def _catalog_rows(spark: SparkSession, folder: str, tables: list[TypedTable]) ->
     return spark.createDataFrame(pa.table(columns))
 
 
-def _filled_counts(spark: SparkSession, folder: str, tables: list[TypedTable]) -> DataFrame:
-    """The ``row_count`` of some tables and their ``filled`` counts by column name, from one scan.
-
-    They can share it because a column name has one type everywhere.
-    """
-    columns = {column.name: column.declaration for table in tables for column in table.columns}
-    counts = ", ".join(f"'{name}', count(`{name}`)" for name in ("message_id", *columns))
-    return (
-        spark.read.schema(", ".join(["message_id bigint", *columns.values(), "table string"]))
-        .option("basePath", folder)
-        .parquet(*(table.path_in(folder) for table in tables))
-        .groupBy("table")
-        .agg(F.count("*").alias("row_count"), F.expr(f"map({counts})").alias("filled"))
-    )
+def _count_values(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for listed in (row for batch in files for row in batch.to_pylist()):
+        with open_file(listed["file"]) as file:
+            for rows in pq.ParquetFile(file).iter_batches(use_threads=False):
+                filled = [len(rows) - values.null_count for values in rows.columns]
+                alike = {"table": [listed["table"]] * len(filled), "rows": [len(rows)] * len(filled)}
+                yield pa.record_batch({**alike, "column": rows.column_names, "filled": filled})
 
 
 def export_typed_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the current records to one typed table per rule key, and count each column's values as read back.
 
-    Readers find the tables through :func:`column_catalog`, so a rerun replaces all of them in one step.
+    Readers find the tables through :func:`column_catalog`, so a rerun replaces all of them in one step. Exports
+    alternate between two folders: the one before stays readable, and the one before that is overwritten.
     """
-    output = output or fresh_folder(spark, "warehouse")
-    source, folder = Tables(spark, data_dir), f"{output}/exports/{uuid.uuid4().hex}"
-    tables = _write_tables(source.messages(), source.current_rules(), folder)
-    catalog = column_catalog(spark, output)
-    catalog.replace(_catalog_rows(spark, folder, tables))
-
-    starts = range(0, max(len(tables), 1), _TABLES_PER_SCAN)
-    scans = [_filled_counts(spark, folder, tables[start : start + _TABLES_PER_SCAN]) for start in starts]
-    return (
-        catalog.read()
-        .join(reduce(DataFrame.union, scans), "table")
-        .select("rule_key", "target", "kind", "row_count", F.element_at("filled", F.col("column")).alias("filled"))
+    source, output = Tables(spark, data_dir), output or fresh_folder(spark, "warehouse")
+    catalog, normalizer = column_catalog(spark, output), Normalizer(_with_table_name(source.current_rules()))
+    folder = FileSystem(spark).address_of(f"{output}/exports/{catalog.version % 2}")
+    tables = list(_declared_tables(normalizer, folder))
+    files = _write_tables(normalizer.emitted(source.messages()), tables, folder)
+    catalog.replace(_catalog_rows(spark, tables).join(files, "table", "left_semi"))
+
+    counts = (
+        files.mapInArrow(_count_values, "table string, rows long, column string, filled long")
+        .groupBy("table", "column")
+        .agg(F.sum("rows").alias("row_count"), F.sum("filled").alias("filled"))
     )
+    return catalog.read().join(counts, ["table", "column"]).select("rule_key", "target", "kind", "row_count", "filled")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -73,9 +73,15 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/trackloom/{purpose}-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
-    """A new folder in the shared folder, which lasts as long as the ``with`` block."""
-    return FileSystem(spark).temporary_folder(f"{shared_folder(spark)}/trackloom/{purpose}")
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder in the shared folder, and remove it when the block ends."""
+    files, folder = FileSystem(spark), fresh_folder(spark, purpose)
+    files.make_folder(folder)
+    try:
+        yield folder
+    finally:
+        files.remove_own(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -93,7 +99,10 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in the executors' cache while the block reads them several times."""
+    """Keep ``rows`` in the executors' cache while the block reads them several times. Blocks may be nested."""
+    if rows.is_cached:
+        yield rows
+        return
     # Otherwise a small result keeps one partition, and later makes one file, per shuffle partition.
     with default_options(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
         rows.persist()

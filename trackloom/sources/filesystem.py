@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -39,20 +38,19 @@ class FileSystem:
         names = [entry.getPath().getName() for entry in system.listStatus(located)] if system.exists(located) else []
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size_of(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        system, located = self._locate(path)
+        return system.getContentSummary(located).getLength()
+
     def make_folder(self, path: str) -> None:
         system, located = self._locate(path)
         system.mkdirs(located)
 
-    @contextmanager
-    def temporary_folder(self, prefix: str) -> Iterator[str]:
-        """Make a folder whose path is ``prefix`` and a random ending, and remove it when the block ends."""
-        path = f"{prefix}-{uuid.uuid4().hex}"
+    def remove_own(self, path: str) -> None:
+        """Remove a file or folder. Callers pass only what they made themselves, under a new name, in this run."""
         system, located = self._locate(path)
-        system.mkdirs(located)
-        try:
-            yield path
-        finally:
-            system.delete(located, True)
+        system.delete(located, True)
 
     def publish(self, staged: str, path: str) -> None:
         """Give a finished file or folder its final ``path`` in one step. Nothing that exists is replaced."""

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import cache
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trackloom.operators.normalizer import EMITTED, REJECTED, is_emitted
+from trackloom.functions.json_values import exceeds_parser_limits
+from trackloom.operators.normalizer import EMITTED, INVALID, REJECTED, is_emitted
 from trackloom.sources.filesystem import FileSystem
 from trackloom.sources.tables import MESSAGE_SCHEMA
 from trackloom.sources.versioned import empty_frame
@@ -18,7 +20,7 @@ REJECTS = "rejects"
 
 ROUTED_SCHEMA = (
     f"{MESSAGE_SCHEMA}, rule_key string, rule_version int, reason string, failed_targets array<string>, "
-    "account_id string, event_time string, property_count int, record string, route string"
+    "parser_limit boolean, account_id string, event_time string, property_count int, record string, route string"
 )
 
 
@@ -26,10 +28,25 @@ def _route() -> Column:
     return F.when(is_emitted(), RECORDS).otherwise(REJECTS)
 
 
+@cache
+def _at_parser_limit() -> Column:
+    """Whether a message counts as invalid only because Spark's parser may have given up on it."""
+    return (F.col("outcome") == INVALID) & F.isnotnull("payload") & exceeds_parser_limits(F.col("payload"))
+
+
+def without_spent_payloads(converted: DataFrame) -> DataFrame:
+    """The output of ``Normalizer.convert`` without the payloads that became records, which no sink stores."""
+    return converted.withColumn("payload", F.when(~is_emitted(), F.col("payload")))
+
+
 def routed(converted: DataFrame) -> DataFrame:
-    """The output of ``Normalizer.convert`` as it is stored. Only rejects keep their payload and get a ``reason``."""
+    """The output of ``Normalizer.convert`` as it is stored.
+
+    Only rejects keep their payload and get a ``reason``. ``parser_limit`` marks the invalid ones that may be sound.
+    """
     return converted.withColumns(
         {
+            "parser_limit": _at_parser_limit(),
             "payload": F.when(~is_emitted(), F.col("payload")),
             "reason": F.when(~is_emitted(), F.col("outcome")),
             "route": _route(),
@@ -84,7 +101,7 @@ class RoutedTable:
 
     def records(self) -> DataFrame:
         """The records, with the id and topic position of their messages."""
-        return self._read(RECORDS).drop("payload", "reason", "failed_targets")
+        return self._read(RECORDS).drop("payload", "reason", "failed_targets", "parser_limit")
 
     def rejects(self) -> DataFrame:
         """The messages that gave no record, untouched, with their ``reason``."""
@@ -98,7 +115,8 @@ class RoutedTable:
 class RecordLines:
     """A folder of UTF-8 text with one bare record per line under ``route=records``.
 
-    Events that their rule rejects go to ``route=rejects``, as JSON lines with the reason. The rest is dropped.
+    Events that their rule rejects, or that are beyond the parser's limits, go to ``route=rejects`` as JSON lines
+    with the reason. The rest is dropped.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -106,8 +124,9 @@ class RecordLines:
         self.path = path
 
     def write(self, converted: DataFrame, batch_id: int | None = None) -> None:
-        rejection = F.to_json(F.struct(F.col("outcome").alias("reason"), "rule_key", "failed_targets", "payload"))
-        lines = converted.where(F.col("outcome").isin(EMITTED, *REJECTED)).select(
+        reason = F.when(F.col("outcome") == INVALID, "parser_limit").otherwise(F.col("outcome")).alias("reason")
+        rejection = F.to_json(F.struct(reason, "rule_key", "failed_targets", "payload"))
+        lines = converted.where(F.col("outcome").isin(EMITTED, *REJECTED) | _at_parser_limit()).select(
             F.coalesce("record", rejection).alias("value"), _route().alias("route")
         )
         store_divided(lines, batch_folder(self.path, batch_id), "route", "text")

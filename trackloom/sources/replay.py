@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,9 +15,26 @@ from trackloom.functions.times import epoch_ms
 from trackloom.sources.files import file_stream
 from trackloom.sources.filesystem import FileSystem
 from trackloom.sources.outputs import store_divided
-from trackloom.sources.tables import Tables
+from trackloom.sources.tables import MESSAGE_SCHEMA, Tables
 
-DEFAULT_SEGMENTS = 3
+SEGMENT_SETTING = "spark.trackloom.segmentBytes"
+DEFAULT_SEGMENT_BYTES = 128 << 30
+FEWEST_SEGMENTS = 3
+
+
+def segment_count(tables: Tables) -> int:
+    """The number of batches in which none holds more of the stored topic than ``spark.trackloom.segmentBytes``."""
+    limit = int(tables.spark.conf.get(SEGMENT_SETTING, str(DEFAULT_SEGMENT_BYTES)))
+    return max(FEWEST_SEGMENTS, math.ceil(FileSystem(tables.spark).size_of(tables.path("raw_events")) / limit))
+
+
+def _segment_of(instant_ms: Column, cuts: Sequence[int], first: int = 0) -> Column:
+    """How many of the sorted ``cuts`` an instant has reached, by bisection."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    later = _segment_of(instant_ms, cuts[middle + 1 :], first + middle + 1)
+    return F.when(instant_ms >= cuts[middle], later).otherwise(_segment_of(instant_ms, cuts[:middle], first))
 
 
 def even_cuts(messages: DataFrame, segments: int) -> list[int]:
@@ -24,7 +42,7 @@ def even_cuts(messages: DataFrame, segments: int) -> list[int]:
     if segments < 2:
         return []
     shares = [index / segments for index in range(1, segments)]
-    return messages.agg(F.percentile_approx(F.unix_millis("arrived_at"), shares, 100)).first()[0] or []
+    return messages.agg(F.percentile_approx(F.unix_millis("arrived_at"), shares, 30 * segments)).first()[0] or []
 
 
 class Replay:
@@ -36,10 +54,12 @@ class Replay:
     atomic there, as it must for streaming checkpoints.
     """
 
-    def __init__(self, topics: Mapping[str, DataFrame], cuts: Iterable[int], output: str) -> None:
-        """``topics`` have an ``arrived_at`` and are released in the given order; ``cuts`` are epoch milliseconds."""
-        self._topics = dict(topics)
-        self._spark = next(iter(self._topics.values())).sparkSession
+    def __init__(
+        self, topics: Mapping[str, DataFrame], cuts: Iterable[int], output: str, arrival: str = "arrived_at"
+    ) -> None:
+        """``topics`` have an ``arrival`` time and are released in the given order; ``cuts`` are epoch milliseconds."""
+        self.topics, self._arrival = dict(topics), arrival
+        self._spark = next(iter(self.topics.values())).sparkSession
         self._files = FileSystem(self._spark)
         self._folder = f"{output}/replay"
         cuts_path = f"{self._folder}/cuts.json"
@@ -54,19 +74,19 @@ class Replay:
         cls,
         tables: Tables,
         output: str,
-        segments: int = DEFAULT_SEGMENTS,
+        segments: int | None = None,
         *,
-        with_rule_changes: bool = False,
+        feeds: Sequence[str] = (),
         at: Sequence[datetime] = (),
     ) -> Replay:
-        """Replay the input topic, and the rule feed if asked, in even ``segments``, also cut ``at`` instants."""
-        cuts = [*even_cuts(tables.read("raw_events"), segments), *map(epoch_ms, at)]
-        topics = {"rule_changes": tables.read("rule_changes")} if with_rule_changes else {}
+        """Replay the input topic and the tables ``feeds`` in even ``segments``, also cut ``at`` instants."""
+        cuts = [*even_cuts(tables.read("raw_events"), segments or segment_count(tables)), *map(epoch_ms, at)]
+        topics = {name: tables.read(name) for name in feeds}
         return cls({**topics, "raw_events": tables.messages(parts=len(cuts) + 1)}, cuts, output)
 
     def _copy(self, cuts: list[int]) -> None:
-        segment = sum(((F.unix_millis("arrived_at") >= cut).cast("int") for cut in cuts), F.lit(0))
-        for name, rows in self._topics.items():
+        segment = _segment_of(F.unix_millis(self._arrival), cuts)
+        for name, rows in self.topics.items():
             store_divided(rows.withColumn("segment", segment), f"{self._folder}/waiting/{name}", "segment")
             self._files.make_folder(self.path(name))
 
@@ -76,13 +96,13 @@ class Replay:
 
     def stream(self, name: str = "raw_events") -> DataFrame:
         """A topic as a stream with its table's schema."""
-        return file_stream(self._spark, self.path(name), "parquet", self._topics[name].schema.toDDL())
+        return file_stream(self._spark, self.path(name), "parquet", self.topics[name].schema.toDDL())
 
     def release(self, until: datetime | None = None, query: StreamingQuery | None = None) -> None:
         """Release what arrived before the cut ``until``, or everything, letting ``query`` finish each segment."""
         end = len(self._cuts) + 1 if until is None else self._cuts.index(epoch_ms(until)) + 1
         for segment in range(end):
-            for name in self._topics:
+            for name in self.topics:
                 waiting = f"{self._folder}/waiting/{name}/segment={segment}"
                 if self._files.exists(waiting):
                     self._files.publish(waiting, f"{self.path(name)}/{segment:06d}")
@@ -96,3 +116,23 @@ class Replay:
             query.processAllAvailable()
         finally:
             query.stop()
+
+
+def play_in_any_order(
+    tables: Tables, output: str, start: Callable[[DataFrame], StreamingQuery], segments: int | None = None
+) -> None:
+    """Run a job to which the order of messages means nothing over the stored input topic, and stop it.
+
+    A topic with a file for each segment is streamed where it lies. Only one with fewer is copied to be divided.
+    """
+    segments, files = segments or segment_count(tables), len(tables.read("raw_events").inputFiles())
+    if files < segments:
+        replay = Replay.of(tables, output, segments)
+        replay.play(start(replay.stream()))
+        return
+    options = {"maxFilesPerTrigger": str(files // segments)}
+    query = start(file_stream(tables.spark, tables.path("raw_events"), "parquet", MESSAGE_SCHEMA, **options))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()

@@ -14,6 +14,8 @@ MESSAGE_SCHEMA = (
     "message_key string, payload string"
 )
 CHANGE_SCHEMA = "change_id bigint, arrived_at timestamp, payload string"
+_BARE_MESSAGE_SCHEMA = "message_id bigint, arrived_at timestamp, payload string"
+_DELIVERY_SCHEMA = "record_id bigint, delivered_at timestamp, payload string"
 COMMIT_SCHEMA = "consumer_group string, topic_partition bigint, next_offset bigint, committed_at timestamp"
 
 SCHEMAS = {
@@ -22,7 +24,11 @@ SCHEMAS = {
     "rule_changes": CHANGE_SCHEMA,
     "staged_rules": "draft_id bigint, event_name string, ta_format string",
     "offset_commits": COMMIT_SCHEMA,
-    "track_archive": "record_id bigint, delivered_at timestamp, payload string",
+    "track_archive": _DELIVERY_SCHEMA,
+    "partner_events": _BARE_MESSAGE_SCHEMA,
+    "other_changes": CHANGE_SCHEMA,
+    "audit_input": _BARE_MESSAGE_SCHEMA,
+    "audit_output": _DELIVERY_SCHEMA,
 }
 
 _PLENTY_OF_SPLITS_PER_CORE = 4
@@ -71,13 +77,17 @@ class Tables:
         """A table as it is stored, read with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def for_parsing(self, name: str, parts: int = 1) -> DataFrame:
+        """A topic, laid out for parsing as a whole or in several consecutive ``parts``."""
+        return _spread_parquet(self.read(name), parts)
+
     def messages(self, parts: int = 1) -> DataFrame:
-        """The input topic, laid out for parsing as a whole or in several consecutive ``parts``."""
-        return _spread_parquet(self.read("raw_events"), parts)
+        """The input topic, laid out for parsing."""
+        return self.for_parsing("raw_events", parts)
 
     def deliveries(self) -> DataFrame:
         """The archived output topic, laid out for parsing."""
-        return _spread_parquet(self.read("track_archive"))
+        return self.for_parsing("track_archive")
 
     def rule_log(self) -> DataFrame:
         """Every time a rule was set, by the snapshot or the feed."""

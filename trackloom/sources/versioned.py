@@ -13,8 +13,10 @@ from pyspark.sql.types import StructType
 from trackloom.session import cached
 from trackloom.sources.filesystem import FileSystem
 
-# For each partition value, as text, the folder that holds its rows.
-Folders = dict[str, str]
+KEEP_VERSIONS_SETTING = "spark.trackloom.keepVersions"
+
+# For each partition value, as text, the folders that hold its rows.
+Folders = dict[str, list[str]]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -31,6 +33,10 @@ def _only(folders: Folders, partitions: Collection[str]) -> Folders:
     return {name: folders[name] for name in partitions if name in folders}
 
 
+def _all_of(folders: Folders) -> set[str]:
+    return {folder for layers in folders.values() for folder in layers}
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows of ``schema``, in a form that the optimizer can see is empty."""
     return spark.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in schema)).limit(0)
@@ -39,9 +45,12 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 class VersionedTable:
     """A Parquet table whose changes take effect whole or not at all.
 
-    A change writes the partitions it touches to a new folder, then a small manifest that names the folder of every
+    A change writes the partitions it touches to a new folder, then a small manifest that names the folders of every
     partition. Other partitions are neither read nor rewritten, and a failed job leaves the last version intact.
-    There must be one writer at a time. Nothing is ever deleted: see :meth:`superseded_paths`.
+    There must be one writer at a time.
+
+    By default nothing is deleted: see :meth:`superseded_paths`. If ``spark.trackloom.keepVersions`` is set, a writer
+    removes the folders and manifests that it wrote itself once that many later versions have done without them.
 
     Attributes:
         version: the number of changes so far.
@@ -61,6 +70,8 @@ class VersionedTable:
         self.version = 0
         self.last_batch = -1
         self._folders: Folders = {}
+        # What this writer has made, with the last version that used each.
+        self._own: dict[str, int] = {}
         if manifests := self._files.names_in(f"{path}/versions"):
             manifest = json.loads(self._files.read_text(f"{path}/versions/{manifests[-1]}"))
             self.version, self.last_batch, self._folders = (manifest[key] for key in ("version", "batch", "folders"))
@@ -70,6 +81,10 @@ class VersionedTable:
         """The values of the partition column that the table holds, as text."""
         return sorted(self._folders)
 
+    def partitions_with_layers(self, count: int) -> list[str]:
+        """The partitions whose rows lie in ``count`` folders or more."""
+        return [name for name, layers in self._folders.items() if len(layers) >= count]
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to."""
         value = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
@@ -84,16 +99,18 @@ class VersionedTable:
         commit = _commit_prefix(self.version + 1) + uuid.uuid4().hex
         folder = f"{self.path}/data/{commit}"
         rows.to(self.schema).write.parquet(folder, partitionBy=self._layout)
-        if not self.partition_by:
-            return {"": commit}
-        return {name.partition("=")[2]: f"{commit}/{name}" for name in self._files.names_in(folder)}
+        staged = {"": [commit]}
+        if self.partition_by:
+            staged = {name.partition("=")[2]: [f"{commit}/{name}"] for name in self._files.names_in(folder)}
+        self._own |= {f"data/{made}": self.version for made in (commit, *_all_of(staged))}
+        return staged
 
     def read_staged(self, folders: Folders) -> DataFrame:
         """The rows that :meth:`stage` wrote to ``folders``."""
         if not folders:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders.values())).select(self.schema.names)
+        return reader.parquet(*(f"{self.path}/data/{folder}" for folder in _all_of(folders))).select(self.schema.names)
 
     def adopt(self, staged: Folders, partitions: Collection[str]) -> None:
         """Take the given partitions from ``staged``, dropping those of them that it lacks."""
@@ -107,6 +124,11 @@ class VersionedTable:
             raise ValueError(f"rows fall into partitions that are not being replaced: {sorted(clashes)}")
         self._commit(kept | staged, batch_id)
 
+    def append(self, rows: DataFrame, batch_id: int = -1) -> None:
+        """Add ``rows`` as a new layer of their partitions. Nothing stored is read or rewritten."""
+        added = {name: [*self._folders.get(name, []), *layers] for name, layers in self.stage(rows).items()}
+        self._commit(self._folders | added, batch_id)
+
     def merge(
         self,
         changes: DataFrame,
@@ -144,13 +166,13 @@ class VersionedTable:
     def superseded_paths(self) -> list[str]:
         """The folders and manifests that the current version does not use, for a retention job to remove."""
         data, versions = f"{self.path}/data", f"{self.path}/versions"
-        in_use = {folder.partition("/")[0] for folder in self._folders.values()}
+        in_use = {folder.partition("/")[0] for folder in _all_of(self._folders)}
         # A folder of the next version may still be being written.
         finished = [commit for commit in self._files.names_in(data) if commit < _commit_prefix(self.version + 1)]
         unused = set(finished) - in_use
         if self.partition_by:
             present = {f"{commit}/{name}" for commit in in_use for name in self._files.names_in(f"{data}/{commit}")}
-            unused |= present - set(self._folders.values())
+            unused |= present - _all_of(self._folders)
         manifests = [name for name in self._files.names_in(versions) if name < _manifest_name(self.version)]
         return [*(f"{data}/{folder}" for folder in sorted(unused)), *(f"{versions}/{name}" for name in manifests)]
 
@@ -159,3 +181,15 @@ class VersionedTable:
         manifest = json.dumps({"version": version, "batch": last_batch, "folders": folders})
         self._files.create_text(f"{self.path}/versions/{_manifest_name(version)}", manifest)
         self.version, self.last_batch, self._folders = version, last_batch, folders
+        self._own[f"versions/{_manifest_name(version)}"] = version
+        self._expire_own()
+
+    def _expire_own(self) -> None:
+        if not (keep := int(self.spark.conf.get(KEEP_VERSIONS_SETTING, "0"))):
+            self._own.clear()
+            return
+        in_use = {f"data/{used}" for folder in _all_of(self._folders) for used in (folder, folder.partition("/")[0])}
+        self._own |= dict.fromkeys(in_use & self._own.keys(), self.version)
+        for made in [made for made, last_used in self._own.items() if last_used <= self.version - max(keep, 1)]:
+            self._files.remove_own(f"{self.path}/{made}")
+            del self._own[made]

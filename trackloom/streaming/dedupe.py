@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackloom.conventions import EVENT_ID_FIELD
 from trackloom.functions.expressions import non_empty
 from trackloom.operators.events import events_of, field_text
-from trackloom.session import default_options, fresh_folder
+from trackloom.operators.joins import Lookup
+from trackloom.session import cached, default_options, fresh_folder
 from trackloom.sources.outputs import batch_folder, read_output
-from trackloom.sources.replay import DEFAULT_SEGMENTS, Replay
+from trackloom.sources.replay import Replay
 from trackloom.sources.tables import MESSAGE_SCHEMA, Tables
 from trackloom.streaming.batches import CONTINUALLY, start_batches
 
@@ -29,23 +30,32 @@ def start_dedupe(messages: DataFrame, output: str, trigger: str = CONTINUALLY) -
 
     ``dropDuplicates`` would keep any one of a batch's copies, and send them all to one task. Here an aggregation,
     which combines copies before the shuffle, remembers the earliest message of each id and names it whenever the id
-    occurs. A message is kept if its own batch names it. ``messages`` must come in arrival order.
+    occurs. A message with an id is a retry unless its own batch names it. Events without an id never reach that
+    state. ``messages`` must come in arrival order.
     """
-    key_id = F.col("key_id")
-    earliest = (
+    key_id = non_empty(field_text(EVENT_ID_FIELD)).alias("key_id")
+    # Both branches read this one exchange, so a batch is read and parsed once. Nothing is pushed below an observation.
+    events = (
         events_of(messages)
-        .withColumn("key_id", non_empty(field_text(EVENT_ID_FIELD)))
-        .groupBy(key_id, F.when(key_id.isNull(), F.col("message_id")))
-        .agg(F.min(F.struct("arrived_at", "message_id", "event_name")).alias("first"))
-        .select("first.message_id", F.struct(key_id, "first.event_name").alias("named"))
+        .select(*messages.columns, key_id, "event_name")
+        .repartition("message_id")
+        .observe("dedupe", F.count("*").alias("events"), F.count("key_id").alias("with_id"))
+    )
+    earliest = (
+        events.where(F.isnotnull("key_id"))
+        .groupBy("key_id")
+        .agg(F.min(F.struct("arrived_at", "message_id")).alias("first"))
+        .select("first.message_id")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        marked = batch.withColumn("named", F.max("named").over(Window.partitionBy("message_id")))
-        kept = marked.where(F.isnotnull("payload") & F.isnotnull("named")).select(*messages.columns, "named.*")
-        kept.write.mode("overwrite").parquet(batch_folder(f"{output}/events", batch_id))
+        with cached(batch):
+            named = batch.where(F.isnull("payload"))
+            retries = batch.where(F.isnotnull("key_id")).select("message_id").join(named, "message_id", "left_anti")
+            kept = Lookup(retries).among(batch.where(F.isnotnull("payload")), present=False)
+            kept.write.mode("overwrite").parquet(batch_folder(f"{output}/events", batch_id))
 
-    both = messages.unionByName(earliest, allowMissingColumns=True)
+    both = events.unionByName(earliest, allowMissingColumns=True)
     with default_options(messages.sparkSession, _STATE_ON_DISK):
         return start_batches(both, write, f"{output}/checkpoint", trigger, mode="update")
 
@@ -56,7 +66,7 @@ def deduplicated_events(spark: SparkSession, output: str) -> DataFrame:
 
 
 def stream_dedupe_events(
-    spark: SparkSession, data_dir: str, output: str | None = None, segments: int = DEFAULT_SEGMENTS
+    spark: SparkSession, data_dir: str, output: str | None = None, segments: int | None = None
 ) -> DataFrame:
     """Stream the stored events through the retry filter, and list the ones that it kept."""
     output = output or fresh_folder(spark, "dedupe")

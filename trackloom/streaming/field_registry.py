@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trackloom.functions.json_values import json_type
 from trackloom.operators.events import explode_fields, named_events
 from trackloom.session import cached, fresh_folder
-from trackloom.sources.replay import DEFAULT_SEGMENTS, Replay
+from trackloom.sources.replay import Replay
 from trackloom.sources.tables import Tables
 from trackloom.sources.versioned import VersionedTable
 from trackloom.streaming.batches import CONTINUALLY, start_batches
@@ -55,7 +55,7 @@ def start_field_registry(messages: DataFrame, output: str, trigger: str = CONTIN
 
 
 def stream_new_fields(
-    spark: SparkSession, data_dir: str, output: str | None = None, segments: int = DEFAULT_SEGMENTS
+    spark: SparkSession, data_dir: str, output: str | None = None, segments: int | None = None
 ) -> DataFrame:
     """Stream the stored events past the field registry, and return all that it announced."""
     output = output or fresh_folder(spark, "fields")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trackloom.functions.times import utc_day
 from trackloom.session import fresh_folder
 from trackloom.sources.outputs import read_output
-from trackloom.sources.replay import DEFAULT_SEGMENTS, Replay
+from trackloom.sources.replay import play_in_any_order
 from trackloom.sources.tables import MESSAGE_SCHEMA, Tables
 from trackloom.streaming.batches import CONTINUALLY, start_appending
 
@@ -26,12 +26,11 @@ def landed_messages(spark: SparkSession, output: str) -> DataFrame:
 
 
 def land_raw_events(
-    spark: SparkSession, data_dir: str, output: str | None = None, segments: int = DEFAULT_SEGMENTS
+    spark: SparkSession, data_dir: str, output: str | None = None, segments: int | None = None
 ) -> DataFrame:
     """Stream the topic into the landing table, and account for what it holds per day and topic partition."""
     output = output or fresh_folder(spark, "landing")
-    replay = Replay.of(Tables(spark, data_dir), output, segments)
-    replay.play(start_landing(replay.stream(), output))
+    play_in_any_order(Tables(spark, data_dir), output, lambda messages: start_landing(messages, output), segments)
     return (
         landed_messages(spark, output)
         .groupBy("arrival_day", "topic_partition")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trackloom.functions.times import utc_day
+from trackloom.functions.times import filing_day, utc_day
 from trackloom.operators.normalizer import BROKEN_RULE, EMITTED, REJECTED, Normalizer
 from trackloom.operators.records import RecordReader
 from trackloom.session import cached, fresh_folder
-from trackloom.sources.replay import DEFAULT_SEGMENTS, Replay
+from trackloom.sources.replay import Replay, play_in_any_order
 from trackloom.sources.tables import Tables
 from trackloom.sources.versioned import VersionedTable
 from trackloom.streaming.batches import CONTINUALLY, start_batches
@@ -44,7 +44,7 @@ def start_hourly_counts(
         F.substring("time", 1, len("yyyy-MM-dd HH")).alias("record_hour"),
         F.lit(1).alias("records"),
         F.col("arrived_at").alias("last_arrival"),
-        F.substring("time", 1, len("yyyy-MM")).alias("month"),
+        F.substring(filing_day(F.col("record_day")).cast("string"), 1, len("yyyy-MM")).alias("month"),
     )
 
     def add(batch: DataFrame, batch_id: int) -> None:
@@ -54,12 +54,12 @@ def start_hourly_counts(
 
 
 def stream_hourly_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None, segments: int = DEFAULT_SEGMENTS
+    spark: SparkSession, data_dir: str, output: str | None = None, segments: int | None = None
 ) -> DataFrame:
     """Stream the stored events through the current rules, and return the live hourly counts at the end."""
     tables, output = Tables(spark, data_dir), output or fresh_folder(spark, "hourly")
-    replay = Replay.of(tables, output, segments)
-    replay.play(start_hourly_counts(replay.stream(), tables.current_rules(), output))
+    rules = tables.current_rules()
+    play_in_any_order(tables, output, lambda messages: start_hourly_counts(messages, rules, output), segments)
     return hourly_count_table(spark, output).read().drop("month")
 
 
@@ -109,11 +109,11 @@ def start_reject_alerts(
 
 
 def stream_reject_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None, segments: int = DEFAULT_SEGMENTS
+    spark: SparkSession, data_dir: str, output: str | None = None, segments: int | None = None
 ) -> DataFrame:
     """Stream the stored events and rule changes, and return the alerts that stand at the end."""
     tables, output = Tables(spark, data_dir), output or fresh_folder(spark, "alerts")
-    replay = Replay.of(tables, output, segments, with_rule_changes=True)
+    replay = Replay.of(tables, output, segments, feeds=["rule_changes"])
     rules = LiveRules(spark, output, tables.snapshot_rules, replay.stream("rule_changes"), Normalizer.for_members)
     replay.play(start_reject_alerts(replay.stream(), rules, output))
     return alert_table(spark, output).read().drop("day")

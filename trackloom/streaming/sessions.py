@@ -9,27 +9,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackloom.conventions import ACCOUNT_FIELD, MS_PER_DAY, MS_PER_MINUTE
+from trackloom.functions.times import filing_epoch_day
 from trackloom.operators.events import field_text, select_once, true_instant_ms, with_document
 from trackloom.session import cached, fresh_folder
-from trackloom.sources.replay import DEFAULT_SEGMENTS, Replay
+from trackloom.sources.keyed import KeyedTable
+from trackloom.sources.replay import play_in_any_order
 from trackloom.sources.tables import Tables
-from trackloom.sources.versioned import VersionedTable
 from trackloom.streaming.batches import CONTINUALLY, start_batches
 
 SESSION_GAP_MS = 30 * MS_PER_MINUTE
 
-# The days 2020-01-01 and 2070-01-01. Nonsense times beyond them share a partition instead of making one each.
-_FIRST_DAY, _LAST_DAY = 18_262, 36_525
 
-
-def session_table(spark: SparkSession, output: str) -> VersionedTable:
+def session_table(spark: SparkSession, output: str) -> KeyedTable:
     """The sessions in ``output``, divided by their ``days``: the first and last epoch day, joined by an underscore."""
     schema = "account_id string, start_ms bigint, end_ms bigint, events bigint, days string"
-    return VersionedTable(spark, f"{output}/sessions", schema, partition_by="days")
+    return KeyedTable(spark, f"{output}/sessions", schema, ["account_id", "start_ms"], partition_by="days")
 
 
 def _day(instant_ms: Column) -> Column:
-    return F.greatest(F.lit(_FIRST_DAY), F.least(F.floor(instant_ms / MS_PER_DAY), F.lit(_LAST_DAY)))
+    return filing_epoch_day(F.floor(instant_ms / MS_PER_DAY))
 
 
 def session_pieces(messages: DataFrame) -> DataFrame:
@@ -63,8 +61,8 @@ def merge_sessions(stored: DataFrame, pieces: DataFrame) -> DataFrame:
     )
 
 
-def _touched_partitions(table: VersionedTable, pieces: DataFrame) -> list[str]:
-    """The partitions with sessions that ``pieces`` can reach. Whatever they merge into lands there or in a new one."""
+def _touched_partitions(table: KeyedTable, pieces: DataFrame) -> list[str]:
+    """The partitions with sessions that ``pieces`` can reach."""
     reached = F.explode(F.array(_day(F.col("start_ms") - SESSION_GAP_MS), _day(F.col("end_ms") + SESSION_GAP_MS)))
     days = pieces.select(reached.alias("day")).agg(F.sort_array(F.collect_set("day"))).first()[0]
 
@@ -72,31 +70,32 @@ def _touched_partitions(table: VersionedTable, pieces: DataFrame) -> list[str]:
         first, last = map(int, partition.split("_"))
         return bisect_left(days, first) < bisect_left(days, last + 1)
 
-    return [partition for partition in table.partitions if is_reached(partition)]
+    return [partition for partition in table.layers.partitions if is_reached(partition)]
 
 
 def start_sessions(messages: DataFrame, output: str, trigger: str = CONTINUALLY) -> StreamingQuery:
     """Maintain each account's sessions. No event is too late: it joins or merges the sessions that it touches.
 
-    A batch reads and rewrites only the days that its events fall on.
+    A batch looks up its own accounts in the days that its events fall on, and writes only the sessions that changed
+    and those that were merged away.
     """
     table = session_table(messages.sparkSession, output)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
+        if table.layers.has_batch(batch_id):
             return
         with cached(session_pieces(batch)) as pieces:
-            touched = _touched_partitions(table, pieces)
-            table.replace(merge_sessions(table.read(touched), pieces).hint("rebalance", "days"), touched, batch_id)
+            accounts = pieces.select("account_id").distinct()
+            with cached(table.read(_touched_partitions(table, pieces), matching=accounts)) as stored:
+                table.update(stored, merge_sessions(stored, pieces), batch_id)
 
     return start_batches(messages, update, f"{output}/checkpoint", trigger)
 
 
 def stream_account_sessions(
-    spark: SparkSession, data_dir: str, output: str | None = None, segments: int = DEFAULT_SEGMENTS
+    spark: SparkSession, data_dir: str, output: str | None = None, segments: int | None = None
 ) -> DataFrame:
     """Stream the stored events into play sessions, and return them all, open ones included."""
     output = output or fresh_folder(spark, "sessions")
-    replay = Replay.of(Tables(spark, data_dir), output, segments)
-    replay.play(start_sessions(replay.stream(), output))
+    play_in_any_order(Tables(spark, data_dir), output, lambda messages: start_sessions(messages, output), segments)
     return session_table(spark, output).read().drop("days")
