@@ -19,7 +19,7 @@ from trackloom.llm.toxicity import drop_toxic, train_toxicity, with_toxicity
 from trackloom.llm.window_classifier import Training
 
 # Both vocabularies are made up for the test.
-HARMLESS = [first + second for first in "ba de fi go hu ka le mi".split() for second in "nol pra sut tev vom".split()]
+HARMLESS = [first + second for first in "ba de fi go hu ka le mi".split() for second in "nol pra ser tev vom".split()]
 INSULTS = [f"zorgl{ending}" for ending in ("e", "ing", "ish", "er", "y", "ax")]
 
 

@@ -1,8 +1,8 @@
 """A text classifier that reads overlapping windows of words with a recurrent network.
 
 Each word enters the network twice: as itself, and as its character n-grams, which cover unseen and misspelled
-forms. Both are hashed, and both give a learned embedding and a measure of evidence: how surely training texts with
-that word, or with its most telling n-gram, are positive. The evidence lets a few hundred labels suffice.
+forms. Both give a learned embedding and a measure of evidence: how surely training texts with that word, or with its
+most telling n-gram, are positive. The evidence lets a few hundred labels suffice.
 
 A text scores as its highest window, so a single passage counts however long the text is. Labels are per text, and
 training follows the gradient of that same highest window.
@@ -10,24 +10,16 @@ training follows the gradient of that same highest window.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from trackloom.llm.arrays import GOLDEN_RATIO, bounds_of, ranges, scramble
 from trackloom.llm.gru import Adam, Network, sigmoid
 from trackloom.llm.signatures import hashed_word_shingles, superminhash
+from trackloom.llm.word_features import UNKNOWN_ROW, EncodedTexts, in_groups, text_frequencies, vocabulary_of
 
-# What is trimmed from the ends of a word: ASCII punctuation, and the usual typographic marks.
-_PUNCTUATION = string.punctuation + "¡¿«»‹›‘’‚“”„–—…·•"
-_GRAM_LENGTHS = range(3, 7)
-_BUCKET_BITS = 21
-_EMBEDDING_ROWS = 1 << 16
 _WINDOWS_AT_ONCE = 256
 # Evidence is the lower end of a confidence interval of so many standard errors, scaled to at most _EVIDENCE_SCALE.
 _CONFIDENCE = 2.0
@@ -40,9 +32,10 @@ class Training:
 
     window_words: int = 128
     stride_words: int = 96
+    vocabulary_size: int = 1 << 18
     embedding_size: int = 4
     hidden_size: int = 8
-    steps: int = 200
+    steps: int = 400
     positives_per_step: int = 8
     negatives_per_step: int = 24
     learning_rate: float = 0.03
@@ -54,60 +47,6 @@ class Training:
             raise ValueError("windows must overlap: the stride must be positive and shorter than a window")
 
 
-class _Encoded(NamedTuple):
-    """Texts as numbers of their distinct words. Word 0 is the padding, which fills up a text's last window."""
-
-    codes: np.ndarray
-    text_bounds: np.ndarray
-    word_buckets: np.ndarray
-    gram_buckets: np.ndarray
-    gram_bounds: np.ndarray
-
-    @classmethod
-    def of(cls, texts: Sequence[str]) -> _Encoded:
-        tokens = pc.utf8_split_whitespace(pa.array(texts, pa.large_string()))
-        written = tokens.flatten().dictionary_encode()
-        plain = pc.utf8_trim(pc.utf8_lower(written.dictionary), _PUNCTUATION)
-        words = pa.concat_arrays([pa.array([""], plain.type), plain]).dictionary_encode()
-        codes = words.indices.to_numpy()[1:][written.indices.to_numpy()]
-        text_bounds = bounds_of(codes > 0)[tokens.offsets.to_numpy()]
-        distinct = words.dictionary[1:].to_numpy(zero_copy_only=False)
-        return cls(codes[codes > 0], text_bounds, *_hash_words([" ", *distinct]))
-
-    def windows(self, training: Training) -> tuple[np.ndarray, np.ndarray]:
-        """Windows that cover every word, as ``(position, window)``, and where each text's windows start and end."""
-        width, stride = training.window_words, training.stride_words
-        lengths = np.diff(self.text_bounds)
-        counts = 1 + -(-np.maximum(lengths - width, 0) // stride)
-        starts = np.repeat(self.text_bounds[:-1], counts) + stride * ranges(np.zeros_like(counts), counts)
-        positions = starts + np.arange(width)[:, None]
-        in_text = positions < np.repeat(self.text_bounds[1:], counts)
-        return np.append(self.codes, 0)[np.where(in_text, positions, -1)], bounds_of(counts)
-
-
-def _bucket(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> 64 - _BUCKET_BITS).astype(np.int32)
-
-
-def _hash_words(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bucket of each word, the buckets of all their n-grams, and where each word's n-grams start and end."""
-    characters = np.frombuffer(f"<{'><'.join(words)}>".encode("utf-32-le"), "<u4")
-    lengths = np.fromiter(map(len, words), np.int64) + 2
-    bounds = bounds_of(lengths)
-    room = np.repeat(bounds[1:], lengths) - np.arange(len(characters))
-    hashes = characters * GOLDEN_RATIO
-    whole = np.add.reduceat(scramble(hashes + room.view(np.uint64)), bounds[:-1])
-    grams = []
-    for length in range(2, _GRAM_LENGTHS.stop):
-        hashes[: 1 - length] += characters[length - 1 :]
-        hashes *= GOLDEN_RATIO
-        if length in _GRAM_LENGTHS:
-            grams.append(_bucket(hashes))
-    in_word = room[:, None] >= _GRAM_LENGTHS
-    gram_counts = np.maximum(lengths[:, None] + 1 - _GRAM_LENGTHS, 0).sum(axis=1)
-    return _bucket(whole), np.stack(grams, axis=1)[in_word], bounds_of(gram_counts)
-
-
 def _network_input(vectors: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     is_filled = windows > 0
     is_filled[0] = True
@@ -116,27 +55,26 @@ def _network_input(vectors: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray
 
 @dataclass(frozen=True)
 class WindowClassifier:
-    """A trained classifier. It is about ten megabytes whatever it was trained on, and can be pickled."""
+    """A trained classifier. It takes under ten megabytes whatever it was trained on, and can be pickled."""
 
     training: Training
     network: Network
-    word_embeddings: np.ndarray
-    gram_embeddings: np.ndarray
+    vocabulary: np.ndarray
+    embeddings: np.ndarray
     evidence: np.ndarray
 
     def scores(self, texts: Sequence[str]) -> np.ndarray:
         """For each text, the probability that the network gives the most positive of its windows."""
-        encoded = _Encoded.of(texts)
-        windows, bounds = encoded.windows(self.training)
+        encoded = EncodedTexts.of(texts, self.vocabulary)
+        windows, bounds = encoded.windows(self.training.window_words, self.training.stride_words)
         logits = self._logits(self._word_vectors(encoded), windows)
         return sigmoid(np.maximum.reduceat(logits, bounds[:-1]).astype(np.float64))
 
-    def _word_vectors(self, encoded: _Encoded) -> np.ndarray:
-        words, grams, starts = encoded.word_buckets, encoded.gram_buckets, encoded.gram_bounds[:-1]
-        gram_sums = np.add.reduceat(self.gram_embeddings.take(grams & _EMBEDDING_ROWS - 1, axis=0), starts)
+    def _word_vectors(self, encoded: EncodedTexts) -> np.ndarray:
+        words, grams, starts = encoded.word_rows, encoded.gram_rows, encoded.gram_bounds[:-1]
         parts = [
-            self.word_embeddings.take(words & _EMBEDDING_ROWS - 1, axis=0),
-            gram_sums / np.diff(encoded.gram_bounds)[:, None],
+            self.embeddings.take(words, axis=0),
+            np.add.reduceat(self.embeddings.take(grams, axis=0), starts) / np.diff(encoded.gram_bounds)[:, None],
             self.evidence[words],
             np.maximum.reduceat(self.evidence[grams], starts),
         ]
@@ -146,58 +84,41 @@ class WindowClassifier:
         groups = np.split(windows, range(_WINDOWS_AT_ONCE, windows.shape[1], _WINDOWS_AT_ONCE), axis=1)
         return np.concatenate([self.network.logits(*_network_input(vectors, group)) for group in groups])
 
-    def highest_windows(self, encoded: _Encoded) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def highest_windows(self, encoded: EncodedTexts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The window that scores each text: its words, and its two inputs to the network."""
         vectors = self._word_vectors(encoded)
-        windows, bounds = encoded.windows(self.training)
+        windows, bounds = encoded.windows(self.training.window_words, self.training.stride_words)
         logits = self._logits(vectors, windows)
-        highest = windows[:, [start + logits[start:end].argmax() for start, end in zip(bounds, bounds[1:])]]
+        highest = windows[:, [start + logits[start:end].argmax() for start, end in pairwise(bounds)]]
         return highest, *_network_input(vectors, highest)
 
-    def move_embeddings(self, encoded: _Encoded, windows: np.ndarray, by_inputs: np.ndarray, rate: float) -> None:
-        """Take a gradient step on the embeddings of the words in ``windows``."""
+    def move_embeddings(self, encoded: EncodedTexts, windows: np.ndarray, by_inputs: np.ndarray, rate: float) -> None:
+        """Take a gradient step on the embeddings of the words in ``windows`` and of their n-grams."""
         size = self.training.embedding_size
         words, occurrences = np.unique(windows, return_inverse=True)
         by_word = np.column_stack(
             [np.bincount(occurrences.ravel(), by_inputs[:, feature].ravel()) for feature in range(2 * size)]
         )
-        gram_counts = np.diff(encoded.gram_bounds)[words]
-        grams = encoded.gram_buckets[ranges(encoded.gram_bounds[words], gram_counts)]
-        by_gram = np.repeat(by_word[:, size:] / gram_counts[:, None], gram_counts, axis=0)
-        for table, buckets, gradients in (
-            (self.word_embeddings, encoded.word_buckets[words], by_word[:, :size]),
-            (self.gram_embeddings, grams, by_gram),
-        ):
-            for column, gradient in zip(table.T, gradients.T):
-                np.subtract.at(column, buckets & _EMBEDDING_ROWS - 1, (rate * gradient).astype(np.float32))
+        grams, gram_counts = encoded.grams_of(words)
+        rows = np.concatenate([encoded.word_rows[words], grams])
+        by_row = np.vstack([by_word[:, :size], np.repeat(by_word[:, size:] / gram_counts[:, None], gram_counts, axis=0)])
+        for column, gradient in zip(self.embeddings.T, by_row.T):
+            np.subtract.at(column, rows, (rate * gradient).astype(np.float32))
+        self.embeddings[UNKNOWN_ROW] = 0
 
 
 def _originality(texts: Sequence[str]) -> np.ndarray:
     """A weight per text such that the near copies of one text, however many, together count about once."""
     shares = []
-    signatures = np.concatenate(
-        [
-            superminhash([hashed_word_shingles(text, 3) for text in texts[first : first + 256]], slots=8)
-            for first in range(0, len(texts), 256)
-        ]
-    )
-    for values in signatures.T:
+    signatures = [superminhash([hashed_word_shingles(text, 3) for text in group], slots=8) for group in in_groups(texts)]
+    for values in np.concatenate(signatures).T:
         _, which, holders = np.unique(values, return_inverse=True, return_counts=True)
         shares.append(1 / holders[which])
     return np.median(shares, axis=0)
 
 
-def _text_frequencies(texts: Sequence[str], weights: np.ndarray) -> np.ndarray:
-    """For each bucket, the weight of the texts that have a word or n-gram in it."""
-    frequencies = np.zeros(1 << _BUCKET_BITS, np.float32)
-    for text, weight in zip(texts, weights.astype(np.float32)):
-        encoded = _Encoded.of([text])
-        frequencies[np.concatenate([encoded.word_buckets, encoded.gram_buckets])] += weight
-    return frequencies
-
-
 def _evidence(positive: np.ndarray, negative: np.ndarray, base_rate: float) -> np.ndarray:
-    """How far the Wilson lower bound of each bucket's positive share lies above the base rate."""
+    """How far the Wilson lower bound of each feature's positive share lies above the base rate."""
     positive, negative = np.maximum(positive, 0), np.maximum(negative, 0)
     total, square = positive + negative, _CONFIDENCE**2
     margin = _CONFIDENCE * np.sqrt(positive * negative / np.maximum(total, 1) + square / 4)
@@ -205,36 +126,38 @@ def _evidence(positive: np.ndarray, negative: np.ndarray, base_rate: float) -> n
     return np.maximum(lower_bound - base_rate, 0) * (_EVIDENCE_SCALE / (1 - base_rate))
 
 
-def _untrained(training: Training, generator: np.random.Generator) -> WindowClassifier:
-    size = training.embedding_size
-    words, grams = np.zeros((2, _EMBEDDING_ROWS, size), np.float32)
-    network = Network.random(2 * size + 2, training.hidden_size, generator)
-    return WindowClassifier(training, network, words, grams, np.zeros(1 << _BUCKET_BITS, np.float32))
+def _untrained(vocabulary: np.ndarray, training: Training, generator: np.random.Generator) -> WindowClassifier:
+    embeddings = np.zeros((len(vocabulary), training.embedding_size), np.float32)
+    network = Network.random(2 * training.embedding_size + 2, training.hidden_size, generator)
+    return WindowClassifier(training, network, vocabulary, embeddings, np.zeros(len(vocabulary), np.float32))
 
 
 def fit(positives: Sequence[str], negatives: Sequence[str], training: Training = Training()) -> WindowClassifier:
     """Train a classifier. Without examples of both classes nothing can be learned, and every text scores one half."""
     generator = np.random.default_rng(training.seed)
-    model = _untrained(training, generator)
+    vocabulary = vocabulary_of(positives, training.vocabulary_size)
+    model = _untrained(vocabulary, training, generator)
     if not positives or not negatives:
         model.network.output_weights[:] = 0
         return model
 
     classes, sizes = (positives, negatives), (training.positives_per_step, training.negatives_per_step)
     weights = [_originality(texts) for texts in classes]
-    positive, negative = map(_text_frequencies, classes, weights)
+    positive, negative = (text_frequencies(texts, weight, vocabulary) for texts, weight in zip(classes, weights))
     base_rate = float(weights[0].sum() / (weights[0].sum() + weights[1].sum()))
     # A training text sees the evidence without its own vote, as any later text will.
     views = [
         replace(model, evidence=_evidence(positive - 1, negative, base_rate)),
         replace(model, evidence=_evidence(positive, negative - 1, base_rate)),
     ]
+
+    def draw(texts: Sequence[str], size: int, weight: np.ndarray) -> EncodedTexts:
+        chosen = generator.choice(len(texts), size, p=weight / weight.sum())
+        return EncodedTexts.of([texts[each] for each in chosen], vocabulary)
+
     labels, optimizer = np.repeat(np.float32([1, 0]), sizes), Adam(model.network)
     for pace in np.linspace(1, 0, training.steps, endpoint=False).tolist():
-        drawn = [
-            _Encoded.of([texts[each] for each in generator.choice(len(texts), size, p=weight / weight.sum())])
-            for texts, size, weight in zip(classes, sizes, weights)
-        ]
+        drawn = list(map(draw, classes, sizes, weights))
         windows, inputs, is_filled = zip(*map(WindowClassifier.highest_windows, views, drawn))
         gradients, by_inputs = model.network.gradients(np.dstack(inputs), np.hstack(is_filled), labels)
         optimizer.update(gradients, pace * training.learning_rate)
