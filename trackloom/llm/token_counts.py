@@ -47,7 +47,8 @@ class UnigramCounter:
         self._unknown = (0, min(scores.values()) - _UNKNOWN_PENALTY, True)
         self._characters = {piece for piece in scores if len(piece) == 1}
         self._byte_fallback = byte_fallback
-        self._pieces_span_words = any(" " in piece.lstrip(" ") for piece in scores)
+        unknown_runs_span_words = not byte_fallback and " " not in self._characters
+        self._tokens_span_words = unknown_runs_span_words or any(" " in piece.lstrip(" ") for piece in scores)
         self._count_segment = lru_cache(_WORDS_REMEMBERED)(lambda segment: self.count(segment.decode()))
 
     def _matches(self, text: str) -> Iterable[tuple[int, tuple[int, float, bool]]]:
@@ -72,10 +73,10 @@ class UnigramCounter:
         return pieces[-1]
 
     def _starts_word(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        return (before != _SPACE) & (after == _SPACE) & (not self._pieces_span_words)
+        return (before != _SPACE) & (after == _SPACE) & (not self._tokens_span_words)
 
     def count_all(self, texts: list[str]) -> np.ndarray:
-        """:meth:`count` for each text. If no piece spans two words, each distinct word is solved only once."""
+        """:meth:`count` for each text. If no token spans two words, each distinct word is solved only once."""
         segments = segments_of(texts, self._starts_word)
         return segments.totals(np.fromiter(map(self._count_segment, segments.distinct), np.int64))
 
