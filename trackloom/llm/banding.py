@@ -25,10 +25,10 @@ from trackloom.llm.tasks import map_batches
 _KEYS_PER_SHARD = 500_000
 _KEYS_PER_PACKING = 1_000_000
 
-# A bucket is hot if so many of its members are in a sample of at most so many items. That bounds the hot buckets at
-# 100,000 per band, and leaves no other with much more than a 100,000th of the items.
+# A bucket is hot if so many of its members are in a sample of items with about so many keys. That bounds the hot
+# buckets at two million, or 32 MB, and leaves no other with much more than a two-millionth of all keys.
 _HOT_SAMPLE_HITS = 5
-_HOT_SAMPLE_ITEMS = 500_000
+_HOT_SAMPLE_KEYS = 10_000_000
 _HOT_SAMPLE_LEAST_STEP = 64
 
 
@@ -67,9 +67,9 @@ class _HotBuckets(NamedTuple):
         return positions, self.leaders[nearest[positions]]
 
 
-def _hot_buckets(signed: DataFrame, item_count: int) -> _HotBuckets:
+def _hot_buckets(signed: DataFrame, key_count: int) -> _HotBuckets:
     """Find the hot buckets in a sample. It decides only where their members are sent, not which are compared."""
-    step = max(_HOT_SAMPLE_LEAST_STEP, math.ceil(item_count / _HOT_SAMPLE_ITEMS))
+    step = max(_HOT_SAMPLE_LEAST_STEP, math.ceil(key_count / _HOT_SAMPLE_KEYS))
     sample = signed.where(F.xxhash64("id") % step == 0).select("id", F.explode_outer("keys").alias("key"))
     buckets = sample.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("hits"))
     hot = buckets.where(F.col("hits") >= _HOT_SAMPLE_HITS).toArrow().sort_by("key")
@@ -123,16 +123,16 @@ def _followers_in_shard(hot: _HotBuckets, shard: pa.Table) -> pa.Table:
     return pa.table({"id": ids[follows], "leader": leaders[follows], "bands": 1 << keys[follows] % MAX_BANDS})
 
 
-def bucket_followers(signed: DataFrame, banding: Banding) -> DataFrame:
+def bucket_followers(signed: DataFrame, key_count: int) -> DataFrame:
     """``(id, leader, bands)``: an item, a leader of buckets that it is in, and their bands as a bit mask.
 
-    ``signed`` has a unique ``id`` and its band ``keys``. Two items are candidates if one follows the other, or if
-    they follow the same leader in a common band. An item has at most one row per band, whatever the buckets' sizes.
+    ``signed`` has an ``id`` and one or more ``keys``, ``key_count`` in all. Two items are candidates if one follows
+    the other, or if they follow the same leader in a common band. An item has at most one row per key, whatever the
+    buckets' sizes.
     """
-    item_count = signed.count()
-    hot = _hot_buckets(signed, item_count)
+    hot = _hot_buckets(signed, key_count)
     tasks = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shard_count = max(4 * tasks, math.ceil(item_count * banding.bands / _KEYS_PER_SHARD))
+    shard_count = max(4 * tasks, math.ceil(key_count / _KEYS_PER_SHARD))
     pack = partial(_pack_by_shard, hot, shard_count)
     return (
         map_batches(signed.select("id", "keys"), pack, "shard long, keys binary, ids binary")

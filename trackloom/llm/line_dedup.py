@@ -19,7 +19,8 @@ from trackloom.llm.corpus import NOT_WHITE_SPACE, one_per_id
 from trackloom.llm.signatures import band_keys, character_minhash, character_shingles
 from trackloom.llm.storage import scratch_tables
 from trackloom.llm.tasks import with_text_measure
-from trackloom.llm.verification import Jaccard, verified_roots
+from trackloom.llm.tiles import Jaccard
+from trackloom.llm.verification import verified_roots
 from trackloom.session import materialize
 
 # Misses two in ten thousand pairs at a similarity of 0.8, and seven in a million at 0.85.
@@ -92,6 +93,6 @@ def dedup_lines(
     with scratch_tables(docs.sparkSession, "line-dedup") as store:
         lines = store(_distinct_lines(docs))
         signed = with_text_measure(lines, "keys", "array<long>", lambda: partial(_line_keys, shingle_chars, banding))
-        followers = materialize(bucket_followers(signed, banding))
+        followers = materialize(bucket_followers(signed, lines.count() * banding.bands))
         roots = verified_roots(lines.select("id", "text", "size"), followers, jaccard, store)
         return _rebuild(docs, materialize(_surviving_lines(lines, roots)))

@@ -20,7 +20,8 @@ from trackloom.llm.corpus import one_per_id, or_empty, without
 from trackloom.llm.signatures import band_keys, hashed_word_shingles, superminhash, word_shingles
 from trackloom.llm.storage import scratch_tables
 from trackloom.llm.tasks import map_batches
-from trackloom.llm.verification import Jaccard, verified_roots
+from trackloom.llm.tiles import Jaccard
+from trackloom.llm.verification import verified_roots
 from trackloom.operators.joins import salted_join
 from trackloom.session import materialize
 
@@ -73,7 +74,8 @@ def near_duplicates(
         sizes = sketches.select("id", "size")
         with_words = sketches.where(F.col("size") > 0)
         copies = materialize(_copies(with_words))
-        followers = materialize(bucket_followers(with_words.join(copies, "id", "left_anti"), banding))
+        originals = with_words.join(copies, "id", "left_anti")
+        followers = materialize(bucket_followers(originals, originals.count() * banding.bands))
         roots = verified_roots(texts.join(sizes, "id"), followers, jaccard, store)
 
         of_originals = roots.withColumnRenamed("node", "original")

@@ -3,27 +3,31 @@
 A leader and its followers form a party. A party is verified in tiles of bounded size, and a tile gives only a
 spanning forest of the links that it confirms, so neither candidate pairs nor linked pairs are ever listed.
 
-Nearly every party fits one tile. A larger one is dealt into blocks, each with a copy of the leader, and that
-usually connects nearly all its members. The members that are left outside its largest component then meet every
-block in a second set of tiles. So each candidate pair is either compared or already connected.
+Nearly every party fits one tile. A larger one, a crowd, is dealt into blocks, each with a copy of the leader, which
+connects a crowd of near copies. The few members that are left outside its largest component then meet every block
+in a second set of tiles. So each candidate pair is either compared or already connected.
+
+Texts that merely share a passage make a crowd in which all are outsiders, and pairing their blocks would take
+quadratic work. Such a crowd is first broken up by the shingles that its leader lacks, which loses no link.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from fractions import Fraction
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackloom.llm.banding import bucket_followers
 from trackloom.llm.storage import Store
 from trackloom.llm.tasks import map_rows
-from trackloom.llm.union_find import LINK_SCHEMA, DisjointSets, find_roots, merge_roots
+from trackloom.llm.tiles import Jaccard, link_tile
+from trackloom.llm.union_find import LINK_SCHEMA, find_roots, merge_roots
 from trackloom.operators.joins import Lookup
+from trackloom.session import materialize_measured
 
 BLOCK_SETTING = "spark.trackloom.shinglesPerBlock"
 DEFAULT_BLOCK_SHINGLES = 200_000
@@ -32,133 +36,123 @@ DEFAULT_BLOCK_SHINGLES = 200_000
 _MEMBER_OVERHEAD = 64
 _ALL_BANDS = -1
 
+# Pairing copies a party about twice for each block of outsiders. With more blocks than this it is broken up instead.
+_FEW_OUTER_BLOCKS = 4
+# Each breakup sets aside the passages of one leader. A crowd that outlasts so many is paired as it is.
+_BREAKUPS = 2
 
-@dataclass(frozen=True)
-class Jaccard:
-    """Links two texts if the intersection of their ``shingles`` is at least ``threshold`` times their union."""
-
-    shingles: Callable[[str], set]
-    threshold: Fraction
-
-    @classmethod
-    def of(cls, shingles: Callable[[str], set], threshold: float) -> Jaccard:
-        """Take ``threshold`` as the decimal that it is written as, so that a similarity equal to it counts."""
-        if not 0 < threshold <= 1:
-            raise ValueError("the similarity threshold must be above 0 and at most 1")
-        return cls(shingles, Fraction(threshold).limit_denominator(1_000_000))
-
-    def allows(self, common, total):
-        """Whether sets with ``total`` members between them are linked if they have ``common`` ones in common."""
-        return common * self.threshold.denominator >= (total - common) * self.threshold.numerator
-
-    def links(self, one: set, other: set) -> bool:
-        return self.allows(len(one & other), len(one) + len(other))
 
+class _Tile(NamedTuple):
+    """The members of a tile as parallel tuples. The leader comes first if it is among them."""
 
-def _shared_counts(sets: Sequence[set]) -> np.ndarray:
-    """For each set, how many of its members are in any other. No intersection with it is larger."""
-    seen, repeated = set(), set()
-    for members in sets:
-        repeated |= seen & members
-        seen |= members
-    return np.array([len(members & repeated) for members in sets])
+    ids: tuple[int, ...]
+    components: tuple[int, ...]
+    bands: tuple[int, ...]
+    texts: tuple[str, ...]
 
 
-def _link_tile(jaccard: Jaccard, components: Sequence[int], bands: Sequence[int], texts: Sequence[str]) -> list[tuple]:
-    """Links that connect the ``components`` of a tile's members as all its similar candidate pairs would."""
-    sets, united = [jaccard.shingles(text) for text in texts], DisjointSets()
-
-    def connect(one: int, other: int) -> bool:
-        if united.find(components[one]) != united.find(components[other]):
-            if not jaccard.links(sets[one], sets[other]):
-                return False
-            united.unite(components[one], components[other])
-        return True
-
-    loose = [member for member in range(1, len(sets)) if not connect(0, member)]
-    if loose and len(sets) > 2:
-        sizes, shared, masks = np.array([len(each) for each in sets]), _shared_counts(sets), np.array(bands)
-        masks[0] = 0
-        for member in loose:
-            own_mask, masks[member] = masks[member], 0
-            possible = jaccard.allows(np.minimum(shared, shared[member]), sizes + sizes[member])
-            for other in np.flatnonzero(possible & (masks & own_mask != 0)).tolist():
-                connect(member, other)
-    return united.links()
-
-
-def _link_tiles(members: DataFrame, jaccard: Jaccard) -> DataFrame:
-    def link(rows: Iterator[tuple]) -> Iterator[tuple]:
+def _map_tiles(members: DataFrame, function: Callable[[_Tile], Iterable[tuple]], schema: str) -> DataFrame:
+    def each_tile(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, tile in groupby(rows, itemgetter(0, 1)):
-            _, _, components, bands, texts = zip(*tile)
-            yield from _link_tile(jaccard, components, bands, texts)
+            yield from function(_Tile(*zip(*(row[2:] for row in tile))))
 
     leader_first = F.col("id") != F.col("leader")
     tiles = members.repartition("leader", "tile").sortWithinPartitions("leader", "tile", leader_first)
-    return map_rows(tiles.select("leader", "tile", "component", "bands", "text"), link, LINK_SCHEMA)
+    return map_rows(tiles.select("leader", "tile", "id", "component", "bands", "text"), each_tile, schema)
+
 
+def _links_in(tiles: DataFrame, jaccard: Jaccard) -> DataFrame:
+    return _map_tiles(tiles, lambda tile: link_tile(jaccard, tile.components, tile.bands, tile.texts), LINK_SCHEMA)
 
-def _with_parties(items: DataFrame, followers: DataFrame) -> DataFrame:
-    """The items that lead or follow, each once, with the ``parties`` that it is in: at most one for each band."""
+
+def _in_parties(items: DataFrame, followers: DataFrame, store: Store) -> DataFrame:
+    """The items that lead or follow, once for each party, with its ``leader`` and their ``bands`` in it."""
 
     def seat(member: str, bands: Column) -> Column:
         return F.struct(F.col(member).alias("id"), F.struct("leader", bands.alias("bands")).alias("party"))
 
     seats = F.array(seat("id", F.col("bands")), seat("leader", F.lit(_ALL_BANDS).cast("long")))
     parties = followers.select(F.inline(seats)).groupBy("id").agg(F.collect_set("party").alias("parties"))
-    return items.join(parties, "id")
+    return store(items.join(parties, "id")).select(*items.columns, F.inline("parties"))
 
 
 def _one_of(blocks: str) -> Column:
     return F.pmod(F.xxhash64("id", "leader"), F.col(blocks))
 
 
-def _leader_tiles(members: DataFrame, crowds: Lookup) -> DataFrame:
-    """Deal each party into its blocks, with the leader in all of them."""
+def _leader_tiles(members: DataFrame) -> DataFrame:
+    """Deal each party into its ``blocks``, or into one if that is null, with the leader in all of them."""
     own_tiles = (
         F.when(F.isnull("blocks"), F.array(F.lit(0)))
         .when(F.col("id") == F.col("leader"), F.sequence(F.lit(0), F.col("blocks") - 1))
         .otherwise(F.array(_one_of("blocks")))
     )
-    dealt = crowds.join(members, ["leader"], "left", salt_by="id")
-    return dealt.withColumn("tile", F.explode(own_tiles)).withColumn("component", F.col("id"))
+    return members.withColumn("tile", F.explode(own_tiles))
 
 
-def _outsider_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Pair each block of a party's outsiders with every other block of the party."""
+def _divided_parties(members: DataFrame, block_shingles: int) -> Lookup:
+    """The parties of several components, with the ``largest`` and the numbers of blocks inside and outside it."""
     components = members.groupBy("leader", "component").agg(F.sum("weight").alias("weight"))
     parties = components.groupBy("leader").agg(
         F.max_by("component", "weight").alias("largest"),
         F.ceil(F.max("weight") / block_shingles).alias("inner_blocks"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_shingles).alias("outer_blocks"),
     )
-    divided = Lookup(parties.where(F.col("outer_blocks") > 0)).join(members, ["leader"], salt_by="id")
+    outer = F.col("outer_blocks")
+    return Lookup(parties.where(outer > 0).withColumn("blocks", outer + F.col("inner_blocks")))
+
 
-    is_inside, outer = F.col("component") == F.col("largest"), F.col("outer_blocks")
-    blocks = outer + F.col("inner_blocks")
+def _outsider_tiles(divided: DataFrame) -> DataFrame:
+    """Pair each block of a party's outsiders with every other block of the party."""
+    is_inside, outer, blocks = F.col("component") == F.col("largest"), F.col("outer_blocks"), F.col("blocks")
     own = F.when(is_inside, outer + _one_of("inner_blocks")).otherwise(_one_of("outer_blocks"))
     partners = F.array_remove(F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(blocks) - 1), own)
     paired = divided.withColumn("partner", F.explode(partners))
     return paired.withColumn("tile", F.least(own, "partner") * blocks + F.greatest(own, "partner"))
 
 
+def _broken_up(crowded: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
+    """The members of crowds in new parties, one of which holds any two similar members of a crowd."""
+
+    def prefixes(tile: _Tile) -> Iterator[tuple]:
+        of_leader = jaccard.shingles(tile.texts[0])
+        for member, text in zip(tile.ids, tile.texts):
+            yield member, jaccard.prefix_keys(jaccard.shingles(text), of_leader, salt=tile.ids[0])
+
+    keyed = _map_tiles(_leader_tiles(crowded), prefixes, "id long, keys array<long>")
+    followers = bucket_followers(*materialize_measured(keyed, F.sum(F.size("keys"))))
+    return _in_parties(crowded.select("id", "text", "weight", "component").distinct(), followers, store)
+
+
+def _links_of_outsiders(members: DataFrame, jaccard: Jaccard, block_shingles: int, store: Store) -> DataFrame:
+    """The links between the components that the members of crowds are in so far."""
+    parties, is_scattered = _divided_parties(members, block_shingles), F.col("outer_blocks") > _FEW_OUTER_BLOCKS
+    for _ in range(_BREAKUPS):
+        if parties.rows.where(is_scattered).isEmpty():
+            break
+        divided = parties.join(members, ["leader"], salt_by="id")
+        regrouped = _broken_up(divided.where(is_scattered), jaccard, store)
+        members = divided.where(~is_scattered).select(regrouped.columns).union(regrouped)
+        parties = _divided_parties(members, block_shingles)
+    return _links_in(_outsider_tiles(parties.join(members, ["leader"], salt_by="id")), jaccard)
+
+
 def verified_roots(items: DataFrame, followers: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
     """``(node, root)`` for every item that confirmed links connect to a lesser one, the least of which is ``root``.
 
     ``items`` has an ``id``, a ``text`` and its ``size`` in shingles, which may be an estimate. ``followers`` comes
     from :func:`~trackloom.llm.banding.bucket_followers`. ``spark.trackloom.shinglesPerBlock`` bounds what a task
-    holds at once, and has no effect on the result.
+    holds at once; no candidate is lost whatever its value.
     """
     block_shingles = int(items.sparkSession.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_SHINGLES)))
     weight = F.least(F.col("size") + _MEMBER_OVERHEAD, F.lit(block_shingles // 2)).alias("weight")
-    members = store(_with_parties(items, followers)).select("id", "text", weight, F.inline("parties"))
+    members = _in_parties(items.select("id", "text", weight, F.col("id").alias("component")), followers, store)
     blocks = members.groupBy("leader").agg(F.ceil(F.sum("weight") / block_shingles).alias("blocks"))
     crowds = Lookup(blocks.where(F.col("blocks") > 1))
-    roots = find_roots(_link_tiles(_leader_tiles(members, crowds), jaccard))
+    roots = find_roots(_links_in(_leader_tiles(crowds.join(members, ["leader"], "left", salt_by="id")), jaccard))
     if crowds.rows.isEmpty():
         return roots
 
     in_crowds = crowds.join(members, ["leader"], salt_by="id").join(roots.withColumnRenamed("node", "id"), "id", "left")
-    component = F.coalesce("root", "id").alias("component")
-    placed = store(in_crowds.select("id", "leader", "bands", "text", "weight", component))
-    return merge_roots(roots, _link_tiles(_outsider_tiles(placed, block_shingles), jaccard))
+    placed = store(in_crowds.withColumn("component", F.coalesce("root", "id")).select(members.columns))
+    return merge_roots(roots, _links_of_outsiders(placed, jaccard, block_shingles, store))
