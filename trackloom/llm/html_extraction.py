@@ -1,15 +1,17 @@
 """Extracting the main text of web pages by removing each site's template.
 
 A first pass hashes every element subtree of every page, and Spark counts the pages of each host that have each
-hash. A second pass deletes the subtrees that recur across a host's pages, and then what the page's own markup sets
+hash. A second pass deletes the subtrees that recur across a host's pages, along with what the page's own markup sets
 apart from its article. Only hashes are shuffled to be counted, with partial aggregates, so one host may hold most
-of the pages. A template must be on a fixed share of its host's pages, which bounds its size by that of a few pages.
+of the pages. A subtree must be on a fixed share of its host's pages, which bounds a template's size: at a share of
+one in a hundred, by that of a hundred pages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from trackloom.operators.joins import Lookup, salted_join
 from trackloom.session import materialize
 
 _HOST_IN_URL = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)"
+_TEMPLATES_REMEMBERED = 256
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,11 @@ def _hash_subtrees(pages: Iterator[tuple[str, str]]) -> Iterator[tuple]:
 
 
 def _site_templates(pages: DataFrame, recurring: Recurrence, constant: Recurrence) -> DataFrame:
-    """Per host that has any, the hashes of its ``recurring`` and its ``constant`` subtrees."""
+    """Per host that has any, the hashes of its ``recurring`` and its ``constant`` subtrees, each as one text."""
+
+    def listed(is_wanted: Column) -> Column:
+        return F.concat_ws(" ", F.collect_list(F.when(is_wanted, F.col("subtree").cast("string"))))
+
     on_hosts = pages.where(F.isnotnull("host")).select("host", "html")
     hashed = materialize(map_rows(on_hosts, _hash_subtrees, "host string, page long, subtrees array<long>").distinct())
     hosts = hashed.groupBy("host").agg(F.count("*").alias("host_pages"))
@@ -58,30 +65,32 @@ def _site_templates(pages: DataFrame, recurring: Recurrence, constant: Recurrenc
         salted_join(repeated, hosts, "host", salt_by="subtree")
         .where(is_recurring | is_constant)
         .groupBy("host")
-        .agg(
-            F.collect_list(F.when(is_recurring, F.col("subtree"))).alias("recurring"),
-            F.collect_list(F.when(is_constant, F.col("subtree"))).alias("constant"),
-        )
+        .agg(listed(is_recurring).alias("recurring"), listed(is_constant).alias("constant"))
     )
 
 
 def _extract(pages: Iterator[tuple]) -> Iterator[tuple]:
+    @lru_cache(_TEMPLATES_REMEMBERED)
+    def subtrees(listed: str | None) -> frozenset[int]:
+        return frozenset(map(int, (listed or "").split()))
+
     for page_id, url, html, recurring, constant in pages:
-        text = main_text(Page(html), set(recurring or ()), set(constant or ()))
+        text = main_text(Page(html), subtrees(recurring), subtrees(constant))
         yield page_id, url, text, len(text)
 
 
 def extract_main_text(
     pages: DataFrame,
     *,
-    recurring: Recurrence = Recurrence(min_pages=3, min_share=0.4),
+    recurring: Recurrence = Recurrence(min_pages=3, min_share=0.01),
     constant: Recurrence = Recurrence(min_pages=6, min_share=0.8),
 ) -> DataFrame:
     """``(page_id, url, text, n_chars)`` for every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     The text is the article's blocks in page order, joined by single spaces, with character references decoded.
-    Subtrees that are ``recurring`` on a host are deleted; inside an element that is marked as the article, only
-    those that are ``constant``. Copies of a page count once, so a page fetched many times is not its own template.
+    Subtrees that are ``recurring`` on a host are deleted, which includes adverts and footers that rotate. Among the
+    article's own paragraphs only ``constant`` ones are. Copies of a page count once, so a page that was fetched many
+    times is not its own template.
 
     Null or empty HTML gives empty text. A page whose URL is null or has no host belongs to no site and is judged
     by its markup alone. Ids are only passed on and may be null or repeated. Other columns are ignored, and an empty

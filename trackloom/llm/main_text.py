@@ -31,6 +31,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 _CONTAINERS = frozenset({"", "body", "div", "td", "form"})
 _LISTS = frozenset({"div", "ul", "ol", "table", "section"})
+_NEARLY_ALL = 0.8
 
 
 def _enclosing(elements: Iterable[Element]) -> set[Element]:
@@ -43,6 +44,11 @@ def _enclosing(elements: Iterable[Element]) -> set[Element]:
     return found
 
 
+def _kind(element: Element) -> tuple:
+    """What the elements of one series, such as the paragraphs of an article, have in common."""
+    return element.parent, element.name, element.attributes
+
+
 class _Pruning:
     """A page from which subtrees are deleted one after the other."""
 
@@ -103,15 +109,16 @@ class _Pruning:
         return max(likely, key=lambda each: (self._role(each) == "article", prose(each)), default=None)
 
     def unmarked_article(self) -> Element:
-        """The innermost container of the headline that has much of the prose and is not one of a series."""
-        prose = self.prose()
-        alike = Counter((each.parent, each.name, each.attributes) for each in self.page.elements if prose(each))
+        """The innermost container of the headline that has much of the prose and is not just one of a series."""
+        prose, of_series = self.prose(), Counter()
+        for each in self.page.elements:
+            of_series[_kind(each)] += prose(each)
         headlines = [each for each in self.page.elements if each.name == "h1" and prose(each)]
         around_headline = _enclosing(headlines)
         least_prose = max(prose(self.page.root) / 3, 2 * sum(map(prose, headlines)))
         for each in self.page.elements:
-            is_single = alike[each.parent, each.name, each.attributes] == 1
-            if each in around_headline and each.name in _CONTAINERS and is_single and prose(each) >= least_prose:
+            is_possible = each in around_headline and each.name in _CONTAINERS
+            if is_possible and prose(each) >= max(least_prose, _NEARLY_ALL * of_series[_kind(each)]):
                 return each
         return self.page.root
 
@@ -120,36 +127,51 @@ class _Pruning:
         lengths, linked = [0, *accumulate(map(len, self.page.blocks))], [0, *accumulate(self.page.linked)]
         for each in self.page.elements:
             share = (linked[each.end] - linked[each.start]) / (lengths[each.end] - lengths[each.start])
-            if each.name in _LISTS and share >= 0.8 and each not in self._headlined:
+            if each.name in _LISTS and share >= _NEARLY_ALL and each not in self._headlined:
                 yield each
 
-    def delete_template(self, subtrees: Container[int], must_leave: float) -> None:
-        """Delete the given subtrees, unless no more than the share ``must_leave`` of the prose would be left.
+    def template(self, recurring: Container[int], marked: Element | None) -> list[Element]:
+        """The largest subtrees that recur on the site, but for those that are the article's own.
 
-        Then it is the article that repeats, because the site's pages are near copies of each other.
+        Articles repeat too: several may quote one passage, and one may be served at many addresses.
         """
-        template = [each for each in self.page.elements if each.subtree in subtrees]
-        if template:
-            earlier, prose_before = self.stays.copy(), self.prose()(self.page.root)
-            self.delete(template)
-            if prose_before and self.prose()(self.page.root) <= must_leave * prose_before:
+        prose = self.prose()
+        fresh_kinds = {_kind(each) for each in self.page.elements if each.subtree not in recurring}
+
+        def is_of_article(element: Element) -> bool:
+            if marked:
+                return element.start < marked.end and marked.start < element.end
+            if element in self._headlined:
+                return element.name == "h1" or 3 * prose(element) >= prose(self.page.root)
+            return element.name not in _CONTAINERS and _kind(element) in fresh_kinds
+
+        repeated = (each for each in self.page.elements if each.parent and each.subtree in recurring)
+        return [each for each in repeated if each.parent.subtree not in recurring and not is_of_article(each)]
+
+    def delete_sparing(self, elements: Iterable[Element], within: Element, share: float) -> None:
+        """Delete ``elements``, unless no more than ``share`` of the prose ``within`` an element would be left."""
+        if elements := list(elements):
+            earlier, prose_before = self.stays.copy(), self.prose()(within)
+            self.delete(elements)
+            if prose_before and self.prose()(within) <= share * prose_before:
                 self.stays = earlier
 
 
 def main_text(page: Page, recurring: Container[int], constant: Container[int]) -> str:
     """The blocks of the article, joined by spaces.
 
-    Subtrees in ``recurring`` are on many pages of the site, and those in ``constant`` on nearly all. Inside an
-    element that the page marks as its article, only the latter are deleted: articles may share a passage.
+    Subtrees in ``recurring`` are on many pages of the site, and are deleted from around the article. Those in
+    ``constant`` are on nearly all, and are deleted from within it too, unless they are nearly all there is: then the
+    site's pages are near copies of each other.
     """
     pruning = _Pruning(page)
     pruning.delete(pruning.furniture())
-    if article := pruning.marked_article():
-        pruning.keep_only(article)
-        pruning.delete_template(constant, must_leave=0.25)
-    else:
-        pruning.delete_template(recurring, must_leave=0)
+    marked = pruning.marked_article()
+    pruning.delete_sparing(pruning.template(recurring, marked), page.root, share=0)
+    on_every_page = (each for each in page.elements if each.subtree in constant)
+    pruning.delete_sparing(on_every_page, marked or page.root, share=0.25 if marked else 0)
+    if not marked:
         pruning.delete(pruning.link_lists())
         pruning.delete(each for each in page.elements if each.name == "header" and each.parent.name in ("", "body"))
-        pruning.keep_only(pruning.unmarked_article())
+    pruning.keep_only(marked or pruning.unmarked_article())
     return " ".join(compress(page.blocks, pruning.stays))
