@@ -65,12 +65,12 @@ def test_every_source_gets_exactly_its_capped_share(spark, rows, many_tasks):
 def test_the_mix_holds_its_budget_in_whole_copies_and_one_cut_per_source(spark, rows):
     docs = documents(spark, rows).selectExpr("*", "CAST(length(text) AS bigint) AS n_chars")
     weights = spark.createDataFrame([("a", 1), ("a", 3), (None, 1), ("B", 0), ("unseen", 9)], "source string, weight int")
-    mixed = mix_sources(docs, weights, budget=4000).collect()
+    mixed = mix_sources(docs, weights, budget=2000).collect()
     words, texts = Counter(), {doc_id: text for doc_id, text, _ in rows}
     for row in mixed:
         words[row.source] += word_count(row.text)
         assert f"{texts[row.doc_id]} ".startswith(f"{row.text} ") and row.n_chars == len(row.text)
-    assert words == {"a": 3000, None: 1000}
+    assert words == {"a": 1500, None: 500}
     assert sum(row.text != texts[row.doc_id] for row in mixed) <= 2
 
 
