@@ -34,13 +34,9 @@ def start_dedupe(messages: DataFrame, output: str, trigger: str = CONTINUALLY) -
     state. ``messages`` must come in arrival order.
     """
     key_id = non_empty(field_text(EVENT_ID_FIELD)).alias("key_id")
-    # Both branches read this one exchange, so a batch is read and parsed once. Nothing is pushed below an observation.
-    events = (
-        events_of(messages)
-        .select(*messages.columns, key_id, "event_name")
-        .repartition("message_id")
-        .observe("dedupe", F.count("*").alias("events"), F.count("key_id").alias("with_id"))
-    )
+    parsed = events_of(messages).select(*messages.columns, key_id, "event_name").repartition("message_id")
+    # Observed columns are neither pruned nor filtered early, so both branches share the exchange and its one parse.
+    events = parsed.observe("filled", *(F.count(column).alias(column) for column in parsed.columns))
     earliest = (
         events.where(F.isnotnull("key_id"))
         .groupBy("key_id")
@@ -55,7 +51,7 @@ def start_dedupe(messages: DataFrame, output: str, trigger: str = CONTINUALLY) -
             kept = Lookup(retries).among(batch.where(F.isnotnull("payload")), present=False)
             kept.write.mode("overwrite").parquet(batch_folder(f"{output}/events", batch_id))
 
-    both = events.unionByName(earliest, allowMissingColumns=True)
+    both = earliest.unionByName(events, allowMissingColumns=True)
     with default_options(messages.sparkSession, _STATE_ON_DISK):
         return start_batches(both, write, f"{output}/checkpoint", trigger, mode="update")
 
