@@ -48,38 +48,40 @@ class Jaccard:
         return [*sorted(map(key, members - usual)), key(None)][:length]
 
 
-def _shared_counts(sets: Sequence[set]) -> np.ndarray:
-    """For each set, how many of its members are in any other. No intersection with it is larger."""
+def _shared_as_bits(sets: Sequence[set]) -> np.ndarray:
+    """A row of bits for each set, one for every member that is in two sets or more. Intersections need no others."""
     seen, repeated = set(), set()
     for members in sets:
         repeated |= seen & members
         seen |= members
-    return np.array([len(members & repeated) for members in sets])
+    places = {member: place for place, member in enumerate(repeated)}
+    rows = np.zeros((len(sets), len(places) // 64 + 1), np.uint64)
+    for members, row in zip(sets, rows):
+        is_member = np.zeros(64 * len(row), bool)
+        is_member[[places[member] for member in members & repeated]] = True
+        row[:] = np.packbits(is_member).view(np.uint64)
+    return rows
 
 
 def link_tile(jaccard: Jaccard, components: Sequence[int], bands: Sequence[int], texts: Sequence[str]) -> list[tuple]:
     """Links that connect the ``components`` of a tile's members as all its similar candidate pairs would.
 
     All members are tried against the first, which settles a group of near copies in one sweep. Each of the others
-    then meets those with which it shares one of its ``bands`` and could share enough shingles.
+    then meets those of other components with which it shares one of its ``bands``.
     """
     sets, united = [jaccard.shingles(text) for text in texts], DisjointSets()
-
-    def connect(one: int, other: int) -> bool:
-        if united.find(components[one]) != united.find(components[other]):
-            if not jaccard.links(sets[one], sets[other]):
-                return False
-            united.unite(components[one], components[other])
-        return True
-
-    loose = [member for member in range(1, len(sets)) if not connect(0, member)]
-    if loose and len(sets) > 2:
-        sizes, shared, masks = np.array([len(each) for each in sets]), _shared_counts(sets), np.array(bands)
-        roots = np.array([united.find(component) for component in components])
-        masks[0] = 0
+    for component, members in zip(components, sets):
+        if united.find(component) != united.find(components[0]) and jaccard.links(sets[0], members):
+            united.unite(component, components[0])
+
+    roots = np.array([united.find(component) for component in components])
+    loose = np.flatnonzero(roots != roots[0])
+    if len(loose) and len(sets) > 2:
+        sizes, bits, masks = np.array([len(each) for each in sets]), _shared_as_bits(sets), np.array(bands)
         for member in loose:
             own_mask, masks[member] = masks[member], 0
-            possible = jaccard.allows(np.minimum(shared, shared[member]), sizes + sizes[member])
-            for other in np.flatnonzero(possible & (masks & own_mask != 0) & (roots != roots[member])).tolist():
-                connect(member, other)
+            others = np.flatnonzero((masks & own_mask != 0) & (roots != roots[member]))
+            common = np.bitwise_count(bits[others] & bits[member]).sum(axis=1, dtype=np.int64)
+            for root in set(roots[others[jaccard.allows(common, sizes[others] + sizes[member])]].tolist()):
+                united.unite(root, components[member])
     return united.links()

@@ -32,8 +32,8 @@ from trackloom.session import materialize_measured
 BLOCK_SETTING = "spark.trackloom.shinglesPerBlock"
 DEFAULT_BLOCK_SHINGLES = 200_000
 
-# What a member takes up besides its shingles, counted in shingles.
-_MEMBER_OVERHEAD = 64
+# A tile's work can grow with the square of its members, so a block has few even if their texts are short.
+_MEMBERS_PER_BLOCK = 128
 _ALL_BANDS = -1
 
 # Pairing copies a party about twice for each block of outsiders. With more blocks than this it is broken up instead.
@@ -145,7 +145,8 @@ def verified_roots(items: DataFrame, followers: DataFrame, jaccard: Jaccard, sto
     holds at once; no candidate is lost whatever its value.
     """
     block_shingles = int(items.sparkSession.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_SHINGLES)))
-    weight = F.least(F.col("size") + _MEMBER_OVERHEAD, F.lit(block_shingles // 2)).alias("weight")
+    lightest, heaviest = F.lit(block_shingles // _MEMBERS_PER_BLOCK), F.lit(block_shingles // 2)
+    weight = F.least(F.greatest("size", lightest), heaviest).alias("weight")
     members = _in_parties(items.select("id", "text", weight, F.col("id").alias("component")), followers, store)
     blocks = members.groupBy("leader").agg(F.ceil(F.sum("weight") / block_shingles).alias("blocks"))
     crowds = Lookup(blocks.where(F.col("blocks") > 1))
