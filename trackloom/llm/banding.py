@@ -3,6 +3,9 @@
 Items with an equal band key form a bucket. Each bucket gets one member as its leader, and its other members are
 reported as that leader's followers. Band keys outnumber the items many times and nearly all are unique, so they
 are shuffled in packed arrays instead of one row each.
+
+The leaders of hot buckets are agreed beforehand, so their members need not meet. They are dealt out by item instead
+of by key, which spreads them evenly and lets a near copy's many bands be combined into one row at once.
 """
 
 from __future__ import annotations
@@ -89,8 +92,10 @@ def _flat_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
         yield np.concatenate(keys), np.concatenate(ids)
 
 
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+def _run_starts(*columns: np.ndarray) -> np.ndarray:
+    is_start = np.ones(len(columns[0]), bool)
+    is_start[1:] = np.any([values[1:] != values[:-1] for values in columns], axis=0)
+    return np.flatnonzero(is_start)
 
 
 def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
@@ -101,8 +106,8 @@ def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
 def _pack_by_shard(hot: _HotBuckets, shard_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for keys, ids in _flat_keys(batches):
         routes = keys.view(np.uint64) // MAX_BANDS
-        salted, _ = hot.among(keys)
-        routes[salted] += scramble(ids[salted].view(np.uint64))
+        by_item, _ = hot.among(keys)
+        routes[by_item] = scramble(ids[by_item].view(np.uint64))
         shards = (routes % shard_count).astype(np.min_scalar_type(shard_count))
         order = np.argsort(shards, kind="stable")
         starts = _run_starts(shards[order])
@@ -110,6 +115,13 @@ def _pack_by_shard(hot: _HotBuckets, shard_count: int, batches: Iterator[pa.Reco
         yield pa.record_batch({"shard": shards[order[starts]].astype(np.int64), **packed})
 
 
+def _one_per_leader(ids: np.ndarray, leaders: np.ndarray, bands: np.ndarray) -> pa.Table:
+    order = np.lexsort([leaders, ids])
+    ids, leaders = ids[order], leaders[order]
+    starts = _run_starts(ids, leaders)
+    return pa.table({"id": ids[starts], "leader": leaders[starts], "bands": np.bitwise_or.reduceat(bands[order], starts)})
+
+
 def _followers_in_shard(hot: _HotBuckets, shard: pa.Table) -> pa.Table:
     keys, ids = (np.frombuffer(b"".join(shard[name].to_pylist()), np.int64) for name in ("keys", "ids"))
     order = np.argsort(keys)
@@ -120,7 +132,7 @@ def _followers_in_shard(hot: _HotBuckets, shard: pa.Table) -> pa.Table:
     bucket_leaders[hot_ones] = agreed_leaders
     leaders = np.repeat(bucket_leaders, np.diff(starts, append=len(keys)))
     follows = ids != leaders
-    return pa.table({"id": ids[follows], "leader": leaders[follows], "bands": 1 << keys[follows] % MAX_BANDS})
+    return _one_per_leader(ids[follows], leaders[follows], 1 << keys[follows] % MAX_BANDS)
 
 
 def bucket_followers(signed: DataFrame, key_count: int) -> DataFrame:
