@@ -25,7 +25,7 @@ from trackloom.llm.arrays import scramble
 from trackloom.llm.signatures import MAX_BANDS
 from trackloom.llm.tasks import map_batches
 
-_KEYS_PER_SHARD = 500_000
+_KEYS_PER_SHARD = 1_000_000
 _KEYS_PER_PACKING = 1_000_000
 
 # A bucket is hot if so many of its members are in a sample of items with about so many keys. That bounds the hot
@@ -112,18 +112,24 @@ def _pack_by_shard(hot: _HotBuckets, shard_count: int, batches: Iterator[pa.Reco
         order = np.argsort(shards, kind="stable")
         starts = _run_starts(shards[order])
         packed = {"keys": _packed(keys[order], starts), "ids": _packed(ids[order], starts)}
-        yield pa.record_batch({"shard": shards[order[starts]].astype(np.int64), **packed})
+        yield pa.record_batch({"shard": shards[order[starts]].astype(np.int32), **packed})
 
 
-def _one_per_leader(ids: np.ndarray, leaders: np.ndarray, bands: np.ndarray) -> pa.Table:
+def _one_per_leader(ids: np.ndarray, leaders: np.ndarray, bands: np.ndarray) -> pa.RecordBatch:
     order = np.lexsort([leaders, ids])
     ids, leaders = ids[order], leaders[order]
     starts = _run_starts(ids, leaders)
-    return pa.table({"id": ids[starts], "leader": leaders[starts], "bands": np.bitwise_or.reduceat(bands[order], starts)})
+    combined = np.bitwise_or.reduceat(bands[order], starts)
+    return pa.record_batch({"id": ids[starts], "leader": leaders[starts], "bands": combined})
 
 
-def _followers_in_shard(hot: _HotBuckets, shard: pa.Table) -> pa.Table:
-    keys, ids = (np.frombuffer(b"".join(shard[name].to_pylist()), np.int64) for name in ("keys", "ids"))
+def _unpacked(batches: list[pa.RecordBatch], name: str) -> np.ndarray:
+    return np.frombuffer(b"".join(packed for batch in batches for packed in batch[name].to_pylist()), np.int64)
+
+
+def _followers_in_shard(hot: _HotBuckets, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shard = list(batches)
+    keys, ids = _unpacked(shard, "keys"), _unpacked(shard, "ids")
     order = np.argsort(keys)
     keys, ids = keys[order], ids[order]
     starts = _run_starts(keys)
@@ -132,7 +138,7 @@ def _followers_in_shard(hot: _HotBuckets, shard: pa.Table) -> pa.Table:
     bucket_leaders[hot_ones] = agreed_leaders
     leaders = np.repeat(bucket_leaders, np.diff(starts, append=len(keys)))
     follows = ids != leaders
-    return _one_per_leader(ids[follows], leaders[follows], 1 << keys[follows] % MAX_BANDS)
+    yield _one_per_leader(ids[follows], leaders[follows], 1 << keys[follows] % MAX_BANDS)
 
 
 def bucket_followers(signed: DataFrame, key_count: int) -> DataFrame:
@@ -144,12 +150,9 @@ def bucket_followers(signed: DataFrame, key_count: int) -> DataFrame:
     """
     hot = _hot_buckets(signed, key_count)
     tasks = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shard_count = max(4 * tasks, math.ceil(key_count / _KEYS_PER_SHARD))
+    shard_count = max(tasks, math.ceil(key_count / _KEYS_PER_SHARD))
     pack = partial(_pack_by_shard, hot, shard_count)
-    return (
-        map_batches(signed.select("id", "keys"), pack, "shard long, keys binary, ids binary")
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _followers_in_shard(hot, shard), "id long, leader long, bands long")
-        .groupBy("id", "leader")
-        .agg(F.bit_or("bands").alias("bands"))
-    )
+    packed = map_batches(signed.select("id", "keys"), pack, "shard int, keys binary, ids binary")
+    shards = packed.repartitionById(shard_count, "shard")
+    followers = map_batches(shards, partial(_followers_in_shard, hot), "id long, leader long, bands long")
+    return followers.groupBy("id", "leader").agg(F.bit_or("bands").alias("bands"))
