@@ -3,15 +3,26 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
 from trackloom.llm.union_find import DisjointSets
 
+_SIZE_CLASS_RATIO = 1.02
+
+
+class FilterKeys(NamedTuple):
+    """Linked sets share a ``rare`` key, or else both have ``sought`` the key that the smaller one has ``offered``."""
+
+    rare: list[int]
+    sought: list[int]
+    offered: int | None
+
 
 @dataclass(frozen=True)
 class Jaccard:
@@ -34,26 +45,39 @@ class Jaccard:
     def links(self, one: set, other: set) -> bool:
         return self.allows(len(one & other), len(one) + len(other))
 
-    def prefix_keys(self, members: set, usual: set, salt: int) -> list[int]:
-        """Keys of which any two linked sets share one, made as far as possible from members that are not ``usual``.
+    def filter_keys(self, members: set, usual: set, salt: int) -> FilterKeys:
+        """The keys under which a set meets every set that it is linked with, and few others.
 
         In any fixed order, the first member that linked sets have in common lies within a short prefix of both
-        (Chaudhuri et al., 2006). The order here is by hash, with the usual members last and one key for all of them.
+        (Chaudhuri et al., 2006). The order here is by hash, with the ``usual`` members last. Sets that share only
+        usual members are linked only if the smaller is small enough for those to suffice.
         """
 
         def key(member: object) -> int:
             return xxh3_64_intdigest(ascii((salt, member)).encode()) >> 1
 
-        length = len(members) - math.ceil(self.threshold * len(members)) + 1
-        return [*sorted(map(key, members - usual)), key(None)][:length]
+        def size_key(size: int) -> int:
+            return key(("size", int(math.log(size, _SIZE_CLASS_RATIO))))
 
+        size, rare = len(members), sorted(map(key, members - usual))
+        smallest = math.ceil(self.threshold * size)
+        largest = min(size, math.floor((size - len(rare)) * (1 + 1 / self.threshold)) - size)
+        sought = sorted(set(map(size_key, range(smallest, largest + 1))))
+        return FilterKeys(rare[: size - smallest + 1], sought, size_key(size) if largest == size else None)
 
-def _shared_as_bits(sets: Sequence[set]) -> np.ndarray:
-    """A row of bits for each set, one for every member that is in two sets or more. Intersections need no others."""
+
+def repeated_members(sets: Iterable[set]) -> set:
+    """The members that are in two sets or more."""
     seen, repeated = set(), set()
     for members in sets:
         repeated |= seen & members
         seen |= members
+    return repeated
+
+
+def _shared_as_bits(sets: Sequence[set]) -> np.ndarray:
+    """A row of bits for each set, one for every repeated member. Intersections need no others."""
+    repeated = repeated_members(sets)
     places = {member: place for place, member in enumerate(repeated)}
     rows = np.zeros((len(sets), len(places) // 64 + 1), np.uint64)
     for members, row in zip(sets, rows):

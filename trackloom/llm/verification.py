@@ -7,16 +7,16 @@ Nearly every party fits one tile. A larger one, a crowd, is dealt into blocks, e
 connects a crowd of near copies. The few members that are left outside its largest component then meet every block
 in a second set of tiles. So each candidate pair is either compared or already connected.
 
-Texts that merely share a passage make a crowd in which all are outsiders, and pairing their blocks would take
-quadratic work. Such a crowd is first broken up by the shingles that its leader lacks, which loses no link.
+Texts that merely share a passage, or are edited a little too much, make a crowd of many outsiders, and pairing their
+blocks would take quadratic work. Such a crowd is first broken up by its members' rare shingles, which loses no link.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from trackloom.llm.banding import bucket_followers
 from trackloom.llm.storage import Store
 from trackloom.llm.tasks import map_rows
-from trackloom.llm.tiles import Jaccard, link_tile
+from trackloom.llm.tiles import Jaccard, link_tile, repeated_members
 from trackloom.llm.union_find import LINK_SCHEMA, find_roots, merge_roots
 from trackloom.operators.joins import Lookup
 from trackloom.session import materialize_measured
@@ -36,33 +36,30 @@ DEFAULT_BLOCK_SHINGLES = 200_000
 _MEMBERS_PER_BLOCK = 128
 _ALL_BANDS = -1
 
-# Pairing copies a party about twice for each block of outsiders. With more blocks than this it is broken up instead.
-_FEW_OUTER_BLOCKS = 4
-# Each breakup sets aside the passages of one leader. A crowd that outlasts so many is paired as it is.
-_BREAKUPS = 2
+# Pairing copies a member once or twice for each block of outsiders, and a breakup some ten to twenty-five times.
+_FEW_OUTER_BLOCKS = 16
+# A crowd that outlasts so many breakups is truly dense, and is paired as it is.
+_BREAKUPS = 3
+_PANEL_BLOCK = 0
+_KEYS_SCHEMA = "id long, rare array<long>, sought array<long>, offered long"
 
 
-class _Tile(NamedTuple):
-    """The members of a tile as parallel tuples. The leader comes first if it is among them."""
+def _map_tiles(
+    members: DataFrame, columns: Sequence[Column | str], function: Callable[..., Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Call ``function`` with each tile's values of ``columns``, the leader's first if it is in the tile."""
 
-    ids: tuple[int, ...]
-    components: tuple[int, ...]
-    bands: tuple[int, ...]
-    texts: tuple[str, ...]
-
-
-def _map_tiles(members: DataFrame, function: Callable[[_Tile], Iterable[tuple]], schema: str) -> DataFrame:
     def each_tile(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, tile in groupby(rows, itemgetter(0, 1)):
-            yield from function(_Tile(*zip(*(row[2:] for row in tile))))
+            yield from function(*zip(*(row[2:] for row in tile)))
 
     leader_first = F.col("id") != F.col("leader")
     tiles = members.repartition("leader", "tile").sortWithinPartitions("leader", "tile", leader_first)
-    return map_rows(tiles.select("leader", "tile", "id", "component", "bands", "text"), each_tile, schema)
+    return map_rows(tiles.select("leader", "tile", *columns), each_tile, schema)
 
 
 def _links_in(tiles: DataFrame, jaccard: Jaccard) -> DataFrame:
-    return _map_tiles(tiles, lambda tile: link_tile(jaccard, tile.components, tile.bands, tile.texts), LINK_SCHEMA)
+    return _map_tiles(tiles, ["component", "bands", "text"], partial(link_tile, jaccard), LINK_SCHEMA)
 
 
 def _in_parties(items: DataFrame, followers: DataFrame, store: Store) -> DataFrame:
@@ -80,14 +77,10 @@ def _one_of(blocks: str) -> Column:
     return F.pmod(F.xxhash64("id", "leader"), F.col(blocks))
 
 
-def _leader_tiles(members: DataFrame) -> DataFrame:
-    """Deal each party into its ``blocks``, or into one if that is null, with the leader in all of them."""
-    own_tiles = (
-        F.when(F.isnull("blocks"), F.array(F.lit(0)))
-        .when(F.col("id") == F.col("leader"), F.sequence(F.lit(0), F.col("blocks") - 1))
-        .otherwise(F.array(_one_of("blocks")))
-    )
-    return members.withColumn("tile", F.explode(own_tiles))
+def _block_tiles(members: DataFrame, is_in_all: Column) -> DataFrame:
+    """Deal each party into its ``blocks`` and make a tile of each, with some members copied to all of them."""
+    tiles = F.when(is_in_all, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
+    return members.withColumn("block", _one_of("blocks")).withColumn("tile", F.explode(tiles))
 
 
 def _divided_parties(members: DataFrame, block_shingles: int) -> Lookup:
@@ -111,17 +104,36 @@ def _outsider_tiles(divided: DataFrame) -> DataFrame:
     return paired.withColumn("tile", F.least(own, "partner") * blocks + F.greatest(own, "partner"))
 
 
+def _keys_in_tile(jaccard: Jaccard, members: Sequence[dict], texts: Sequence[str]) -> Iterator[tuple]:
+    sets = list(map(jaccard.shingles, texts))
+    usual = repeated_members(own for member, own in zip(members, sets) if member["block"] == _PANEL_BLOCK)
+    for member, own in zip(members, sets):
+        if member["block"] == member["tile"]:
+            yield member["id"], *jaccard.filter_keys(own, usual, salt=member["leader"])
+
+
 def _broken_up(crowded: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
-    """The members of crowds in new parties, one of which holds any two similar members of a crowd."""
+    """The members of crowds in new parties, one of which holds any two similar members of a crowd.
+
+    One block of a crowd, its panel, is shown to all the others, so that they agree on which shingles are usual.
+    """
+    tiles = _block_tiles(crowded, F.col("block") == _PANEL_BLOCK)
+    columns = [F.struct("id", "leader", "block", "tile").alias("member"), "text"]
+    keyed = _map_tiles(tiles, columns, partial(_keys_in_tile, jaccard), _KEYS_SCHEMA)
+    keyed, key_count = materialize_measured(keyed, F.sum(F.size("rare") + F.size("sought")))
+    offered = Lookup(keyed.select(F.col("offered").alias("key")).dropna().distinct())
+    by_size = offered.join(keyed.select("id", F.explode("sought").alias("key")), ["key"], "left_semi", salt_by="id")
+    by_rarity = keyed.where(F.size("rare") > 0).select("id", F.col("rare").alias("keys"))
+    signed = by_rarity.union(by_size.select("id", F.array("key")))
+    items = crowded.select("id", "text", "weight", "component").distinct()
+    return _in_parties(items, bucket_followers(signed, key_count), store)
 
-    def prefixes(tile: _Tile) -> Iterator[tuple]:
-        of_leader = jaccard.shingles(tile.texts[0])
-        for member, text in zip(tile.ids, tile.texts):
-            yield member, jaccard.prefix_keys(jaccard.shingles(text), of_leader, salt=tile.ids[0])
 
-    keyed = _map_tiles(_leader_tiles(crowded), prefixes, "id long, keys array<long>")
-    followers = bucket_followers(*materialize_measured(keyed, F.sum(F.size("keys"))))
-    return _in_parties(crowded.select("id", "text", "weight", "component").distinct(), followers, store)
+def _merged_crowds(seats: DataFrame, block_shingles: int) -> DataFrame:
+    """Make one party of the crowds around the same component, as a group of near copies has one in every band."""
+    divided = _divided_parties(seats, block_shingles).join(seats, ["leader"], salt_by="id")
+    members = divided.groupBy("id", "text", "weight", "component", F.col("largest").alias("leader"))
+    return members.agg(F.bit_or("bands").alias("bands"))
 
 
 def _links_of_outsiders(members: DataFrame, jaccard: Jaccard, block_shingles: int, store: Store) -> DataFrame:
@@ -150,10 +162,11 @@ def verified_roots(items: DataFrame, followers: DataFrame, jaccard: Jaccard, sto
     members = _in_parties(items.select("id", "text", weight, F.col("id").alias("component")), followers, store)
     blocks = members.groupBy("leader").agg(F.ceil(F.sum("weight") / block_shingles).alias("blocks"))
     crowds = Lookup(blocks.where(F.col("blocks") > 1))
-    roots = find_roots(_links_in(_leader_tiles(crowds.join(members, ["leader"], "left", salt_by="id")), jaccard))
+    dealt = crowds.join(members, ["leader"], "left", salt_by="id").fillna({"blocks": 1})
+    roots = find_roots(_links_in(_block_tiles(dealt, F.col("id") == F.col("leader")), jaccard))
     if crowds.rows.isEmpty():
         return roots
 
     in_crowds = crowds.join(members, ["leader"], salt_by="id").join(roots.withColumnRenamed("node", "id"), "id", "left")
-    placed = store(in_crowds.withColumn("component", F.coalesce("root", "id")).select(members.columns))
+    placed = store(_merged_crowds(in_crowds.withColumn("component", F.coalesce("root", "id")), block_shingles))
     return merge_roots(roots, _links_of_outsiders(placed, jaccard, block_shingles, store))
