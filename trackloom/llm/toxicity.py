@@ -6,20 +6,24 @@ then scored whole in a single pass without a shuffle.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from itertools import accumulate
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.llm.corpus import one_per_id, or_empty, spare_name
 from trackloom.llm.tasks import with_text_measure
 from trackloom.llm.window_classifier import Training, WindowClassifier, fit
+from trackloom.session import materialize
 
 TOXIC_FROM = 0.7
 
 _TOXIC_SHARE_OF_SAMPLE = 4
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_characters: int) -> DataFrame:
+def _drawn_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``(draw, toxic, text)`` for the labelled documents that come first by a hash of their ids."""
     texts = one_per_id(docs).select("doc_id", or_empty("text").alias("text"))
     labelled = (
@@ -31,9 +35,17 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_
     max_toxic = max_examples // _TOXIC_SHARE_OF_SAMPLE
     toxic = labelled.where("toxic").orderBy("draw").limit(max_toxic)
     clean = labelled.where(~F.col("toxic")).orderBy("draw").limit(max_examples - max_toxic)
-    drawn = texts.join(F.broadcast(toxic.union(clean)), "doc_id").where(F.length("text") <= max_characters // 2)
-    characters_so_far = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy("draw"))
-    return drawn.withColumn("so_far", characters_so_far).where(F.col("so_far") <= max_characters // 2)
+    return materialize(texts.join(F.broadcast(toxic.union(clean)), "doc_id").select("draw", "toxic", "text"))
+
+
+def _first_texts(examples: DataFrame, max_characters: int) -> list[str]:
+    """The texts that were drawn first and fit ``max_characters``. Their lengths are fetched before any text is."""
+    fitting = examples.where(F.length("text") <= max_characters)
+    lengths = sorted(fitting.select("draw", F.length("text").alias("length")).collect())
+    count = bisect_right(list(accumulate(row.length for row in lengths)), max_characters)
+    if not count:
+        return []
+    return fitting.where(F.col("draw") <= lengths[count - 1].draw).toArrow().sort_by("draw")["text"].to_pylist()
 
 
 def train_toxicity(
@@ -52,9 +64,9 @@ def train_toxicity(
     Null labels and labels without a document are ignored, and a document with several labels is toxic if any says
     so. A null text counts as empty. Without both toxic and clean examples, every text scores one half.
     """
-    sample = _training_sample(docs, labels, max_examples, max_characters).toArrow().sort_by("draw")
-    examples = list(zip(sample["toxic"].to_pylist(), sample["text"].to_pylist()))
-    return fit([text for toxic, text in examples if toxic], [text for toxic, text in examples if not toxic], training)
+    examples, is_toxic = _drawn_examples(docs, labels, max_examples), F.col("toxic")
+    toxic, clean = (_first_texts(examples.where(of_class), max_characters // 2) for of_class in (is_toxic, ~is_toxic))
+    return fit(toxic, clean, training)
 
 
 def with_toxicity(docs: DataFrame, model: WindowClassifier, name: str = "score") -> DataFrame:
