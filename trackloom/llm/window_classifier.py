@@ -101,8 +101,8 @@ class WindowClassifier:
         )
         grams, gram_counts = encoded.grams_of(words)
         rows = np.concatenate([encoded.word_rows[words], grams])
-        by_row = np.vstack([by_word[:, :size], np.repeat(by_word[:, size:] / gram_counts[:, None], gram_counts, axis=0)])
-        for column, gradient in zip(self.embeddings.T, by_row.T):
+        by_gram = np.repeat(by_word[:, size:] / gram_counts[:, None], gram_counts, axis=0)
+        for column, gradient in zip(self.embeddings.T, np.vstack([by_word[:, :size], by_gram]).T):
             np.subtract.at(column, rows, (rate * gradient).astype(np.float32))
         self.embeddings[UNKNOWN_ROW] = 0
 
@@ -110,8 +110,8 @@ class WindowClassifier:
 def _originality(texts: Sequence[str]) -> np.ndarray:
     """A weight per text such that the near copies of one text, however many, together count about once."""
     shares = []
-    signatures = [superminhash([hashed_word_shingles(text, 3) for text in group], slots=8) for group in in_groups(texts)]
-    for values in np.concatenate(signatures).T:
+    shingled = ([hashed_word_shingles(text, 3) for text in group] for group in in_groups(texts))
+    for values in np.concatenate([superminhash(sets, slots=8) for sets in shingled]).T:
         _, which, holders = np.unique(values, return_inverse=True, return_counts=True)
         shares.append(1 / holders[which])
     return np.median(shares, axis=0)
