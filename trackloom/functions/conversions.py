@@ -102,7 +102,8 @@ def to_time(text: Column, number: Column, conventions: Conventions) -> Column:
     is_epoch = text.rlike(r"\A\d+\z") | (text.rlike(r"\A-\d+\z") & F.isnotnull(number))
     written = read(text)
     if conventions.lenient:
-        written = F.coalesce(let(number, whole_part).try_cast("bigint"), loose_epoch(text), let(strict_date(text), read))
+        any_number = let(number, whole_part).try_cast("bigint")
+        written = F.coalesce(any_number, loose_epoch(text), let(strict_date(text), read))
     epoch_ms = F.when(is_epoch, text.try_cast("bigint")).otherwise(written)
     offset_ms = conventions.zone_offset_ms - conventions.clock_shift_ms
     return F.coalesce(let(epoch_ms, lambda instant: format_instant(instant, offset_ms)), failure())

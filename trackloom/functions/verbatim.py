@@ -69,6 +69,5 @@ def _canonical_number(number: Column) -> Column:
 def with_canonical_numbers(compact_json: Column) -> Column:
     """A text form in which equal numbers are spelled alike, and as Spark spells those that need no marks."""
     tokens = F.regexp_extract_all(compact_json, F.lit(rf'{STRING_TOKEN}|[-\d][-+.\deE]*+|[^"\d-]++'), 0)
-    return F.array_join(
-        F.transform(tokens, lambda token: F.when(token.rlike(r"\A[-\d]"), _canonical_number(token)).otherwise(token)), ""
-    )
+    spelled = F.transform(tokens, lambda each: F.when(each.rlike(r"\A[-\d]"), _canonical_number(each)).otherwise(each))
+    return F.array_join(spelled, "")

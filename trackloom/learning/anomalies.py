@@ -62,7 +62,7 @@ def measurements(messages: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _summaries(measured: DataFrame) -> DataFrame:
-    """Per kind, field and rule key, and pooled: the median, and how far ``below`` and ``above`` it values usually go."""
+    """Per kind, field and rule key, and pooled: the median, and the usual spread ``below`` and ``above`` it."""
     quantiles, examples = F.percentile_approx("magnitude", [0.05, 0.25, 0.5, 0.75, 0.95], 1000), F.count("*")
 
     def spread(tail: int, quartile: int) -> Column:

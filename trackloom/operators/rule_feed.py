@@ -46,7 +46,8 @@ class Following:
             envelopes = envelopes.where(F.concat(database, F.lit("."), table).isin(*self.tables))
         feed = F.col("feed") if "feed" in changes.columns else F.lit(0)
         images = envelopes.select(_row_image("after"), *FEED_ORDER, feed.alias("feed"), table.alias("rule_table"))
-        return images.select("after.*", "change_id", "arrived_at", "feed", "rule_table").where(F.isnotnull("event_name"))
+        entries = images.select("after.*", "change_id", "arrived_at", "feed", "rule_table")
+        return entries.where(F.isnotnull("event_name"))
 
 
 def one_feed(feeds: Sequence[DataFrame]) -> DataFrame:

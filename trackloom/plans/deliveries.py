@@ -92,9 +92,8 @@ def _latencies(expected: DataFrame, deliveries: DataFrame) -> DataFrame:
     backwards = [F.coalesce("arrived_at", "delivered_at").desc(), "message_id", "record_id"]
     answered = with_running(timeline, list(_HEADING), backwards, F.min, "delivered_at")
     waited_us = F.unix_micros(F.least("in_stripe", "before_stripe")) - F.unix_micros("arrived_at")
-    return answered.where(F.isnotnull("message_id")).select(
-        utc_day("arrived_at").alias("arrival_day"), "rule_key", F.call_function("div", waited_us, F.lit(1000)).alias("ms")
-    )
+    waited, day = F.call_function("div", waited_us, F.lit(1000)).alias("ms"), utc_day("arrived_at").alias("arrival_day")
+    return answered.where(F.isnotnull("message_id")).select(day, "rule_key", waited)
 
 
 def _percentiles(latencies: DataFrame) -> DataFrame:
@@ -123,7 +122,8 @@ def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     much later. The median, 99th percentile and maximum of those waits are exact, and null if none is answered.
     """
     tables = Tables(spark, data_dir)
-    emitted = Normalizer.for_members(tables.rule_versions(), *_HEADING.values()).emitted(tables.for_parsing("audit_input"))
+    normalizer = Normalizer.for_members(tables.rule_versions(), *_HEADING.values())
+    emitted = normalizer.emitted(tables.for_parsing("audit_input"))
     heading = (or_empty(mapping.member(member)).alias(name) for name, member in _HEADING.items())
     deliveries = _parsed(tables.for_parsing("audit_output"), "payload", "record_id", "delivered_at")
     return _percentiles(_latencies(emitted.select("message_id", "arrived_at", "rule_key", *heading), deliveries))
