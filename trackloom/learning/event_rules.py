@@ -15,7 +15,8 @@ from trackloom.conventions import NAME_FIELD
 from trackloom.functions.json_values import members_of
 from trackloom.operators.events import events_of
 from trackloom.operators.joins import Lookup
-from trackloom.session import materialize_measured
+from trackloom.session import fresh_folder, materialize_measured
+from trackloom.sources.outputs import store
 from trackloom.sources.tables import Tables
 
 TRAINING_END = datetime(2025, 3, 22, tzinfo=timezone.utc)
@@ -47,12 +48,13 @@ def suggest_rule_keys(events: DataFrame, rules: DataFrame, training_end: datetim
     """
     labels = rules.where(F.isnotnull("ta_format")).select("event_name", "event_name").toDF("rule_key", "known_key")
     labelled = Lookup(labels).join(events, ["rule_key"], "left")
-    described = labelled.select(
+    field_sets = labelled.select(
         "message_id",
         "known_key",
         F.when(F.col("arrived_at") < training_end, F.col("known_key")).alias("example_key"),
         F.array_remove(F.map_keys(members_of(F.col("document"))), NAME_FIELD).alias("fields"),
     )
+    described = store(field_sets, fresh_folder(events.sparkSession, "field-sets"))
     is_example = F.isnotnull("example_key")
     counted, examples = materialize_measured(described.groupBy("example_key", "fields").count(), F.count("example_key"))
     others = described.where(~is_example)
