@@ -26,7 +26,7 @@ BLOCK_ELEMENTS = frozenset(
     tfoot th thead tr ul audio button canvas object option select svg template video""".split()
 )
 
-_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 # The open elements that a start tag closes, besides a paragraph.
 _CLOSES = {
@@ -37,8 +37,8 @@ _CLOSES = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
     "option": ("option",),
-    "p": _HEADINGS,
-    **dict.fromkeys(_HEADINGS, _HEADINGS),
+    "p": HEADINGS,
+    **dict.fromkeys(HEADINGS, HEADINGS),
 }
 
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""

@@ -12,7 +12,7 @@ from collections import Counter
 from collections.abc import Callable, Container, Iterable
 from itertools import accumulate, compress
 
-from trackloom.llm.html_pages import Element, Page, attributes_of
+from trackloom.llm.html_pages import HEADINGS, Element, Page, attributes_of
 
 # Elements, ARIA roles and words of class names or ids that mark what is not the article.
 _FURNITURE_ELEMENTS = frozenset(
@@ -97,23 +97,27 @@ class _Pruning:
         words = _NAME_WORD.findall(f"{given.get('class', '')} {given.get('id', '')}")
         return not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
 
-    def marked_article(self) -> Element | None:
-        """The ``article`` that has the headline or much of the prose, unlike a teaser, or else the ``main``."""
+    def marked(self, role: str) -> Element | None:
+        """The fullest element in the role ``main`` or ``article``. A teaser, small and without headline, is none."""
         prose = self.prose()
-        filled = [each for each in self.page.elements if self._role(each) in ("article", "main") and prose(each)]
-        likely = [
-            each
-            for each in filled
-            if each in self._headlined or self._role(each) == "main" or 2 * prose(each) > prose(self.page.root)
-        ]
-        return max(likely, key=lambda each: (self._role(each) == "article", prose(each)), default=None)
+        filled = [each for each in self.page.elements if self._role(each) == role and prose(each)]
+        least_prose = prose(self.page.root) / 2 if role == "article" else 0
+        likely = [each for each in filled if each in self._headlined or prose(each) > least_prose]
+        return max(likely, key=prose, default=None)
+
+    def _headlines(self) -> list[Element]:
+        """The top headings that are left, or else a lesser one with which the remaining text starts."""
+        prose, first_block = self.prose(), self.stays.find(True)
+        headings = [each for each in self.page.elements if each.name in HEADINGS and prose(each)]
+        top = [each for each in headings if each.name == "h1"]
+        return top or [each for each in headings if each.start == first_block]
 
     def unmarked_article(self) -> Element:
         """The innermost container of the headline that has much of the prose and is not just one of a series."""
         prose, of_series = self.prose(), Counter()
         for each in self.page.elements:
             of_series[_kind(each)] += prose(each)
-        headlines = [each for each in self.page.elements if each.name == "h1" and prose(each)]
+        headlines = self._headlines()
         around_headline = _enclosing(headlines)
         least_prose = max(prose(self.page.root) / 3, 2 * sum(map(prose, headlines)))
         for each in self.page.elements:
@@ -123,11 +127,13 @@ class _Pruning:
         return self.page.root
 
     def link_lists(self) -> Iterable[Element]:
-        """Elements whose text is nearly all links."""
+        """Elements whose text is nearly all links, unless they hold the headline or most of the prose."""
         lengths, linked = [0, *accumulate(map(len, self.page.blocks))], [0, *accumulate(self.page.linked)]
+        prose = self.prose()
         for each in self.page.elements:
             share = (linked[each.end] - linked[each.start]) / (lengths[each.end] - lengths[each.start])
-            if each.name in _LISTS and share >= _NEARLY_ALL and each not in self._headlined:
+            is_central = each in self._headlined or prose(each) > _NEARLY_ALL * prose(self.page.root)
+            if each.name in _LISTS and share >= _NEARLY_ALL and not is_central:
                 yield each
 
     def template(self, recurring: Container[int], marked: Element | None) -> list[Element]:
@@ -166,12 +172,14 @@ def main_text(page: Page, recurring: Container[int], constant: Container[int]) -
     """
     pruning = _Pruning(page)
     pruning.delete(pruning.furniture())
-    marked = pruning.marked_article()
-    pruning.delete_sparing(pruning.template(recurring, marked), page.root, share=0)
+    article = pruning.marked("article")
+    frame = article or pruning.marked("main") or page.root
+    pruning.delete_sparing(pruning.template(recurring, article), frame, share=0)
     on_every_page = (each for each in page.elements if each.subtree in constant)
-    pruning.delete_sparing(on_every_page, marked or page.root, share=0.25 if marked else 0)
-    if not marked:
+    pruning.delete_sparing(on_every_page, frame, share=0.25 if article else 0)
+    pruning.keep_only(frame)
+    if not article:
         pruning.delete(pruning.link_lists())
         pruning.delete(each for each in page.elements if each.name == "header" and each.parent.name in ("", "body"))
-    pruning.keep_only(marked or pruning.unmarked_article())
+        pruning.keep_only(pruning.unmarked_article())
     return " ".join(compress(page.blocks, pruning.stays))
