@@ -64,7 +64,8 @@ def test_every_source_gets_exactly_its_capped_share(spark, rows, many_tasks):
 
 def test_the_mix_holds_its_budget_in_whole_copies_and_one_cut_per_source(spark, rows):
     docs = documents(spark, rows).selectExpr("*", "CAST(length(text) AS bigint) AS n_chars")
-    weights = spark.createDataFrame([("a", 1), ("a", 3), (None, 1), ("B", 0), ("unseen", 9)], "source string, weight int")
+    listed = [("a", 1), ("a", 3), (None, 1), ("B", 0), ("unseen", 9)]
+    weights = spark.createDataFrame(listed, "source string, weight int")
     mixed = mix_sources(docs, weights, budget=2000).collect()
     words, texts = Counter(), {doc_id: text for doc_id, text, _ in rows}
     for row in mixed:
@@ -79,7 +80,8 @@ def test_odd_rows(spark):
     weights = cyclic_weights(docs, (1,))
     plan = plan_mix(docs, weights, budget=10**9, max_epochs=2).collect()
     sizes = {doc_id: word_count(text) for doc_id, text in ODD_TEXTS.items()}
-    assert sorted((row.doc_id, row.size, row.taken) for row in plan) == [(n, sizes[n], 2 * sizes[n]) for n in sorted(sizes)]
+    wanted = [(n, sizes[n], 2 * sizes[n]) for n in sorted(sizes)]
+    assert sorted((row.doc_id, row.size, row.taken) for row in plan) == wanted
     mixed = mix_sources(docs, weights, budget=10**9, max_epochs=2)
     assert ids_in(mixed, docs) == sorted(2 * [doc_id for doc_id in sizes if sizes[doc_id]])
 
