@@ -33,6 +33,11 @@ class Lookup:
         limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         self.fits_broadcast = (size or 0) <= limit
 
+    @property
+    def side(self) -> DataFrame:
+        """The rows for a plain join in which no key is hot, marked to be broadcast only if they fit."""
+        return self.rows.hint("broadcast" if self.fits_broadcast else "merge")
+
     def join(
         self,
         facts: DataFrame,
@@ -65,8 +70,7 @@ class Lookup:
 
     def among(self, rows: DataFrame, present: bool = True) -> DataFrame:
         """The ``rows`` that agree with some lookup row in all its columns, or with none. No key may be hot."""
-        side = self.rows.hint("broadcast" if self.fits_broadcast else "merge")
-        return rows.join(side, self.rows.columns, "left_semi" if present else "left_anti").select(rows.columns)
+        return rows.join(self.side, self.rows.columns, "left_semi" if present else "left_anti").select(rows.columns)
 
 
 def salted_join(facts: DataFrame, details: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:
