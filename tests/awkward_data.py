@@ -245,7 +245,8 @@ def _faulty_output(random: Random, audited: Dataset) -> list[tuple]:
     sent = [(START, None), (START, "{}"), (START, "[]")]
     for conversion in audited.expected:
         text = compact(conversion.record)
-        faults = [text.replace("#type", r"\u0023type").replace(":8,", " : 0.8e1, "), text.replace(":8,", ':"8",'), text[:-1]]
+        respelled = text.replace("#type", r"\u0023type").replace(":8,", " : 0.8e1, ")
+        faults = [respelled, text.replace(":8,", ':"8",'), text[:-1]]
         for _ in range(random.choice([0, 1, 1, 1, 1, 1, 2])):
             delay = timedelta(microseconds=random.choice([-1, 0, 999, random.randrange(10**11)]))
             sent.append((conversion.message.arrived_at + delay, random.choice([text] * 9 + faults)))
@@ -277,6 +278,6 @@ def write_awkward_tables(folder: Path, seed: int = 1, messages: int = 2500) -> s
         "track_archive": _deliveries(random),
         "other_changes": _other_changes(random),
     }
-    tables["audit_input"] = [(message_id, arrived_at, text) for message_id, _, _, arrived_at, _, text in tables["raw_events"]]
+    tables["audit_input"] = [(number, arrival, text) for number, _, _, arrival, _, text in tables["raw_events"]]
     tables["audit_output"] = _faulty_output(random, Dataset(write_tables(folder, **tables)))
     return write_tables(folder, **{name: random.sample(rows, len(rows)) for name, rows in tables.items()})

@@ -245,7 +245,8 @@ def _faults(c: Conversion, target: str) -> list[tuple]:
     for child, entry in children_of(c.entries[target]).items():
         source, tag, _ = parts(entry)
         if tag == "CHANGETYPE":
-            faults += [(child, name) for name, count in zip(("old_cnt", "new_cnt"), counts_of(c.event)) if count is None]
+            counts = zip(("old_cnt", "new_cnt"), counts_of(c.event))
+            faults += [(child, name) for name, count in counts if count is None]
         elif tag in ("Number", "Boolean") and apply_entry(c.event, entry) is FAILED:
             faults.append((child, source))
     return faults

@@ -18,7 +18,8 @@ class Fractional:
 
     def __init__(self, written: str) -> None:
         self.exact = Decimal(written)
-        is_ordinary = "e" not in written.lower() and len(written.lstrip("-")) <= 38 and (self.exact or written[0] != "-")
+        is_short_decimal = "e" not in written.lower() and len(written.lstrip("-")) <= 38
+        is_ordinary = is_short_decimal and (self.exact or written[0] != "-")
         self.text = written.rstrip("0").rstrip(".") if is_ordinary else written
 
     def __eq__(self, other: object) -> bool:

@@ -244,7 +244,8 @@ def test_partner_rules_take_the_place_of_shared_ones(spark, tmp_path):
 
 def test_records_reconcile_by_value_and_type_not_by_spelling(spark):
     long = "1234567890" * 5
-    equal = [("1000", "1e3"), ("0.025", "25.0E-3"), ("0", "-0.0"), ("1.5", "1.50"), (long, f"{long}0e-1"), ("1e400", "10e399")]
+    equal = [("1000", "1e3"), ("0.025", "25.0E-3"), ("0", "-0.0"), ("1.5", "1.50")]
+    equal += [(long, f"{long}0e-1"), ("1e400", "10e399")]
     equal += [('{"a":"é","🙂":[]}', '{"🙂" : [], "a":"\\u00e9"}'), ("[-12.5,1e0]", "[-125e-1,1]")]
     unequal = [("1", '"1"'), ("1", "true"), ("[1,2]", "[2,1]"), ("{}", '{"a":null}'), (long, f"{long[:-1]}1")]
     sides = [
