@@ -8,7 +8,8 @@ Items are partitioned by size, in powers of two. Each partition gets a signature
 shingles that its largest item may lack. A document that contains an item therefore always matches its signature,
 and the index holds only a fraction of the benchmark. Candidates are then verified on the shingles themselves.
 
-Only built-in Spark functions are used.
+Only built-in Spark functions are used. While the index and the ids of the candidates fit a broadcast, no other
+document is shuffled.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def _may_lack(size: Column, threshold: Fraction) -> Column:
 
 
 def _shingled_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """The distinct items that have words, numbered as ``item``, with their ``shingles`` and those's ``width``."""
+    """The distinct items that have words, numbered as ``item``, with their ``shingles`` of ``width`` words."""
     items = benchmark.select("item_id", _words(or_empty("text"))).distinct().where(F.size("words") > 0)
     return items.select(
         F.monotonically_increasing_id().alias("item"),
@@ -92,7 +93,8 @@ def _overlaps(texts: DataFrame, items: Lookup, candidates: DataFrame, widths: Se
     sought = items.join(candidates, ["item"], salt_by="doc_id").select(
         "doc_id", "item", "item_id", F.size("shingles").alias("item_shingles"), F.explode("shingles").alias("shingle")
     )
-    suspects = texts.join(sought.groupBy("doc_id").agg(F.collect_set("shingle").alias("sought")), "doc_id")
+    suspects = Lookup(candidates.select("doc_id").distinct()).among(texts)
+    suspects = suspects.join(sought.groupBy("doc_id").agg(F.collect_set("shingle").alias("sought")), "doc_id")
     found = suspects.select("doc_id", "sought", _words(F.col("text"))).select(
         "doc_id", F.explode(F.array_intersect(_document_shingles(widths), "sought")).alias("shingle")
     )
