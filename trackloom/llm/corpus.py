@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackloom.operators.joins import Lookup
+
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 NOT_WHITE_SPACE = r"[^\x20\x09-\x0D]"
 
@@ -74,5 +76,6 @@ def one_per_id(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents, one per id, whose ``doc_id`` is not in ``unwanted``."""
-    return one_per_id(docs).join(unwanted.select("doc_id"), "doc_id", "left_anti").select(*columns_of(docs))
+    """The documents, one per id, whose ``doc_id`` is not in ``unwanted``. They are shuffled only if many are."""
+    ids = Lookup(unwanted.select("doc_id").distinct())
+    return one_per_id(docs).join(ids.side, "doc_id", "left_anti").select(*columns_of(docs))
