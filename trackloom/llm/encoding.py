@@ -11,7 +11,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from trackloom.llm.arrays import bounds_of, segments_of
 
-_WORDS_REMEMBERED = 800_000
+_WORDS_REMEMBERED = 300_000
 _WORDS_PER_CALL = 128
 _WORD_STARTS = _SPACE, _LINE_FEED, _COMMA, _FULL_STOP = b" \n,."
 
