@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from tests.builders import assert_rows, at, event, message, write_tables
+from trackloom.plans import backfill
 from trackloom.sources.outputs import RoutedTable
 from trackloom.streaming.rehearsals import restart_after_failure
 
 RULES = {"e": {"n": ["x", "Number"]}}
 MESSAGES = [message(index, event("e", x=index)) for index in range(4)]
+WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def test_a_restart_does_not_write_a_stored_batch_again(spark, tmp_path, monkeypatch):
@@ -21,3 +26,27 @@ def test_a_restart_does_not_write_a_stored_batch_again(spark, tmp_path, monkeypa
     drills = restart_after_failure(spark, write_tables(tmp_path, RULES, raw_events=MESSAGES), outage_at=at(3))
     assert_rows(drills, [("passing", 2, 0, 4, 4), ("lasting", 3, 1, 3, 3)])
     assert written == [0, 1, 0]
+
+
+@pytest.fixture
+def open_writers(spark, configure, monkeypatch) -> list[int]:
+    """For each write in a session with Spark's defaults, how many files a task may fill without sorting."""
+    configure(WRITERS, "0")
+    spark.conf.unset(WRITERS)
+    limits = []
+
+    def noting(write):
+        def write_and_note(*arguments, **options) -> None:
+            limits.append(int(spark.conf.get(WRITERS)))
+            write(*arguments, **options)
+
+        return write_and_note
+
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+    return limits
+
+
+def test_records_and_held_events_are_stored_without_a_sort(spark, tmp_path, open_writers):
+    backfill.redrive_dropped_events(spark, write_tables(tmp_path, RULES, raw_events=MESSAGES))
+    assert min(open_writers) > 2 and spark.conf.get(WRITERS, None) is None
