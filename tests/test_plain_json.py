@@ -10,6 +10,7 @@ from tests.model.dataset import Dataset
 from tests.test_exact_jobs import EXPECTED
 from trackloom.jobs import available_jobs
 from trackloom.operators import events
+from trackloom.plans.normalize import describe_record_lines
 
 RULES = {
     **{tag: {"v": ["x", tag]} for tag in ("String", "Number", "Boolean", "Date", "Array")},
@@ -61,3 +62,16 @@ def test_every_short_decimal_prints_as_it_is_written(spark):
     written = F.regexp_replace((F.col("id").cast("decimal(7,0)") / 1000).cast("string"), "0+$", "")
     fractions = spark.range(10_000_000).where("id % 1000 != 0")
     assert fractions.where(written.cast("double").cast("string") != written).count() == 0
+
+
+def test_plain_record_lines_are_described_without_a_variant(spark, general_parser_refuses):
+    lines = [
+        '{"#event_name":"a","#event_name":"b","#time":5,"properties":{"n":1,"n":[2],"plain_marker":null}}',
+        '{"#account_id":"7","#time":"t","#time":null,"plain_marker":1}',
+        '{"#event_name":{"b":1,"a":2},"properties":{"é":1}}',
+        '{"properties":"{}"}',
+    ]
+    assert_rows(
+        describe_record_lines(spark.createDataFrame(lines, "string")),
+        [("b", None, "5", 2), ("", "7", None, None), ('{"a":2,"b":1}', None, None, 1), ("", None, None, None)],
+    )
