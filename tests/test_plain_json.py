@@ -75,3 +75,7 @@ def test_plain_record_lines_are_described_without_a_variant(spark, general_parse
         describe_record_lines(spark.createDataFrame(lines, "string")),
         [("b", None, "5", 2), ("", "7", None, None), ('{"a":2,"b":1}', None, None, 1), ("", None, None, None)],
     )
+
+
+def test_plain_events_are_exported_without_the_general_parser(spark, plain, general_parser_refuses):
+    assert_rows(available_jobs()["export_typed_tables"](spark, plain.folder), EXPECTED["export_typed_tables"](plain))
