@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from tests.builders import assert_rows, at, event, message, write_tables
 from trackloom.plans import backfill
 from trackloom.sources.outputs import RoutedTable
+from trackloom.streaming.normalize import normalize_event_stream
 from trackloom.streaming.rehearsals import restart_after_failure
 
 RULES = {"e": {"n": ["x", "Number"]}}
@@ -44,9 +46,15 @@ def open_writers(spark, configure, monkeypatch) -> list[int]:
 
     for name in ("save", "parquet"):
         monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+    monkeypatch.setattr(StreamingQuery, "processAllAvailable", noting(StreamingQuery.processAllAvailable))
     return limits
 
 
 def test_records_and_held_events_are_stored_without_a_sort(spark, tmp_path, open_writers):
     backfill.redrive_dropped_events(spark, write_tables(tmp_path, RULES, raw_events=MESSAGES))
     assert min(open_writers) > 2 and spark.conf.get(WRITERS, None) is None
+
+
+def test_streamed_records_are_appended_without_a_sort(spark, tmp_path, open_writers):
+    assert normalize_event_stream(spark, write_tables(tmp_path, RULES, raw_events=MESSAGES), segments=1).count() == 4
+    assert min(open_writers) > 2
