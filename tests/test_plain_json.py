@@ -79,3 +79,7 @@ def test_plain_record_lines_are_described_without_a_variant(spark, general_parse
 
 def test_plain_events_are_exported_without_the_general_parser(spark, plain, general_parser_refuses):
     assert_rows(available_jobs()["export_typed_tables"](spark, plain.folder), EXPECTED["export_typed_tables"](plain))
+
+
+def test_plain_strings_are_read_without_the_general_parser(spark, plain, general_parser_refuses):
+    assert_rows(available_jobs()["convert_strings"](spark, plain.folder), EXPECTED["convert_strings"](plain))

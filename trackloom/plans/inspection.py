@@ -105,8 +105,11 @@ def mapping_results(
 
     ``note``, an array with one element per mapping, adds a column for what the result alone does not tell.
     """
-    notes = {} if note is None else {"note": note}
-    rows = explode_results(_applied(spark, data_dir, *only_kinds), "message_id", "event_name", "rule_key", **notes)
+    events, notes = _applied(spark, data_dir, *only_kinds), {}
+    if note is not None:
+        # Inside the generator, a note that seldom reads the document would have it parsed for every event.
+        events, notes = events.withColumn("notes", note), {"note": F.col("notes")}
+    rows = explode_results(events, "message_id", "event_name", "rule_key", **notes)
     return rows.withColumns({"status": conversions.status(F.col("result")), "text": conversions.given(F.col("result"))})
 
 
