@@ -83,3 +83,7 @@ def test_plain_events_are_exported_without_the_general_parser(spark, plain, gene
 
 def test_plain_strings_are_read_without_the_general_parser(spark, plain, general_parser_refuses):
     assert_rows(available_jobs()["convert_strings"](spark, plain.folder), EXPECTED["convert_strings"](plain))
+
+
+def test_plain_events_are_projected_without_the_general_parser(spark, plain, general_parser_refuses):
+    assert_rows(available_jobs()["project_by_rule"](spark, plain.folder), EXPECTED["project_by_rule"](plain))
