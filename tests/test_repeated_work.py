@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import StreamingQuery
 
-from tests.builders import assert_rows, at, event, message, write_tables
+from tests.builders import assert_rows, at, change, event, message, write_tables
+from trackloom import Normalizer
 from trackloom.plans import backfill
 from trackloom.sources.outputs import RoutedTable
 from trackloom.streaming.normalize import normalize_event_stream
@@ -58,3 +59,17 @@ def test_records_and_held_events_are_stored_without_a_sort(spark, tmp_path, open
 def test_streamed_records_are_appended_without_a_sort(spark, tmp_path, open_writers):
     assert normalize_event_stream(spark, write_tables(tmp_path, RULES, raw_events=MESSAGES), segments=1).count() == 4
     assert min(open_writers) > 2
+
+
+def test_a_day_whose_rule_was_edited_is_restated_in_one_conversion(spark, tmp_path, monkeypatch):
+    edit = change(1, 10, ("e", {"n": ["x", "String"]}))
+    folder = write_tables(tmp_path, RULES, raw_events=MESSAGES, rule_changes=[edit])
+    converted, records = [], Normalizer.records
+
+    def count_and_convert(normalizer, messages):
+        converted.append(messages.count())
+        return records(normalizer, messages)
+
+    monkeypatch.setattr(Normalizer, "records", count_and_convert)
+    assert_rows(backfill.restate_records(spark, folder).select("action"), [("updated",)] * 4)
+    assert converted[0] == 4 and sum(converted[1:]) == 1 + 4

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.functions.times import utc_day
+from trackloom.operators.joins import Lookup
 from trackloom.operators.normalizer import INVALID, Normalizer, is_emitted
 from trackloom.session import fresh_folder
 from trackloom.sources.outputs import RECORDS, ROUTED_SCHEMA, routed, store
 from trackloom.sources.tables import MESSAGE_SCHEMA, Tables
-from trackloom.sources.versioned import VersionedTable
+from trackloom.sources.versioned import Folders, VersionedTable, partition_name
 
 _RECORD_SCHEMA = "rule_key string, rule_version int, property_count int, record string"
 _HELD = "held"
@@ -133,12 +134,8 @@ def table_rows(messages: DataFrame, normalizer: Normalizer) -> DataFrame:
     return records.withColumn("digest", F.unhex(F.sha2("record", 256)))
 
 
-def restate(table: VersionedTable, messages: DataFrame, normalizer: Normalizer) -> DataFrame:
-    """Merge the records of ``messages`` into ``table``, inserting, updating and deleting; return what became of each.
-
-    Ids and digests are compared first. Only the days that differ are then converted again and written, so a merge
-    that changes nothing writes no record.
-    """
+def _actions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What it takes to turn the ``old`` table rows into the ``new`` ones, by id and digest."""
 
     def side(records: DataFrame, name: str) -> DataFrame:
         return records.select("message_id", F.struct("rule_key", "property_count", "digest", "arrival_day").alias(name))
@@ -149,21 +146,40 @@ def restate(table: VersionedTable, messages: DataFrame, normalizer: Normalizer)
         .when(F.col("old.digest") != F.col("new.digest"), "updated")
         .otherwise("unchanged")
     )
-    pairs = side(table.read(), "old").join(side(table_rows(messages, normalizer), "new"), "message_id", "full")
-    actions = store(
-        pairs.select(
-            "message_id",
-            F.coalesce("new.rule_key", "old.rule_key").alias("rule_key"),
-            action.alias("action"),
-            F.col("old.property_count").alias("old_properties"),
-            F.col("new.property_count").alias("new_properties"),
-            F.coalesce("new.arrival_day", "old.arrival_day").alias("arrival_day"),
-        ),
-        fresh_folder(table.spark, "actions"),
+    pairs = side(old, "old").join(side(new, "new"), "message_id", "full")
+    return pairs.select(
+        "message_id",
+        F.coalesce("new.rule_key", "old.rule_key").alias("rule_key"),
+        action.alias("action"),
+        F.col("old.property_count").alias("old_properties"),
+        F.col("new.property_count").alias("new_properties"),
+        F.coalesce("new.arrival_day", "old.arrival_day").alias("arrival_day"),
     )
-    if days := table.partitions_of(actions.where(F.col("action") != "unchanged")):
-        of_those_days = messages.where(utc_day("arrived_at").cast("string").isin(days))
-        table.replace(table_rows(_by_day(of_those_days), normalizer), days)
+
+
+def restate(table: VersionedTable, messages: DataFrame, normalizer: Normalizer) -> DataFrame:
+    """Merge the records of ``messages`` into ``table``, inserting, updating and deleting; return what became of each.
+
+    Every record is compared by id and digest, and only the days that differ are written, so a merge that changes
+    nothing writes no record. One stored record of each day and rule version is tried ahead. A day that this proves
+    to differ is converted just once, and compared as written; any other is converted again if it turns out to differ.
+    """
+    stored, day = table.read(), partition_name(utc_day("arrived_at"))
+
+    def changed_days(actions: DataFrame) -> set[str]:
+        return set(table.partitions_of(actions.where(F.col("action") != "unchanged")))
+
+    def stage(days: set[str]) -> Folders:
+        return table.stage(table_rows(_by_day(messages.where(day.isin(days))), normalizer)) if days else {}
+
+    firsts = stored.groupBy("arrival_day", "rule_key", "rule_version").agg(F.min("message_id").alias("message_id"))
+    tried = Lookup(firsts.select("message_id"))
+    proven = changed_days(_actions(tried.among(stored), table_rows(tried.among(messages), normalizer)))
+    staged = stage(proven)
+    current = table.read_staged(staged).unionByName(table_rows(messages.where(~day.isin(proven)), normalizer))
+    actions = store(_actions(stored, current), fresh_folder(table.spark, "actions"))
+    if days := changed_days(actions):
+        table.adopt(staged | stage(days - proven), days)
     return actions.drop("arrival_day")
 
 
