@@ -87,3 +87,8 @@ def test_plain_strings_are_read_without_the_general_parser(spark, plain, general
 
 def test_plain_events_are_projected_without_the_general_parser(spark, plain, general_parser_refuses):
     assert_rows(available_jobs()["project_by_rule"](spark, plain.folder), EXPECTED["project_by_rule"](plain))
+
+
+def test_schemas_of_plain_events_are_compared_without_the_general_parser(spark, plain, general_parser_refuses):
+    changes = available_jobs()["output_schema_changes"](spark, plain.folder)
+    assert_rows(changes, [("e", "n", "retyped", "string", "number"), ("e", "ids", "added", None, "array")])
