@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tests.builders import assert_rows, at, change, event, message, write_tables
 from trackloom import Normalizer
 from trackloom.plans import backfill
+from trackloom.plans.normalize import quarantine_rejects
 from trackloom.sources.outputs import RoutedTable
 from trackloom.streaming.normalize import normalize_event_stream
 from trackloom.streaming.rehearsals import restart_after_failure
@@ -73,3 +74,8 @@ def test_a_day_whose_rule_was_edited_is_restated_in_one_conversion(spark, tmp_pa
     monkeypatch.setattr(Normalizer, "records", count_and_convert)
     assert_rows(backfill.restate_records(spark, folder).select("action"), [("updated",)] * 4)
     assert converted[0] == 4 and sum(converted[1:]) == 1 + 4
+
+
+def test_records_and_rejects_are_divided_without_a_sort(spark, tmp_path, open_writers):
+    quarantine_rejects(spark, write_tables(tmp_path, RULES, raw_events=MESSAGES))
+    assert min(open_writers) > 2

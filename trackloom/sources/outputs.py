@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from trackloom.functions.json_values import exceeds_parser_limits
 from trackloom.operators.normalizer import EMITTED, INVALID, REJECTED, is_emitted
+from trackloom.session import UNSORTED_WRITES, default_options
 from trackloom.sources.filesystem import FileSystem
 from trackloom.sources.tables import MESSAGE_SCHEMA
 from trackloom.sources.versioned import empty_frame
@@ -75,7 +76,8 @@ def batch_folder(path: str, batch_id: int | None) -> str:
 
 def store_divided(rows: DataFrame, path: str, column: str, file_format: str = "parquet") -> None:
     """Write ``rows`` to ``path`` with one folder per value of ``column``, in place of all that an earlier run wrote."""
-    rows.write.save(path, file_format, "overwrite", column, partitionOverwriteMode="static")
+    with default_options(rows.sparkSession, UNSORTED_WRITES):
+        rows.write.save(path, file_format, "overwrite", column, partitionOverwriteMode="static")
 
 
 class Sink(Protocol):
