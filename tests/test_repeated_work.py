@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import StreamingQuery
 
-from tests.builders import assert_rows, at, change, event, message, write_tables
-from trackloom import Normalizer
+from tests.builders import assert_rows, at, change, event, message, write_rows, write_tables
+from trackloom import Normalizer, Tables
 from trackloom.plans import backfill
 from trackloom.plans.normalize import quarantine_rejects
 from trackloom.sources.outputs import RoutedTable
+from trackloom.sources.replay import play_in_any_order
+from trackloom.streaming.batches import start_batches
 from trackloom.streaming.normalize import normalize_event_stream
 from trackloom.streaming.rehearsals import restart_after_failure
 
@@ -79,3 +81,15 @@ def test_a_day_whose_rule_was_edited_is_restated_in_one_conversion(spark, tmp_pa
 def test_records_and_rejects_are_divided_without_a_sort(spark, tmp_path, open_writers):
     quarantine_rejects(spark, write_tables(tmp_path, RULES, raw_events=MESSAGES))
     assert min(open_writers) > 2
+
+
+def test_a_batch_of_one_file_is_dealt_out_over_all_cores(spark, tmp_path):
+    for index, row in enumerate(MESSAGES):
+        write_rows(tmp_path / "raw_events.parquet" / f"{index}.parquet", "raw_events", [row])
+    tasks = []
+
+    def start(messages):
+        return start_batches(messages, lambda batch, _: tasks.append(batch.rdd.getNumPartitions()), f"{tmp_path}/state")
+
+    play_in_any_order(Tables(spark, str(tmp_path)), str(tmp_path), start, segments=4)
+    assert tasks == [spark.sparkContext.defaultParallelism] * 4
