@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tests.builders import as_json, assert_rows, at, event, message, write_tables
 from tests.model.dataset import Dataset
 from tests.test_exact_jobs import EXPECTED
+from trackloom.conventions import Conventions
+from trackloom.functions import conversions
 from trackloom.jobs import available_jobs
 from trackloom.operators import events
 from trackloom.plans.normalize import describe_record_lines
@@ -92,3 +94,9 @@ def test_plain_events_are_projected_without_the_general_parser(spark, plain, gen
 def test_schemas_of_plain_events_are_compared_without_the_general_parser(spark, plain, general_parser_refuses):
     changes = available_jobs()["output_schema_changes"](spark, plain.folder)
     assert_rows(changes, [("e", "n", "retyped", "string", "number"), ("e", "ids", "added", None, "array")])
+
+
+def test_a_plain_wrapped_list_is_not_respelled(spark, monkeypatch):
+    monkeypatch.setattr(conversions, "strict_json", lambda text: F.raise_error(text).cast("string"))
+    ids = conversions.to_list(F.col("value"), F.lit("ids"), Conventions(lenient=True))
+    assert_rows(spark.createDataFrame(['{"ids":[{"id":7}]}'], "string").select(ids), [('["7"]',)])
