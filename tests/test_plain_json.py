@@ -100,3 +100,7 @@ def test_a_plain_wrapped_list_is_not_respelled(spark, monkeypatch):
     monkeypatch.setattr(conversions, "strict_json", lambda text: F.raise_error(text).cast("string"))
     ids = conversions.to_list(F.col("value"), F.lit("ids"), Conventions(lenient=True))
     assert_rows(spark.createDataFrame(['{"ids":[{"id":7}]}'], "string").select(ids), [('["7"]',)])
+
+
+def test_drafts_are_tried_on_plain_events_without_the_general_parser(spark, plain, general_parser_refuses):
+    assert_rows(available_jobs()["staged_rule_dry_run"](spark, plain.folder), EXPECTED["staged_rule_dry_run"](plain))
