@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 import sys
 from collections.abc import Iterable, Iterator, Mapping
@@ -51,6 +52,9 @@ COLUMN_TYPES = {
     "json": pa.string(),
 }
 
+# A record is shuffled as one value. Neither of these bytes occurs in UTF-8 text.
+_SEPARATOR, _ABSENT = b"\xff", b"\xfe"
+
 _ROW_GROUP_BYTES = 64 << 20
 _FILE_SCHEMA = "table string, file string"
 _CATALOG_COLUMNS = ("rule_key", "target", "kind", "table", "path", "column")
@@ -74,16 +78,20 @@ class TypedColumn:
         mark = "" if plain == self.target else "_" + hashlib.sha256(self.target.encode()).hexdigest()[:12]
         return f"{plain}_{self.kind}{mark}"
 
-    def values_in(self, records: pa.RecordBatch) -> pa.Array:
-        """The column, from the records' converted texts and parsed lists."""
-        parallel = records["lists" if self.kind == "list" else "results"]
-        return pc.list_element(parallel, self.position).cast(COLUMN_TYPES[self.kind])
+    def values_in(self, results: pa.ListArray) -> pa.Array:
+        """The column, from the converted texts of each record."""
+        packed = pc.list_element(results, self.position)
+        texts = pc.if_else(pc.equal(packed, _ABSENT), None, packed).cast(pa.string())
+        if self.kind == "list":
+            return pa.array(json.loads(f"[{','.join(texts.fill_null('null').to_pylist())}]"), COLUMN_TYPES["list"])
+        return texts.cast(COLUMN_TYPES[self.kind])
 
 
 @dataclass(frozen=True)
 class TypedTable:
-    """The table of one rule key."""
+    """The table of one rule key. Its ``number`` stands for it within one export."""
 
+    number: int
     rule_key: str
     name: str
     path: str
@@ -97,7 +105,8 @@ class TypedTable:
         """Untyped records as this table's rows, gathered into row groups of a useful size."""
         schema, group = self.schema, []
         for records in batches:
-            columns = [records["message_id"], *(each.values_in(records) for each in self.columns)]
+            results = pc.split_pattern(records["results"], _SEPARATOR)
+            columns = [records["message_id"], *(each.values_in(results) for each in self.columns)]
             group.append(pa.record_batch(columns, schema=schema))
             if sum(each.nbytes for each in group) >= _ROW_GROUP_BYTES:
                 yield pa.Table.from_batches(group)
@@ -108,43 +117,44 @@ class TypedTable:
 
 def _with_table_name(rules: DataFrame) -> DataFrame:
     plain = F.left(F.regexp_replace(F.lower("event_name"), "[^a-z0-9_]", ""), F.lit(64))
-    return rules.withColumn("table", F.concat_ws("_", plain, F.left(F.sha2("event_name", 256), F.lit(12))))
+    name = F.concat_ws("_", plain, F.left(F.sha2("event_name", 256), F.lit(12)))
+    return rules.withColumns({"table": name, "table_number": F.monotonically_increasing_id()})
 
 
 def _declared_tables(normalizer: Normalizer, folder: str) -> Iterable[TypedTable]:
-    declarations = normalizer.rules.where(F.isnotnull("targets")).select("rule_key", "table", "targets", "kinds")
-    for rule in declarations.toLocalIterator():
+    declarations = normalizer.rules.select("rule_key", "table", "table_number", "targets", "kinds")
+    for rule in declarations.where(F.isnotnull("targets")).toLocalIterator():
         columns = (
             TypedColumn(target, COLUMN_KINDS[kind], position)
             for position, (target, kind) in enumerate(zip(rule.targets, rule.kinds, strict=True))
             if kind is not None and target != TYPE_MEMBER
         )
-        yield TypedTable(rule.rule_key, rule.table, f"{folder}/tables/t_{rule.table}", tuple(columns))
+        path = f"{folder}/tables/t_{rule.table}"
+        yield TypedTable(rule.table_number, rule.rule_key, rule.table, path, tuple(columns))
 
 
-def _runs_by_table(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+def _runs_by_table(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
-        runs = pc.run_end_encode(batch["table"])
+        runs = pc.run_end_encode(batch["table_number"])
         ends = runs.run_ends.to_pylist()
-        for name, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-            yield name, batch[start:end]
+        for number, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            yield number, batch[start:end]
 
 
-def _write_files(tables: Mapping[str, TypedTable], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_files(tables: Mapping[int, TypedTable], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write one file for each table among a task's records, which are sorted by table, and name it."""
-    for name, runs in groupby(_runs_by_table(batches), itemgetter(0)):
-        path = f"{tables[name].path}/part-{TaskContext.get().partitionId():07d}.parquet"
-        with create_file(path) as file, pq.ParquetWriter(file, tables[name].schema) as writer:
-            for group in tables[name].row_groups(map(itemgetter(1), runs)):
+    for number, runs in groupby(_runs_by_table(batches), itemgetter(0)):
+        table = tables[number]
+        path = f"{table.path}/part-{TaskContext.get().partitionId():07d}.parquet"
+        with create_file(path) as file, pq.ParquetWriter(file, table.schema) as writer:
+            for group in table.row_groups(map(itemgetter(1), runs)):
                 writer.write_table(group)
-        yield pa.record_batch({"table": [name], "file": [path]})
-
+        yield pa.record_batch({"table": [table.name], "file": [path]})
 
-def _parsed_lists() -> Column:
-    def parse(kind: Column, text: Column) -> Column:
-        return F.when(kind == kinds.LIST, F.from_json(text, "array<string>"))
 
-    return F.when(F.array_contains("kinds", kinds.LIST), F.zip_with("kinds", "results", parse)).alias("lists")
+def _packed_results() -> Column:
+    marks = (F.lit(mark).cast("string") for mark in (_SEPARATOR, _ABSENT))
+    return F.call_function("array_join", F.col("results"), *marks).cast("binary").alias("results")
 
 
 def _write_tables(emitted: DataFrame, tables: Iterable[TypedTable], folder: str) -> DataFrame:
@@ -153,9 +163,9 @@ def _write_tables(emitted: DataFrame, tables: Iterable[TypedTable], folder: str)
     Spark's writer takes one schema per job, and nearly every table has its own. So a single job shuffles the records
     by table, splitting a dominant one over many tasks, and each task casts and writes its columns with Arrow.
     """
-    untyped = emitted.select("table", "message_id", "results", _parsed_lists()).hint("rebalance", "table")
-    write = partial(_write_files, {table.name: table for table in tables})
-    untyped.sortWithinPartitions("table").mapInArrow(write, _FILE_SCHEMA).write.parquet(folder, mode="overwrite")
+    untyped = emitted.select("table_number", "message_id", _packed_results()).hint("rebalance", "table_number")
+    write = partial(_write_files, {table.number: table for table in tables})
+    untyped.sortWithinPartitions("table_number").mapInArrow(write, _FILE_SCHEMA).write.parquet(folder, mode="overwrite")
     return emitted.sparkSession.read.schema(_FILE_SCHEMA).parquet(f"{folder}/*.parquet")
 
 
