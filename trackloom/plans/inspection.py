@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom import kinds
-from trackloom.conventions import DEFAULTS, TOP_LEVEL_MARKER, TYPE_MEMBER
+from trackloom.conventions import DEFAULTS, TYPE_MEMBER
 from trackloom.functions import conversions
 from trackloom.functions.expressions import translate
 from trackloom.functions.json_values import members_of, parse_object
@@ -74,19 +74,19 @@ def project_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the records in long form: one row per member, with its section, JSON type and text form."""
     tables = Tables(spark, data_dir)
     emitted = Normalizer(tables.current_rules()).emitted(tables.messages())
-    # The stamp is one more result, told from a rule's own #type by having no kind.
-    stamped = emitted.withColumns(
-        {"targets": F.array_append("targets", TYPE_MEMBER), "results": F.array_append("results", DEFAULTS.record_type)}
-    )
+    # Members are read in place by position. The stamp stands before the first, and replaces a rule's own #type.
+    position = F.col("position")
+    is_stamp = position < 0
+    target, result = F.get("targets", position), F.get("results", position)
     return (
-        explode_results(stamped, "message_id")
-        .where(F.isnotnull("result") & ((F.col("target") != TYPE_MEMBER) | F.isnull("kind")))
+        emitted.withColumn("position", F.explode(F.sequence(F.lit(-1), F.array_size("results") - 1)))
+        .where(is_stamp | (F.isnotnull(result) & (target != TYPE_MEMBER)))
         .select(
             "message_id",
-            "target",
-            F.when(F.col("target").contains(TOP_LEVEL_MARKER), "top").otherwise("properties").alias("section"),
-            F.coalesce(translate(F.col("kind"), kinds.JSON_TYPES), F.lit("string")).alias("json_type"),
-            F.col("result").alias("value_text"),
+            F.coalesce(target, F.lit(TYPE_MEMBER)).alias("target"),
+            F.when(position < F.col("top_level_count"), "top").otherwise("properties").alias("section"),
+            F.coalesce(F.get("json_types", position), F.lit("string")).alias("json_type"),
+            F.coalesce(result, F.lit(DEFAULTS.record_type)).alias("value_text"),
         )
     )
 
