@@ -9,6 +9,7 @@ from trackloom import kinds
 from trackloom.conventions import NAME_MEMBER, TOP_LEVEL_MARKER
 from trackloom.functions.expressions import non_empty, translate
 from trackloom.functions.json_values import json_type
+from trackloom.functions.plain_json import outline
 from trackloom.operators import mapping
 from trackloom.operators.events import select_once, with_document
 from trackloom.operators.normalizer import Normalizer, explode_results
@@ -20,11 +21,17 @@ from trackloom.sources.tables import Tables
 def _member_counts(tables: Tables, owner: Column) -> DataFrame:
     """How many current records of each ``owner`` hold each ``property`` (null for top-level members) by type."""
     emitted = Normalizer(tables.current_rules()).emitted(tables.messages()).withColumn("owner", owner)
+    # Records with the same members are counted before those are unfolded.
+    alike = (
+        emitted.withColumn("results", F.transform("results", F.isnotnull))
+        .groupBy("owner", "targets", "kinds", "results")
+        .agg(F.count("*").alias("records"))
+    )
     return (
-        explode_results(emitted, "owner")
-        .where(F.isnotnull("result"))
+        explode_results(alike, "owner", "records")
+        .where("result")
         .groupBy("owner", "target", "kind")
-        .agg(F.count("*").alias("records"))
+        .agg(F.sum("records").alias("records"))
         .select(
             "owner",
             F.when(~F.col("target").contains(TOP_LEVEL_MARKER), F.col("target")).alias("property"),
@@ -62,9 +69,10 @@ def output_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     Only event names that occur on both sides are compared.
     """
     tables = Tables(spark, data_dir)
+    outlines = tables.deliveries().select(outline(F.col("payload"), NAME_MEMBER).alias("payload")).distinct()
     archived = (
         select_once(
-            with_document(tables.deliveries()),
+            with_document(outlines),
             stored_member(NAME_MEMBER).alias("event_name"),
             stored_properties().alias("properties"),
         )
